@@ -1,0 +1,39 @@
+"""Routing questions as they arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from macroframe.operators.examples import example_documents, route
+from macroframe.sources.scratch import job_folder, materialize
+from macroframe.sources.tables import read_table
+from macroframe.sources.versioned import VersionedTable
+from macroframe.streaming.replay import BATCHES, for_each_batch, replay
+
+ROUTE_SCHEMA = "question_id bigint, example_id bigint, query_name string, sql_query string, distance double"
+
+
+def follow_questions(questions: DataFrame, examples: DataFrame, location: str) -> DataStreamWriter:
+    """Append each question to ``routed_questions``, with the report and SQL of its nearest example.
+
+    The batch id is committed together with the rows, so a batch that is delivered again is skipped.
+    """
+    documents = materialize(example_documents(examples))
+    routed = VersionedTable(questions.sparkSession, f"{location}/routed_questions", ROUTE_SCHEMA).create()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if routed.notes.get("batch_id") != batch_id:
+            routed.append(route(batch, documents), batch_id=batch_id)
+
+    return for_each_batch(questions, append, f"{location}/checkpoints/routed_questions")
+
+
+def stream_route_questions(
+    spark: SparkSession, data_dir: str, location: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Follow the questions as a stream, and return each with its route, or with nulls if it has none."""
+    location = job_folder(spark, location)
+    follow = partial(follow_questions, examples=read_table(spark, data_dir, "sql_examples"), location=location)
+    replay(spark, data_dir, "user_questions", location, follow, batches)
+    return read_table(spark, location, "routed_questions")
