@@ -47,6 +47,17 @@ def month_start(day: Column, months_later: int = 0) -> Column:
     return F.add_months(first, months_later) if months_later else first
 
 
+def shift_months(day: Column, months: int, overflow: bool = False) -> Column:
+    """The same day of another month.
+
+    A day that the month lacks becomes its last day or, with ``overflow``, runs on into the next month as in
+    SQLite: six months before 31 August 2023 is 28 February, or 3 March.
+    """
+    if overflow:
+        return F.date_add(month_start(day, months), F.dayofmonth(day) - 1)
+    return F.add_months(day, months)
+
+
 def month_number(day: Column) -> Column:
     """A count of calendar months, for windows that range over whole months."""
     return F.year(day) * 12 + F.month(day)

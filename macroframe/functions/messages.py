@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroframe.functions.arrays import let
+
 # The message types that the memory keeps, and how a transcript introduces each.
 SPEAKERS = {"human": "Human: ", "ai": "AI: ", "system": "System: "}
 
@@ -28,7 +30,7 @@ def decode_payload(payload: Column) -> Column:
         is_whole = head.isNotNull() & (F.get(elements, 1)["type"] == mark)
         return F.when(is_whole, F.struct(head["type"].alias("role"), text.alias("content")))
 
-    return F.transform(F.array(F.from_json(closed, f"array<{PAYLOAD_SCHEMA}>", STRICT_JSON)), message)[0]
+    return let(F.from_json(closed, f"array<{PAYLOAD_SCHEMA}>", STRICT_JSON), message)
 
 
 def encode_payload(role: Column, content: Column) -> Column:

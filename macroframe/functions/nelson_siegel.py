@@ -9,6 +9,7 @@ works row by row, so equal curves get equal parameters whatever batch they are i
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.polynomial import polyder, polyval
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ PARAMETERS = ("level", "slope", "curvature", "decay", "rmse")
 MIN_DECAY, MAX_DECAY = 0.25, 10.0
 GRID_POINTS = 48
 VALLEYS = 2
+NEIGHBOURS = 3
+NEWTON_STEPS = 4
 STRIP_ROWS = 1024
 
 
@@ -77,22 +80,34 @@ def _grid_errors(yields: np.ndarray, known: np.ndarray, decays: np.ndarray) -> n
 
 
 def _valley_floors(errors: np.ndarray) -> np.ndarray:
-    """Per curve, the fractional grid positions of the deepest local minima, each from a three-point parabola."""
+    """Per curve, the fractional grid positions of the deepest local minima."""
     padded = np.pad(errors, ((0, 0), (1, 1)), constant_values=np.inf)
     depth = np.where((errors <= padded[:, :-2]) & (errors <= padded[:, 2:]), errors, np.inf)
-    rows = np.arange(len(errors))
     floors = []
     for _ in range(VALLEYS):
         lowest = depth.argmin(axis=1)
-        depth[rows, lowest] = np.inf
-        middle = lowest.clip(1, GRID_POINTS - 2)
-        before, at, after = (errors[rows, middle + step] for step in (-1, 0, 1))
-        bend = before - 2 * at + after
-        vertex = middle + (before - after) / np.where(bend > 0, 2 * bend, np.inf)
-        floors.append(np.where(bend > 0, vertex.clip(lowest - 1, lowest + 1), lowest))
+        depth[np.arange(len(depth)), lowest] = np.inf
+        floors.append(_floor_near(errors, lowest))
     return np.stack(floors, axis=1)
 
 
+def _floor_near(errors: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The minimum within a step of ``lowest``, by Newton's method on a polynomial through nearby errors."""
+    offsets = np.arange(-NEIGHBOURS, NEIGHBOURS + 1)
+    middle = lowest.clip(NEIGHBOURS, GRID_POINTS - 1 - NEIGHBOURS)
+    nearby = np.take_along_axis(errors, middle[:, None] + offsets, axis=1)
+    coefficients = np.einsum("rp,cp->rc", nearby, np.linalg.inv(np.vander(offsets, increasing=True))).T
+    slope, bend = polyder(coefficients), polyder(coefficients, 2)
+
+    start = lowest - middle
+    place = start.astype(float)
+    for _ in range(NEWTON_STEPS):
+        curving = polyval(place, bend, tensor=False)
+        step = polyval(place, slope, tensor=False) / np.where(curving > 0, curving, np.inf)
+        place = (place - step).clip(start - 1, start + 1)
+    return middle + place
+
+
 def _fit_at(yields: np.ndarray, known: np.ndarray, decay: np.ndarray) -> np.ndarray:
     """The parameters of each curve at its own decay, by Gram-Schmidt."""
     (g, g_mean), (e, e_mean) = (_centre(shape, known) for shape in _shapes(decay))

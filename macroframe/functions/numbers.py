@@ -33,9 +33,3 @@ def to_number(text: Column, allow_spaces: bool = True) -> Column:
 def cell_value(cell: Column) -> Column:
     """The number in a downloaded cell, or null if it is missing or junk."""
     return to_number(strip_quotes(cell))
-
-
-def sorted_median(values: Column) -> Column:
-    """The exact median of a sorted array without nulls; null if it is empty."""
-    size = F.size(values)
-    return F.get(values, F.shiftright(size - 1, 1)) / 2 + F.get(values, F.shiftright(size, 1)) / 2

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroframe.functions.arrays import let
 from macroframe.functions.numbers import INFINITY
 
 
@@ -24,6 +25,15 @@ def squared_length(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, part: total + part.cast("double") * part)
 
 
+def unit_length(vector: Column) -> Column:
+    """The vector scaled to length 1, as floats; null if it is all zeros."""
+
+    def scaled(parts: Column, length: Column) -> Column:
+        return F.when(length > 0, F.transform(parts, lambda part: (part / length).cast("float")))
+
+    return let(vector, lambda parts: let(F.sqrt(squared_length(parts)), lambda length: scaled(parts, length)))
+
+
 def squared_distance(left: Column, right: Column) -> Column:
     """The squared Euclidean distance, in double arithmetic."""
     return squared_length(F.zip_with(left, right, lambda a, b: a.cast("double") - b))

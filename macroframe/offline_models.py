@@ -76,10 +76,7 @@ def keyword_sql_model(prompt: str, temperature: float) -> str:
     if prompt.endswith("\nAnswer:"):
         return "The data shows " + prompt.removesuffix("\nAnswer:").rpartition("\nResult: ")[2]
     question, _ = _read_prompt(prompt)
-    query = _query_for(question)
-    if query is None:
-        raise LookupError("the question is not about the tables")
-    return query
+    return _query_for(question) or ""
 
 
 def scripted_sql_agent(prompt: str, temperature: float) -> str:

@@ -1,11 +1,11 @@
 """Running SQL that a person or a model wrote, without letting it change anything."""
 
 import re
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 from itertools import islice
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from macroframe.defaults import ROW_CAP
 from macroframe.functions.text import join_in_order, json_object
 from macroframe.operators.ranking import top_k
-from macroframe.session import concurrently
+from macroframe.session import concurrently, small_table
+from macroframe.sources.files import Folder
 from macroframe.sources.scratch import fresh_folder, materialize
 
 # The ways in which a mere query can run code or read a path of its choice.
@@ -87,13 +88,12 @@ class StatementRunner:
         keyed = materialize(requests.withColumns({"only_area": only_area, "run_key": run_key}))
 
         folder = fresh_folder(self._spark, "statements")
+        Folder(self._spark, folder).make("verdicts")
         runs = keyed.where(sql.isNotNull()).select("run_key", "sql", "only_area").distinct().toLocalIterator()
-        while True:
-            fetched = list(islice(runs, STATEMENTS_PER_FETCH))
+        while fetched := list(islice(runs, STATEMENTS_PER_FETCH)):
             attempts = (partial(self._attempt, run, keyed, folder if execute else None) for run in fetched)
-            self._record_errors(fetched, concurrently(self._spark, attempts), folder)
-            if len(fetched) < STATEMENTS_PER_FETCH:
-                break
+            verdicts = zip((run.run_key for run in fetched), concurrently(self._spark, attempts))
+            self._record(verdicts, folder)
 
         outcomes = self._spark.read.schema(OUTCOME_SCHEMA).parquet(folder, recursiveFileLookup=True)
         errors = outcomes.select("run_key", "sql_error").dropna()
@@ -140,10 +140,9 @@ class StatementRunner:
             .withColumn("run_key", F.lit(run.run_key))
         )
 
-    def _record_errors(self, runs: list[Row], errors: list[str | None], folder: str) -> None:
-        columns = {"run_key": [run.run_key for run in runs], "sql_error": errors}
-        table = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
-        self._spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/errors", mode="append")
+    def _record(self, verdicts: Iterable[tuple[str, str | None]], folder: str) -> None:
+        rows = small_table(self._spark, verdicts, "run_key string, sql_error string")
+        rows.write.parquet(f"{folder}/verdicts", mode="append")
 
 
 def _summary(error: Exception) -> str:

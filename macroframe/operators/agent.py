@@ -6,6 +6,7 @@ tool that was called, so the number of jobs follows the number of steps and not
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from macroframe.sources.scratch import materialize
 ANSWERED = "answered"
 FINAL_ANSWER = "Final Answer:"
 OBSERVATION = "\nObservation:"
+STEP_FIELDS = "text: string, tool: string, input: string, observation: string"
 
 PROTOCOL = (
     "To use a tool, write these two lines and stop:\n"
@@ -30,7 +32,7 @@ PROTOCOL = (
 
 @dataclass(frozen=True)
 class Tool:
-    """``run`` gets the calling questions, with ``tool_input``, and returns ``question_id`` and ``observation``."""
+    """``run`` maps the calling questions, with their ``tool_input``, to ``question_id`` and ``observation``."""
 
     name: str
     description: str
@@ -42,35 +44,42 @@ def instructions(task: str, tools: Sequence[Tool]) -> str:
     return "\n\n".join([task, "\n".join(f"{tool.name}: {tool.description}" for tool in tools), PROTOCOL])
 
 
-def run_agent(questions: DataFrame, completer: Completer, tools: Sequence[Tool], max_steps: int) -> DataFrame:
-    """Work on rows of ``question_id`` and ``opening``, the start of their prompts, until each has an answer.
+def run_agent(
+    questions: DataFrame, opening: Column, completer: Completer, tools: Sequence[Tool], max_steps: int
+) -> DataFrame:
+    """Work on every question, whose prompts all begin with ``opening``, until it has an answer.
 
     Adds ``status`` (answered, model_failed or out_of_steps), ``answer``, ``error`` and ``steps``, the tool
     calls with their observations. A call of an unknown tool is observed as such, so the model can try again.
     """
-    no_steps = F.array().cast("array<struct<text: string, tool: string, input: string, observation: string>>")
-    working = questions.withColumn("steps", no_steps)
+    working = questions.withColumn("steps", F.array().cast(f"array<struct<{STEP_FIELDS}>>"))
     finished = []
     for step in range(1, max_steps + 1):
-        prompts = working.withColumn("prompt", F.concat("opening", scratchpad(F.col("steps"))))
+        prompts = working.withColumn("prompt", F.concat(opening, scratchpad(F.col("steps"))))
         decided = materialize(_read_decision(completer.complete(prompts)))
-        is_done = F.col("status").isNotNull() | F.lit(step == max_steps)
-        finished.append(decided.where(is_done))
+        if step == max_steps:
+            decided = decided.fillna({"status": "out_of_steps"})
+        finished.append(decided.where(F.col("status").isNotNull()))
 
-        calls = decided.where(~is_done)
-        waiting, *called = calls.select(F.count("*"), *(F.bool_or(F.col("tool") == t.name) for t in tools)).first()
+        calls = decided.where(F.col("status").isNull())
+        waiting, *uses = calls.select(F.count("*"), *(F.count_if(_calls(tool)) for tool in tools)).first()
         if not waiting:
             break
-        working = _observe(calls, [tool for tool, used in zip(tools, called) if used], tools).select(working.columns)
-
-    outcomes = union_all(finished).fillna({"status": "out_of_steps"})
-    return outcomes.select(*questions.columns, "status", "answer", "error", "steps")
+        working = _observe(calls, list(compress(tools, uses)), tools).select(working.columns)
+    return union_all(finished).select(*questions.columns, "status", "answer", "error", "steps")
 
 
 def scratchpad(steps: Column) -> Column:
     """The steps so far, as the model sees them after the opening."""
-    lines = F.transform(steps, lambda step: F.concat(step["text"], F.lit(f"{OBSERVATION} "), step["observation"], F.lit("\n")))
-    return F.concat_ws("", lines)
+
+    def render(step: Column) -> Column:
+        return F.concat(step["text"], F.lit(f"{OBSERVATION} "), step["observation"], F.lit("\n"))
+
+    return F.concat_ws("", F.transform(steps, render))
+
+
+def _calls(tool: Tool) -> Column:
+    return F.col("tool") == tool.name
 
 
 def _read_decision(completed: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def _observe(calls: DataFrame, called: Sequence[Tool], tools: Sequence[Tool]) ->
     names = [tool.name for tool in tools]
     correction = F.lit(f"Name one of these tools, or give a final answer: {', '.join(names)}.")
     miscalls = calls.where(~F.col("tool").isin(names)).select("question_id", correction.alias("observation"))
-    outputs = union_all([miscalls, *(tool.run(calls.where(F.col("tool") == tool.name)) for tool in called)])
+    outputs = union_all([miscalls, *(tool.run(calls.where(_calls(tool))) for tool in called)])
 
     observation = F.coalesce(F.nullif("observation", F.lit("")), F.lit("Nothing was found."))
     step = F.struct("text", "tool", F.col("tool_input").alias("input"), observation.alias("observation"))

@@ -6,6 +6,8 @@ corpus is searched in shards, each of which returns only its best documents for
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +54,12 @@ class Corpus:
 
         Only documents that share a token with the query are hits.
         """
-        mean_length = self.mean_length
         hits = search_tiles(
-            Side(materialize(self._weigh(queries)).withColumn("scope", F.lit(0)), "query_id", batch_terms, F.size("terms")),
-            Side(self.documents.withColumn("scope", F.lit(0)), "doc_id", shard_tokens, F.col("length")),
-            lambda batch, shard: _search_shard(batch, shard, mean_length, k),
-            "query_id bigint, doc_id bigint, score double, level double",
+            Side(materialize(self._weigh(queries)), "query_id", batch_terms, F.size("terms")),
+            Side(self.documents, "doc_id", shard_tokens, F.col("length")),
+            scope=[],
+            search=partial(_search_shard, mean_length=self.mean_length, k=k),
+            schema="query_id bigint, doc_id bigint, score double, level double",
         )
         best = top_k(hits, ["query_id"], [F.desc("level"), "doc_id"], k, rank="hit_no")
         return best.select("query_id", "hit_no", "doc_id", "score")
@@ -98,7 +100,7 @@ def _search_shard(batch: pa.Table, shard: pa.Table, mean_length: float, k: int)
     rows, scores = [], []
     for term_count in pc.list_value_length(batch["terms"]).to_pylist():
         score = np.zeros(len(shard))
-        for _, (token, idf) in zip(range(term_count), weighted_terms):
+        for token, idf in islice(weighted_terms, term_count):
             holders, weight = postings[token]
             score[holders] += idf * weight
         best = _best_rows(score, k)

@@ -26,23 +26,28 @@ def last_full_cycles(cycles: DataFrame) -> DataFrame:
 
     The two phases are grouped by the trough at which they meet, so repeated rows form no pairs.
     """
-    contracts = F.col("phase") == CONTRACTION
-    trough = F.when(contracts, F.col("end_date")).otherwise(F.col("start_date"))
+    is_contraction = F.col("phase") == CONTRACTION
+    trough = F.when(is_contraction, F.col("end_date")).otherwise(F.col("start_date"))
     full_cycles = (
         spans_of(cycles, CONTRACTION, EXPANSION)
         .groupBy("area_id", trough.alias("trough"))
         .agg(
-            F.max(F.when(contracts, F.col("start_date"))).alias("cycle_start"),
-            F.max(F.when(~contracts, F.col("end_date"))).alias("cycle_end"),
+            F.max(F.when(is_contraction, F.col("start_date"))).alias("cycle_start"),
+            F.max(F.when(~is_contraction, F.col("end_date"))).alias("cycle_end"),
         )
         .dropna()
     )
     return latest(full_cycles.drop("trough"), ["area_id"], ["cycle_start", "cycle_end"])
 
 
+def distinct_cycles(cycles: DataFrame) -> DataFrame:
+    """Rows that are equal in everything but their id once, under the smallest ``cycle_id``."""
+    return cycles.groupBy(*SPAN_KEY, "peak_month", "trough_month", "phase").agg(F.min("cycle_id").alias("cycle_id"))
+
+
 def number_cycles(cycles: DataFrame) -> DataFrame:
-    """Each distinct row once, under its smallest ``cycle_id``, with ``cycle_no`` counting by start date."""
-    content = [name for name in cycles.columns if name not in ("cycle_id", "cycle_no")]
-    distinct = cycles.groupBy(content).agg(F.min("cycle_id").alias("cycle_id"))
-    numbered = running_total(distinct, ["area_id"], F.col("start_date"), ["cycle_id"], F.lit(1), "cycle_no")
+    """The distinct cycles with ``cycle_no``, which counts an area's rows by start date, undated ones last."""
+    numbered = running_total(
+        distinct_cycles(cycles), ["area_id"], F.col("start_date"), ["cycle_id"], F.lit(1), "cycle_no"
+    )
     return numbered.withColumn("cycle_no", F.col("cycle_no").cast("int"))

@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroframe.functions.arrays import histogram
 from macroframe.functions.text import tokens
-from macroframe.functions.vectors import squared_length
+from macroframe.functions.vectors import unit_length
 
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
@@ -31,9 +32,7 @@ def hashed_token_model(dimensions: int = 64) -> EmbeddingModel:
         return (F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint") % dimensions).cast("int")
 
     def embed(text: Column) -> Column:
-        counts = _histogram(F.transform(tokens(text), bucket), dimensions)
-        return _with(counts, lambda vector: _with(F.sqrt(squared_length(vector)), lambda length: F.when(
-            length > 0, F.transform(vector, lambda count: (count / length).cast("float")))))
+        return unit_length(histogram(F.transform(tokens(text), bucket), dimensions))
 
     return EmbeddingModel(dimensions, embed)
 
@@ -56,18 +55,3 @@ def python_model(load_encoder: Callable[[], Encoder], dimensions: int, batch_siz
             yield pd.Series([vectors.get(text) for text in texts], dtype=object)
 
     return EmbeddingModel(dimensions, lambda text: F.pandas_udf(encode_batches, "array<float>")(text))
-
-
-def _histogram(buckets: Column, size: int) -> Column:
-    """How often each of 0 to ``size`` - 1 occurs, from one sort instead of one pass per bucket.
-
-    Buckets become odd numbers and are sorted in among even fence posts; a count is the gap between posts.
-    """
-    posts = F.sequence(F.lit(0), F.lit(2 * size), F.lit(2))
-    merged = F.sort_array(F.concat(posts, F.transform(buckets, lambda bucket: 2 * bucket + 1)))
-    positions = F.array_compact(F.transform(merged, lambda value, index: F.when(value % 2 == 0, index)))
-    return _with(positions, lambda at: F.zip_with(F.slice(at, 1, size), F.slice(at, 2, size), lambda a, b: b - a - 1))
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array(value), use)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macroframe.defaults import EXAMPLES_PER_QUESTION, MAX_ROUTING_DISTANCE, QUESTION_DIMENSIONS
 from macroframe.functions.text import has_text, join_in_order
 from macroframe.functions.vectors import is_vector
-from macroframe.operators.neighbours import nearest_in_scope
+from macroframe.operators.neighbours import nearest_within
 from macroframe.operators.ranking import latest
 
 DOCUMENT_KEY = ["area_id", "question"]
@@ -22,9 +22,9 @@ def example_documents(examples: DataFrame) -> DataFrame:
 
 
 def searchable(rows: DataFrame, id_column: str, id_name: str, dimensions: int) -> DataFrame:
-    """The rows that have a usable vector, as one side of a search within areas."""
+    """The rows that have a usable vector, as one side of a neighbour search."""
     usable = rows.where(is_vector(F.col("embedding"), dimensions))
-    return usable.select(F.col("area_id").alias("scope"), F.col(id_column).alias(id_name), "embedding")
+    return usable.select("area_id", F.col(id_column).alias(id_name), "embedding")
 
 
 def as_example_hits(hits: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def similar_examples(
     """Each question's ``k`` nearest documents of its own area."""
     queries = searchable(questions, "question_id", "query_id", dimensions)
     candidates = searchable(documents, "example_id", "candidate_id", dimensions)
-    return as_example_hits(nearest_in_scope(queries, candidates, k))
+    return as_example_hits(nearest_within(queries, candidates, ["area_id"], k))
 
 
 def with_context(

@@ -16,7 +16,7 @@ from macroframe.functions.dates import seconds, time_slot
 from macroframe.functions.messages import SPEAKERS, decode_payload, transcript_line
 from macroframe.functions.text import join_in_order
 from macroframe.operators.ranking import running_total
-from macroframe.session import task_slots
+from macroframe.session import spread_by
 from macroframe.sources.scratch import materialize
 
 MESSAGE_SCHEMA = "message_id bigint, session_id string, sent_at timestamp_ntz, role string, content string"
@@ -30,6 +30,7 @@ READERS_PER_LOT = 64
 
 def parse_messages(logged: DataFrame) -> DataFrame:
     """Each logged message once, with ``role`` and ``content``, and a ``reason`` if it does not count."""
+    # Filters cannot be pushed below a generator, which keeps Spark from parsing a payload once per filter.
     decoded = (
         logged.select("message_id", "session_id", "sent_at", "payload")
         .distinct()
@@ -101,16 +102,13 @@ def histories_of_messages(messages: DataFrame, ttl: int, is_new: Column | None =
     marked = messages.withColumn("is_new", F.lit(True) if is_new is None else is_new)
     gathered = _gather(with_history_no(marked, ttl), "role", "is_new")
     first_new, size = F.array_position("entries.is_new", True).cast("int"), F.size("entries")
-    lots = (
-        gathered.where(first_new > 0)
-        .withColumn("lot_start", F.explode(F.sequence(first_new, size, F.lit(READERS_PER_LOT))))
-        .repartition(task_slots(messages.sparkSession), *HISTORY_KEY, "lot_start")
-    )
-    readers = lots.select("session_id", "lot_start", "entries", F.col("entries.line").alias("lines")).select(
-        "session_id",
-        "lot_start",
-        "lines",
-        F.posexplode(F.slice("entries", "lot_start", READERS_PER_LOT)).alias("index", "entry"),
+    lot_start = F.explode(F.sequence(first_new, size, F.lit(READERS_PER_LOT)))
+    lots = gathered.where(first_new > 0).withColumn("lot_start", lot_start)
+    lot = F.slice("entries", "lot_start", READERS_PER_LOT)
+    readers = (
+        spread_by(lots, *HISTORY_KEY, "lot_start")
+        .withColumn("lines", F.col("entries.line"))
+        .select("session_id", "lot_start", "lines", F.posexplode(lot).alias("index", "entry"))
     )
     earlier = F.col("lot_start") + F.col("index") - 1
     return readers.select("entry.message_id", "session_id", "entry.role", *_render(F.col("lines"), earlier))

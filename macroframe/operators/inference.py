@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.functions.text import has_text
-from macroframe.session import task_slots
+from macroframe.operators.reshape import union_all
+from macroframe.session import spread_by
 from macroframe.sources.scratch import materialize
 from macroframe.sources.versioned import VersionedTable
 
@@ -54,7 +55,7 @@ class Completer:
         temperature: float = 0.0,
         policy: CallPolicy = CallPolicy(),
     ):
-        self._table = VersionedTable(spark, f"{location}/completions", COMPLETION_SCHEMA, key=["prompt_key"])
+        self._table = VersionedTable(spark, f"{location}/completions", COMPLETION_SCHEMA)
         self._settings = f"{getattr(model, '__name__', type(model).__name__)} at {float(temperature)}\n"
         self._policy = policy
         self.call = partial(_call, model, temperature, policy)
@@ -68,12 +69,19 @@ class Completer:
         finished = self._table.read().where(F.col("error").isNull())
         pending = keyed.select("prompt_key", "prompt").dropna().join(finished, "prompt_key", "left_anti")
         send = partial(_send, self.call, self._policy.concurrency)
-        commits = math.ceil(keyed.count() / self._policy.prompts_per_commit)
-        for commit in range(commits):
-            share = pending.where(F.pmod(F.xxhash64("prompt_key"), commits) == commit).distinct()
-            on_all_cores = share.repartition(task_slots(rows.sparkSession), "prompt_key")
-            self._table.upsert(on_all_cores.mapInPandas(send, COMPLETION_SCHEMA))
-        return keyed.drop("prompt").join(self._table.read(), "prompt_key", "left").drop("prompt_key")
+        fresh = [
+            self._table.append(spread_by(share.distinct(), "prompt_key").mapInPandas(send, COMPLETION_SCHEMA))
+            for share in _shares(pending, math.ceil(keyed.count() / self._policy.prompts_per_commit))
+        ]
+        completed = keyed.drop("prompt").join(union_all([finished, *fresh]), "prompt_key", "left")
+        return completed.drop("prompt_key")
+
+
+def _shares(prompts: DataFrame, count: int) -> list[DataFrame]:
+    """All the prompts, cut into ``count`` shares that keep equal prompts together."""
+    if count <= 1:
+        return [prompts]
+    return [prompts.where(F.pmod(F.xxhash64("prompt_key"), count) == share) for share in range(count)]
 
 
 def _call(model: Model, temperature: float, policy: CallPolicy, prompt: str) -> tuple[str | None, str | None]:

@@ -6,6 +6,7 @@ the vectors must be finite and equally long. A hit is (``query_id``, ``candidate
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from macroframe.functions.vectors import as_matrix
 from macroframe.operators.clustering import nearest_centre, rough_centres
 from macroframe.operators.ranking import top_k
 from macroframe.operators.tiles import Side, search_tiles
-from macroframe.sources.scratch import materialize
+from macroframe.sources.scratch import materialize, materialize_all
 
 TILE_ROWS = 4096
 
@@ -32,8 +33,10 @@ TILE_ROWS = 4096
 MAX_CENTRE_NUMBERS = 1 << 21
 
 
-def nearest_in_scope(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The exact ``k`` nearest of the candidates that share a ``scope`` with the query.
+def nearest_within(
+    queries: DataFrame, candidates: DataFrame, scope: Sequence[str], k: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The exact ``k`` nearest of the candidates that equal the query in the ``scope`` columns.
 
     A query may be listed under several scopes, and then gets the best of them all.
     """
@@ -52,8 +55,9 @@ def nearest_in_scope(queries: DataFrame, candidates: DataFrame, k: int, tile_row
         )
 
     hits = search_tiles(
-        Side(queries.select("scope", "query_id", "embedding"), "query_id", tile_rows),
-        Side(candidates.select("scope", "candidate_id", "embedding"), "candidate_id", tile_rows),
+        Side(queries.select(*scope, "query_id", "embedding"), "query_id", tile_rows),
+        Side(candidates.select(*scope, "candidate_id", "embedding"), "candidate_id", tile_rows),
+        scope,
         search,
         "query_id bigint, candidate_id bigint, distance double",
     )
@@ -75,30 +79,32 @@ def nearest_in_collection(
     cells whose border is nearer than ``reach`` times the distance of its k-th hit so far. With a reach
     of 1 no other cell can hold a better hit, so the result is exact; less trades recall for work.
     """
-    candidates = materialize(top_k(candidates, ["embedding"], ["candidate_id"], k).drop("place"))
-    probes = materialize(queries.groupBy("embedding").agg(F.min("query_id").alias("query_id")))
-
+    candidates, probes = materialize_all(
+        top_k(candidates, ["embedding"], ["candidate_id"], k).drop("place"),
+        queries.groupBy("embedding").agg(F.min("query_id").alias("query_id")),
+    )
     count = candidates.count()
     cells = min(count // cell_rows, 4 * math.isqrt(count), MAX_CENTRE_NUMBERS // dimensions)
     if cells > 1:
         hits = _search_cells(probes, candidates, rough_centres(candidates, count, cells), k, reach)
     else:
-        hits = nearest_in_scope(probes.withColumn("scope", F.lit(0)), candidates.withColumn("scope", F.lit(0)), k)
+        hits = nearest_within(probes, candidates, [], k)
 
     hits_by_vector = hits.join(probes, "query_id").drop("query_id")
     return queries.join(hits_by_vector, "embedding").select(hits.columns)
 
 
-def _search_cells(probes: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, reach: float) -> DataFrame:
+def _search_cells(
+    probes: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, reach: float
+) -> DataFrame:
     cell = nearest_centre(F.col("embedding"), centres)["index"]
-    probes = materialize(probes.withColumn("scope", cell))
-    candidates = materialize(candidates.withColumn("scope", cell))
-
-    at_home = materialize(nearest_in_scope(probes, candidates, k))
-    radii = at_home.where(F.col("hit_no") == k).select("query_id", (F.sqrt("distance") * reach).alias("radius"))
-    reachable = _cells_within(F.coalesce("radius", F.lit(math.inf)), centres)
-    visits = materialize(probes.join(radii, "query_id", "left").withColumn("scope", reachable))
-    away = nearest_in_scope(visits.withColumn("scope", F.explode("scope")), candidates, k)
+    probes, candidates = materialize_all(probes.withColumn("cell", cell), candidates.withColumn("cell", cell))
+
+    at_home = materialize(nearest_within(probes, candidates, ["cell"], k))
+    last_hits = at_home.where(F.col("hit_no") == k).select("query_id", "distance")
+    radius = F.coalesce(F.sqrt("distance") * reach, F.lit(math.inf))
+    visits = probes.join(last_hits, "query_id", "left").withColumn("cell", _cells_within(radius, centres))
+    away = nearest_within(materialize(visits).withColumn("cell", F.explode("cell")), candidates, ["cell"], k)
     return _best(at_home.unionByName(away), k)
 
 
@@ -120,13 +126,13 @@ def _cells_within(radius: Column, centres: np.ndarray) -> Column:
         return distances - distances[rows, own][:, None] - error <= 2 * radii[:, None] * apart
 
     @F.arrow_udf("array<int>")
-    def cells(embedding: pa.Array, scope: pa.Array, limit: pa.Array) -> pa.Array:
-        columns = as_matrix(embedding), scope.to_numpy(), limit.to_numpy()
-        strips = ([column[at : at + strip] for column in columns] for at in range(0, len(scope), strip))
+    def cells(embedding: pa.Array, cell: pa.Array, limit: pa.Array) -> pa.Array:
+        columns = as_matrix(embedding), cell.to_numpy(), limit.to_numpy()
+        strips = ([column[at : at + strip] for column in columns] for at in range(0, len(cell), strip))
         found = [np.flatnonzero(row).astype(np.int32) for part in strips for row in reachable(*part)]
         return pa.array(found, pa.list_(pa.int32()))
 
-    return cells("embedding", "scope", radius)
+    return cells("embedding", "cell", radius)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:

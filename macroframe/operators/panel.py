@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 from macroframe.functions.spline import values_on
 from macroframe.operators.series import collect_points, repeat_daily
 from macroframe.schemas import DAY_KEY, GROUP_KEY, POINT_KEY, DailyTable
+from macroframe.session import spread_by
+from macroframe.sources.scratch import materialize
 
 
 def _on_calendars(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every member of a group with observations: its own ``points``, maybe none, and the ``calendar``."""
-    members = catalog.select("series_id", *GROUP_KEY, "ticker").join(
-        collect_points(observations), "series_id", "left"
-    )
+    # Arrays compress so well that Spark would take them for small enough to broadcast.
+    points = collect_points(observations).hint("merge")
+    members = materialize(catalog.select("series_id", *GROUP_KEY, "ticker").join(points, "series_id", "left"))
     calendars = (
         members.select(*GROUP_KEY, F.explode("points.obs_date").alias("obs_date"))
         .groupBy(GROUP_KEY)
         .agg(F.sort_array(F.collect_set("obs_date")).alias("calendar"))
     )
-    return members.join(calendars, GROUP_KEY).withColumn("points", F.coalesce("points", F.array()))
+    placed = spread_by(members.join(calendars.hint("merge"), GROUP_KEY), "series_id")
+    return placed.withColumn("points", F.coalesce("points", F.array()))
 
 
 def align(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def wide_panel(filled: DataFrame, table: DailyTable) -> DataFrame:
         return F.coalesce(F.min_by("values", claimant), F.array()).alias(measure)
 
     areas = (
-        filled.where(F.col("target_table") == table.name)
+        spread_by(filled.where(F.col("target_table") == table.name), "area_id")
         .groupBy("area_id")
         .agg(F.first("calendar").alias("calendar"), *map(series_for, table.measures))
     )

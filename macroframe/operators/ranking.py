@@ -1,10 +1,12 @@
 """Ranks, winners and running numbers that never sort a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroframe.session import small_table
 from macroframe.sources.scratch import materialize
 
 
@@ -60,15 +62,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number a whole table from 1, without gaps, in an order that has no ties.
 
     The rows are sorted in ranges and stored, which fixes the ranges even if a task runs again. A row's
-    number is then its place in its range plus the size of the ranges before; only one row per range
-    goes through an unpartitioned window.
+    number is then its place in its range plus the size of the ranges before. Only those sizes, one per
+    task, are collected and broadcast.
     """
-    ranged = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
-    numbered = ranged.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
-    return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+    serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*order).withColumns(serials))
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    ends = accumulate(size for _, size, _ in ranges)
+    shifts = [(range_no, end - last_serial) for (range_no, _, last_serial), end in zip(ranges, ends)]
+
+    shifted = ranged.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)

@@ -14,6 +14,7 @@ from macroframe.defaults import LOAD_START
 from macroframe.functions.numbers import cell_value
 from macroframe.functions.spline import values_on
 from macroframe.schemas import POINT_KEY
+from macroframe.session import spread_by
 
 
 def in_load_range(rows: DataFrame, today: date) -> DataFrame:
@@ -40,7 +41,8 @@ def observations_of(downloads: DataFrame) -> DataFrame:
 
 def collect_points(observations: DataFrame) -> DataFrame:
     """One row per series, with its observations as the unordered array ``points``."""
-    return observations.groupBy("series_id").agg(F.collect_list(F.struct("obs_date", "value")).alias("points"))
+    points = F.collect_list(F.struct("obs_date", "value")).alias("points")
+    return spread_by(observations, "series_id").groupBy("series_id").agg(points)
 
 
 def fill_forward(observations: DataFrame) -> DataFrame:

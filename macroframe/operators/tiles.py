@@ -6,17 +6,21 @@ pairs never become rows. A small scope is a single tile, and a scope that holds
 shared among as many tasks as it needs. Nothing is broadcast.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from macroframe.session import spread_by
 
 
 @dataclass(frozen=True)
 class Side:
-    """Rows with a ``scope`` column, dealt by the hash of ``id_column`` into parts of about ``capacity``.
+    """Rows that are dealt, by the hash of ``id_column``, into parts of about ``capacity``.
 
     The capacity counts rows, or the sum of their ``weight`` if one is given.
     """
@@ -26,26 +30,43 @@ class Side:
     capacity: int
     weight: Column | None = None
 
-    def part_counts(self, name: str) -> DataFrame:
+    def count_parts(self, scope: Sequence[str], name: str) -> DataFrame:
         load = F.count("*") if self.weight is None else F.sum(self.weight)
         parts = F.greatest(F.ceil(load / self.capacity), F.lit(1))
-        return self.rows.groupBy("scope").agg(parts.cast("int").alias(name))
-
-    def deal(self, grid: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row in one of its ``own`` parts, and copy it for every part of the ``other`` side."""
-        return (
-            self.rows.join(grid, "scope")
-            .withColumn(own, F.pmod(F.xxhash64(self.id_column), own).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
+        return self.rows.groupBy(*scope).agg(parts.cast("int").alias(name))
 
 
 def search_tiles(
-    queries: Side, collection: Side, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    queries: Side,
+    collection: Side,
+    scope: Sequence[str],
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """The rows that ``search(batch, shard)`` returns, over all tiles. Neither argument is ever empty."""
-    grid = queries.part_counts("batch").join(collection.part_counts("shard"), "scope")
-    tile = ["scope", "batch", "shard"]
-    batches = queries.deal(grid, "batch", "shard").groupBy(tile)
-    shards = collection.deal(grid, "shard", "batch").groupBy(tile)
-    return batches.cogroup(shards).applyInArrow(search, schema)
+    """The rows that ``search(batch, shard)`` returns, over all tiles; neither argument is ever empty.
+
+    A query meets only the part of the collection that equals it in the ``scope`` columns, if any.
+    """
+    batches, shards = queries.count_parts(scope, "batch"), collection.count_parts(scope, "shard")
+    if scope:
+        grid = batches.join(shards, list(scope))
+        asking, searched = (side.rows.join(grid, list(scope)) for side in (queries, collection))
+    else:
+        counts = {"batch": F.lit(batches.first().batch), "shard": F.lit(shards.first().shard)}
+        asking, searched = (side.rows.withColumns(counts) for side in (queries, collection))
+
+    tile = [*scope, "batch", "shard"]
+    asking = spread_by(_deal(asking, queries.id_column, "batch", "shard"), *tile)
+    searched = spread_by(_deal(searched, collection.id_column, "shard", "batch"), *tile)
+    no_hits = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def search_tile(batch: pa.Table, shard: pa.Table) -> pa.Table:
+        return search(batch, shard) if len(batch) and len(shard) else no_hits
+
+    return asking.groupBy(tile).cogroup(searched.groupBy(tile)).applyInArrow(search_tile, schema)
+
+
+def _deal(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
+    """Turn the counts of parts into part numbers: one of its ``own`` side, and each of the ``other``."""
+    dealt = rows.withColumn(own, F.pmod(F.xxhash64(id_column), own).cast("int"))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))

@@ -9,11 +9,15 @@ session would set the pace for all. The work is split in two instead:
    the same observations and the complete history, the new replies included.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from macroframe.defaults import HISTORY_TTL_SECONDS
 from macroframe.functions.messages import SPEAKERS, transcript_line
@@ -28,13 +32,18 @@ from macroframe.plans.assistant.tools import example_tool, search_tool
 from macroframe.plans.chat.prompts import TEMPLATE
 from macroframe.plans.chat.turn_log import TurnLog
 from macroframe.plans.retrieval.similarity import read_documents
-from macroframe.session import task_slots
+from macroframe.session import spread_by
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable
 
 TASK = "You are chatting with a person about economics and markets. You may use the tools below."
 
+REPLIES_PER_BATCH = 1000
+REWORDED_SCHEMA = pa.schema(
+    {"question_id": "int64", "recalled": "int64", "reworded": "string", "rewording_error": "string"}
+)
+
 
 def chat_agent_tool_use(
     spark: SparkSession,
@@ -63,11 +72,11 @@ def chat_agent_tool_use(
     header = instructions(TASK, tools)
 
     seen = messages.unionByName(_as_messages(turns).select(messages.columns))
-    fields = {"header": F.lit(header), "history": F.col("history"), "question": F.col("question")}
-    opened = histories_of_questions(turns, seen, HISTORY_TTL_SECONDS).withColumn(
-        "opening", fill_template(TEMPLATE, context=F.lit(""), **fields)
+    recalled = histories_of_questions(turns, seen, HISTORY_TTL_SECONDS)
+    opening = fill_template(
+        TEMPLATE, header=F.lit(header), history=F.col("history"), question=F.col("question"), context=F.lit("")
     )
-    drafts = run_agent(opened.drop("history"), completer, tools, max_steps).drop("opening", "embedding")
+    drafts = run_agent(recalled, opening, completer, tools, max_steps)
     outcomes = _reword_follow_ups(drafts, messages, completer, header)
 
     record = VersionedTable(spark, f"{location}/chat_turns", key=["question_id"])
@@ -97,13 +106,16 @@ def _reword_follow_ups(drafts: DataFrame, messages: DataFrame, completer: Comple
         .groupBy(HISTORY_KEY)
         .agg(F.count("*").alias("turns"), F.max("sent_at").alias("last_turn_at"))
     )
-    reworded = (
+    lines = (
         timeline.join(busy.where(F.col("turns") > 1), HISTORY_KEY)
         .where(F.col("sent_at") <= F.col("last_turn_at"))
         .withColumn("line", transcript_line(F.col("role"), F.col("content")))
-        .repartition(task_slots(drafts.sparkSession), *HISTORY_KEY)
+    )
+    # Stored at once, so that a lost executor cannot mix the replies of two attempts at one history.
+    reworded = materialize(
+        spread_by(lines, *HISTORY_KEY)
         .sortWithinPartitions(*HISTORY_KEY, "sent_at", F.asc_nulls_last("question_id"), "message_id")
-        .mapInArrow(_conversation(completer, header), REWORDED_SCHEMA)
+        .mapInArrow(partial(_converse, completer.call, header), from_arrow_schema(REWORDED_SCHEMA))
     )
     failed = F.col("rewording_error").isNotNull()
     return drafts.join(reworded, "question_id", "left").select(
@@ -119,36 +131,27 @@ def _reword_follow_ups(drafts: DataFrame, messages: DataFrame, completer: Comple
     )
 
 
-REWORDED_SCHEMA = "question_id bigint, recalled bigint, reworded string, rewording_error string"
-
-
-def _conversation(completer: Completer, header: str):
+def _converse(call: Callable, header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A scan of sorted histories that holds one history's lines at a time, as its prompts must."""
-    call = completer.call
-    schema = pa.schema(
-        {"question_id": pa.int64(), "recalled": pa.int64(), "reworded": pa.string(), "rewording_error": pa.string()}
-    )
-
-    def converse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, lines, has_new_reply = None, [], False
-        for batch in batches:
-            results = []
-            for row in batch.to_pylist():
-                history = [row[name] for name in HISTORY_KEY]
-                if history != current:
-                    current, lines, has_new_reply = history, [], False
-                if row["question_id"] is None:
-                    lines.append(row["line"])
-                    continue
-                reply = row["answer"]
-                if has_new_reply:
-                    fields = {"history": "\n".join(lines), "context": row["scratchpad"] + FINAL_ANSWER}
-                    completion, error = call(TEMPLATE.format(header=header, question=row["content"], **fields))
-                    reply = completion and completion.rpartition(FINAL_ANSWER)[2].strip()
-                    results.append(dict(zip(schema.names, (row["question_id"], len(lines), reply, error))))
-                if reply is not None:
-                    lines += [row["line"], SPEAKERS["ai"] + reply]
-                    has_new_reply = True
-            yield pa.RecordBatch.from_pylist(results, schema)
-
-    return converse
+    rows = (row for batch in batches for row in batch.to_pylist())
+    histories = (history for _, history in groupby(rows, itemgetter(*HISTORY_KEY)))
+    replies = (reply for history in histories for reply in _reword_history(call, header, history))
+    while some := list(islice(replies, REPLIES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=REWORDED_SCHEMA)
+
+
+def _reword_history(call: Callable, header: str, history: Iterator[dict]) -> Iterator[tuple]:
+    lines, has_new_reply = [], False
+    for row in history:
+        if row["question_id"] is None:
+            lines.append(row["line"])
+            continue
+        reply = row["answer"]
+        if has_new_reply:
+            fields = {"history": "\n".join(lines), "context": row["scratchpad"] + FINAL_ANSWER}
+            completion, error = call(TEMPLATE.format(header=header, question=row["content"], **fields))
+            reply = completion and completion.rpartition(FINAL_ANSWER)[2].strip()
+            yield row["question_id"], len(lines), reply, error
+        if reply is not None:
+            lines += [row["line"], SPEAKERS["ai"] + reply]
+            has_new_reply = True

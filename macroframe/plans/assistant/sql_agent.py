@@ -47,9 +47,9 @@ def sql_agent_answers(
     questions = read_table(spark, data_dir, "user_questions")
     header, question = F.lit(instructions(TASK, tools)), F.col("question")
     opening = fill_template("{header}\n\nQuestion: {question}\n", header=header, question=question)
-    asked = questions.where(has_text(question)).select("question_id", "area_id", "embedding", opening.alias("opening"))
+    asked = questions.where(has_text(question)).select("question_id", "area_id", "question", "embedding")
 
-    outcomes = run_agent(asked, Completer(spark, location, model, temperature, policy), tools, max_steps)
+    outcomes = run_agent(asked, opening, Completer(spark, location, model, temperature, policy), tools, max_steps)
     last_query = F.try_element_at(F.filter("steps", lambda step: step["tool"] == RUN_QUERY), F.lit(-1))
     worked = outcomes.select(
         "question_id",

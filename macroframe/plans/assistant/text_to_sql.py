@@ -22,7 +22,7 @@ SQL_RULES = (
     f"select area_id. Only the first {ROW_CAP} rows of an area are shown, so order the rows and use no LIMIT. "
     "Write :today for today's date."
 )
-WRITE_TEMPLATE = "{rules}\n\n{tables}\n\nQuestion: {question}\nSQL:"
+WRITE_TEMPLATE = "{rules} Write nothing if the tables cannot answer.\n\n{tables}\n\nQuestion: {question}\nSQL:"
 WORD_TEMPLATE = (
     "Answer the question from the result of its query.\n\n"
     "Question: {question}\nSQL: {sql}\nResult: {result}\nAnswer:"
@@ -61,7 +61,8 @@ def text_to_sql_answers(
     """Store every question with the SQL that the model wrote, its result for the area, and the answer.
 
     The first prompt names no area, so a question asked in many areas costs one call and one query.
-    ``status`` is answered, skipped (no text), model_failed or sql_failed, with the reason in ``error``.
+    ``status`` is answered, skipped (no text), declined (the model wrote no query), model_failed or
+    sql_failed, the last two with the reason in ``error``.
     """
     location = job_folder(spark, location)
     completer = Completer(spark, location, model, temperature, policy)
@@ -70,15 +71,16 @@ def text_to_sql_answers(
 
     tables = F.lit("\n\n".join(table_descriptions(spark, data_dir).values()))
     write = fill_template(WRITE_TEMPLATE, rules=F.lit(SQL_RULES), tables=tables, question=question)
-    requests = completer.complete(questions.withColumn("prompt", F.when(has_text(question), write))).select(
-        *questions.columns, sql_of(F.col("completion")).alias("sql"), F.col("error").alias("writing_error")
-    )
+    written = completer.complete(questions.withColumn("prompt", F.when(has_text(question), write)))
+    statement = F.nullif(sql_of(F.col("completion")), F.lit(""))
+    requests = written.select(*questions.columns, statement.alias("sql"), F.col("error").alias("writing_error"))
     executed = StatementRunner(spark, queryable_tables(spark, data_dir), today).run(requests)
 
     word = fill_template(WORD_TEMPLATE, question=question, sql=sql, result=result)
     worded = completer.complete(executed.withColumn("prompt", F.when(result.isNotNull(), word)))
     status = (
         F.when(~has_text(question), "skipped")
+        .when(sql.isNull() & F.col("writing_error").isNull(), "declined")
         .when(F.col("sql_error").isNotNull(), "sql_failed")
         .when(F.col("completion").isNull(), "model_failed")
         .otherwise("answered")

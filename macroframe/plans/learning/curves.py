@@ -1,16 +1,14 @@
 """Describing yield curves by a few numbers."""
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
-
 import numpy as np
-import pandas as pd
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.functions.nelson_siegel import fit_curve
 from macroframe.schemas import DAY_KEY, MATURITIES, YIELDS
-from macroframe.session import spread
+from macroframe.session import small_table, spread
 from macroframe.sources.tables import read_daily
 
 MIN_KNOWN_YIELDS = 5
@@ -29,34 +27,19 @@ def fit_yield_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_curve_factors(spark: SparkSession, data_dir: str, factors: int = 3) -> DataFrame:
-    """The principal components of all complete yield curves, each signed so its largest loading is positive.
+    """The principal components of all complete yield curves, signed so that the largest loading is positive.
 
-    One aggregation reduces the table to its 11 by 11 covariance matrix, which is then decomposed. The result
-    is empty if the curves do not vary.
+    The executors reduce the table to its 11 by 11 covariance matrix, and only that is decomposed. The
+    result is empty if the curves do not vary.
     """
-
-    def decompose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for upper_triangle in (cell for batch in batches for cell in batch["covariances"]):
-            covariance = np.zeros((len(MATURITIES), len(MATURITIES)))
-            covariance[np.triu_indices_from(covariance)] = upper_triangle
-            variances, vectors = np.linalg.eigh(covariance, UPLO="U")
-            for factor_no in range(1, factors + 1):
-                vector = vectors[:, -factor_no]
-                yield pd.DataFrame(
-                    {
-                        "factor_no": factor_no,
-                        "maturity": MATURITIES,
-                        "loading": vector * np.sign(vector[np.abs(vector).argmax()]),
-                        "variance_share": variances[-factor_no] / variances.sum(),
-                    }
-                )
-
-    covariances = F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(MATURITIES, 2)))
-    varies = F.greatest(*(F.min(name) < F.max(name) for name in MATURITIES))
-    return (
-        spread(read_daily(spark, data_dir, YIELDS))
-        .dropna(subset=list(MATURITIES))
-        .agg(covariances.alias("covariances"), varies.alias("varies"))
-        .where("varies")
-        .mapInPandas(decompose, "factor_no int, maturity string, loading double, variance_share double")
-    )
+    curves = read_daily(spark, data_dir, YIELDS).select(*MATURITIES).dropna()
+    (varies,) = curves.select(F.greatest(*(F.min(name) < F.max(name) for name in MATURITIES))).first()
+
+    rows = []
+    if varies:
+        vectors = curves.select(array_to_vector(F.array(*MATURITIES)).alias("curve"))
+        model = PCA(k=factors, inputCol="curve").fit(vectors)
+        for factor_no, (axis, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance), 1):
+            loadings = axis * np.sign(axis[np.abs(axis).argmax()])
+            rows += [(factor_no, name, loading, share) for name, loading in zip(MATURITIES, loadings)]
+    return small_table(spark, rows, "factor_no int, maturity string, loading double, variance_share double")

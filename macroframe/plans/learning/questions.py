@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from macroframe.defaults import QUESTION_DIMENSIONS
 from macroframe.functions.dates import moment
+from macroframe.functions.text import tokens
 from macroframe.functions.vectors import is_vector, squared_distance
 from macroframe.operators.clustering import nearest_centre, settled_centres
-from macroframe.operators.embedding import hashed_token_model
 from macroframe.plans.learning.saved_models import load_model, save_model
-from macroframe.session import spread
+from macroframe.session import spread_by
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import store
 
-WORD_BUCKETS = 256
+WORD_BUCKETS = 2048
 
 
 def cluster_questions(spark: SparkSession, data_dir: str, location: str | None = None, k: int = 16) -> DataFrame:
@@ -42,15 +42,19 @@ def train_router(labelled: DataFrame) -> PipelineModel:
     """A multinomial logistic regression from ``question`` and ``embedding`` to ``query_name``."""
     stages = [
         StringIndexer(inputCol="query_name", outputCol="label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_BUCKETS, binary=True),
+        Normalizer(inputCol="word_counts", outputCol="word_vector"),
+        VectorAssembler(inputCols=["given_vector", "word_vector"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=25, tol=1e-3),
     ]
-    return Pipeline(stages=stages).fit(_with_features(labelled))
+    inputs = _with_inputs(labelled).select("query_name", "words", "given_vector")
+    return Pipeline(stages=stages).fit(materialize(spread_by(inputs)))
 
 
 def apply_router(router: PipelineModel, questions: DataFrame) -> DataFrame:
     """Add ``predicted_query`` and the model's ``confidence`` in it."""
-    indexer, classifier = router.stages
-    return classifier.transform(_with_features(questions)).select(
+    indexer, *classifier = router.stages
+    return PipelineModel(classifier).transform(_with_inputs(questions)).select(
         *questions.columns,
         F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("predicted_query"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
@@ -73,17 +77,13 @@ def train_question_router(
         routed = later.withColumns(unknown)
     else:
         path = f"{job_folder(spark, location)}/question_router"
-        save_model(spark, train_router(spread(labelled)), path)
+        save_model(spark, train_router(labelled), path)
         routed = apply_router(load_model(spark, path), later)
     return routed.select("question_id", "reviewed_query", "predicted_query", "confidence")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """The given vector beside the hashed words, so that either can stand in when the other is missing."""
-    embedding = F.col("embedding")
-    parts = {
-        QUESTION_DIMENSIONS: F.when(is_vector(embedding, QUESTION_DIMENSIONS), embedding),
-        WORD_BUCKETS: hashed_token_model(WORD_BUCKETS).embed(F.col("question")),
-    }
-    filled = (F.coalesce(vector, F.array_repeat(F.lit(0.0), size)) for size, vector in parts.items())
-    return rows.withColumn("features", array_to_vector(F.concat(*filled)))
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    """The words beside the given vector, so that either can stand in when the other is missing."""
+    embedding, zeros = F.col("embedding"), F.array_repeat(F.lit(0.0), QUESTION_DIMENSIONS)
+    vector = F.when(is_vector(embedding, QUESTION_DIMENSIONS), embedding).otherwise(zeros)
+    return rows.withColumns({"words": tokens(F.col("question")), "given_vector": array_to_vector(vector)})

@@ -5,6 +5,7 @@ instead of appending to it, which also makes it safe to repeat.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -20,6 +21,7 @@ from macroframe.operators.series import in_load_range, observations_of
 from macroframe.plans.loading.warehouse import Warehouse
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, POINT_KEY, PRODUCTION, YIELDS, DailyTable
 from macroframe.session import concurrently, spread
+from macroframe.sources.download_folder import read_download_folder, us_business_cycles
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.series_files import CELL_VERSION, good_cells, parse_lines, refused_lines
 from macroframe.sources.staging_csv import StagingFolder
@@ -59,19 +61,24 @@ def load_groups(
             lambda: materialize(_fill_from_log(spark, data_dir, tables, today)),
         ],
     )
+    _store_tables(warehouse, filled, tables, run_id)
+    return union_all(_summarize(warehouse, table) for table in DAILY_TABLES)
 
-    errors = {}
 
-    def load(table: DailyTable) -> None:
-        try:
-            warehouse.daily(table).replace(require_primary_key(wide_panel(filled, table), DAY_KEY), run_id=run_id)
-        except Exception as error:
-            log.exception("could not load %s", table.name)
-            errors[table.name] = error
+def load_download_folder(
+    spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Load all tables from a folder of ``<TICKER>.csv`` downloads, and summarize what is stored.
 
-    concurrently(spark, [partial(load, table) for table in tables])
-    if errors:
-        raise LoadFailed(errors)
+    This needs no other input: a location without business cycles gets those of the United States.
+    """
+    warehouse = Warehouse(spark, location)
+    if not warehouse.cycles().exists:
+        warehouse.set_up(us_business_cycles(spark))
+    files, catalog = read_download_folder(spark, data_dir)
+    cells = _read_files(files, catalog, warehouse.location, today)
+    filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog))
+    _store_tables(warehouse, filled, DAILY_TABLES)
     return union_all(_summarize(warehouse, table) for table in DAILY_TABLES)
 
 
@@ -105,7 +112,26 @@ def load_yield_files(
 
     cells = _read_files(files, catalog, warehouse.location, today)
     filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog.where(is_yield)))
-    return warehouse.daily(YIELDS).replace(require_primary_key(wide_panel(filled, YIELDS), DAY_KEY))
+    _store_tables(warehouse, filled, [YIELDS])
+    return warehouse.daily(YIELDS).read()
+
+
+def _store_tables(
+    warehouse: Warehouse, filled: DataFrame, tables: Sequence[DailyTable], run_id: str | None = None
+) -> None:
+    errors = {}
+
+    def load(table: DailyTable) -> None:
+        try:
+            days = require_primary_key(wide_panel(filled, table), DAY_KEY)
+            warehouse.daily(table).replace(days, run_id=run_id)
+        except Exception as error:
+            log.exception("could not load %s", table.name)
+            errors[table.name] = error
+
+    concurrently(filled.sparkSession, [partial(load, table) for table in tables])
+    if errors:
+        raise LoadFailed(errors)
 
 
 def _read_files(files: DataFrame, catalog: DataFrame, location: str, today: date) -> DataFrame:

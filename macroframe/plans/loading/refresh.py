@@ -35,19 +35,21 @@ class StoredPanel:
         return self._panel.read()
 
     def refresh(self, downloads: DataFrame, catalog: DataFrame, today: date) -> DataFrame:
-        """Redo the groups whose downloads differ from the record, and return those groups.
+        """Redo the groups whose downloads differ from the record, and return their new rows.
 
         The record is written after the rows, so a restart in between only redoes the same groups.
         """
         downloads = in_load_range(downloads, today)
         recorded = self._progress.read()
         changed = materialize(_progress_of(downloads, catalog).join(recorded, recorded.columns, "left_anti"))
-        if not changed.isEmpty():
-            members = catalog.join(changed, GROUP_KEY, "left_semi")
-            observations = observations_of(downloads.join(members, "series_id", "left_semi"))
-            self._panel.upsert(long_panel(fill_groups(observations, members)))
-            self._progress.upsert(changed)
-        return changed.select(GROUP_KEY)
+        if changed.isEmpty():
+            return self.read().where(F.lit(False))
+
+        members = catalog.join(changed, GROUP_KEY, "left_semi")
+        observations = observations_of(downloads.join(members, "series_id", "left_semi"))
+        rows = self._panel.upsert(long_panel(fill_groups(observations, members)))
+        self._progress.upsert(changed)
+        return rows
 
 
 def refresh_changed_groups(
@@ -67,12 +69,12 @@ def refresh_changed_groups(
         panel.refresh(downloads.where(F.col("fetched_at") < moment(first_load_before)), catalog, today)
 
     before = panel.read()
-    changed = panel.refresh(downloads, catalog, today)
-    old = before.join(changed, GROUP_KEY, "left_semi").select(
+    new = panel.refresh(downloads, catalog, today).select(*POINT_KEY, "value")
+    old = before.join(materialize(new.select("series_id").distinct()), "series_id", "left_semi").select(
         *POINT_KEY, F.col("value").alias("old_value"), F.lit(False).alias("is_new")
     )
-    new = panel.read().join(changed, GROUP_KEY, "left_semi").select(*POINT_KEY, "value")
-    return new.join(old, POINT_KEY, "left").fillna({"is_new": True})
+    # Flat stretches compress so well that Spark would take the old rows for small enough to broadcast.
+    return new.join(old.hint("merge"), POINT_KEY, "left").fillna({"is_new": True})
 
 
 def _progress_of(downloads: DataFrame, catalog: DataFrame) -> DataFrame:

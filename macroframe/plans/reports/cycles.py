@@ -1,11 +1,13 @@
 """The daily tables seen through the business cycle. A phase includes its start date but not its end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroframe.operators.cycles import SPAN_KEY, periods, spans_of
+from macroframe.operators.cycles import SPAN_KEY, distinct_cycles, periods, spans_of
 from macroframe.operators.intervals import join_intervals, values_as_of, without_overlaps
-from macroframe.operators.reshape import summarize_measures, union_all
+from macroframe.operators.reshape import summarize_measures
 from macroframe.schemas import CONTRACTION, DAILY_TABLES, DAY_KEY, EXPANSION, INDICATORS, MATURITIES, YIELDS
 from macroframe.sources.scratch import job_folder
 from macroframe.sources.tables import read_daily, read_table
@@ -42,21 +44,51 @@ def phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycle rows that need a second look, since the table is kept by hand and reports trust it.
+
+    ``finding`` is the first that applies: repeated (an earlier id says the same), undated, reversed (it
+    does not end after it starts), unknown_phase, overlap or gap. For the last two, ``days`` is the distance
+    between its start and the latest end among the area's phases that started earlier.
+    """
+    cycles = read_table(spark, data_dir, "business_cycles")
+    start, end, lead = F.col("start_date"), F.col("end_date"), F.datediff("start_date", "covered_until")
+    earlier = Window.partitionBy("area_id").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    coverage = (
+        cycles.where(start < end)
+        .groupBy("area_id", "start_date")
+        .agg(F.max(end).alias("end_date"))
+        .select("area_id", "start_date", F.max(end).over(earlier).alias("covered_until"))
+    )
+    originals = distinct_cycles(cycles).select("cycle_id", F.lit(True).alias("is_original"))
+    finding = (
+        F.when(F.col("is_original").isNull(), "repeated")
+        .when(start.isNull() | end.isNull(), "undated")
+        .when(start >= end, "reversed")
+        .when(F.col("phase").isNull() | ~F.col("phase").isin(EXPANSION, CONTRACTION), "unknown_phase")
+        .when(lead < 0, "overlap")
+        .when(lead > 0, "gap")
+    )
+    days = F.when(F.col("finding").isin("overlap", "gap"), F.abs(lead)).alias("days")
+    return (
+        cycles.join(originals, "cycle_id", "left")
+        .join(coverage, ["area_id", "start_date"], "left")
+        .withColumn("finding", finding)
+        .where(F.col("finding").isNotNull())
+        .select("cycle_id", "area_id", "finding", days)
+    )
+
+
 def daily_macro_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store all measures of the three daily tables side by side, with the day's cycle phase.
 
-    The tables are stacked and grouped by day, which is a three-way full outer join in one shuffle. Where
-    phases overlap, the one that started last applies.
+    A day that any of the tables has gets a row. Where phases overlap, the one that started last applies.
     """
-    measures = [name for table in DAILY_TABLES for name in table.measures]
-    days = (
-        union_all(read_daily(spark, data_dir, table) for table in DAILY_TABLES)
-        .groupBy(DAY_KEY)
-        .agg(*(F.max(name).alias(name) for name in measures))
-    )
+    tables = (read_daily(spark, data_dir, table) for table in DAILY_TABLES)
+    days = reduce(lambda left, right: left.join(right, DAY_KEY, "full"), tables)
     cycles = read_table(spark, data_dir, "business_cycles").select(*SPAN_KEY, "cycle_id", "phase")
     phased = join_intervals(days, without_overlaps(cycles, ["start_date", "cycle_id"]), "left")
-    return store(phased.select(*DAY_KEY, *measures, "phase"), job_folder(spark, location), "daily_macro")
+    return store(phased.select(*days.columns, "phase"), job_folder(spark, location), "daily_macro")
 
 
 def inversion_lead_times(spark: SparkSession, data_dir: str, lookback_days: int = 730) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
+from macroframe.functions.arrays import sorted_median
 from macroframe.functions.dates import in_range, month_number, month_start
-from macroframe.functions.numbers import sorted_median
 from macroframe.operators.reshape import summarize_measures, union_all
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, GROUP_KEY, INDICATORS, YIELDS
-from macroframe.session import task_slots
+from macroframe.session import spread_by
 from macroframe.sources.tables import read_daily, read_table
 
 
@@ -109,15 +109,14 @@ def latest_known_values(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, Pearson's correlation of every maturity with every indicator, on the days both are known."""
+    days = read_daily(spark, data_dir, YIELDS).join(read_daily(spark, data_dir, INDICATORS), DAY_KEY)
     x, y = F.col("x"), F.col("y")
     # Rounding can leave a constant series a tiny variance, so constancy is judged by the extremes.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     clamped = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
     return (
-        read_daily(spark, data_dir, YIELDS)
-        .repartition(task_slots(spark), "area_id")
-        .join(read_daily(spark, data_dir, INDICATORS), DAY_KEY)
+        spread_by(days, "area_id")
         .unpivot(["area_id", *INDICATORS.measures], list(YIELDS.measures), "maturity", "x")
         .unpivot(["area_id", "maturity", "x"], list(INDICATORS.measures), "indicator", "y")
         .where(x.isNotNull() & y.isNotNull())

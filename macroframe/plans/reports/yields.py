@@ -3,38 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macroframe.functions.dates import shift_months
 from macroframe.operators.ranking import number_rows, top_k
+from macroframe.operators.reshape import summarize_measures
 from macroframe.schemas import DAY_KEY, MATURITIES, YIELDS
+from macroframe.sources.scratch import materialize
 from macroframe.sources.tables import read_daily
 
 
-def six_month_change(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
-    """Each day's two-year yield against that of the same day some months before, or that month's last day."""
+def six_month_change(
+    spark: SparkSession, data_dir: str, months: int = 6, overflow: bool = False
+) -> DataFrame:
+    """Each day's two-year yield against that of the same day some months before (see ``shift_months``)."""
     days = read_daily(spark, data_dir, YIELDS).select(*DAY_KEY, "dgs2")
     earlier = days.withColumnsRenamed({"obs_date": "earlier_date", "dgs2": "earlier_dgs2"})
     change = (F.col("dgs2") - F.col("earlier_dgs2")).alias("dgs2_change")
     return (
-        days.withColumn("earlier_date", F.add_months("obs_date", -months))
+        days.withColumn("earlier_date", shift_months(F.col("obs_date"), -months, overflow))
         .join(earlier, ["area_id", "earlier_date"], "left")
         .select(*DAY_KEY, "dgs2", "earlier_date", "earlier_dgs2", change)
     )
 
 
 def largest_yield_moves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` largest moves from one calendar day to the next of each maturity, over all areas."""
+    """The ``k`` largest moves from one calendar day to the next of each maturity, over all areas.
+
+    If ``k`` areas have a move of some size, no smaller move can place. That bar comes from an aggregation
+    and spares nearly all moves the sort.
+    """
     by_date = Window.partitionBy("area_id").orderBy("obs_date")
-    moves = (
-        read_daily(spark, data_dir, YIELDS)
-        .select(
-            *DAY_KEY,
-            F.datediff("obs_date", F.lag("obs_date").over(by_date)).alias("days_apart"),
-            *((F.col(name) - F.lag(name).over(by_date)).alias(name) for name in MATURITIES),
-        )
-        .where(F.col("days_apart") == 1)
-        .unpivot(DAY_KEY, list(MATURITIES), "maturity", "yield_move")
-        .where(F.col("yield_move").isNotNull())
+    changes = read_daily(spark, data_dir, YIELDS).select(
+        *DAY_KEY,
+        F.datediff("obs_date", F.lag("obs_date").over(by_date)).alias("days_apart"),
+        *((F.col(name) - F.lag(name).over(by_date)).alias(name) for name in MATURITIES),
+    )
+    days = materialize(changes.where(F.col("days_apart") == 1))
+
+    records = summarize_measures(
+        days, ["area_id"], MATURITIES, lambda move: {"bar": F.max(F.abs(move))}, label="maturity"
+    )
+    bars = top_k(records, ["maturity"], [F.desc("bar")], k).where(F.col("place") == k)
+    contenders = (
+        days.unpivot(DAY_KEY, list(MATURITIES), "maturity", "yield_move")
+        .join(F.broadcast(bars.select("maturity", "bar")), "maturity", "left")
+        .where(F.abs("yield_move") >= F.coalesce("bar", F.lit(0.0)))
     )
-    largest = top_k(moves, ["maturity"], [F.abs("yield_move").desc(), *DAY_KEY], k)
+    largest = top_k(contenders, ["maturity"], [F.abs("yield_move").desc(), *DAY_KEY], k)
     return largest.select("maturity", "place", *DAY_KEY, "yield_move")
 
 

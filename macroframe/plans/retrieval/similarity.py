@@ -61,27 +61,3 @@ def retrieve_context(spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_Q
     questions = read_table(spark, data_dir, "user_questions")
     contexts = examples.with_context(questions, read_documents(spark, data_dir), k)
     return contexts.select("question_id", "hit_count", "context", "context_with_sql")
-
-
-def example_usage(spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_QUESTION) -> DataFrame:
-    """How often each example is retrieved, comes first, and then agrees with the question's label."""
-    questions, documents = read_table(spark, data_dir, "user_questions"), read_documents(spark, data_dir)
-    is_top = F.col("hit_no") == 1
-    by_label = (
-        examples.similar_examples(questions, documents, k)
-        .join(questions.select("question_id", "reviewed_query"), "question_id")
-        .groupBy("example_id", "reviewed_query")
-        .agg(F.count("*").alias("hits"), F.count_if(is_top).alias("tops"))
-    )
-    label, tops = F.col("reviewed_query"), F.col("tops")
-    return (
-        documents.join(by_label, "example_id", "left")
-        .groupBy("example_id", "area_id")
-        .agg(
-            F.sum("hits").alias("hit_count"),
-            F.sum(tops).alias("top_count"),
-            F.sum(F.when(label.isNotNull(), tops)).alias("reviewed_count"),
-            F.sum(F.when(label == F.col("query_name"), tops)).alias("agreed_count"),
-        )
-        .fillna(0)
-    )

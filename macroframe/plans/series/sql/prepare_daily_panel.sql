@@ -7,13 +7,8 @@ WITH filled AS (
             on_spline,
             last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY obs_date DESC),
             last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY obs_date)
-        ) AS value
+        ) AS value,
+        lead(obs_date, 1, obs_date + 1) OVER (PARTITION BY series_id ORDER BY obs_date) - obs_date AS days
     FROM spline_values
 )
-SELECT day.series_id, day.obs_date, area_id, target_table, value
-FROM (
-    SELECT series_id, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
-    FROM filled
-    GROUP BY series_id
-) AS day
-ASOF JOIN filled ON day.series_id = filled.series_id AND day.obs_date >= filled.obs_date
+SELECT series_id, obs_date + unnest(range(days))::INT AS obs_date, area_id, target_table, value FROM filled

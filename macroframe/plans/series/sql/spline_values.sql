@@ -51,11 +51,16 @@ WITH RECURSIVE cells AS (
     WHERE stride = 256
     WINDOW in_order AS (PARTITION BY series_id ORDER BY i)
 )
-SELECT
-    cells.* EXCLUDE (x),
-    CASE
-        WHEN x <= t2 THEN w1 + (w0 - w1) * (t2 - x) ** 2 / left_scale + (w2 - w1) * (x - t1) ** 2 / right_scale
-    END AS on_spline
+SELECT cells.* EXCLUDE (x), on_spline
 FROM cells
-ASOF LEFT JOIN (SELECT * FROM pieces JOIN weights USING (series_id, i)) AS piece
-    ON cells.series_id = piece.series_id AND x >= t1
+LEFT JOIN (
+    SELECT
+        series_id,
+        x,
+        any_value(w1 + (w0 - w1) * (t2 - x) ** 2 / left_scale + (w2 - w1) * (x - t1) ** 2 / right_scale) AS on_spline
+    FROM (
+        SELECT *, unnest(generate_series(ceil(t1)::INT, floor(t2)::INT))::DOUBLE AS x
+        FROM pieces JOIN weights USING (series_id, i)
+    )
+    GROUP BY series_id, x
+) USING (series_id, x)

@@ -1,34 +1,64 @@
 """Starting a session and keeping its executors busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("macroframe").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("macroframe").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A few rows as a DataFrame. By way of Arrow they need no Python worker, and Spark knows their size."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """True if all tasks run inside the application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a full-width stage has: a task per core or, on a cluster, per shuffle partition if more."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Prepare a scan for costly work per row: shuffle it only if it would leave cores idle."""
-    slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots else scan
+    """Prepare a scan for costly work per row: shuffle it only if it would leave most cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle at full width before a step that makes much work of few bytes.
+
+    Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

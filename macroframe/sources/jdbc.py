@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from macroframe.schemas import DAY_KEY, DailyTable
-from macroframe.sources.scratch import runs_locally
+from macroframe.session import runs_locally
 
 log = logging.getLogger(__name__)
 

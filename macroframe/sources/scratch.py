@@ -2,14 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def runs_locally(spark: SparkSession) -> bool:
-    """True if all tasks run inside the application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+from macroframe.session import concurrently, runs_locally
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,3 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = fresh_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from macroframe.session import small_table
 from macroframe.sources.files import Folder
 
 VERSION = "version"
@@ -23,6 +24,10 @@ COMMIT_FILE = "_commit.json"
 MAX_UPSERTS = 32
 
 
+class ConcurrentWrite(RuntimeError):
+    """Someone else committed to the table after it was opened."""
+
+
 @dataclass
 class Commit:
     """What a table consists of. The rows of the ``upserts`` folders hide older rows with their key."""
@@ -56,13 +61,16 @@ class VersionedTable:
         self._partition_by = partition_by
         self._format = file_format
         self._written: list[str] = []
-        committed = self._last_commit()
-        self.exists = committed is not None
-        self._commit = committed or Commit()
+        self._version = self._last_committed_version()
+        self._commit = self._read_commit(self._version) if self._version else Commit()
         self._commit.key = list(key) or self._commit.key
         if schema:
             self._commit.schema = StructType.fromDDL(schema).jsonValue()
 
+    @property
+    def exists(self) -> bool:
+        return self._version is not None
+
     @property
     def notes(self) -> dict:
         return dict(self._commit.notes)
@@ -110,15 +118,14 @@ class VersionedTable:
     def replace_partitions(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the partitions that ``rows`` falls into and keep the files of all others."""
         version = self._write(rows)
-        partitions = {}
-        for name in [*self._commit.folders, version]:
-            owner, _, partition = name.partition("/")
-            found = [partition] if partition else self._folder.names(f"{self._partition_by}=", owner)
-            for partition in found:
-                kept = [] if owner == version else partitions.get(partition, [])
-                partitions[partition] = [*kept, f"{owner}/{partition}"]
-        folders = [name for names in partitions.values() for name in names]
-        return self._publish(version, folders, self._commit.upserts, notes)
+        fresh = self._partitions(version)
+        kept = [
+            folder
+            for name in self._commit.folders
+            for partition, folder in self._partitions(name).items()
+            if partition not in fresh
+        ]
+        return self._publish(version, [*kept, *fresh.values()], self._commit.upserts, notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single version."""
@@ -131,7 +138,7 @@ class VersionedTable:
         storage's retention rule or an operator to remove.
         """
         needed = {name.partition("/")[0] for name in [*self._commit.folders, *self._commit.upserts]}
-        needed.add(self._last_committed_version())
+        needed.add(self._version)
         superseded = [name for name in self._versions() if name not in needed]
         for name in set(superseded) & set(self._written):
             self._folder.remove(name)
@@ -142,25 +149,33 @@ class VersionedTable:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
         return StructType.fromJson(self._commit.schema)
 
+    def _partitions(self, folder: str) -> dict[str, str]:
+        """The partitions in a folder of the table, which may be one itself, each with its own folder."""
+        version, _, partition = folder.partition("/")
+        names = [partition] if partition else self._folder.names(f"{self._partition_by}=", version)
+        return {name: f"{version}/{name}" for name in names}
+
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self._schema().fields, StructField(VERSION, IntegerType())])
         if not folders:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self._spark.range(1).select(columns).limit(0)
-        reader = self._spark.read.format(self._format).schema(schema)
-        return reader.load([self._folder / name for name in folders], basePath=self._folder.path, mode="FAILFAST")
+            return small_table(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).options(basePath=self._folder.path, mode="FAILFAST")
+        return reader.load([self._folder / name for name in folders], self._format)
 
     def _write(self, rows: DataFrame) -> str:
         self._commit.schema = self._commit.schema or rows.schema.toNullable().jsonValue()
         version = self._next_version()
-        rows.to(self._schema()).write.save(self._folder / version, self._format, partitionBy=self._partition_by)
+        by_name = rows.select(self._schema().names).to(self._schema())
+        by_name.write.save(self._folder / version, self._format, partitionBy=self._partition_by)
         self._written.append(version)
         return version
 
     def _publish(self, version: str, folders: list[str], upserts: list[str], notes: dict) -> DataFrame:
+        if self._last_committed_version() != self._version:
+            raise ConcurrentWrite(f"{self._folder.path} has changed since it was opened")
         commit = Commit(self._commit.schema, self._commit.key, folders, upserts, self.notes | notes)
         self._folder.publish_text(f"{version}/{COMMIT_FILE}", json.dumps(asdict(commit)))
-        self._commit, self.exists = commit, True
+        self._commit, self._version = commit, version
         return self._scan([version] if folders else []).select(self._schema().names)
 
     def _versions(self) -> list[str]:
@@ -173,9 +188,8 @@ class VersionedTable:
     def _last_committed_version(self) -> str | None:
         return next((name for name in self._versions() if self._folder.has(f"{name}/{COMMIT_FILE}")), None)
 
-    def _last_commit(self) -> Commit | None:
-        version = self._last_committed_version()
-        return Commit(**json.loads(self._folder.read_text(f"{version}/{COMMIT_FILE}"))) if version else None
+    def _read_commit(self, version: str) -> Commit:
+        return Commit(**json.loads(self._folder.read_text(f"{version}/{COMMIT_FILE}")))
 
 
 def _version_number(name: str) -> int:
