@@ -12,9 +12,9 @@ MISSING_CELL = "."
 INFINITY = float("inf")
 
 
-def finite(number: Column) -> Column:
-    """The number, or null for NaN and the infinities (Spark orders NaN above infinity)."""
-    return F.when(F.abs(number) < INFINITY, number)
+def finite(name: str) -> Column:
+    """The named column with null for NaN and the infinities (Spark orders NaN above infinity)."""
+    return F.expr(f"if(abs(`{name}`) < double('infinity'), `{name}`, null) AS `{name}`")
 
 
 def strip_quotes(cell: Column) -> Column:
@@ -22,11 +22,10 @@ def strip_quotes(cell: Column) -> Column:
     return F.btrim(cell, F.lit("'"))
 
 
-def to_number(text: Column, allow_spaces: bool = True) -> Column:
-    """The finite decimal that the text spells, optionally between ASCII spaces, or else null."""
-    padding = " *+" if allow_spaces else ""
-    number = F.when(text.rlike(rf"\A{padding}{DECIMAL}{padding}\z"), text).cast("double")
-    # Unlike ``finite``, ``nullif`` evaluates its argument once, so the text is matched once.
+def to_number(text: Column) -> Column:
+    """The finite decimal that the text spells, apart from ASCII spaces around it, or else null."""
+    number = F.when(text.rlike(rf"\A *+{DECIMAL} *+\z"), text).cast("double")
+    # Unlike a conditional, ``nullif`` evaluates its argument once, so the text is matched once.
     return F.nullif(F.nullif(number, F.lit(INFINITY)), F.lit(-INFINITY))
 
 

@@ -5,6 +5,7 @@ because both contain words like "the". Instead the corpus statistics come from a
 corpus is searched in shards, each of which returns only its best documents for a query.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -29,6 +30,7 @@ SCORE_DECIMALS = 6
 
 SHARD_TOKENS = 1_000_000
 BATCH_TERMS = 100_000
+COMMON_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,11 @@ class Corpus:
         return asked.join(weights, "token").groupBy("query_id").agg(terms)
 
 
-def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each token of the vocabulary, the shard's rows that hold it and its saturated frequency there."""
+def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> Iterator[tuple]:
+    """For each token of the vocabulary, the shard's rows that hold it and its saturated frequency there.
+
+    A common token gets a weight for every row, since adding a whole array is faster than picking rows.
+    """
     lengths = shard["length"].to_numpy()
     token = pc.index_in(pc.list_flatten(shard["tokens"]), vocabulary).fill_null(-1).to_numpy()
     cells = token.astype(np.int64) * len(shard) + np.repeat(np.arange(len(shard)), lengths)
@@ -87,15 +92,17 @@ def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> list
     token, row = np.divmod(cells, len(shard))
     weight = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[row] / mean_length))
     starts = np.searchsorted(token, np.arange(1, len(vocabulary)))
-    return list(zip(np.split(row, starts), np.split(weight, starts)))
+    for rows, weights in zip(np.split(row, starts), np.split(weight, starts)):
+        is_common = len(rows) > COMMON_SHARE * len(shard)
+        yield (slice(None), np.bincount(rows, weights, len(shard))) if is_common else (rows, weights)
 
 
 def _search_shard(batch: pa.Table, shard: pa.Table, mean_length: float, k: int) -> pa.Table:
     shard = shard.sort_by("doc_id")
     terms = pc.list_flatten(batch["terms"]).combine_chunks()
     coded = terms.field("token").dictionary_encode()
-    postings = _postings(shard, coded.dictionary, mean_length)
-    weighted_terms = zip(coded.indices.to_pylist(), terms.field("idf").to_pylist())
+    postings = list(_postings(shard, coded.dictionary, mean_length))
+    weighted_terms = zip(coded.indices.to_numpy().tolist(), terms.field("idf").to_numpy().tolist())
 
     rows, scores = [], []
     for term_count in pc.list_value_length(batch["terms"]).to_pylist():

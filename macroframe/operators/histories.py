@@ -131,7 +131,8 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     dealt = readers.join(demand, HISTORY_KEY).withColumn("lot", F.pmod(F.xxhash64("question_id"), "lots") + 1)
 
     earlier = F.size(F.filter("entries.sent_at", lambda sent_at: sent_at < F.col("asked_at")))
-    recalled = dealt.join(copies, [*HISTORY_KEY, "lot"]).select(
+    # Spark's size estimate ignores the copying, and might otherwise have the copies broadcast.
+    recalled = dealt.join(copies.hint("merge"), [*HISTORY_KEY, "lot"]).select(
         "question_id", *_render(F.col("entries.line"), earlier)
     )
     return questions.join(recalled, "question_id", "left").fillna({"history_count": 0, "history": ""})

@@ -24,3 +24,12 @@ def require_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if violation is not None:
         raise PrimaryKeyError(f"null or repeated key: {violation.asDict()}")
     return rows
+
+
+def mark_stored(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``is_stored``: whether ``stored``, in which the key is unique, has the row's key.
+
+    The stored keys are first narrowed to those asked for, so a small load does not shuffle a large table.
+    """
+    found = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    return rows.join(found.withColumn("is_stored", F.lit(True)), key, "left").fillna({"is_stored": False})

@@ -1,9 +1,9 @@
 """Moving between wide and long rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,20 +13,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def summarize_measures(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    aggregates: Callable[[Column], dict[str, Column]],
-    label: str = "measure",
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], label: str = "measure", **aggregates: str
 ) -> DataFrame:
-    """One row per group and measure, with the named ``aggregates`` of that measure's column.
+    """One row per group and measure, with ``aggregates``: SQL in which ``{value}`` stands for the measure.
 
     The wide rows are aggregated first and only the results are unpivoted, so the table is not
     multiplied by its number of measures on the way to the shuffle.
     """
-    summaries = [
-        F.struct(*(value.alias(name) for name, value in aggregates(F.col(measure)).items())).alias(measure)
-        for measure in measures
-    ]
-    wide = rows.groupBy(*keys).agg(*summaries)
+    fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+    wide = rows.groupBy(*keys).agg(*(F.expr(f"struct({fields.format(value=name)}) AS {name}") for name in measures))
     return wide.unpivot(list(keys), list(measures), label, "summary").select(*keys, label, "summary.*")

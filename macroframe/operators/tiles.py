@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from macroframe.session import spread_by
+from macroframe.session import spread, spread_by
+
+MANY_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,12 @@ def search_tiles(
         grid = batches.join(shards, list(scope))
         asking, searched = (side.rows.join(grid, list(scope)) for side in (queries, collection))
     else:
-        counts = {"batch": F.lit(batches.first().batch), "shard": F.lit(shards.first().shard)}
-        asking, searched = (side.rows.withColumns(counts) for side in (queries, collection))
+        batch_count, shard_count = batches.first().batch, shards.first().shard
+        counts = {"batch": F.lit(batch_count), "shard": F.lit(shard_count)}
+        asking, searched = queries.rows.withColumns(counts), collection.rows.withColumns(counts)
+        # A side that is copied very often must not be copied by only the few tasks that read it.
+        asking = spread(asking) if shard_count > MANY_COPIES else asking
+        searched = spread(searched) if batch_count > MANY_COPIES else searched
 
     tile = [*scope, "batch", "shard"]
     asking = spread_by(_deal(asking, queries.id_column, "batch", "shard"), *tile)

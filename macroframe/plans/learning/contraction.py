@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroframe.functions.dates import month_number, month_start
-from macroframe.functions.numbers import finite
 from macroframe.plans.learning.saved_models import load_model, save_model
 from macroframe.schemas import CONTRACTION, DAY_KEY, INDICATORS, YIELDS
 from macroframe.sources.scratch import job_folder, materialize
@@ -103,4 +102,5 @@ def _train(months: DataFrame) -> PipelineModel:
 
 
 def _bounded(signal: Column) -> Column:
-    return F.least(F.greatest(F.coalesce(finite(signal), F.lit(0.0)), F.lit(-INPUT_LIMIT)), F.lit(INPUT_LIMIT))
+    """An unknown signal is neutral, and an extreme one is cut back to the limit."""
+    return F.least(F.greatest(F.coalesce(signal, F.lit(0.0)), F.lit(-INPUT_LIMIT)), F.lit(INPUT_LIMIT))

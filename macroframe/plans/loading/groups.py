@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
@@ -62,7 +62,7 @@ def load_groups(
         ],
     )
     _store_tables(warehouse, filled, tables, run_id)
-    return union_all(_summarize(warehouse, table) for table in DAILY_TABLES)
+    return _summarize(warehouse)
 
 
 def load_download_folder(
@@ -79,7 +79,7 @@ def load_download_folder(
     cells = _read_files(files, catalog, warehouse.location, today)
     filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog))
     _store_tables(warehouse, filled, DAILY_TABLES)
-    return union_all(_summarize(warehouse, table) for table in DAILY_TABLES)
+    return _summarize(warehouse)
 
 
 def load_production(
@@ -149,17 +149,20 @@ def _fill_from_log(spark: SparkSession, data_dir: str, tables: list[DailyTable],
     return fill_groups(observations_of(downloads), members)
 
 
-def _summarize(warehouse: Warehouse, table: DailyTable) -> DataFrame:
-    def profile(value: Column) -> dict[str, Column]:
-        return {
-            "day_count": F.count("*"),
-            "first_date": F.min("obs_date"),
-            "last_date": F.max("obs_date"),
-            "known_count": F.count(value),
-            "min_value": F.min(value),
-            "mean_value": F.avg(value),
-            "max_value": F.max(value),
-        }
-
-    summary = summarize_measures(warehouse.daily(table).read(), ["area_id"], table.measures, profile)
-    return summary.select(F.lit(table.name).alias("target_table"), "*")
+def _summarize(warehouse: Warehouse) -> DataFrame:
+    """What the tables hold, as read back from their files: one row per table, area and measure."""
+    return union_all(
+        summarize_measures(
+            warehouse.daily(table).read(),
+            ["area_id"],
+            table.measures,
+            day_count="count(*)",
+            first_date="min(obs_date)",
+            last_date="max(obs_date)",
+            known_count="count({value})",
+            min_value="min({value})",
+            mean_value="avg({value})",
+            max_value="max({value})",
+        ).select(F.lit(table.name).alias("target_table"), "*")
+        for table in DAILY_TABLES
+    )

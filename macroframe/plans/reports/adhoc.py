@@ -1,17 +1,19 @@
 """What someone needs to write SQL against the stored tables, and a safe way to run it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
 from macroframe.defaults import ROW_CAP
-from macroframe.functions.numbers import finite
+from macroframe.functions.numbers import to_number
 from macroframe.operators.adhoc_sql import first_rows, read_only_query
 from macroframe.operators.reshape import union_all
 from macroframe.schemas import DAILY_TABLES, DAY_KEY
 from macroframe.sources.tables import queryable_tables, read_table
 
 TABLE_KEYS = {**{table.name: DAY_KEY for table in DAILY_TABLES}, "business_cycles": ["cycle_id"]}
+COLUMN_LIST = "array<struct<column_no: int, column_name: string, data_type: string>>"
 
 DEEPEST_INVERSIONS = """
     SELECT area_id, obs_date, dgs10 - dgs2 AS spread, unrate
@@ -33,30 +35,42 @@ def describe_tables(spark: SparkSession, data_dir: str, samples: int = 3) -> Dat
 
     There is one row per column and sample. An empty table has a single, null sample numbered 0.
     """
-    return union_all(
-        _describe(read_table(spark, data_dir, name, declared=False), name, key, samples)
+    tables = union_all(
+        _sample(read_table(spark, data_dir, name, declared=False), name, key, samples)
         for name, key in TABLE_KEYS.items()
     )
-
-
-def _describe(table: DataFrame, name: str, key: list[str], samples: int) -> DataFrame:
-    def cell(column_no: int, column: StructField) -> Column:
-        value = F.col("sample.row")[column.name]
-        is_number = isinstance(column.dataType, DoubleType)
-        return F.struct(
-            F.lit(column_no).alias("column_no"),
+    cell = F.from_json("sample.json", "map<string, string>")[F.col("column_name")]
+    is_number = F.col("data_type") == "double"
+    return (
+        tables.select("table_name", "columns", F.posexplode_outer("samples").alias("index", "sample"))
+        .select("table_name", "index", "sample", F.inline("columns"))
+        .select(
+            "table_name",
+            "column_no",
             F.coalesce(F.col("index") + 1, F.lit(0)).alias("sample_no"),
-            F.lit(column.name.lower()).alias("column_name"),
-            F.lit(column.dataType.simpleString()).alias("data_type"),
-            (finite(value) if is_number else F.lit(None)).cast("double").alias("number_value"),
-            (F.lit(None) if is_number else value).cast("string").alias("text_value"),
+            F.lower("column_name").alias("column_name"),
+            "data_type",
+            F.when(is_number, to_number(cell)).alias("number_value"),
+            F.when(~is_number, cell).alias("text_value"),
         )
+    )
+
 
-    cells = F.array(*(cell(column_no, column) for column_no, column in enumerate(table.schema, 1)))
+def _sample(table: DataFrame, name: str, key: list[str], samples: int) -> DataFrame:
+    """A single row with the table's ``columns`` and, as JSON, its first rows."""
+    columns = [
+        {"column_no": column_no, "column_name": column, "data_type": data_type}
+        for column_no, (column, data_type) in enumerate(table.dtypes, 1)
+    ]
+    # Finding the first keys takes one column, and then lets the scan of all columns skip nearly everything.
+    last_needed = table.select(key[0]).orderBy(key[0]).limit(samples).agg(F.max(key[0])).scalar()
     return (
-        table.orderBy(key)
+        table.where(F.col(key[0]) <= last_needed)
+        .orderBy(key)
         .limit(samples)
-        .agg(F.sort_array(F.collect_list(F.struct(*key, F.struct("*").alias("row")))).alias("samples"))
-        .select(F.posexplode_outer("samples").alias("index", "sample"))
-        .select(F.lit(name).alias("table_name"), F.inline(cells))
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.from_json(F.lit(json.dumps(columns)), COLUMN_LIST).alias("columns"),
+            F.sort_array(F.collect_list(F.struct(*key, F.to_json(F.struct("*")).alias("json")))).alias("samples"),
+        )
     )

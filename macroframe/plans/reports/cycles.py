@@ -28,8 +28,9 @@ def curve_avg_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         join_intervals(read_daily(spark, data_dir, YIELDS), phases),
         ["cycle_id", "area_id", "phase"],
         MATURITIES,
-        lambda value: {"day_count": F.count(value), "mean_yield": F.avg(value)},
         label="maturity",
+        day_count="count({value})",
+        mean_yield="avg({value})",
     ).select("cycle_id", "maturity", "area_id", "phase", "day_count", "mean_yield")
 
 
@@ -128,7 +129,8 @@ def contraction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         join_intervals(days, recessions),
         SPAN_KEY,
         INDICATORS.measures,
-        lambda value: {"min_value": F.min(value), "max_value": F.max(value)},
+        min_value="min({value})",
+        max_value="max({value})",
     ).where(F.col("min_value").isNotNull())
 
     edges = recessions.select("area_id", F.explode(F.array("start_date", "end_date")).alias("obs_date"))

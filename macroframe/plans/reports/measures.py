@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
@@ -53,7 +53,8 @@ def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             read_daily(spark, data_dir, table).withColumn("obs_year", F.year("obs_date")),
             ["area_id", "obs_year"],
             table.measures,
-            lambda value: {"values": F.sort_array(F.collect_list(value)), "mean_value": F.avg(value)},
+            ordered="sort_array(collect_list({value}))",
+            mean_value="avg({value})",
         )
         for table in DAILY_TABLES
     )
@@ -61,11 +62,11 @@ def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "area_id",
         "measure",
         "obs_year",
-        F.size("values").cast("bigint").alias("day_count"),
-        F.array_min("values").alias("min_value"),
-        F.array_max("values").alias("max_value"),
+        F.size("ordered").cast("bigint").alias("day_count"),
+        F.array_min("ordered").alias("min_value"),
+        F.array_max("ordered").alias("max_value"),
         "mean_value",
-        sorted_median(F.col("values")).alias("median_value"),
+        sorted_median(F.col("ordered")).alias("median_value"),
     )
 
 
@@ -75,7 +76,8 @@ def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
         read_daily(spark, data_dir, INDICATORS).withColumn("month_start", month_start(F.col("obs_date"))),
         ["area_id", "month_start"],
         INDICATORS.measures,
-        lambda value: {"day_count": F.count(value), "mean_value": F.avg(value)},
+        day_count="count({value})",
+        mean_value="avg({value})",
     ).withColumn("month_no", month_number(F.col("month_start")))
     by_month = Window.partitionBy("area_id", "measure").orderBy("month_no")
     return months.where(F.col("day_count") > 0).select(
@@ -91,17 +93,15 @@ def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_known_values(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The latest figure of every measure in every area, and how many days old it is."""
-
-    def latest_figure(value: Column) -> dict[str, Column]:
-        known_date = F.when(value.isNotNull(), F.col("obs_date"))
-        return {
-            "table_date": F.max("obs_date"),
-            "known_date": F.max(known_date),
-            "value": F.max_by(value, known_date),
-        }
-
     figures = union_all(
-        summarize_measures(read_daily(spark, data_dir, table), ["area_id"], table.measures, latest_figure)
+        summarize_measures(
+            read_daily(spark, data_dir, table),
+            ["area_id"],
+            table.measures,
+            table_date="max(obs_date)",
+            known_date="max(if({value} IS NULL, null, obs_date))",
+            value="max_by({value}, if({value} IS NULL, null, obs_date))",
+        )
         for table in DAILY_TABLES
     )
     return figures.withColumn("age_days", F.datediff(F.lit(today), "known_date"))

@@ -126,8 +126,9 @@ def median_short_rates(
         last_year,
         ["area_id"],
         maturities,
-        lambda value: {"day_count": F.count(value), "median_yield": F.median(value)},
         label="maturity",
+        day_count="count({value})",
+        median_yield="median({value})",
     )
 
 
@@ -139,8 +140,9 @@ def last_cycle_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         days.where(in_range(F.col("obs_date"), F.col("cycle_start"), F.col("cycle_end"))),
         ["area_id", "cycle_start", "cycle_end"],
         MATURITIES,
-        lambda value: {"day_count": F.count(value), "mean_yield": F.avg(value)},
         label="maturity",
+        day_count="count({value})",
+        mean_yield="avg({value})",
     ).select("area_id", "maturity", "cycle_start", "cycle_end", "day_count", "mean_yield")
 
 

@@ -1,6 +1,8 @@
 """Summaries over all areas from fixed-size sketches, which merge without shuffling the rows behind them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.functions.dates import month_start
@@ -22,11 +24,9 @@ def approx_yield_quantiles(spark: SparkSession, data_dir: str, rank_error: float
         spread(read_daily(spark, data_dir, YIELDS)).withColumn("obs_year", F.year("obs_date")),
         ["obs_year"],
         MATURITIES,
-        lambda value: {
-            "value_count": F.count(value),
-            "quantiles": F.percentile_approx(value, list(QUANTILES.values()), round(1 / rank_error)),
-        },
         label="maturity",
+        value_count="count({value})",
+        quantiles=f"percentile_approx({{value}}, array{tuple(QUANTILES.values())}, {math.ceil(1 / rank_error)})",
     )
     estimates = (F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
     return years.where(F.col("value_count") > 0).select("maturity", "obs_year", "value_count", *estimates)
@@ -35,7 +35,7 @@ def approx_yield_quantiles(spark: SparkSession, data_dir: str, rank_error: float
 def approx_download_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the rows downloaded against the distinct series and data points among them."""
 
-    def distinct(*columns: str):
+    def distinct(*columns: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), THETA_LOG_ENTRIES))
 
     return (
@@ -65,5 +65,5 @@ def approx_frequent_questions(spark: SparkSession, data_dir: str, share: float =
         wordings.join(F.broadcast(nominees), "wording", "left_semi")
         .groupBy("wording")
         .agg(F.count("*").alias("count_estimate"))
-        .where(F.col("count_estimate") >= wordings.select(F.count("*") * share).scalar())
+        .where(F.col("count_estimate") / wordings.select(F.count("*")).scalar() >= share)
     )

@@ -39,9 +39,7 @@ def largest_yield_moves(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     )
     days = materialize(changes.where(F.col("days_apart") == 1))
 
-    records = summarize_measures(
-        days, ["area_id"], MATURITIES, lambda move: {"bar": F.max(F.abs(move))}, label="maturity"
-    )
+    records = summarize_measures(days, ["area_id"], MATURITIES, label="maturity", bar="max(abs({value}))")
     bars = top_k(records, ["maturity"], [F.desc("bar")], k).where(F.col("place") == k)
     contenders = (
         days.unpivot(DAY_KEY, list(MATURITIES), "maturity", "yield_move")

@@ -14,6 +14,9 @@ from macroframe.sources.tables import queryable_tables, read_table
 # The label of a question that none of the named reports answers.
 OFF_TOPIC = "other"
 
+# A final semicolon or comment line, which would make equal statements look different.
+CLOSING_REMARK = r""";?(\n--[^\n'"`]*)?\s*\z"""
+
 
 def example_usage(spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_QUESTION) -> DataFrame:
     """How often each example is retrieved, comes first, and then agrees with the question's label."""
@@ -45,7 +48,8 @@ def check_example_sql(spark: SparkSession, data_dir: str, today: date = TODAY) -
     Examples are shown to a model but never run, so one in another dialect, or with a renamed column, would
     otherwise go unnoticed. Each distinct statement is analysed once, and no table is read.
     """
-    statements = read_documents(spark, data_dir).select("example_id", "area_id", F.col("sql_query").alias("sql"))
+    sql = F.regexp_replace("sql_query", CLOSING_REMARK, "").alias("sql")
+    statements = read_documents(spark, data_dir).select("example_id", "area_id", sql)
     checked = StatementRunner(spark, queryable_tables(spark, data_dir), today).check(statements)
     status = F.when(F.col("sql").isNull(), "missing").when(F.col("sql_error").isNull(), "valid").otherwise("invalid")
     return checked.select("example_id", "area_id", status.alias("status"), F.col("sql_error").alias("error"))

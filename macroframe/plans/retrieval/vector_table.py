@@ -22,8 +22,14 @@ GIVEN_VECTORS_SCHEMA = (
 )
 
 
-def embed_texts(spark: SparkSession, data_dir: str, model: EmbeddingModel = hashed_token_model()) -> DataFrame:
-    """The vector of every text of the ``documents`` table, from a model that states its vector length."""
+def embed_texts(
+    spark: SparkSession, data_dir: str, model: EmbeddingModel | None = None, dimensions: int = 64
+) -> DataFrame:
+    """The vector of every text of the ``documents`` table.
+
+    Without a ``model``, which states its own vector length, tokens are hashed into ``dimensions`` buckets.
+    """
+    model = model or hashed_token_model(dimensions)
     text = F.col("text")
     return spread(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.size(tokens(text)).cast("bigint").alias("token_count"), model.embed(text).alias("embedding")

@@ -5,10 +5,9 @@ table ``<name>``. So the location that the loader writes can be queried like any
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macroframe.functions.numbers import finite
-from macroframe.schemas import DAILY_TABLES, SCHEMAS, DailyTable
+from macroframe.schemas import DAILY_TABLES, DAY_KEY, SCHEMAS, DailyTable
 from macroframe.sources.files import Folder
 from macroframe.sources.versioned import VersionedTable
 
@@ -24,8 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
 def read_daily(spark: SparkSession, data_dir: str, table: DailyTable) -> DataFrame:
     """A daily table ready for analysis: NaN and infinities, which would poison aggregates, are null."""
-    rows = read_table(spark, data_dir, table.name)
-    return rows.withColumns({name: finite(F.col(name)) for name in table.measures})
+    return read_table(spark, data_dir, table.name).select(*DAY_KEY, *map(finite, table.measures))
 
 
 def queryable_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -67,10 +67,6 @@ def stream_expire_sessions(
 
 def _remember(batch: DataFrame, batch_id: int, memory: VersionedTable) -> DataFrame:
     """Store the batch's unseen messages under its id, and return all messages of their sessions."""
-    arrived = histories.valid_messages(histories.parse_messages(batch))
-    unseen = arrived.join(memory.read(), "message_id", "left_anti")
-    memory.append(unseen.withColumn("batch_id", F.lit(batch_id)))
-
-    messages = memory.read()
-    touched = messages.where(F.col("batch_id") == batch_id).select("session_id").distinct()
-    return messages.join(touched, "session_id", "left_semi")
+    known = memory.read().join(batch.select("session_id").distinct(), "session_id", "left_semi")
+    unseen = histories.valid_messages(histories.parse_messages(batch)).join(known, "message_id", "left_anti")
+    return known.unionByName(memory.append(unseen.withColumn("batch_id", F.lit(batch_id))))

@@ -36,7 +36,7 @@ def test_cells_that_are_not_numbers(evaluate):
 
 
 def test_finite(evaluate):
-    assert evaluate(finite, [-1.5, NAN, INFINITY, -INFINITY, None], "double") == [-1.5, None, None, None, None]
+    assert evaluate(lambda _: finite("value"), [-1.5, NAN, INFINITY, -INFINITY, None], "double") == [-1.5] + [None] * 4
 
 
 def test_only_real_dates_in_the_exact_format_are_parsed(evaluate):
