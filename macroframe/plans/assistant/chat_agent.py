@@ -79,8 +79,8 @@ def chat_agent_tool_use(
     drafts = run_agent(recalled, opening, completer, tools, max_steps)
     outcomes = _reword_follow_ups(drafts, messages, completer, header)
 
-    record = VersionedTable(spark, f"{location}/chat_turns", key=["question_id"])
-    log.remember(record.upsert(outcomes).where(F.col("status") == ANSWERED))
+    record = VersionedTable(spark, f"{location}/chat_turns")
+    log.remember(record.upsert(outcomes, by=["question_id"]).where(F.col("status") == ANSWERED))
     return record.read().drop("question")
 
 

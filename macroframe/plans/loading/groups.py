@@ -1,15 +1,16 @@
-"""Full loads of the daily tables, from the download log or from landed files.
+"""Loads of the daily tables, from the download log or from landed files.
 
-A new observation moves the spline and so revises earlier days. A load therefore replaces a table
-instead of appending to it, which also makes it safe to repeat.
+A new observation moves the spline and so revises earlier days, which rules out appending. The log holds
+everything ever fetched, so a load from it replaces a table. Files may cover only some areas or years, so a
+load from them replaces just the days it has. Either is safe to repeat.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
@@ -61,7 +62,7 @@ def load_groups(
             lambda: materialize(_fill_from_log(spark, data_dir, tables, today)),
         ],
     )
-    _store_tables(warehouse, filled, tables, run_id)
+    _store_tables(filled, tables, lambda table, days: warehouse.daily(table).replace(days, run_id=run_id))
     return _summarize(warehouse)
 
 
@@ -76,9 +77,7 @@ def load_download_folder(
     if not warehouse.cycles().exists:
         warehouse.set_up(us_business_cycles(spark))
     files, catalog = read_download_folder(spark, data_dir)
-    cells = _read_files(files, catalog, warehouse.location, today)
-    filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog))
-    _store_tables(warehouse, filled, DAILY_TABLES)
+    _load_files(warehouse, files, catalog, DAILY_TABLES, today)
     return _summarize(warehouse)
 
 
@@ -105,26 +104,33 @@ def load_yield_files(
 ) -> DataFrame:
     """Load the yield table from landed downloads; for each series and date the last line fetched counts."""
     warehouse = Warehouse(spark, location)
-    catalog = read_table(spark, data_dir, "series_catalog")
-    is_yield = F.col("target_table") == YIELDS.name
-    files = spread(read_table(spark, data_dir, "series_files"))
-    files = files.join(catalog.where(~is_yield), "series_id", "left_anti")
-
-    cells = _read_files(files, catalog, warehouse.location, today)
-    filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog.where(is_yield)))
-    _store_tables(warehouse, filled, [YIELDS])
+    files, catalog = (read_table(spark, data_dir, name) for name in ("series_files", "series_catalog"))
+    _load_files(warehouse, spread(files), catalog, [YIELDS], today)
     return warehouse.daily(YIELDS).read()
 
 
+def _load_files(
+    warehouse: Warehouse, files: DataFrame, catalog: DataFrame, tables: Sequence[DailyTable], today: date
+) -> None:
+    for_other_tables = catalog.where(~_belongs_to(tables))
+    cells = _read_files(files.join(for_other_tables, "series_id", "left_anti"), catalog, warehouse.location, today)
+    filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog))
+    _store_tables(filled, tables, lambda table, days: warehouse.daily(table).upsert(days, by=DAY_KEY))
+
+
+def _belongs_to(tables: Sequence[DailyTable]) -> Column:
+    return F.col("target_table").isin([table.name for table in tables])
+
+
 def _store_tables(
-    warehouse: Warehouse, filled: DataFrame, tables: Sequence[DailyTable], run_id: str | None = None
+    filled: DataFrame, tables: Sequence[DailyTable], write: Callable[[DailyTable, DataFrame], DataFrame]
 ) -> None:
+    """Check and write the tables side by side, and raise ``LoadFailed`` at the end if any of them failed."""
     errors = {}
 
     def load(table: DailyTable) -> None:
         try:
-            days = require_primary_key(wide_panel(filled, table), DAY_KEY)
-            warehouse.daily(table).replace(days, run_id=run_id)
+            write(table, require_primary_key(wide_panel(filled, table), DAY_KEY))
         except Exception as error:
             log.exception("could not load %s", table.name)
             errors[table.name] = error
@@ -141,8 +147,7 @@ def _read_files(files: DataFrame, catalog: DataFrame, location: str, today: date
 
 
 def _fill_from_log(spark: SparkSession, data_dir: str, tables: list[DailyTable], today: date) -> DataFrame:
-    catalog = read_table(spark, data_dir, "series_catalog")
-    members = catalog.where(F.col("target_table").isin([table.name for table in tables]))
+    members = read_table(spark, data_dir, "series_catalog").where(_belongs_to(tables))
     downloads = in_load_range(read_table(spark, data_dir, "series_observations"), today)
     if len(tables) < len(DAILY_TABLES):
         downloads = downloads.join(members, "series_id", "left_semi")

@@ -28,8 +28,8 @@ class StoredPanel:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._panel = VersionedTable(spark, f"{location}/daily_panel", PANEL_SCHEMA, GROUP_KEY)
-        self._progress = VersionedTable(spark, f"{location}/daily_panel_progress", PROGRESS_SCHEMA, GROUP_KEY)
+        self._panel = VersionedTable(spark, f"{location}/daily_panel", PANEL_SCHEMA)
+        self._progress = VersionedTable(spark, f"{location}/daily_panel_progress", PROGRESS_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._panel.read()
@@ -47,8 +47,8 @@ class StoredPanel:
 
         members = catalog.join(changed, GROUP_KEY, "left_semi")
         observations = observations_of(downloads.join(members, "series_id", "left_semi"))
-        rows = self._panel.upsert(long_panel(fill_groups(observations, members)))
-        self._progress.upsert(changed)
+        rows = self._panel.upsert(long_panel(fill_groups(observations, members)), by=GROUP_KEY)
+        self._progress.upsert(changed, by=GROUP_KEY)
         return rows
 
 

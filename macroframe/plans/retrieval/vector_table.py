@@ -58,7 +58,8 @@ def merge_examples(table: VersionedTable, examples: DataFrame) -> None:
     """Store the examples that are newer than the table's entry for their question, or that it lacks."""
     stored = table.read().select(*DOCUMENT_KEY, F.col("example_id").alias("stored_id"))
     offered = example_documents(examples).join(stored, DOCUMENT_KEY, "left")
-    table.upsert(offered.where(F.col("stored_id").isNull() | (F.col("example_id") > F.col("stored_id"))))
+    is_newer = F.col("stored_id").isNull() | (F.col("example_id") > F.col("stored_id"))
+    table.upsert(offered.where(is_newer), by=DOCUMENT_KEY)
 
 
 def upsert_vector_table(
@@ -74,7 +75,7 @@ def upsert_vector_table(
     usable = _keep_usable(examples, QUESTION_DIMENSIONS, location, "example_vectors")
     is_recent = F.col("added_at") >= moment(since)
 
-    table = VersionedTable(spark, f"{location}/example_vectors", GIVEN_VECTORS_SCHEMA, DOCUMENT_KEY)
+    table = VersionedTable(spark, f"{location}/example_vectors", GIVEN_VECTORS_SCHEMA)
     if not table.exists:
         merge_examples(table, usable.where(~is_recent))
     before = table.read().select(*DOCUMENT_KEY, F.col("example_id").alias("old_id"))

@@ -21,7 +21,7 @@ VERSION = "version"
 COMMIT_FILE = "_commit.json"
 
 # Reading gets slower with every upsert, so a table is rewritten after this many.
-MAX_UPSERTS = 32
+MAX_UPSERTS = 64
 
 
 class ConcurrentWrite(RuntimeError):
@@ -30,21 +30,20 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass
 class Commit:
-    """What a table consists of. The rows of the ``upserts`` folders hide older rows with their key."""
+    """What a table consists of. ``upserts`` gives the key by which a folder's rows hide older ones."""
 
     schema: dict | None = None
-    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    upserts: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
 class VersionedTable:
     """A table whose writes take effect wholly or not at all. Columns are written by name.
 
-    ``schema`` and ``key`` default to those already stored, and the schema of a new table to that of its
-    first rows. Keyword arguments of a write are ``notes``, stored in the same commit as the rows: a job
-    records there how far it has come.
+    ``schema`` defaults to the stored one, and for a new table to that of its first rows. Every write
+    returns the rows it wrote, read from their files. Its keyword arguments are ``notes``, stored in the
+    same commit as the rows: a job records there how far it has come.
     """
 
     def __init__(
@@ -52,7 +51,6 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: str | None = None,
-        key: Sequence[str] = (),
         partition_by: str | None = None,
         file_format: str = "parquet",
     ):
@@ -63,7 +61,6 @@ class VersionedTable:
         self._written: list[str] = []
         self._version = self._last_committed_version()
         self._commit = self._read_commit(self._version) if self._version else Commit()
-        self._commit.key = list(key) or self._commit.key
         if schema:
             self._commit.schema = StructType.fromDDL(schema).jsonValue()
 
@@ -81,42 +78,43 @@ class VersionedTable:
         return [self._folder / name for name in self._commit.folders]
 
     def read(self) -> DataFrame:
-        rows = self._scan(self._commit.folders)
-        if self._commit.upserts:
-            key = self._commit.key
-            newest = self._scan(self._commit.upserts).groupBy(key).agg(F.max(VERSION).alias("_newest"))
-            rows = rows.join(newest, key, "left").where(F.col(VERSION) >= F.coalesce("_newest", F.lit(0)))
+        rows, upserts = self._scan(self._commit.folders), self._commit.upserts
+        for key in map(list, dict.fromkeys(map(tuple, upserts.values()))):
+            upserted = self._scan([folder for folder in upserts if upserts[folder] == key])
+            newest = upserted.groupBy(key).agg(F.max(VERSION).alias("_newest"))
+            is_current = F.col(VERSION) >= F.coalesce("_newest", F.lit(0))
+            rows = rows.join(newest, key, "left").where(is_current).drop("_newest")
         return rows.select(self._schema().names)
 
     def create(self) -> "VersionedTable":
         """Make the table exist, empty; an existing one is left alone."""
         if not self.exists:
-            self._publish(self._next_version(), [], [], {})
+            self._publish(self._next_version(), [], {}, {})
         return self
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
-        """Make ``rows`` the whole table. Like every write, returns the written rows from their files."""
+        """Make ``rows`` the whole table."""
         version = self._write(rows)
-        return self._publish(version, [version], [], notes)
+        return self._publish(version, [version], {}, notes)
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
         version = self._write(rows)
         return self._publish(version, [*self._commit.folders, version], self._commit.upserts, notes)
 
-    def upsert(self, rows: DataFrame, **notes) -> DataFrame:
-        """Put ``rows`` in place of all stored rows that share a key with them, writing only ``rows``."""
-        if not self._commit.key:
-            raise ValueError(f"{self._folder.path} has no key to upsert by")
+    def upsert(self, rows: DataFrame, by: Sequence[str], **notes) -> DataFrame:
+        """Put ``rows`` in place of all stored rows that share a (non-null) key with them, writing only ``rows``."""
         if not self._commit.folders:
             return self.replace(rows, **notes)
         if len(self._commit.upserts) >= MAX_UPSERTS:
             self.compact()
         version = self._write(rows)
-        folders, upserts = self._commit.folders, self._commit.upserts
-        return self._publish(version, [*folders, version], [*upserts, version], notes)
+        upserts = self._commit.upserts | {version: list(by)}
+        return self._publish(version, [*self._commit.folders, version], upserts, notes)
 
     def replace_partitions(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the partitions that ``rows`` falls into and keep the files of all others."""
+        if self._commit.upserts:
+            self.compact()
         version = self._write(rows)
         fresh = self._partitions(version)
         kept = [
@@ -125,7 +123,7 @@ class VersionedTable:
             for partition, folder in self._partitions(name).items()
             if partition not in fresh
         ]
-        return self._publish(version, [*kept, *fresh.values()], self._commit.upserts, notes)
+        return self._publish(version, [*kept, *fresh.values()], {}, notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single version."""
@@ -137,8 +135,7 @@ class VersionedTable:
         Files of earlier runs are never deleted. The unneeded folders among them are returned, for the
         storage's retention rule or an operator to remove.
         """
-        needed = {name.partition("/")[0] for name in [*self._commit.folders, *self._commit.upserts]}
-        needed.add(self._version)
+        needed = {self._version, *(name.partition("/")[0] for name in self._commit.folders)}
         superseded = [name for name in self._versions() if name not in needed]
         for name in set(superseded) & set(self._written):
             self._folder.remove(name)
@@ -170,10 +167,10 @@ class VersionedTable:
         self._written.append(version)
         return version
 
-    def _publish(self, version: str, folders: list[str], upserts: list[str], notes: dict) -> DataFrame:
+    def _publish(self, version: str, folders: list[str], upserts: dict, notes: dict) -> DataFrame:
         if self._last_committed_version() != self._version:
             raise ConcurrentWrite(f"{self._folder.path} has changed since it was opened")
-        commit = Commit(self._commit.schema, self._commit.key, folders, upserts, self.notes | notes)
+        commit = Commit(self._commit.schema, folders, upserts, self.notes | notes)
         self._folder.publish_text(f"{version}/{COMMIT_FILE}", json.dumps(asdict(commit)))
         self._commit, self._version = commit, version
         return self._scan([version] if folders else []).select(self._schema().names)
@@ -198,7 +195,7 @@ def _version_number(name: str) -> int:
 
 def store(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Make ``rows`` the table ``name`` under ``location``, and return them as stored."""
-    return VersionedTable(rows.sparkSession, f"{location}/{name}").replace(rows)
+    return VersionedTable(rows.sparkSession, f"{location}/{name}", rows.schema.toNullable().toDDL()).replace(rows)
 
 
 def quarantine(rows: DataFrame, location: str, name: str) -> None:

@@ -26,11 +26,12 @@ def follow_chat_memory(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_
     """Keep ``message_histories``: every message with the history that it was sent into."""
     spark = logged.sparkSession
     memory = VersionedTable(spark, f"{location}/message_histories_state", f"{MESSAGE_SCHEMA}, batch_id bigint")
-    turns = VersionedTable(spark, f"{location}/message_histories", TURN_SCHEMA, ["message_id"]).create()
+    turns = VersionedTable(spark, f"{location}/message_histories", TURN_SCHEMA).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
         sessions = materialize(_remember(batch, batch_id, memory))
-        turns.upsert(histories.histories_of_messages(sessions, ttl, is_new=F.col("batch_id") == batch_id))
+        affected = histories.histories_of_messages(sessions, ttl, is_new=F.col("batch_id") == batch_id)
+        turns.upsert(affected, by=["message_id"])
 
     return for_each_batch(logged, update, f"{location}/checkpoints/message_histories")
 
@@ -39,10 +40,10 @@ def follow_expiry(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_SECON
     """Keep ``chat_histories``: every history with the moment it expires. A late message may join two."""
     spark = logged.sparkSession
     memory = VersionedTable(spark, f"{location}/chat_histories_state", f"{SENDING_SCHEMA}, batch_id bigint")
-    spans = VersionedTable(spark, f"{location}/chat_histories", HISTORY_SCHEMA, ["session_id"]).create()
+    spans = VersionedTable(spark, f"{location}/chat_histories", HISTORY_SCHEMA).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spans.upsert(histories.summarize_histories(_remember(batch, batch_id, memory), ttl))
+        spans.upsert(histories.summarize_histories(_remember(batch, batch_id, memory), ttl), by=["session_id"])
 
     return for_each_batch(logged, update, f"{location}/checkpoints/chat_histories")
 

@@ -35,13 +35,14 @@ HEALTH_SCHEMA = (
 def follow_series_files(files: DataFrame, catalog: DataFrame, location: str, today: date) -> DataStreamWriter:
     """Keep ``series_values``, the last fetched line per series and date, and quarantine what is refused."""
     spark = files.sparkSession
-    values = VersionedTable(spark, f"{location}/series_values", FILE_CELL_SCHEMA, ["series_id"]).create()
-    refused = VersionedTable(spark, f"{location}/quarantine/series_stream", key=["file_id"])
+    values = VersionedTable(spark, f"{location}/series_values", FILE_CELL_SCHEMA).create()
+    refused = VersionedTable(spark, f"{location}/quarantine/series_stream")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(parse_lines(batch, catalog))
-        refused.upsert(refused_lines(lines))
-        values.upsert(latest(_with_stored(good_cells(lines, today), values), POINT_KEY, CELL_VERSION))
+        refused.upsert(refused_lines(lines), by=["file_id"])
+        current = latest(_with_stored(good_cells(lines, today), values), POINT_KEY, CELL_VERSION)
+        values.upsert(current, by=["series_id"])
 
     return for_each_batch(files, merge, f"{location}/checkpoints/series_values")
 
@@ -52,19 +53,18 @@ def follow_latest_readings(downloads: DataFrame, location: str, today: date) ->
     All current values are kept as well, because a withdrawn figure gives way to the one before it.
     """
     spark = downloads.sparkSession
-    cells = VersionedTable(spark, f"{location}/latest_readings_state", CELL_SCHEMA, ["series_id"])
-    board = VersionedTable(spark, f"{location}/latest_readings", READING_SCHEMA, ["series_id"]).create()
+    cells = VersionedTable(spark, f"{location}/latest_readings_state", CELL_SCHEMA)
+    board = VersionedTable(spark, f"{location}/latest_readings", READING_SCHEMA).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = cells.upsert(newest_values(_with_stored(parse_cells(batch), cells)))
+        touched = cells.upsert(newest_values(_with_stored(parse_cells(batch), cells)), by=["series_id"])
         known_date = F.when(F.col("value").isNotNull() & (F.col("obs_date") <= today), F.col("obs_date"))
-        board.upsert(
-            touched.groupBy("series_id").agg(
-                F.max(known_date).alias("obs_date"),
-                F.max_by("value", known_date).alias("value"),
-                F.max("fetched_at").alias("last_fetched_at"),
-            )
+        readings = touched.groupBy("series_id").agg(
+            F.max(known_date).alias("obs_date"),
+            F.max_by("value", known_date).alias("value"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
+        board.upsert(readings, by=["series_id"])
 
     return for_each_batch(downloads, update, f"{location}/checkpoints/latest_readings")
 
@@ -75,16 +75,16 @@ def follow_daily_table(
     """Keep one daily table current. New points revise history, so a touched area is computed afresh."""
     spark = downloads.sparkSession
     members = catalog.where(F.col("target_table") == table.name)
-    cells = VersionedTable(spark, f"{location}/{table.name}_state", CELL_SCHEMA, ["series_id"])
-    days = VersionedTable(spark, f"{location}/{table.name}", table.schema, ["area_id"]).create()
+    cells = VersionedTable(spark, f"{location}/{table.name}_state", CELL_SCHEMA)
+    days = VersionedTable(spark, f"{location}/{table.name}", table.schema).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = in_load_range(batch, today).join(members, "series_id", "left_semi")
         areas = members.join(arrived.select("series_id").distinct(), "series_id").select("area_id").distinct()
         touched = materialize(members.join(areas, "area_id", "left_semi"))
         stored = cells.read().join(touched, "series_id", "left_semi")
-        current = cells.upsert(newest_values(stored.unionByName(parse_cells(arrived))))
-        days.upsert(wide_panel(fill_groups(current, touched), table))
+        current = cells.upsert(newest_values(stored.unionByName(parse_cells(arrived))), by=["series_id"])
+        days.upsert(wide_panel(fill_groups(current, touched), table), by=["area_id"])
 
     return for_each_batch(downloads, update, f"{location}/checkpoints/{table.name}")
 
@@ -96,17 +96,19 @@ def follow_download_health(downloads: DataFrame, catalog: DataFrame, location: s
     of one per cell. The days that a batch touches are then counted again from those sets.
     """
     spark = downloads.sparkSession
-    seen = VersionedTable(spark, f"{location}/download_health_state", DOWNLOAD_SCHEMA, DOWNLOAD_KEY)
-    health = VersionedTable(spark, f"{location}/download_health", HEALTH_SCHEMA, ["fetch_date"]).create()
+    seen = VersionedTable(spark, f"{location}/download_health_state", DOWNLOAD_SCHEMA)
+    health = VersionedTable(spark, f"{location}/download_health", HEALTH_SCHEMA).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stored = seen.read().select(*DOWNLOAD_KEY, F.struct(*CELL_KINDS).alias("stored"))
+        known = seen.read().join(batch.select(DOWNLOAD_KEY).distinct(), DOWNLOAD_KEY, "left_semi")
+        stored = known.select(*DOWNLOAD_KEY, F.struct(*CELL_KINDS).alias("stored"))
         merged = {kind: F.array_union(kind, F.coalesce(f"stored.{kind}", F.array())) for kind in CELL_KINDS}
-        touched = seen.upsert(_dates_by_kind(batch).join(stored, DOWNLOAD_KEY, "left").withColumns(merged))
+        arrived = _dates_by_kind(batch).join(stored, DOWNLOAD_KEY, "left")
+        touched = seen.upsert(arrived.withColumns(merged), by=DOWNLOAD_KEY)
 
         fetch_date = F.to_date("fetched_at").alias("fetch_date")
         of_days = seen.read().select("*", fetch_date).join(touched.select(fetch_date).distinct(), "fetch_date")
-        health.upsert(
+        counts = (
             of_days.join(catalog, "series_id", "left")
             .groupBy("fetch_date", F.coalesce("target_table", F.lit("unlisted")).alias("target_table"))
             .agg(
@@ -114,6 +116,7 @@ def follow_download_health(downloads: DataFrame, catalog: DataFrame, location: s
                 *(F.sum(F.size(kind)).alias(f"{kind}_count") for kind in CELL_KINDS),
             )
         )
+        health.upsert(counts, by=["fetch_date"])
 
     return for_each_batch(downloads, update, f"{location}/checkpoints/download_health")
 

@@ -81,6 +81,15 @@ def test_a_folder_of_downloads_becomes_a_queryable_location(spark, tmp_path, loc
     assert rows(longest_expansions(spark, location), "place", "duration_days") == [(1, 3897), (2, 2221), (3, 709)]
 
 
+def test_a_load_of_files_keeps_the_areas_and_days_that_they_lack(spark, tables, location):
+    catalog = [(area, area, "yield_curve_prices", "DGS2", 5) for area in (1, 2)]
+    both = [(area, area, JULY, "DATE,DGS2\n2023-01-02,1\n2023-01-03,1") for area in (1, 2)]
+    for files in (both, [(3, 1, JULY, "DATE,DGS2\n2023-01-03,2")]):
+        stored = groups.load_yield_files(spark, tables(series_catalog=catalog, series_files=files), location)
+    expected = [(1, day(0), 1), (1, day(1), 2), (2, day(0), 1), (2, day(1), 1)]
+    assert rows(stored, "area_id", "obs_date", "dgs2") == expected
+
+
 def test_refused_files_and_bad_lines_are_quarantined(spark, tables, location):
     # Damaged downloads, made up for the test.
     texts = ["DATE,UNRATE\n2023-01-02,1\n\n2023-02-30,1\n2023-01-03,1,2", None, "DATE,DGS2\n2023-01-02,1"]

@@ -22,13 +22,13 @@ def frame(spark):
 
 @pytest.fixture
 def table(spark, location):
-    return VersionedTable(spark, f"{location}/t", SCHEMA, ["k"])
+    return VersionedTable(spark, f"{location}/t", SCHEMA)
 
 
 def test_upsert_replaces_all_rows_of_a_key_and_old_readers_keep_their_version(spark, location, table, frame):
     table.append(frame((1, "a"), (1, "b"), (2, "c")), step=1)
     before = table.read()
-    table.upsert(frame((1, "x"), (3, "y")))
+    table.upsert(frame((1, "x"), (3, "y")), by=["k"])
     table.append(frame((3, "z")))
 
     reopened = VersionedTable(spark, f"{location}/t")
@@ -37,6 +37,13 @@ def test_upsert_replaces_all_rows_of_a_key_and_old_readers_keep_their_version(sp
     assert rows(before) == [(1, "a"), (1, "b"), (2, "c")]
 
 
+def test_each_upsert_hides_rows_by_its_own_key(table, frame):
+    table.replace(frame((1, "a"), (1, "b"), (2, "a"), (2, "b")))
+    table.upsert(frame((1, "a"), (2, "c")), by=["k", "v"])
+    table.upsert(frame((2, "d")), by=["k"])
+    assert rows(table.read()) == [(1, "a"), (1, "b"), (2, "d")]
+
+
 def test_columns_are_written_by_name(table, frame):
     assert rows(table.replace(frame((1, "a")).select("v", "k"))) == [(1, "a")]
     with pytest.raises(AnalysisException):
@@ -64,7 +71,7 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, location, table, frame
 def test_many_upserts_are_compacted(table, frame, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_UPSERTS", 2)
     for step in range(4):
-        table.upsert(frame((step % 3, str(step))))
+        table.upsert(frame((step % 3, str(step))), by=["k"])
     assert len(table.paths) == 2
     assert rows(table.read()) == [(0, "3"), (1, "1"), (2, "2")]
 
