@@ -63,9 +63,10 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def in_range(day: Column, start: date | Column, end: date | Column) -> Column:
-    """From ``start`` up to but excluding ``end``."""
-    return (day >= start) & (day < end)
+def in_range(day: Column, start: date | Column | None, end: date | Column | None) -> Column:
+    """From ``start`` up to but excluding ``end``. None leaves that side open."""
+    has_started = F.lit(True) if start is None else day >= start
+    return has_started if end is None else has_started & (day < end)
 
 
 def in_year(day: Column, year: int) -> Column:

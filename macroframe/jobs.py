@@ -55,6 +55,8 @@ _ALL = (
     adhoc.describe_tables,
     adhoc.query_capped,
     measures.select_series,
+    measures.extreme_days,
+    measures.range_summary,
     measures.yearly_summary,
     measures.monthly_means,
     measures.latest_known_values,

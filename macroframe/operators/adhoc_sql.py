@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from macroframe.defaults import ROW_CAP
 from macroframe.functions.text import join_in_order, json_object
 from macroframe.operators.ranking import top_k
-from macroframe.session import concurrently, small_table
+from macroframe.parallelism import concurrently
+from macroframe.session import small_table
 from macroframe.sources.files import Folder
 from macroframe.sources.scratch import fresh_folder, materialize
 

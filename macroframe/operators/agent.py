@@ -56,7 +56,7 @@ def run_agent(
     finished = []
     for step in range(1, max_steps + 1):
         prompts = working.withColumn("prompt", F.concat(opening, scratchpad(F.col("steps"))))
-        decided = materialize(_read_decision(completer.complete(prompts)))
+        decided = materialize(_read_decision(completer.complete(prompts)), long_rows=True)
         if step == max_steps:
             decided = decided.fillna({"status": "out_of_steps"})
         finished.append(decided.where(F.col("status").isNotNull()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from macroframe.functions.text import tokens
 from macroframe.operators.ranking import top_k
 from macroframe.operators.tiles import Side, search_tiles
-from macroframe.session import spread
+from macroframe.parallelism import skew_join, spread
 from macroframe.sources.scratch import materialize
 
 K1 = 1.2
@@ -72,12 +72,11 @@ class Corpus:
         holders = F.count("*")
         weights = (
             self.documents.select(F.explode(F.array_distinct("tokens")).alias("token"))
-            .join(asked.select("token").distinct(), "token", "left_semi")
             .groupBy("token")
             .agg(F.log(1 + (self.size - holders + 0.5) / (holders + 0.5)).alias("idf"))
         )
         terms = F.sort_array(F.collect_list(F.struct("token", "idf"))).alias("terms")
-        return asked.join(weights, "token").groupBy("query_id").agg(terms)
+        return skew_join(asked, weights, "token").groupBy("query_id").agg(terms)
 
 
 def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> Iterator[tuple]:

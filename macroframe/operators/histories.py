@@ -5,8 +5,8 @@ is cut into *slots* as long as the ttl, so the messages of one slot always share
 are therefore split by a window over their slots, which aggregate before the shuffle, and never by a
 window over their messages, of which one session may hold any number.
 
-Text is gathered only where a result needs it as one string, so no task holds more of a session than
-the longest cell that it has to return.
+Text is gathered only where a result needs it as one string, so a task holds little more of a session
+than the longest cell that it has to return.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from macroframe.functions.dates import seconds, time_slot
 from macroframe.functions.messages import SPEAKERS, decode_payload, transcript_line
 from macroframe.functions.text import join_in_order
 from macroframe.operators.ranking import running_total
-from macroframe.session import spread_by
+from macroframe.parallelism import skew_join, spread_by
 from macroframe.sources.scratch import materialize
 
 MESSAGE_SCHEMA = "message_id bigint, session_id string, sent_at timestamp_ntz, role string, content string"
@@ -77,9 +77,7 @@ def summarize_histories(messages: DataFrame, ttl: int) -> DataFrame:
 
 def with_history_no(messages: DataFrame, ttl: int) -> DataFrame:
     """Add ``history_no``, which counts a session's histories from 1."""
-    slots = _history_slots(messages, ttl).select(*SLOT_KEY, "history_no")
-    slotted = messages.withColumn("slot", time_slot(F.col("sent_at"), ttl))
-    return slotted.join(slots, SLOT_KEY).select(*messages.columns, "history_no")
+    return _in_slots(messages, _history_slots(messages, ttl), ttl)
 
 
 def transcripts(messages: DataFrame) -> DataFrame:
@@ -100,10 +98,13 @@ def histories_of_messages(messages: DataFrame, ttl: int, is_new: Column | None =
     the first new message on.
     """
     marked = messages.withColumn("is_new", F.lit(True) if is_new is None else is_new)
-    gathered = _gather(with_history_no(marked, ttl), "role", "is_new")
+    slots = _history_slots(marked, ttl, F.bool_or("is_new").alias("has_new"))
+    affected = slots.withColumn("has_new", F.bool_or("has_new").over(Window.partitionBy(HISTORY_KEY))).where("has_new")
+    gathered = _gather(_in_slots(marked, affected, ttl), "role", "is_new")
+
     first_new, size = F.array_position("entries.is_new", True).cast("int"), F.size("entries")
     lot_start = F.explode(F.sequence(first_new, size, F.lit(READERS_PER_LOT)))
-    lots = gathered.where(first_new > 0).withColumn("lot_start", lot_start)
+    lots = gathered.withColumn("lot_start", lot_start)
     lot = F.slice("entries", "lot_start", READERS_PER_LOT)
     readers = (
         spread_by(lots, *HISTORY_KEY, "lot_start")
@@ -123,12 +124,12 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     demand = readers.groupBy(HISTORY_KEY).agg(
         F.max("asked_at").alias("last_asked_at"), F.ceil(F.count("*") / READERS_PER_LOT).alias("lots")
     )
-    needed = with_history_no(messages, ttl).join(demand, HISTORY_KEY)
-    gathered = _gather(needed.where(F.col("sent_at") < F.col("last_asked_at")))
+    slots = _history_slots(messages, ttl).join(demand, HISTORY_KEY)
+    gathered = _gather(_in_slots(messages, slots.where(F.col("started_at") < F.col("last_asked_at")), ttl))
     copies = gathered.join(demand, HISTORY_KEY).select(
         *HISTORY_KEY, "entries", F.explode(F.sequence(F.lit(1), "lots")).alias("lot")
     )
-    dealt = readers.join(demand, HISTORY_KEY).withColumn("lot", F.pmod(F.xxhash64("question_id"), "lots") + 1)
+    dealt = skew_join(readers, demand, HISTORY_KEY).withColumn("lot", F.pmod(F.xxhash64("question_id"), "lots") + 1)
 
     earlier = F.size(F.filter("entries.sent_at", lambda sent_at: sent_at < F.col("asked_at")))
     # Spark's size estimate ignores the copying, and might otherwise have the copies broadcast.
@@ -138,13 +139,14 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     return questions.join(recalled, "question_id", "left").fillna({"history_count": 0, "history": ""})
 
 
-def _history_slots(messages: DataFrame, ttl: int) -> DataFrame:
+def _history_slots(messages: DataFrame, ttl: int, *aggregates: Column) -> DataFrame:
     """One row per session and slot with messages, with the ``history_no`` that it belongs to."""
     slots = messages.groupBy("session_id", time_slot(F.col("sent_at"), ttl).alias("slot")).agg(
         F.min(F.struct(*MESSAGE_ORDER))["message_id"].alias("first_message_id"),
         F.min("sent_at").alias("started_at"),
         F.max("sent_at").alias("last_at"),
         F.count("*").alias("message_count"),
+        *aggregates,
     )
     in_order = Window.partitionBy("session_id").orderBy("slot")
     after_expiry = F.col("started_at") > F.lag("last_at").over(in_order) + seconds(ttl)
@@ -152,6 +154,12 @@ def _history_slots(messages: DataFrame, ttl: int) -> DataFrame:
     return marked.withColumn("history_no", F.count_if("after_expiry").over(in_order) + 1)
 
 
+def _in_slots(messages: DataFrame, slots: DataFrame, ttl: int) -> DataFrame:
+    """The messages that fall into the given slots, with their ``history_no``."""
+    slotted = messages.withColumn("slot", time_slot(F.col("sent_at"), ttl))
+    return slotted.join(slots.select(*SLOT_KEY, "history_no"), SLOT_KEY).select(*messages.columns, "history_no")
+
+
 def _locate(questions: DataFrame, histories: DataFrame, ttl: int) -> DataFrame:
     """The questions asked while a history was live, with its number; an equi-join on session and slot."""
     live_slots = F.sequence(time_slot(F.col("started_at"), ttl), time_slot(F.col("expires_at"), ttl))

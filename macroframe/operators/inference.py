@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from macroframe.functions.text import has_text
 from macroframe.operators.reshape import union_all
-from macroframe.session import spread_by
+from macroframe.parallelism import spread_by
 from macroframe.sources.scratch import materialize
 from macroframe.sources.versioned import VersionedTable
 
@@ -64,24 +64,26 @@ class Completer:
         """Replace ``prompt`` by ``completion`` and ``error``. Both are null if there was no text to send."""
         prompt = F.col("prompt")
         key = F.when(has_text(prompt), F.sha2(F.concat(F.lit(self._settings), prompt), 256))
-        keyed = materialize(rows.withColumn("prompt_key", key))
+        keyed = materialize(rows.withColumn("prompt_key", key), long_rows=True)
 
         finished = self._table.read().where(F.col("error").isNull())
         pending = keyed.select("prompt_key", "prompt").dropna().join(finished, "prompt_key", "left_anti")
         send = partial(_send, self.call, self._policy.concurrency)
         fresh = [
-            self._table.append(spread_by(share.distinct(), "prompt_key").mapInPandas(send, COMPLETION_SCHEMA))
-            for share in _shares(pending, math.ceil(keyed.count() / self._policy.prompts_per_commit))
+            self._table.append(spread_by(share, "prompt_key").mapInPandas(send, COMPLETION_SCHEMA))
+            for share in _shares(pending.distinct(), math.ceil(keyed.count() / self._policy.prompts_per_commit))
         ]
         completed = keyed.drop("prompt").join(union_all([finished, *fresh]), "prompt_key", "left")
         return completed.drop("prompt_key")
 
 
 def _shares(prompts: DataFrame, count: int) -> list[DataFrame]:
-    """All the prompts, cut into ``count`` shares that keep equal prompts together."""
+    """All the prompts, cut into ``count`` shares and stored in that order, so each is read without the others."""
     if count <= 1:
         return [prompts]
-    return [prompts.where(F.pmod(F.xxhash64("prompt_key"), count) == share) for share in range(count)]
+    numbered = prompts.withColumn("share", F.pmod(F.xxhash64("prompt_key"), count))
+    stored = materialize(numbered.orderBy("share", "prompt_key"), long_rows=True)
+    return [stored.where(F.col("share") == share) for share in range(count)]
 
 
 def _call(model: Model, temperature: float, policy: CallPolicy, prompt: str) -> tuple[str | None, str | None]:

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macroframe.parallelism import skew_join
+
 
 class PrimaryKeyError(ValueError):
     """Rows that were about to be stored have a null or repeated key."""
@@ -32,4 +34,4 @@ def mark_stored(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame
     The stored keys are first narrowed to those asked for, so a small load does not shuffle a large table.
     """
     found = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return rows.join(found.withColumn("is_stored", F.lit(True)), key, "left").fillna({"is_stored": False})
+    return skew_join(rows, found.withColumn("is_stored", F.lit(True)), key, "left").fillna({"is_stored": False})

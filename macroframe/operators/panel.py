@@ -1,91 +1,99 @@
 """From series of mixed frequency to gap-free daily tables.
 
 A group's *calendar* is the set of dates on which any of its series has an observation. Every member
-gets a value on each of those dates, and the days between repeat the day before. So a holiday that is
-marked missing is interpolated, while a weekend repeats Friday.
+gets a value on each of those dates: from its spline between known values, else the next known value,
+else the last. The days between repeat the day before. So a holiday that is marked missing is
+interpolated, while a weekend repeats Friday. A member without a known value stays null throughout.
 
 Series and calendars travel as arrays, one row each, and become daily rows only in the last step. The
 daily rows, many times as large as the input, are therefore never shuffled, and a group with very many
 series is still filled by many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroframe.functions.spline import values_on
 from macroframe.operators.series import collect_points, repeat_daily
+from macroframe.parallelism import skew_join, spread_by
 from macroframe.schemas import DAY_KEY, GROUP_KEY, POINT_KEY, DailyTable
-from macroframe.session import spread_by
-from macroframe.sources.scratch import materialize
+from macroframe.sources.scratch import checkpoint
 
-
-def _on_calendars(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every member of a group with observations: its own ``points``, maybe none, and the ``calendar``."""
-    # Arrays compress so well that Spark would take them for small enough to broadcast.
-    points = collect_points(observations).hint("merge")
-    members = materialize(catalog.select("series_id", *GROUP_KEY, "ticker").join(points, "series_id", "left"))
-    calendars = (
-        members.select(*GROUP_KEY, F.explode("points.obs_date").alias("obs_date"))
-        .groupBy(GROUP_KEY)
-        .agg(F.sort_array(F.collect_set("obs_date")).alias("calendar"))
-    )
-    placed = spread_by(members.join(calendars.hint("merge"), GROUP_KEY), "series_id")
-    return placed.withColumn("points", F.coalesce("points", F.array()))
+MEMBER_KEY = ["series_id", *GROUP_KEY]
 
 
 def align(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """A full outer join of each group's series on date, as long rows. Nothing is filled."""
     own_dates = F.col("points.obs_date")
-    padded = _on_calendars(observations, catalog).select(
-        "series_id",
-        *GROUP_KEY,
+    own_first = _on_calendars(observations, _all_of(catalog)).select(
+        *MEMBER_KEY,
         F.size("points").alias("observed"),
         F.concat(own_dates, F.array_except("calendar", own_dates)).alias("obs_date"),
         F.col("points.value").alias("value"),
     )
-    cells = padded.select(
-        "series_id", *GROUP_KEY, "observed", F.posexplode(F.arrays_zip("obs_date", "value")).alias("index", "cell")
-    )
+    cell = F.posexplode(F.arrays_zip("obs_date", "value")).alias("index", "cell")
     is_observed = (F.col("index") < F.col("observed")).alias("is_observed")
+    cells = own_first.select(*MEMBER_KEY, "observed", cell)
     return cells.select("series_id", "cell.obs_date", *GROUP_KEY, "cell.value", is_observed)
 
 
-def fill_groups(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per member, with its ``values`` on every date of its group's ``calendar``.
+def long_panel(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every catalogued series, filled, as one row per calendar day of its group."""
+    days = _unfold(_fill(observations, _all_of(catalog)), MEMBER_KEY, ["value"])
+    return days.select(*POINT_KEY, *GROUP_KEY, "value")
+
 
-    Interior gaps lie on the series' spline; other gaps take the next known value, else the last. A
-    member without a known value stays null throughout.
+def wide_panels(
+    observations: DataFrame, catalog: DataFrame, tables: Sequence[DailyTable]
+) -> dict[DailyTable, DataFrame]:
+    """The rows of each of the daily tables, from one pass over the observations.
+
+    A measure takes the series with its ticker, the lowest id if the catalog lists several, and is null
+    without one. Other members of a group only add their dates to its calendar.
     """
-    values = values_on(F.col("points"), F.col("calendar"), fill_edges=True)
-    return _on_calendars(observations, catalog).withColumn("values", values).drop("points")
+    ticker, target = F.col("ticker"), F.col("target_table")
+    measure = F.coalesce(*(F.when((target == t.name) & ticker.isin(*t.tickers), F.lower(ticker)) for t in tables))
+    # The members without a measure count as one, so that a group of only such members still gets its days.
+    members = catalog.where(target.isin([table.name for table in tables]))
+    chosen = members.groupBy(*GROUP_KEY, measure.alias("measure")).agg(
+        F.min("series_id").alias("series_id"), F.lit(True).alias("is_wanted")
+    )
+    filled = checkpoint(_fill(observations, members.select(MEMBER_KEY).join(chosen, MEMBER_KEY, "left")))
+    return {table: _pivot(filled.where(target == table.name), table.measures) for table in tables}
+
 
+def _all_of(catalog: DataFrame) -> DataFrame:
+    return catalog.select(*MEMBER_KEY, F.lit(True).alias("is_wanted"))
 
-def long_panel(filled: DataFrame) -> DataFrame:
-    """The result of ``fill_groups`` as one row per series and calendar day."""
-    series = filled.select("series_id", *GROUP_KEY, "calendar", F.col("values").alias("value"))
-    return _unfold(series, ["series_id", *GROUP_KEY], ["value"]).select(*POINT_KEY, *GROUP_KEY, "value")
 
+def _on_calendars(observations: DataFrame, members: DataFrame) -> DataFrame:
+    """The wanted members of groups with observations, with their ``points``, maybe none, and the ``calendar``."""
+    # The arrays stay where they were built. Broadcast, they would all end up in the catalog's few tasks.
+    series = checkpoint(members.join(collect_points(observations).hint("merge"), "series_id", "left"))
+    calendars = (
+        series.select(*GROUP_KEY, F.explode("points.obs_date").alias("obs_date"))
+        .groupBy(GROUP_KEY)
+        .agg(F.sort_array(F.collect_set("obs_date")).alias("calendar"))
+    )
+    placed = spread_by(skew_join(series.where("is_wanted"), calendars, GROUP_KEY), "series_id")
+    return placed.withColumn("points", F.coalesce("points", F.array()))
 
-def wide_panel(filled: DataFrame, table: DailyTable) -> DataFrame:
-    """The result of ``fill_groups`` as the rows of one daily table.
 
-    A measure takes the series with its ticker, the lowest id if the catalog lists several, and is null
-    without one.
-    """
+def _fill(observations: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace the points by the array ``value``, which runs parallel to the calendar."""
+    value = values_on(F.col("points"), F.col("calendar"), fill_edges=True)
+    return _on_calendars(observations, members).withColumn("value", value).drop("points")
 
-    def series_for(measure: str):
-        claimant = F.when(F.col("ticker") == measure.upper(), F.col("series_id"))
-        return F.coalesce(F.min_by("values", claimant), F.array()).alias(measure)
 
-    areas = (
-        spread_by(filled.where(F.col("target_table") == table.name), "area_id")
-        .groupBy("area_id")
-        .agg(F.first("calendar").alias("calendar"), *map(series_for, table.measures))
-    )
-    return _unfold(areas, ["area_id"], list(table.measures)).select(*DAY_KEY, *table.measures)
+def _pivot(filled: DataFrame, measures: Sequence[str]) -> DataFrame:
+    columns = (F.expr(f"coalesce(first(value) FILTER (WHERE measure = '{m}'), array()) AS {m}") for m in measures)
+    areas = spread_by(filled, "area_id").groupBy("area_id").agg(F.first("calendar").alias("calendar"), *columns)
+    return _unfold(areas, ["area_id"], measures).select(*DAY_KEY, *measures)
 
 
-def _unfold(rows: DataFrame, keys: list[str], arrays: list[str]) -> DataFrame:
+def _unfold(rows: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
     """Turn arrays that run parallel to ``calendar`` into daily rows."""
     dates = F.col("calendar")
     steps = F.arrays_zip(dates.alias("obs_date"), F.slice(dates, 2, F.size(dates)).alias("next_date"), *arrays)

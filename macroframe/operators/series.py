@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from macroframe.defaults import LOAD_START
 from macroframe.functions.numbers import cell_value
 from macroframe.functions.spline import values_on
+from macroframe.parallelism import spread_by
 from macroframe.schemas import POINT_KEY
-from macroframe.session import spread_by
 
 
 def in_load_range(rows: DataFrame, today: date) -> DataFrame:
@@ -39,6 +39,15 @@ def observations_of(downloads: DataFrame) -> DataFrame:
     return newest_values(parse_cells(downloads)).drop("fetched_at")
 
 
+def newest_values_of(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """``newest_values`` of only the series in ``members``.
+
+    Joining the log itself would send a polled series to one task. So the join is stated after the
+    aggregation, and Spark moves it down to the scan only if the members are few enough to broadcast.
+    """
+    return newest_values(cells).join(members.select("series_id"), "series_id", "left_semi")
+
+
 def collect_points(observations: DataFrame) -> DataFrame:
     """One row per series, with its observations as the unordered array ``points``."""
     points = F.collect_list(F.struct("obs_date", "value")).alias("points")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from macroframe.session import spread, spread_by
+from macroframe.parallelism import skew_join, spread, spread_by
 
 MANY_COPIES = 16
 
@@ -52,7 +52,7 @@ def search_tiles(
     batches, shards = queries.count_parts(scope, "batch"), collection.count_parts(scope, "shard")
     if scope:
         grid = batches.join(shards, list(scope))
-        asking, searched = (side.rows.join(grid, list(scope)) for side in (queries, collection))
+        asking, searched = (skew_join(side.rows, grid, list(scope)) for side in (queries, collection))
     else:
         batch_count, shard_count = batches.first().batch, shards.first().shard
         counts = {"batch": F.lit(batch_count), "shard": F.lit(shard_count)}

@@ -28,11 +28,11 @@ from macroframe.operators.embedding import EmbeddingModel
 from macroframe.operators.histories import HISTORY_KEY, histories_of_questions, with_history_no
 from macroframe.operators.inference import CallPolicy, Completer, Model
 from macroframe.operators.reshape import union_all
+from macroframe.parallelism import spread_by
 from macroframe.plans.assistant.tools import example_tool, search_tool
 from macroframe.plans.chat.prompts import TEMPLATE
 from macroframe.plans.chat.turn_log import TurnLog
 from macroframe.plans.retrieval.similarity import read_documents
-from macroframe.session import spread_by
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable

@@ -10,6 +10,7 @@ from macroframe.defaults import HISTORY_TTL_SECONDS, NOW
 from macroframe.functions.dates import moment
 from macroframe.operators import histories
 from macroframe.operators.histories import MESSAGE_SCHEMA
+from macroframe.parallelism import skew_join
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable, quarantine
@@ -58,7 +59,7 @@ def purge(memory: VersionedTable, now: datetime, ttl: int) -> None:
         .groupBy("session_id")
         .agg(F.min("started_at").alias("live_since"))
     )
-    memory.replace(messages.join(live, "session_id").where(F.col("sent_at") >= F.col("live_since")))
+    memory.replace(skew_join(messages, live, "session_id").where(F.col("sent_at") >= F.col("live_since")))
     for path in memory.discard_superseded():
         log.warning("%s, written by an earlier run, is no longer read and can be deleted", path)
 

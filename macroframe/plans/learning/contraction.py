@@ -68,6 +68,17 @@ def with_labels(months: DataFrame, cycles: DataFrame, known_through: date) -> Da
     )
 
 
+def train_model(months: DataFrame) -> PipelineModel:
+    """A logistic regression from the ``inputs`` of labelled months to their ``label``."""
+    return Pipeline(stages=[LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)]).fit(_with_features(months))
+
+
+def score_months(model: PipelineModel, months: DataFrame) -> DataFrame:
+    """Add the ``probability`` of a recession to rows of ``monthly_inputs``."""
+    scored = model.transform(_with_features(months))
+    return scored.select(*months.columns, vector_to_array("probability")[1].alias("probability"))
+
+
 def predict_contraction(
     spark: SparkSession,
     data_dir: str,
@@ -83,22 +94,20 @@ def predict_contraction(
     labelled = with_labels(inputs, read_table(spark, data_dir, "business_cycles"), known_through)
     is_training = F.col("label").isNotNull() & (F.col("obs_date") < train_before)
     months = materialize(labelled.withColumn("is_training", is_training))
-    months = months.withColumn("features", array_to_vector("inputs"))
 
     training = months.where("is_training")
     count, recessions = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < recessions < count:
         path = f"{job_folder(spark, location)}/contraction_model"
-        save_model(spark, _train(training), path)
-        scored = load_model(spark, path).transform(months)
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+        save_model(spark, train_model(training), path)
+        scored = score_months(load_model(spark, path), months)
     else:
         scored = months.withColumn("probability", F.lit((recessions + 1) / (count + 2)))
     return scored.select(*DAY_KEY, "label", "is_training", "probability")
 
 
-def _train(months: DataFrame) -> PipelineModel:
-    return Pipeline(stages=[LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)]).fit(months)
+def _with_features(months: DataFrame) -> DataFrame:
+    return months.withColumn("features", array_to_vector("inputs"))
 
 
 def _bounded(signal: Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.functions.nelson_siegel import fit_curve
+from macroframe.parallelism import spread
 from macroframe.schemas import DAY_KEY, MATURITIES, YIELDS
-from macroframe.session import small_table, spread
+from macroframe.session import small_table
 from macroframe.sources.tables import read_daily
 
 MIN_KNOWN_YIELDS = 5

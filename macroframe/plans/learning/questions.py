@@ -15,8 +15,8 @@ from macroframe.functions.dates import moment
 from macroframe.functions.text import tokens
 from macroframe.functions.vectors import is_vector, squared_distance
 from macroframe.operators.clustering import nearest_centre, settled_centres
+from macroframe.parallelism import spread_by
 from macroframe.plans.learning.saved_models import load_model, save_model
-from macroframe.session import spread_by
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import store

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
 from macroframe.operators.keys import require_primary_key
-from macroframe.operators.panel import fill_groups, wide_panel
+from macroframe.operators.panel import wide_panels
 from macroframe.operators.ranking import latest
 from macroframe.operators.reshape import summarize_measures, union_all
-from macroframe.operators.series import in_load_range, observations_of
+from macroframe.operators.series import in_load_range, newest_values_of, parse_cells
+from macroframe.parallelism import concurrently, spread
 from macroframe.plans.loading.warehouse import Warehouse
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, POINT_KEY, PRODUCTION, YIELDS, DailyTable
-from macroframe.session import concurrently, spread
 from macroframe.sources.download_folder import read_download_folder, us_business_cycles
 from macroframe.sources.scratch import job_folder, materialize
-from macroframe.sources.series_files import CELL_VERSION, good_cells, parse_lines, refused_lines
+from macroframe.sources.series_files import CELL_VERSION, classify_files, good_cells, parse_lines, refused_lines
 from macroframe.sources.staging_csv import StagingFolder
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import quarantine
@@ -55,14 +55,14 @@ def load_groups(
     """
     warehouse = Warehouse(spark, location)
     tables = [t for t in DAILY_TABLES if run_id is None or warehouse.daily(t).notes.get("run_id") != run_id]
-    _, filled = concurrently(
+    _, panels = concurrently(
         spark,
         [
             lambda: warehouse.set_up(read_table(spark, data_dir, "business_cycles")),
-            lambda: materialize(_fill_from_log(spark, data_dir, tables, today)),
+            lambda: _panels_from_log(spark, data_dir, tables, today) if tables else {},
         ],
     )
-    _store_tables(filled, tables, lambda table, days: warehouse.daily(table).replace(days, run_id=run_id))
+    _store_tables(spark, panels, lambda table, days: warehouse.daily(table).replace(days, run_id=run_id))
     return _summarize(warehouse)
 
 
@@ -87,7 +87,7 @@ def load_production(
     """Load the production table by way of staging files, each series into the column of its name."""
     warehouse = Warehouse(spark, location)
     staging = StagingFolder(spark, warehouse.location, PRODUCTION)
-    staging.write(wide_panel(_fill_from_log(spark, data_dir, [PRODUCTION], today), PRODUCTION))
+    staging.write(_panels_from_log(spark, data_dir, [PRODUCTION], today)[PRODUCTION])
     return warehouse.daily(PRODUCTION).replace(require_primary_key(staging.read(), DAY_KEY))
 
 
@@ -96,7 +96,7 @@ def read_series(
 ) -> DataFrame:
     """The good lines of the landed downloads as typed rows. Refused files and bad lines are quarantined."""
     files, catalog = (read_table(spark, data_dir, name) for name in ("series_files", "series_catalog"))
-    return _read_files(spread(files), catalog, job_folder(spark, location), today)
+    return _read_files(classify_files(spread(files), catalog), job_folder(spark, location), today)
 
 
 def load_yield_files(
@@ -112,10 +112,10 @@ def load_yield_files(
 def _load_files(
     warehouse: Warehouse, files: DataFrame, catalog: DataFrame, tables: Sequence[DailyTable], today: date
 ) -> None:
-    for_other_tables = catalog.where(~_belongs_to(tables))
-    cells = _read_files(files.join(for_other_tables, "series_id", "left_anti"), catalog, warehouse.location, today)
-    filled = materialize(fill_groups(latest(cells, POINT_KEY, CELL_VERSION), catalog))
-    _store_tables(filled, tables, lambda table, days: warehouse.daily(table).upsert(days, by=DAY_KEY))
+    relevant = classify_files(files, catalog).where(_belongs_to(tables) | F.col("target_table").isNull())
+    cells = _read_files(relevant, warehouse.location, today)
+    panels = wide_panels(latest(cells, POINT_KEY, CELL_VERSION), catalog, tables)
+    _store_tables(files.sparkSession, panels, lambda table, days: warehouse.daily(table).upsert(days, by=DAY_KEY))
 
 
 def _belongs_to(tables: Sequence[DailyTable]) -> Column:
@@ -123,35 +123,35 @@ def _belongs_to(tables: Sequence[DailyTable]) -> Column:
 
 
 def _store_tables(
-    filled: DataFrame, tables: Sequence[DailyTable], write: Callable[[DailyTable, DataFrame], DataFrame]
+    spark: SparkSession, panels: dict[DailyTable, DataFrame], write: Callable[[DailyTable, DataFrame], DataFrame]
 ) -> None:
     """Check and write the tables side by side, and raise ``LoadFailed`` at the end if any of them failed."""
     errors = {}
 
     def load(table: DailyTable) -> None:
         try:
-            write(table, require_primary_key(wide_panel(filled, table), DAY_KEY))
+            write(table, require_primary_key(panels[table], DAY_KEY))
         except Exception as error:
             log.exception("could not load %s", table.name)
             errors[table.name] = error
 
-    concurrently(filled.sparkSession, [partial(load, table) for table in tables])
+    concurrently(spark, [partial(load, table) for table in panels])
     if errors:
         raise LoadFailed(errors)
 
 
-def _read_files(files: DataFrame, catalog: DataFrame, location: str, today: date) -> DataFrame:
-    lines = materialize(parse_lines(files, catalog))
+def _read_files(classified: DataFrame, location: str, today: date) -> DataFrame:
+    lines = materialize(parse_lines(classified))
     quarantine(refused_lines(lines), location, "series_files")
     return good_cells(lines, today)
 
 
-def _fill_from_log(spark: SparkSession, data_dir: str, tables: list[DailyTable], today: date) -> DataFrame:
+def _panels_from_log(
+    spark: SparkSession, data_dir: str, tables: Sequence[DailyTable], today: date
+) -> dict[DailyTable, DataFrame]:
     members = read_table(spark, data_dir, "series_catalog").where(_belongs_to(tables))
     downloads = in_load_range(read_table(spark, data_dir, "series_observations"), today)
-    if len(tables) < len(DAILY_TABLES):
-        downloads = downloads.join(members, "series_id", "left_semi")
-    return fill_groups(observations_of(downloads), members)
+    return wide_panels(newest_values_of(members, parse_cells(downloads)), members, tables)
 
 
 def _summarize(warehouse: Warehouse) -> DataFrame:

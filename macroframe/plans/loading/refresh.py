@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
 from macroframe.functions.dates import moment
-from macroframe.operators.panel import fill_groups, long_panel
-from macroframe.operators.series import in_load_range, observations_of
+from macroframe.operators.panel import long_panel
+from macroframe.operators.series import in_load_range, newest_values_of, parse_cells
 from macroframe.schemas import GROUP_KEY, POINT_KEY
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
@@ -46,8 +46,8 @@ class StoredPanel:
             return self.read().where(F.lit(False))
 
         members = catalog.join(changed, GROUP_KEY, "left_semi")
-        observations = observations_of(downloads.join(members, "series_id", "left_semi"))
-        rows = self._panel.upsert(long_panel(fill_groups(observations, members)), by=GROUP_KEY)
+        observations = newest_values_of(members, parse_cells(downloads))
+        rows = self._panel.upsert(long_panel(observations, members), by=GROUP_KEY)
         self._progress.upsert(changed, by=GROUP_KEY)
         return rows
 

@@ -9,65 +9,64 @@ from pyspark.sql import functions as F
 from macroframe.defaults import TODAY
 from macroframe.functions.arrays import sorted_median
 from macroframe.functions.dates import in_range, month_number, month_start
+from macroframe.operators.ranking import top_k
 from macroframe.operators.reshape import summarize_measures, union_all
+from macroframe.parallelism import spread_by
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, GROUP_KEY, INDICATORS, YIELDS
-from macroframe.session import spread_by
 from macroframe.sources.tables import read_daily, read_table
 
+HEADLINE_TICKERS = ("UNRATE", "DGS2", "DGS10", "IPN213111S")
+
 
 def select_series(
     spark: SparkSession,
     data_dir: str,
-    tickers: Sequence[str] = ("UNRATE", "DGS2", "DGS10", "IPN213111S"),
+    tickers: Sequence[str] = HEADLINE_TICKERS,
     start: date = date(2020, 1, 1),
     end: date = date(2023, 1, 1),
 ) -> DataFrame:
     """The known values of the chosen tickers from ``start`` up to ``end``, as long rows with catalog ids."""
-    wanted = {ticker.lower() for ticker in tickers}
-    unknown = wanted.difference(*(table.measures for table in DAILY_TABLES))
-    if unknown or not wanted:
-        raise ValueError(f"tickers must name measures of the daily tables, not {sorted(unknown)}")
-
-    values = union_all(
-        read_daily(spark, data_dir, table)
-        .where(in_range(F.col("obs_date"), start, end))
-        .unpivot(DAY_KEY, [F.col(name).alias(name.upper()) for name in chosen], "ticker", "value")
-        .withColumn("target_table", F.lit(table.name))
-        for table in DAILY_TABLES
-        if (chosen := [name for name in table.measures if name in wanted])
-    )
     ids = (
         read_table(spark, data_dir, "series_catalog")
-        .where(F.col("ticker").isin([name.upper() for name in wanted]))
+        .where(F.col("ticker").isin(*tickers))
         .groupBy(*GROUP_KEY, "ticker")
         .agg(F.min("series_id").alias("series_id"))
     )
-    known = values.where(F.col("value").isNotNull()).join(ids, [*GROUP_KEY, "ticker"], "left")
-    return known.select("area_id", "ticker", "obs_date", "series_id", "value")
+    values = _known_values(spark, data_dir, tickers).where(in_range(F.col("obs_date"), start, end))
+    listed = values.join(ids, [*GROUP_KEY, "ticker"], "left")
+    return listed.select("area_id", "ticker", "obs_date", "series_id", "value")
+
+
+def extreme_days(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Sequence[str] = HEADLINE_TICKERS,
+    k: int = 5,
+    lowest: bool = False,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Each area's ``k`` highest, or lowest, days of the chosen tickers from ``start`` up to ``end``."""
+    values = _known_values(spark, data_dir, tickers).where(in_range(F.col("obs_date"), start, end))
+    ranked = top_k(values, ["area_id", "ticker"], [F.asc("value") if lowest else F.desc("value"), "obs_date"], k)
+    return ranked.select("area_id", "ticker", "place", "obs_date", "value")
+
+
+def range_summary(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Minimum, maximum, mean and exact median of every measure, per area, from ``start`` up to ``end``."""
+    period = in_range(F.col("obs_date"), start, end)
+    return union_all(
+        _distribution(read_daily(spark, data_dir, table).where(period), table.measures) for table in DAILY_TABLES
+    )
 
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, maximum, mean and exact median of every measure, per area and year (at most 366 values)."""
-    years = union_all(
-        summarize_measures(
-            read_daily(spark, data_dir, table).withColumn("obs_year", F.year("obs_date")),
-            ["area_id", "obs_year"],
-            table.measures,
-            ordered="sort_array(collect_list({value}))",
-            mean_value="avg({value})",
-        )
+    """Minimum, maximum, mean and exact median of every measure, per area and year."""
+    year = F.year("obs_date")
+    return union_all(
+        _distribution(read_daily(spark, data_dir, table).withColumn("obs_year", year), table.measures, "obs_year")
         for table in DAILY_TABLES
     )
-    return years.select(
-        "area_id",
-        "measure",
-        "obs_year",
-        F.size("ordered").cast("bigint").alias("day_count"),
-        F.array_min("ordered").alias("min_value"),
-        F.array_max("ordered").alias("max_value"),
-        "mean_value",
-        sorted_median(F.col("ordered")).alias("median_value"),
-    )
 
 
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, Pearson's correlation of every maturity with every indicator, on the days both are known."""
     days = read_daily(spark, data_dir, YIELDS).join(read_daily(spark, data_dir, INDICATORS), DAY_KEY)
     x, y = F.col("x"), F.col("y")
-    # Rounding can leave a constant series a tiny variance, so constancy is judged by the extremes.
+    # Rounding can leave a constant series a tiny variance, so constancy is told by the extremes.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     clamped = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
@@ -123,3 +122,35 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("area_id", "maturity", "indicator")
         .agg(F.count("*").alias("day_count"), F.when(both_vary, clamped).alias("correlation"))
     )
+
+
+def _known_values(spark: SparkSession, data_dir: str, tickers: Sequence[str]) -> DataFrame:
+    """The non-null values of the tickers as long rows, read only from the tables and columns that hold them."""
+    unknown = set(tickers).difference(*(table.tickers for table in DAILY_TABLES))
+    if unknown or not tickers:
+        raise ValueError(f"tickers must name measures of the daily tables in upper case, not {sorted(unknown)}")
+    values = union_all(
+        read_daily(spark, data_dir, table)
+        .unpivot(DAY_KEY, [F.col(ticker.lower()).alias(ticker) for ticker in chosen], "ticker", "value")
+        .withColumn("target_table", F.lit(table.name))
+        for table in DAILY_TABLES
+        if (chosen := [ticker for ticker in table.tickers if ticker in tickers])
+    )
+    return values.where(F.col("value").isNotNull())
+
+
+def _distribution(days: DataFrame, measures: Sequence[str], *periods: str) -> DataFrame:
+    """An area has at most one value per day, so they can be sorted as an array for the exact median."""
+    summaries = summarize_measures(
+        days, ["area_id", *periods], measures, ordered="sort_array(collect_list({value}))", mean_value="avg({value})"
+    )
+    return summaries.select(
+        "area_id",
+        "measure",
+        *periods,
+        F.size("ordered").cast("bigint").alias("day_count"),
+        F.array_min("ordered").alias("min_value"),
+        F.array_max("ordered").alias("max_value"),
+        "mean_value",
+        sorted_median(F.col("ordered")).alias("median_value"),
+    )

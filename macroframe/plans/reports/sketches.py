@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from macroframe.functions.dates import month_start
 from macroframe.functions.text import tokens
 from macroframe.operators.reshape import summarize_measures
+from macroframe.parallelism import spread
 from macroframe.schemas import MATURITIES, POINT_KEY, YIELDS
-from macroframe.session import spread
 from macroframe.sources.tables import read_daily, read_table
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -12,7 +12,7 @@ from macroframe.functions.vectors import is_vector
 from macroframe.operators.embedding import EmbeddingModel, hashed_token_model
 from macroframe.operators.examples import DOCUMENT_KEY, example_documents
 from macroframe.operators.reshape import union_all
-from macroframe.session import spread
+from macroframe.parallelism import spread
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable, quarantine, store
@@ -46,8 +46,8 @@ def build_vector_table(
     location = job_folder(spark, location)
     examples = read_table(spark, data_dir, "sql_examples").select("example_id", *DOCUMENT_KEY, "sql_query")
     embedded = example_documents(examples).withColumn("embedding", model.embed(F.col("question")))
-    judged = materialize(union_all([embedded, examples.where(~has_text(F.col("question")))]))
-    usable = _keep_usable(judged, model.dimensions, location, "vector_table")
+    checked = materialize(union_all([embedded, examples.where(~has_text(F.col("question")))]))
+    usable = _keep_usable(checked, model.dimensions, location, "vector_table")
 
     metadata = F.create_map(F.lit("sql_query"), "sql_query").alias("metadata")
     documents = usable.select("example_id", "area_id", F.col("question").alias("text"), metadata, "embedding")
@@ -88,9 +88,9 @@ def upsert_vector_table(
 
 
 def _keep_usable(examples: DataFrame, dimensions: int, location: str, name: str) -> DataFrame:
-    judged = examples.withColumn("reason", _fault(dimensions))
-    quarantine(judged.where(F.col("reason").isNotNull()), location, name)
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    checked = examples.withColumn("reason", _fault(dimensions))
+    quarantine(checked.where(F.col("reason").isNotNull()), location, name)
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 def _fault(dimensions: int) -> Column:

@@ -65,4 +65,4 @@ def resample_daily(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
 def prepare_daily_panel(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every catalogued series cleaned, aligned with its group, filled and resampled to days."""
     catalog = read_table(spark, data_dir, "series_catalog")
-    return panel.long_panel(panel.fill_groups(read_observations(spark, data_dir, today), catalog))
+    return panel.long_panel(read_observations(spark, data_dir, today), catalog)

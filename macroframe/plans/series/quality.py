@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
 from macroframe.operators.reshape import union_all
+from macroframe.parallelism import spread
 from macroframe.plans.series.preparation import read_observations
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, GROUP_KEY
-from macroframe.session import spread
-from macroframe.sources.series_files import ACCEPTED, judge_files, line_date
+from macroframe.sources.series_files import ACCEPTED, classify_files, line_date
 from macroframe.sources.tables import read_daily, read_table
 
 
 def audit_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and line counts for every landed download, to decide which fetches to repeat."""
-    files = judge_files(
+    files = classify_files(
         spread(read_table(spark, data_dir, "series_files")), read_table(spark, data_dir, "series_catalog")
     )
     body = F.when(F.col("status") == ACCEPTED, F.array_remove(F.slice("lines", 2, F.size("lines")), ""))
@@ -72,7 +72,7 @@ def reconcile_stored_tables(spark: SparkSession, data_dir: str, today: date = TO
         *(
             F.when(
                 F.col("target_table") == table.name,
-                F.array_position(F.lit([name.upper() for name in table.measures]), F.col("ticker")),
+                F.array_position(F.lit(table.tickers), F.col("ticker")),
             )
             for table in DAILY_TABLES
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from macroframe.functions.dates import moment, time_slot
 from macroframe.operators.series import parse_cells
+from macroframe.parallelism import skew_join, spread_by
 from macroframe.schemas import POINT_KEY
 from macroframe.sources.scratch import materialize
 from macroframe.sources.tables import read_table
@@ -92,7 +93,7 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revised_cells(cells: DataFrame) -> DataFrame:
-    """The cells of the few dates whose downloads do not all agree."""
+    """The distinct cells of the few dates whose downloads do not all agree."""
     disagree = (F.min("value") < F.max("value")) | F.count("value").between(1, F.count("*") - 1)
     revised = cells.groupBy(POINT_KEY).agg(disagree.alias("disagree")).where("disagree")
-    return cells.join(revised, POINT_KEY, "left_semi")
+    return spread_by(skew_join(cells, revised, POINT_KEY, "left_semi"), *POINT_KEY, "fetched_at").distinct()

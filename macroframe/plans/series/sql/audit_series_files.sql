@@ -1,4 +1,4 @@
--- uses: judged_files, file_lines
+-- uses: classified_files, file_lines
 SELECT
     file_id,
     series_id,
@@ -8,5 +8,5 @@ SELECT
     good_lines - count(DISTINCT obs_date) AS repeated_lines,
     min(obs_date) AS first_date,
     max(obs_date) AS last_date
-FROM judged_files LEFT JOIN file_lines USING (file_id, series_id)
+FROM classified_files LEFT JOIN file_lines USING (file_id, series_id)
 GROUP BY file_id, series_id, status

@@ -1,4 +1,4 @@
--- uses: judged_files
+-- uses: classified_files
 -- The data lines of accepted files. The date is null on bad lines.
 SELECT
     file_id,
@@ -12,7 +12,7 @@ SELECT
     trim(line[12:], '''') AS unquoted
 FROM (
     SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM judged_files
+    FROM classified_files
     WHERE status = 'accepted'
 )
 WHERE line_no > 1 AND line <> ''

@@ -31,8 +31,21 @@ PRODUCTION_MEASURES = (
     "dpccrv1q225sbea",
 )
 
-# Production series are fetched and staged with the table's last measure in fifth place.
-PRODUCTION_FETCH_ORDER = (*PRODUCTION_MEASURES[:4], PRODUCTION_MEASURES[-1], *PRODUCTION_MEASURES[4:-1])
+# The order in which production series are fetched and staged: the table's last measure comes fifth.
+PRODUCTION_FETCH_ORDER = (
+    "saungdpmombd",
+    "arengdpmombd",
+    "irnngdpmombd",
+    "saunxgo",
+    "dpccrv1q225sbea",
+    "qatngdpmombd",
+    "kazngdpmombd",
+    "irqnxgo",
+    "irnnxgo",
+    "kwtngdpmombd",
+    "ipn213111s",
+    "pcu213111213111",
+)
 
 # The term of each maturity, in years.
 MATURITY_YEARS = (1 / 12, 0.25, 0.5, 1, 2, 3, 5, 7, 10, 20, 30)
@@ -46,6 +59,10 @@ class DailyTable:
     measures: tuple[str, ...]
     fetch_order: tuple[str, ...]
 
+    @property
+    def tickers(self) -> list[str]:
+        return [name.upper() for name in self.measures]
+
     @property
     def schema(self) -> str:
         return ", ".join(["area_id bigint", "obs_date date", *(f"{name} double" for name in self.measures)])

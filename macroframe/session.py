@@ -1,19 +1,12 @@
-"""Starting a session and keeping its executors busy."""
+"""Starting a session, and small things that need one."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Result = TypeVar("Result")
-
-MAX_CONCURRENT_ACTIONS = 8
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -39,30 +32,3 @@ def runs_locally(spark: SparkSession) -> bool:
     """True if all tasks run inside the application's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a full-width stage has: a task per core or, on a cluster, per shuffle partition if more."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Prepare a scan for costly work per row: shuffle it only if it would leave most cores idle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle at full width before a step that makes much work of few bytes.
-
-    Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
-    """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

@@ -50,9 +50,9 @@ def read_download_folder(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
     listed = [
-        F.named_struct(F.lit("target_table"), F.lit(table.name), F.lit("ticker"), F.lit(measure.upper()))
+        F.named_struct(F.lit("target_table"), F.lit(table.name), F.lit("ticker"), F.lit(ticker))
         for table in DAILY_TABLES
-        for measure in table.fetch_order
+        for ticker in table.tickers
     ]
     catalog = found.select("area_id").distinct().select("area_id", F.inline(F.array(*listed)))
     return files, catalog.select(_series_id(), "*")

@@ -4,6 +4,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+LONG_ROWS_PER_GROUP = 256
+
+
+def row_group_options(long_rows: bool) -> dict[str, int]:
+    """Options for writing Parquet.
+
+    Spark decodes thousands of rows at a time, however long they are, but never more than one row group. So
+    small groups bound the memory that reading long rows takes.
+    """
+    return {"parquet.block.row.count.limit": LONG_ROWS_PER_GROUP} if long_rows else {}
+
 
 class Folder:
     """A folder on shared storage. Names are relative to it."""

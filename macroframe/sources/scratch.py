@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroframe.session import concurrently, runs_locally
+from macroframe.parallelism import concurrently
+from macroframe.session import runs_locally
+from macroframe.sources.files import row_group_options
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,17 +34,29 @@ def job_folder(spark: SparkSession, location: str | None) -> str:
     return str(location).rstrip("/") if location else fresh_folder(spark, "job")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from the shared folder.
+def materialize(rows: DataFrame, long_rows: bool = False) -> DataFrame:
+    """Compute rows once and read them back from Parquet files in the shared folder.
 
-    The copy outlives any executor. Unlike a checkpoint it is compressed, is read column by column and
-    tells the optimizer its real size.
+    The copy outlives any executor, is read column by column and tells the optimizer its real size. Set
+    ``long_rows`` if cells may be very long.
     """
     path = fresh_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**row_group_options(long_rows)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames side by side."""
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them, as they are, in the shared folder.
+
+    This suits rows of long arrays that are read back whole, which Parquet would take apart element by element.
+    """
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -16,9 +16,9 @@ ACCEPTED = "accepted"
 CELL_VERSION = ["fetched_at", "file_id", "line_no"]
 
 
-def judge_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def classify_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every file with its ``lines`` and a ``status``: unlisted, empty, bad_header or accepted."""
-    listed = files.join(catalog.select("series_id", "ticker"), "series_id", "left")
+    listed = files.join(catalog.select("series_id", "target_table", "ticker"), "series_id", "left")
     status = (
         F.when(F.col("ticker").isNull(), "unlisted")
         .when(~has_text(F.col("csv_text")), "empty")
@@ -26,7 +26,7 @@ def judge_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return listed.withColumn("lines", F.split("csv_text", r"\r?\n")).select(
-        "file_id", "series_id", "fetched_at", "lines", status.alias("status")
+        "file_id", "series_id", "fetched_at", "target_table", "lines", status.alias("status")
     )
 
 
@@ -36,16 +36,15 @@ def line_date(line: Column) -> Column:
     return F.when(has_two_fields, parse_date(F.substring(line, 1, 10)))
 
 
-def parse_lines(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per data line of an accepted file, and one for the first line of every refused file.
+def parse_lines(classified: DataFrame) -> DataFrame:
+    """From ``classify_files``: a row per data line of an accepted file, and one for every refused file.
 
     ``reason`` is null on good lines. Elsewhere it says what is wrong, and ``line`` keeps the text.
     """
     is_accepted = F.col("status") == ACCEPTED
     examined = F.when(is_accepted, F.col("lines")).otherwise(F.array(F.get("lines", 0)))
     lines = (
-        judge_files(files, catalog)
-        .select("file_id", "series_id", "fetched_at", "status", F.posexplode(examined).alias("index", "line"))
+        classified.select("file_id", "series_id", "fetched_at", "status", F.posexplode(examined).alias("index", "line"))
         .where(~is_accepted | ((F.col("index") > 0) & (F.col("line") != "")))
         .withColumn("obs_date", F.when(is_accepted, line_date(F.col("line"))))
     )

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from macroframe.parallelism import skew_join
 from macroframe.session import small_table
-from macroframe.sources.files import Folder
+from macroframe.sources.files import Folder, row_group_options
 
 VERSION = "version"
 COMMIT_FILE = "_commit.json"
@@ -23,6 +24,8 @@ COMMIT_FILE = "_commit.json"
 # Reading gets slower with every upsert, so a table is rewritten after this many.
 MAX_UPSERTS = 64
 
+MAX_FILTER_VALUES = 500
+
 
 class ConcurrentWrite(RuntimeError):
     """Someone else committed to the table after it was opened."""
@@ -53,11 +56,13 @@ class VersionedTable:
         schema: str | None = None,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        long_rows: bool = False,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._format = file_format
+        self._options = row_group_options(long_rows)
         self._written: list[str] = []
         self._version = self._last_committed_version()
         self._commit = self._read_commit(self._version) if self._version else Commit()
@@ -83,9 +88,23 @@ class VersionedTable:
             upserted = self._scan([folder for folder in upserts if upserts[folder] == key])
             newest = upserted.groupBy(key).agg(F.max(VERSION).alias("_newest"))
             is_current = F.col(VERSION) >= F.coalesce("_newest", F.lit(0))
-            rows = rows.join(newest, key, "left").where(is_current).drop("_newest")
+            rows = skew_join(rows, newest, key, "left").where(is_current).drop("_newest")
         return rows.select(self._schema().names)
 
+    def lookup(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` has one of the values that it has in ``wanted``.
+
+        A few values become a filter on the scan, which then skips most of a table whose files are sorted by
+        that column. Many values are joined instead.
+        """
+        if not self._commit.folders:
+            return self.read()
+        values = wanted.select(column).distinct()
+        few = [value for (value,) in values.limit(MAX_FILTER_VALUES + 1).collect()]
+        if len(few) <= MAX_FILTER_VALUES:
+            return self.read().where(F.col(column).isin(few))
+        return skew_join(self.read(), values, column, "left_semi")
+
     def create(self) -> "VersionedTable":
         """Make the table exist, empty; an existing one is left alone."""
         if not self.exists:
@@ -163,7 +182,7 @@ class VersionedTable:
         self._commit.schema = self._commit.schema or rows.schema.toNullable().jsonValue()
         version = self._next_version()
         by_name = rows.select(self._schema().names).to(self._schema())
-        by_name.write.save(self._folder / version, self._format, partitionBy=self._partition_by)
+        by_name.write.save(self._folder / version, self._format, partitionBy=self._partition_by, **self._options)
         self._written.append(version)
         return version
 

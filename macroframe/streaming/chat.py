@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from macroframe.defaults import HISTORY_TTL_SECONDS
 from macroframe.operators import histories
 from macroframe.operators.histories import MESSAGE_SCHEMA
-from macroframe.sources.scratch import job_folder, materialize
+from macroframe.sources.scratch import job_folder
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable
 from macroframe.streaming.replay import BATCHES, for_each_batch, replay
@@ -26,10 +26,10 @@ def follow_chat_memory(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_
     """Keep ``message_histories``: every message with the history that it was sent into."""
     spark = logged.sparkSession
     memory = VersionedTable(spark, f"{location}/message_histories_state", f"{MESSAGE_SCHEMA}, batch_id bigint")
-    turns = VersionedTable(spark, f"{location}/message_histories", TURN_SCHEMA).create()
+    turns = VersionedTable(spark, f"{location}/message_histories", TURN_SCHEMA, long_rows=True).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sessions = materialize(_remember(batch, batch_id, memory))
+        sessions = _remember(batch, batch_id, memory)
         affected = histories.histories_of_messages(sessions, ttl, is_new=F.col("batch_id") == batch_id)
         turns.upsert(affected, by=["message_id"])
 
@@ -68,6 +68,7 @@ def stream_expire_sessions(
 
 def _remember(batch: DataFrame, batch_id: int, memory: VersionedTable) -> DataFrame:
     """Store the batch's unseen messages under its id, and return all messages of their sessions."""
-    known = memory.read().join(batch.select("session_id").distinct(), "session_id", "left_semi")
+    known = memory.lookup(batch, "session_id")
     unseen = histories.valid_messages(histories.parse_messages(batch)).join(known, "message_id", "left_anti")
-    return known.unionByName(memory.append(unseen.withColumn("batch_id", F.lit(batch_id))))
+    stamped = unseen.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("session_id")
+    return known.unionByName(memory.append(stamped))

@@ -1,6 +1,6 @@
 """Following the download feed: current values, latest readings, the indicator table and feed health."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from macroframe.defaults import TODAY
+from macroframe.functions.dates import in_range
 from macroframe.functions.numbers import MISSING_CELL, cell_value
-from macroframe.operators.panel import fill_groups, wide_panel
+from macroframe.operators.panel import wide_panels
 from macroframe.operators.ranking import latest
-from macroframe.operators.series import in_load_range, newest_values, parse_cells
+from macroframe.operators.series import in_load_range, newest_values, newest_values_of, parse_cells
+from macroframe.parallelism import skew_join
 from macroframe.schemas import INDICATORS, POINT_KEY, DailyTable
 from macroframe.sources.scratch import job_folder, materialize
-from macroframe.sources.series_files import CELL_VERSION, good_cells, parse_lines, refused_lines
+from macroframe.sources.series_files import CELL_VERSION, classify_files, good_cells, parse_lines, refused_lines
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable
 from macroframe.streaming.replay import BATCHES, for_each_batch, replay
@@ -39,10 +41,10 @@ def follow_series_files(files: DataFrame, catalog: DataFrame, location: str, tod
     refused = VersionedTable(spark, f"{location}/quarantine/series_stream")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(parse_lines(batch, catalog))
+        lines = materialize(parse_lines(classify_files(batch, catalog)))
         refused.upsert(refused_lines(lines), by=["file_id"])
-        current = latest(_with_stored(good_cells(lines, today), values), POINT_KEY, CELL_VERSION)
-        values.upsert(current, by=["series_id"])
+        candidates = values.lookup(lines, "series_id").unionByName(good_cells(lines, today))
+        _rewrite_series(values, latest(candidates, POINT_KEY, CELL_VERSION))
 
     return for_each_batch(files, merge, f"{location}/checkpoints/series_values")
 
@@ -57,7 +59,8 @@ def follow_latest_readings(downloads: DataFrame, location: str, today: date) ->
     board = VersionedTable(spark, f"{location}/latest_readings", READING_SCHEMA).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = cells.upsert(newest_values(_with_stored(parse_cells(batch), cells)), by=["series_id"])
+        candidates = cells.lookup(batch, "series_id").unionByName(parse_cells(batch))
+        touched = _rewrite_series(cells, newest_values(candidates))
         known_date = F.when(F.col("value").isNotNull() & (F.col("obs_date") <= today), F.col("obs_date"))
         readings = touched.groupBy("series_id").agg(
             F.max(known_date).alias("obs_date"),
@@ -72,19 +75,23 @@ def follow_latest_readings(downloads: DataFrame, location: str, today: date) ->
 def follow_daily_table(
     downloads: DataFrame, catalog: DataFrame, table: DailyTable, location: str, today: date
 ) -> DataStreamWriter:
-    """Keep one daily table current. New points revise history, so a touched area is computed afresh."""
+    """Keep one daily table current.
+
+    New points revise history, so a touched area is computed afresh from all that this stream has seen of it.
+    The stream should therefore begin with the start of the download log.
+    """
     spark = downloads.sparkSession
     members = catalog.where(F.col("target_table") == table.name)
     cells = VersionedTable(spark, f"{location}/{table.name}_state", CELL_SCHEMA)
     days = VersionedTable(spark, f"{location}/{table.name}", table.schema).create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = in_load_range(batch, today).join(members, "series_id", "left_semi")
+        arrived = in_load_range(batch, today)
         areas = members.join(arrived.select("series_id").distinct(), "series_id").select("area_id").distinct()
-        touched = materialize(members.join(areas, "area_id", "left_semi"))
-        stored = cells.read().join(touched, "series_id", "left_semi")
-        current = cells.upsert(newest_values(stored.unionByName(parse_cells(arrived))), by=["series_id"])
-        days.upsert(wide_panel(fill_groups(current, touched), table), by=["area_id"])
+        touched = materialize(skew_join(members, areas, "area_id", "left_semi"))
+        candidates = cells.lookup(touched, "series_id").unionByName(parse_cells(arrived))
+        current = _rewrite_series(cells, newest_values_of(touched, candidates))
+        days.upsert(wide_panels(current, touched, [table])[table], by=["area_id"])
 
     return for_each_batch(downloads, update, f"{location}/checkpoints/{table.name}")
 
@@ -93,24 +100,28 @@ def follow_download_health(downloads: DataFrame, catalog: DataFrame, location: s
     """Keep ``download_health``: per day and table, the cells that came as numbers, as missing or as junk.
 
     To count a repeated row once, each download's dates are remembered as sets, one row per download instead
-    of one per cell. The days that a batch touches are then counted again from those sets.
+    of one per cell. Only the days that a batch spans are read, and counted again from those sets.
     """
     spark = downloads.sparkSession
-    seen = VersionedTable(spark, f"{location}/download_health_state", DOWNLOAD_SCHEMA)
+    seen = VersionedTable(spark, f"{location}/download_health_state", DOWNLOAD_SCHEMA, long_rows=True)
     health = VersionedTable(spark, f"{location}/download_health", HEALTH_SCHEMA).create()
+    fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = seen.read().join(batch.select(DOWNLOAD_KEY).distinct(), DOWNLOAD_KEY, "left_semi")
-        stored = known.select(*DOWNLOAD_KEY, F.struct(*CELL_KINDS).alias("stored"))
+        first_day, last_day = batch.select(F.min(fetch_date), F.max(fetch_date)).first()
+        if first_day is None:
+            return
+        on_those_days = in_range(F.col("fetched_at"), first_day, last_day + timedelta(days=1))
+        stored = seen.read().where(on_those_days).select(*DOWNLOAD_KEY, F.struct(*CELL_KINDS).alias("stored"))
         merged = {kind: F.array_union(kind, F.coalesce(f"stored.{kind}", F.array())) for kind in CELL_KINDS}
         arrived = _dates_by_kind(batch).join(stored, DOWNLOAD_KEY, "left")
-        touched = seen.upsert(arrived.withColumns(merged), by=DOWNLOAD_KEY)
+        seen.upsert(arrived.withColumns(merged), by=DOWNLOAD_KEY)
 
-        fetch_date = F.to_date("fetched_at").alias("fetch_date")
-        of_days = seen.read().select("*", fetch_date).join(touched.select(fetch_date).distinct(), "fetch_date")
         counts = (
-            of_days.join(catalog, "series_id", "left")
-            .groupBy("fetch_date", F.coalesce("target_table", F.lit("unlisted")).alias("target_table"))
+            seen.read()
+            .where(on_those_days)
+            .join(catalog, "series_id", "left")
+            .groupBy(fetch_date, F.coalesce("target_table", F.lit("unlisted")).alias("target_table"))
             .agg(
                 F.count("*").alias("download_count"),
                 *(F.sum(F.size(kind)).alias(f"{kind}_count") for kind in CELL_KINDS),
@@ -161,10 +172,9 @@ def stream_download_health(
     return read_table(spark, location, "download_health")
 
 
-def _with_stored(arrived: DataFrame, table: VersionedTable) -> DataFrame:
-    """The arrived cells together with the stored ones of the same series."""
-    stored = table.read().join(arrived.select("series_id").distinct(), "series_id", "left_semi")
-    return stored.unionByName(arrived)
+def _rewrite_series(table: VersionedTable, cells: DataFrame) -> DataFrame:
+    """Replace whole series by ``cells``, sorted so that a later lookup of a few series reads little."""
+    return table.upsert(cells.sortWithinPartitions("series_id"), by=["series_id"])
 
 
 def _dates_by_kind(batch: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def test_a_failed_table_spares_the_others_and_a_restart_finishes_it(spark, table
 
 
 def test_a_table_with_a_broken_key_is_not_written(spark, tables, location, monkeypatch):
-    wide_panel = groups.wide_panel
-    monkeypatch.setattr(groups, "wide_panel", lambda *given: wide_panel(*given).union(wide_panel(*given)))
+    build = groups.wide_panels
+    monkeypatch.setattr(groups, "wide_panels", lambda *given: {t: d.union(d) for t, d in build(*given).items()})
     data_dir = tables(series_catalog=CATALOG, series_files=[(1, 2, JULY, "DATE,DGS2\n2023-01-02,1")])
     with pytest.raises(groups.LoadFailed, match="repeated key"):
         groups.load_yield_files(spark, data_dir, location)

@@ -10,7 +10,7 @@ import pytest
 from macroframe.operators.adhoc_sql import RefusedStatement
 from macroframe.plans.reports import named
 from macroframe.plans.reports.adhoc import describe_tables, query_capped
-from macroframe.plans.reports.measures import select_series
+from macroframe.plans.reports.measures import extreme_days, range_summary, select_series
 from macroframe.plans.reports.sketches import approx_download_overlap, approx_frequent_questions, approx_yield_quantiles
 from macroframe.plans.reports.yields import largest_yield_moves
 from tests.building import at, day, rows
@@ -27,8 +27,16 @@ def test_periods_follow_today(spark, tables):
     assert rows(named.prior_month_production(spark, data_dir, today=date(2024, 1, 31))) == [(1, 2023)]
 
 
+def test_a_range_includes_its_start_but_not_its_end(spark, tables):
+    data_dir = tables(economic_indicators=[(1, day(n), float(v)) for n, v in enumerate([0, 3, 1, 10, 2, -1])])
+    summary = range_summary(spark, data_dir, day(1), day(5)).where("day_count > 0")
+    assert rows(summary) == [(1, "unrate", 4, 1, 10, 4, 2.5)]
+    lowest = extreme_days(spark, data_dir, k=2, lowest=True, start=day(1), end=day(5))
+    assert rows(lowest) == [(1, "UNRATE", 1, day(2), 1), (1, "UNRATE", 2, day(4), 2)]
+
+
 def test_an_unknown_ticker_is_an_error(spark, tables):
-    with pytest.raises(ValueError, match="dgs11"):
+    with pytest.raises(ValueError, match="DGS11"):
         select_series(spark, tables(), tickers=["DGS10", "DGS11"])
 
 

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from macroframe.session import small_table
 from macroframe.sources import versioned
-from macroframe.sources.scratch import shared_folder
+from macroframe.sources.scratch import materialize, shared_folder
 from macroframe.sources.versioned import VersionedTable
 from tests.building import rows, stop_before_commit
 
@@ -44,6 +46,15 @@ def test_each_upsert_hides_rows_by_its_own_key(table, frame):
     assert rows(table.read()) == [(1, "a"), (1, "b"), (2, "d")]
 
 
+@pytest.mark.parametrize("filter_values", [1, 100])
+def test_a_lookup_finds_current_rows_for_few_and_for_many_values(table, frame, monkeypatch, filter_values):
+    monkeypatch.setattr(versioned, "MAX_FILTER_VALUES", filter_values)
+    table.replace(frame((1, "a"), (2, "b"), (3, "c"), (4, "d")))
+    table.upsert(frame((1, "x")), by=["k"])
+    wanted = frame(*[(k, "") for k in (1, 1, 2, 3, 9)])
+    assert rows(table.lookup(wanted, "k")) == [(1, "x"), (2, "b"), (3, "c")]
+
+
 def test_columns_are_written_by_name(table, frame):
     assert rows(table.replace(frame((1, "a")).select("v", "k"))) == [(1, "a")]
     with pytest.raises(AnalysisException):
@@ -92,6 +103,11 @@ def test_a_missing_table_is_reported(spark, location):
         VersionedTable(spark, f"{location}/nothing").read()
 
 
+def test_long_rows_are_stored_in_small_row_groups(spark):
+    (file,) = materialize(spark.range(600, numPartitions=1), long_rows=True).inputFiles()
+    assert pq.ParquetFile(urlparse(file).path).num_row_groups == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
