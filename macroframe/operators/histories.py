@@ -16,7 +16,7 @@ from macroframe.functions.dates import seconds, time_slot
 from macroframe.functions.messages import SPEAKERS, decode_payload, transcript_line
 from macroframe.functions.text import join_in_order
 from macroframe.operators.ranking import running_total
-from macroframe.parallelism import skew_join, spread_by
+from macroframe.parallelism import never_broadcast, skew_join, spread_by
 from macroframe.sources.scratch import materialize
 
 MESSAGE_SCHEMA = "message_id bigint, session_id string, sent_at timestamp_ntz, role string, content string"
@@ -132,11 +132,10 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     dealt = skew_join(readers, demand, HISTORY_KEY).withColumn("lot", F.pmod(F.xxhash64("question_id"), "lots") + 1)
 
     earlier = F.size(F.filter("entries.sent_at", lambda sent_at: sent_at < F.col("asked_at")))
-    # Spark's size estimate ignores the copying, and might otherwise have the copies broadcast.
-    recalled = dealt.join(copies.hint("merge"), [*HISTORY_KEY, "lot"]).select(
+    recalled = dealt.join(never_broadcast(copies), [*HISTORY_KEY, "lot"]).select(
         "question_id", *_render(F.col("entries.line"), earlier)
     )
-    return questions.join(recalled, "question_id", "left").fillna({"history_count": 0, "history": ""})
+    return questions.join(never_broadcast(recalled), "question_id", "left").fillna({"history_count": 0, "history": ""})
 
 
 def _history_slots(messages: DataFrame, ttl: int, *aggregates: Column) -> DataFrame:

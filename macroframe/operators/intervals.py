@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroframe.functions.dates import in_range
 from macroframe.operators.ranking import latest
 from macroframe.operators.reshape import union_all
+from macroframe.parallelism import never_broadcast
 from macroframe.schemas import DAY_KEY
 
+# For joining, earlier and later years count as these, so an interval that "ends" in 9999 is not listed 8,000 times.
+FIRST_YEAR, LAST_YEAR = 1990, 2060
+
 
 def join_intervals(days: DataFrame, intervals: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each day with every interval of its area that contains it; ``how`` is inner or left.
@@ -17,7 +21,7 @@ def join_intervals(days: DataFrame, intervals: DataFrame, how: str = "inner") ->
     An interval is listed under each year it touches, which makes this an equi-join on area and year: a
     day meets only the intervals near it, and a large area is shared among tasks.
     """
-    years = F.sequence(F.year("start_date"), F.year(F.date_sub("end_date", 1)))
+    years = F.sequence(_year(F.col("start_date")), _year(F.date_sub("end_date", 1)))
     by_year = (
         intervals.where(F.col("start_date") < F.col("end_date"))
         .withColumn("_year", F.explode(years))
@@ -25,10 +29,10 @@ def join_intervals(days: DataFrame, intervals: DataFrame, how: str = "inner") ->
     )
     contains = [
         F.col("area_id") == F.col("_area"),
-        F.year("obs_date") == F.col("_year"),
+        _year(F.col("obs_date")) == F.col("_year"),
         in_range(F.col("obs_date"), F.col("start_date"), F.col("end_date")),
     ]
-    return days.join(by_year, contains, how).drop("_area", "_year")
+    return never_broadcast(days).join(by_year, contains, how).drop("_area", "_year")
 
 
 def without_overlaps(intervals: DataFrame, precedence: Sequence[str]) -> DataFrame:
@@ -56,3 +60,7 @@ def values_as_of(days: DataFrame, dates: DataFrame, measures: Sequence[str]) ->
     passed = passed.rowsBetween(Window.unboundedPreceding, 0)
     carried = timeline.withColumns({name: F.last(name, ignorenulls=True).over(passed) for name in measures})
     return carried.where("_wanted").drop("_wanted")
+
+
+def _year(day: Column) -> Column:
+    return F.least(F.greatest(F.year(day), F.lit(FIRST_YEAR)), F.lit(LAST_YEAR))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from macroframe.functions.spline import values_on
 from macroframe.operators.series import collect_points, repeat_daily
-from macroframe.parallelism import skew_join, spread_by
+from macroframe.parallelism import never_broadcast, skew_join, spread_by
 from macroframe.schemas import DAY_KEY, GROUP_KEY, POINT_KEY, DailyTable
 from macroframe.sources.scratch import checkpoint
 
@@ -70,8 +70,7 @@ def _all_of(catalog: DataFrame) -> DataFrame:
 
 def _on_calendars(observations: DataFrame, members: DataFrame) -> DataFrame:
     """The wanted members of groups with observations, with their ``points``, maybe none, and the ``calendar``."""
-    # The arrays stay where they were built. Broadcast, they would all end up in the catalog's few tasks.
-    series = checkpoint(members.join(collect_points(observations).hint("merge"), "series_id", "left"))
+    series = checkpoint(members.join(never_broadcast(collect_points(observations)), "series_id", "left"))
     calendars = (
         series.select(*GROUP_KEY, F.explode("points.obs_date").alias("obs_date"))
         .groupBy(GROUP_KEY)

@@ -44,6 +44,15 @@ def skew_join(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str
     return rows.join(spread_by(summary), on, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that the join is a shuffle.
+
+    Spark goes by the size of the files. Daily values repeat so much that millions of rows pass for small, and
+    the rows that an ``explode`` adds are not counted at all.
+    """
+    return rows.hint("merge")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroframe.functions.dates import month_number, month_start
+from macroframe.parallelism import never_broadcast
 from macroframe.plans.learning.saved_models import load_model, save_model
 from macroframe.schemas import CONTRACTION, DAY_KEY, INDICATORS, YIELDS
 from macroframe.sources.scratch import job_folder, materialize
@@ -27,7 +28,7 @@ def monthly_inputs(yields: DataFrame, indicators: DataFrame) -> DataFrame:
         yields.where(is_first)
         .withColumns({"spread": F.col("dgs10") - F.col("dgs2"), "month_no": month_number(F.col("obs_date"))})
         .where(F.col("spread").isNotNull())
-        .join(indicators.where(is_first), DAY_KEY, "left")
+        .join(never_broadcast(indicators.where(is_first)), DAY_KEY, "left")
     )
     past_year = Window.partitionBy("area_id").orderBy("month_no").rangeBetween(-12, 0)
     spread = F.col("spread")

@@ -9,6 +9,7 @@ from macroframe.defaults import TODAY
 from macroframe.functions.dates import moment
 from macroframe.operators.panel import long_panel
 from macroframe.operators.series import in_load_range, newest_values_of, parse_cells
+from macroframe.parallelism import never_broadcast
 from macroframe.schemas import GROUP_KEY, POINT_KEY
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
@@ -73,8 +74,7 @@ def refresh_changed_groups(
     old = before.join(materialize(new.select("series_id").distinct()), "series_id", "left_semi").select(
         *POINT_KEY, F.col("value").alias("old_value"), F.lit(False).alias("is_new")
     )
-    # Flat stretches compress so well that Spark would take the old rows for small enough to broadcast.
-    return new.join(old.hint("merge"), POINT_KEY, "left").fillna({"is_new": True})
+    return new.join(never_broadcast(old), POINT_KEY, "left").fillna({"is_new": True})
 
 
 def _progress_of(downloads: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ TABLE_KEYS = {**{table.name: DAY_KEY for table in DAILY_TABLES}, "business_cycle
 COLUMN_LIST = "array<struct<column_no: int, column_name: string, data_type: string>>"
 
 DEEPEST_INVERSIONS = """
-    SELECT area_id, obs_date, dgs10 - dgs2 AS spread, unrate
+    SELECT /*+ MERGE(economic_indicators) */ area_id, obs_date, dgs10 - dgs2 AS spread, unrate
     FROM yield_curve_prices LEFT JOIN economic_indicators USING (area_id, obs_date)
     WHERE dgs2 IS NOT NULL AND dgs10 IS NOT NULL
     ORDER BY spread, area_id, obs_date

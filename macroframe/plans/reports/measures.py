@@ -11,7 +11,7 @@ from macroframe.functions.arrays import sorted_median
 from macroframe.functions.dates import in_range, month_number, month_start
 from macroframe.operators.ranking import top_k
 from macroframe.operators.reshape import summarize_measures, union_all
-from macroframe.parallelism import spread_by
+from macroframe.parallelism import never_broadcast, spread_by
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, GROUP_KEY, INDICATORS, YIELDS
 from macroframe.sources.tables import read_daily, read_table
 
@@ -108,7 +108,7 @@ def latest_known_values(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, Pearson's correlation of every maturity with every indicator, on the days both are known."""
-    days = read_daily(spark, data_dir, YIELDS).join(read_daily(spark, data_dir, INDICATORS), DAY_KEY)
+    days = read_daily(spark, data_dir, YIELDS).join(never_broadcast(read_daily(spark, data_dir, INDICATORS)), DAY_KEY)
     x, y = F.col("x"), F.col("y")
     # Rounding can leave a constant series a tiny variance, so constancy is told by the extremes.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

@@ -121,15 +121,16 @@ def median_short_rates(
 ) -> DataFrame:
     """The exact median of each short-term yield during last year, over at most 366 values per area."""
     days = read_daily(spark, data_dir, YIELDS)
-    last_year = _areas(days).join(days.where(in_year(F.col("obs_date"), today.year - 1)), "area_id", "left")
-    return summarize_measures(
-        last_year,
+    medians = summarize_measures(
+        days.where(in_year(F.col("obs_date"), today.year - 1)),
         ["area_id"],
         maturities,
         label="maturity",
         day_count="count({value})",
         median_yield="median({value})",
     )
+    wanted = _areas(days).withColumn("maturity", F.explode(F.lit(list(maturities))))
+    return wanted.join(medians, ["area_id", "maturity"], "left").fillna({"day_count": 0})
 
 
 def last_cycle_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:

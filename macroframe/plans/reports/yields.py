@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macroframe.functions.dates import shift_months
 from macroframe.operators.ranking import number_rows, top_k
 from macroframe.operators.reshape import summarize_measures
+from macroframe.parallelism import never_broadcast
 from macroframe.schemas import DAY_KEY, MATURITIES, YIELDS
 from macroframe.sources.scratch import materialize
 from macroframe.sources.tables import read_daily
@@ -20,7 +21,7 @@ def six_month_change(
     change = (F.col("dgs2") - F.col("earlier_dgs2")).alias("dgs2_change")
     return (
         days.withColumn("earlier_date", shift_months(F.col("obs_date"), -months, overflow))
-        .join(earlier, ["area_id", "earlier_date"], "left")
+        .join(never_broadcast(earlier), ["area_id", "earlier_date"], "left")
         .select(*DAY_KEY, "dgs2", "earlier_date", "earlier_dgs2", change)
     )
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from macroframe.functions.dates import time_slot
+from macroframe.functions.dates import moment
+from macroframe.parallelism import task_count
 from macroframe.schemas import SCHEMAS
 from macroframe.sources.files import Folder
 from macroframe.sources.tables import read_table
 
 BATCHES = 3
+MIN_ROWS_PER_FILE = 10_000
 
 # When a row of each streamed table arrives.
 ARRIVAL = {
@@ -48,9 +50,7 @@ def replay(
     folder = Folder(spark, f"{location}/replay/{table}")
     if not folder.has("waiting"):
         draft = f"draft-{uuid.uuid4().hex}"
-        _with_batch(read_table(spark, data_dir, table), ARRIVAL[table], batches).write.parquet(
-            folder / draft, partitionBy="batch"
-        )
+        _write_batches(read_table(spark, data_dir, table), ARRIVAL[table], batches, folder / draft)
         folder.rename(draft, "waiting")
 
     folder.make("inbox")
@@ -63,10 +63,14 @@ def replay(
         writer.start().awaitTermination()
 
 
-def _with_batch(rows: DataFrame, arrival: str, batches: int) -> DataFrame:
-    """Cut the rows at quantiles of their arrival time, into batches whose names sort in order."""
-    second = time_slot(F.col(arrival), 1)
-    shares = [place / batches for place in range(1, batches)]
-    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-    batch = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
-    return rows.withColumn("batch", F.lpad(batch.cast("string"), 6, "0"))
+def _write_batches(rows: DataFrame, arrival: str, batches: int, path: str) -> None:
+    """Cut the rows at quantiles of their arrival time, into folders whose names sort in that order.
+
+    Each folder gets enough files for all tasks to take part in reading it.
+    """
+    shares = [place / batches for place in range(1, batches + 1)]
+    count, ends = rows.select(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+    batch = sum(((F.col(arrival) > moment(end)).cast("int") for end in ends or []), F.lit(0))
+    rows_per_file = max(MIN_ROWS_PER_FILE, count // (batches * task_count(rows.sparkSession)))
+    writer = rows.withColumn("batch", F.lpad(batch.cast("string"), 6, "0")).write
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="batch")
