@@ -79,9 +79,7 @@ def _carry(observations: DataFrame, order: Column) -> DataFrame:
 def interpolate(observations: DataFrame) -> DataFrame:
     """Fill the gaps between a series' known values from its quadratic spline, marked ``is_interpolated``."""
     points = F.col("points")
-    filled = collect_points(observations).withColumn(
-        "filled", values_on(points, points["obs_date"], fill_edges=False)
-    )
+    filled = collect_points(observations).withColumn("filled", values_on(points, points["obs_date"], fill_edges=False))
     return filled.select("series_id", F.inline(F.arrays_zip("points", "filled"))).select(
         "series_id",
         points["obs_date"].alias("obs_date"),

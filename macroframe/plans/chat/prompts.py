@@ -35,9 +35,7 @@ def chat_prompts(
     return with_context(asked, documents).join(recalled, "question_id").select("question_id", prompt.alias("prompt"))
 
 
-def assemble_prompts(
-    spark: SparkSession, data_dir: str, header: str = HEADER, template: str = TEMPLATE
-) -> DataFrame:
+def assemble_prompts(spark: SparkSession, data_dir: str, header: str = HEADER, template: str = TEMPLATE) -> DataFrame:
     """The chat prompt of every question: the header, its live history, its text and similar examples."""
     questions = read_table(spark, data_dir, "user_questions")
     messages = materialize(read_messages(spark, data_dir))

@@ -81,9 +81,7 @@ def load_download_folder(
     return _summarize(warehouse)
 
 
-def load_production(
-    spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY
-) -> DataFrame:
+def load_production(spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY) -> DataFrame:
     """Load the production table by way of staging files, each series into the column of its name."""
     warehouse = Warehouse(spark, location)
     staging = StagingFolder(spark, warehouse.location, PRODUCTION)
@@ -91,17 +89,13 @@ def load_production(
     return warehouse.daily(PRODUCTION).replace(require_primary_key(staging.read(), DAY_KEY))
 
 
-def read_series(
-    spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY
-) -> DataFrame:
+def read_series(spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY) -> DataFrame:
     """The good lines of the landed downloads as typed rows. Refused files and bad lines are quarantined."""
     files, catalog = (read_table(spark, data_dir, name) for name in ("series_files", "series_catalog"))
     return _read_files(classify_files(spread(files), catalog), job_folder(spark, location), today)
 
 
-def load_yield_files(
-    spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY
-) -> DataFrame:
+def load_yield_files(spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY) -> DataFrame:
     """Load the yield table from landed downloads; for each series and date the last line fetched counts."""
     warehouse = Warehouse(spark, location)
     files, catalog = (read_table(spark, data_dir, name) for name in ("series_files", "series_catalog"))

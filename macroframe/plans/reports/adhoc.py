@@ -23,9 +23,7 @@ DEEPEST_INVERSIONS = """
 """
 
 
-def query_capped(
-    spark: SparkSession, data_dir: str, sql: str = DEEPEST_INVERSIONS, cap: int = ROW_CAP
-) -> DataFrame:
+def query_capped(spark: SparkSession, data_dir: str, sql: str = DEEPEST_INVERSIONS, cap: int = ROW_CAP) -> DataFrame:
     """The first ``cap`` rows of a read-only query on the stored tables; other statements are refused."""
     return first_rows(read_only_query(spark, sql, queryable_tables(spark, data_dir)), cap)
 

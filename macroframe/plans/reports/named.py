@@ -21,17 +21,13 @@ from macroframe.sources.tables import read_daily, read_table
 SHORT_MATURITIES = ("dgs1mo", "dgs3mo", "dgs6mo", "dgs1")
 
 
-def peak_unemployment(
-    spark: SparkSession, data_dir: str, today: date = TODAY, year: int | None = None
-) -> DataFrame:
+def peak_unemployment(spark: SparkSession, data_dir: str, today: date = TODAY, year: int | None = None) -> DataFrame:
     """Each area's highest unemployment rate of last year."""
     period = in_year(F.col("obs_date"), year or today.year - 1)
     return _per_area(read_daily(spark, data_dir, INDICATORS), period, F.max("unrate").alias("max_unrate"))
 
 
-def mean_participation(
-    spark: SparkSession, data_dir: str, today: date = TODAY, year: int | None = None
-) -> DataFrame:
+def mean_participation(spark: SparkSession, data_dir: str, today: date = TODAY, year: int | None = None) -> DataFrame:
     """Each area's mean labour force participation rate of last year."""
     period = in_year(F.col("obs_date"), year or today.year - 1)
     return _per_area(read_daily(spark, data_dir, INDICATORS), period, F.avg("civpart").alias("mean_civpart"))
@@ -92,9 +88,7 @@ def recession_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_two_year_yields(
-    spark: SparkSession, data_dir: str, today: date = TODAY, months: int = 6
-) -> DataFrame:
+def recent_two_year_yields(spark: SparkSession, data_dir: str, today: date = TODAY, months: int = 6) -> DataFrame:
     """Each area's two-year yields of the past months, numbered by date, with the change from row to row."""
     by_date = Window.partitionBy("area_id").orderBy("obs_date")
     days = read_daily(spark, data_dir, YIELDS).where(F.col("obs_date") >= F.add_months(F.lit(today), -months))
@@ -106,9 +100,7 @@ def recent_two_year_yields(
     )
 
 
-def longest_expansions(
-    spark: SparkSession, data_dir: str, since: date = date(2000, 1, 1), k: int = 3
-) -> DataFrame:
+def longest_expansions(spark: SparkSession, data_dir: str, since: date = date(2000, 1, 1), k: int = 3) -> DataFrame:
     """Each area's ``k`` longest expansions that started on or after ``since``."""
     spans = spans_of(read_table(spark, data_dir, "business_cycles"), EXPANSION)
     recent = spans.where(F.col("start_date") >= since)

@@ -12,9 +12,7 @@ from macroframe.sources.scratch import materialize
 from macroframe.sources.tables import read_daily
 
 
-def six_month_change(
-    spark: SparkSession, data_dir: str, months: int = 6, overflow: bool = False
-) -> DataFrame:
+def six_month_change(spark: SparkSession, data_dir: str, months: int = 6, overflow: bool = False) -> DataFrame:
     """Each day's two-year yield against that of the same day some months before (see ``shift_months``)."""
     days = read_daily(spark, data_dir, YIELDS).select(*DAY_KEY, "dgs2")
     earlier = days.withColumnsRenamed({"obs_date": "earlier_date", "dgs2": "earlier_dgs2"})

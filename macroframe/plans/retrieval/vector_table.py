@@ -17,9 +17,7 @@ from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable, quarantine, store
 
-GIVEN_VECTORS_SCHEMA = (
-    "example_id bigint, area_id bigint, question string, sql_query string, embedding array<float>"
-)
+GIVEN_VECTORS_SCHEMA = "example_id bigint, area_id bigint, question string, sql_query string, embedding array<float>"
 
 
 def embed_texts(
@@ -30,10 +28,13 @@ def embed_texts(
     Without a ``model``, which states its own vector length, tokens are hashed into ``dimensions`` buckets.
     """
     model = model or hashed_token_model(dimensions)
-    text = F.col("text")
-    return spread(read_table(spark, data_dir, "documents")).select(
+    text, embedding = F.col("text"), F.col("embedding")
+    embedded = spread(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.size(tokens(text)).cast("bigint").alias("token_count"), model.embed(text).alias("embedding")
     )
+    complaint = F.raise_error(f"the model returned a vector whose length is not {model.dimensions}")
+    is_misshapen = F.array_size(embedding) != model.dimensions
+    return embedded.withColumn("embedding", F.when(is_misshapen, complaint).otherwise(embedding))
 
 
 def build_vector_table(

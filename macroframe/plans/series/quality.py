@@ -52,9 +52,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     listed = read_table(spark, data_dir, "series_catalog").select("series_id", F.lit(True).alias("is_listed"))
-    return listed.join(delivered, "series_id", "full").fillna(
-        {"is_listed": False, "date_count": 0, "known_count": 0}
-    )
+    return listed.join(delivered, "series_id", "full").fillna({"is_listed": False, "date_count": 0, "known_count": 0})
 
 
 def reconcile_stored_tables(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

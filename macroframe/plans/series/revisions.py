@@ -16,9 +16,7 @@ from macroframe.sources.tables import read_table
 MONTHLY_CUTOFFS = tuple(date(2023, month, 1) for month in range(2, 9))
 
 
-def point_in_time_values(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = MONTHLY_CUTOFFS
-) -> DataFrame:
+def point_in_time_values(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = MONTHLY_CUTOFFS) -> DataFrame:
     """Each series' latest figure as known at the start of each cut-off day, beside its final revision.
 
     Every cut-off is a column of two successive aggregations, so the log is read and shuffled once.

@@ -85,9 +85,7 @@ SCHEMAS = {
     ),
     "series_observations": "series_id bigint, obs_date date, raw_value string, fetched_at timestamp_ntz",
     "series_files": "file_id bigint, series_id bigint, fetched_at timestamp_ntz, csv_text string",
-    "staged_lines": (
-        "area_id bigint, target_table string, staged_at timestamp_ntz, line_no int, csv_line string"
-    ),
+    "staged_lines": ("area_id bigint, target_table string, staged_at timestamp_ntz, line_no int, csv_line string"),
     "sql_examples": (
         "example_id bigint, area_id bigint, added_at timestamp_ntz, question string, "
         "sql_query string, query_name string, embedding array<float>"

@@ -7,8 +7,9 @@ was made from. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count, dropwhile, groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ class VersionedTable:
         self._format = file_format
         self._options = row_group_options(long_rows)
         self._written: list[str] = []
-        self._version = self._last_committed_version()
+        self._version = next(filter(self._is_committed, self._versions()), None)
         self._commit = self._read_commit(self._version) if self._version else Commit()
         if schema:
             self._commit.schema = StructType.fromDDL(schema).jsonValue()
@@ -84,9 +85,8 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         rows, upserts = self._scan(self._commit.folders), self._commit.upserts
-        for key in map(list, dict.fromkeys(map(tuple, upserts.values()))):
-            upserted = self._scan([folder for folder in upserts if upserts[folder] == key])
-            newest = upserted.groupBy(key).agg(F.max(VERSION).alias("_newest"))
+        for key, folders in groupby(sorted(upserts, key=upserts.get), upserts.get):
+            newest = self._scan(list(folders)).groupBy(key).agg(F.max(VERSION).alias("_newest"))
             is_current = F.col(VERSION) >= F.coalesce("_newest", F.lit(0))
             rows = skew_join(rows, newest, key, "left").where(is_current).drop("_newest")
         return rows.select(self._schema().names)
@@ -187,7 +187,7 @@ class VersionedTable:
         return version
 
     def _publish(self, version: str, folders: list[str], upserts: dict, notes: dict) -> DataFrame:
-        if self._last_committed_version() != self._version:
+        if any(map(self._is_committed, takewhile(self._folder.has, self._later_versions()))):
             raise ConcurrentWrite(f"{self._folder.path} has changed since it was opened")
         commit = Commit(self._commit.schema, folders, upserts, self.notes | notes)
         self._folder.publish_text(f"{version}/{COMMIT_FILE}", json.dumps(asdict(commit)))
@@ -198,11 +198,16 @@ class VersionedTable:
         """All version folders, committed or not, newest first."""
         return sorted(self._folder.names(f"{VERSION}="), key=_version_number, reverse=True)
 
+    def _later_versions(self) -> Iterator[str]:
+        """The names that follow the current version. Writes probe these instead of listing a long history."""
+        first = _version_number(self._version) + 1 if self._version else 1
+        return (f"{VERSION}={number}" for number in count(first))
+
     def _next_version(self) -> str:
-        return f"{VERSION}={max(map(_version_number, self._versions()), default=0) + 1}"
+        return next(dropwhile(self._folder.has, self._later_versions()))
 
-    def _last_committed_version(self) -> str | None:
-        return next((name for name in self._versions() if self._folder.has(f"{name}/{COMMIT_FILE}")), None)
+    def _is_committed(self, version: str) -> bool:
+        return self._folder.has(f"{version}/{COMMIT_FILE}")
 
     def _read_commit(self, version: str) -> Commit:
         return Commit(**json.loads(self._folder.read_text(f"{version}/{COMMIT_FILE}")))

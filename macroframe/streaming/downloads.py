@@ -15,7 +15,7 @@ from macroframe.operators.ranking import latest
 from macroframe.operators.series import in_load_range, newest_values, newest_values_of, parse_cells
 from macroframe.parallelism import skew_join
 from macroframe.schemas import INDICATORS, POINT_KEY, DailyTable
-from macroframe.sources.scratch import job_folder, materialize
+from macroframe.sources.scratch import checkpoint, job_folder
 from macroframe.sources.series_files import CELL_VERSION, classify_files, good_cells, parse_lines, refused_lines
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable
@@ -41,7 +41,7 @@ def follow_series_files(files: DataFrame, catalog: DataFrame, location: str, tod
     refused = VersionedTable(spark, f"{location}/quarantine/series_stream")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(parse_lines(classify_files(batch, catalog)))
+        lines = checkpoint(parse_lines(classify_files(batch, catalog)))
         refused.upsert(refused_lines(lines), by=["file_id"])
         candidates = values.lookup(lines, "series_id").unionByName(good_cells(lines, today))
         _rewrite_series(values, latest(candidates, POINT_KEY, CELL_VERSION))
@@ -88,7 +88,7 @@ def follow_daily_table(
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = in_load_range(batch, today)
         areas = members.join(arrived.select("series_id").distinct(), "series_id").select("area_id").distinct()
-        touched = materialize(skew_join(members, areas, "area_id", "left_semi"))
+        touched = checkpoint(skew_join(members, areas, "area_id", "left_semi"))
         candidates = cells.lookup(touched, "series_id").unionByName(parse_cells(arrived))
         current = _rewrite_series(cells, newest_values_of(touched, candidates))
         days.upsert(wide_panels(current, touched, [table])[table], by=["area_id"])

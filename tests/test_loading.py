@@ -42,6 +42,17 @@ def loaded_values(spark, location):
     return [[value for (value,) in rows(read_table(spark, location, t.name), measure)] for t, measure in measures]
 
 
+def test_setup_writes_again_only_when_the_cycles_have_changed(spark, tables, location):
+    cycles = [(5, 1, None, None, day(9), None, "Expansion"), (6, 1, None, None, day(9), None, "Expansion")]
+    setup_database(spark, tables(business_cycles=cycles), location, runs=1)
+    files = set(Path(location).rglob("*"))
+    setup_database(spark, tables(business_cycles=cycles[::-1]), location)
+    assert set(Path(location).rglob("*")) == files
+
+    stored = setup_database(spark, tables(business_cycles=[*cycles, (7, 1, None, None, day(0))]), location)
+    assert rows(stored, "cycle_no", "start_date") == [(1, day(0)), (2, day(9))]
+
+
 def test_a_failed_table_spares_the_others_and_a_restart_finishes_it(spark, tables, location):
     data_dir = tables(series_catalog=CATALOG, series_observations=log_of(4))
     with stop_before_commit("yield_curve_prices"):

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from macroframe import oracles
 from macroframe.operators import neighbours
@@ -11,7 +12,7 @@ from macroframe.operators.bm25 import Corpus
 from macroframe.operators.embedding import python_model
 from macroframe.plans.retrieval.curation import check_example_sql
 from macroframe.plans.retrieval.similarity import knn_join_approx
-from macroframe.plans.retrieval.vector_table import build_vector_table, upsert_vector_table
+from macroframe.plans.retrieval.vector_table import build_vector_table, embed_texts, upsert_vector_table
 from macroframe.session import small_table
 from macroframe.sources.tables import read_table
 from tests.brute_force import squared_distances
@@ -93,6 +94,18 @@ def test_a_python_model_is_checked_for_the_length_of_its_vectors(spark, tables,
     assert rows(refused, "example_id", "reason") == [(2, "wrong_length"), (3, "no_text"), (4, "no_text")]
 
 
+def test_the_embedding_model_and_its_length_are_parameters(spark, tables):
+    data_dir = tables(documents=[(1, "Yield, yield"), (2, None)])
+    assert rows(embed_texts(spark, data_dir, dimensions=1)) == [(1, 2, [1]), (2, 0, None)]
+
+    def load_encoder():
+        return lambda texts: [[len(text)] for text in texts]
+
+    assert rows(embed_texts(spark, data_dir, python_model(load_encoder, 1))) == [(1, 2, [12]), (2, 0, None)]
+    with pytest.raises(PySparkException, match="length is not 2"):
+        embed_texts(spark, data_dir, python_model(load_encoder, 2)).collect()
+
+
 def test_merging_examples_again_changes_nothing(spark, tables, location):
     june, july = datetime(2023, 6, 1), datetime(2023, 7, 1)
     entries = [(june, "a", axis(0)), (june, "b", axis(0)), (july, "a", axis(1)), (july, "b", []), (july, "c", axis(2))]
