@@ -36,7 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        command = commands.add_parser(
+            name, help=about.partition("\n")[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="write the result to this new folder as Parquet")
@@ -59,6 +61,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"nargs": "+", "type": _reader(get_args(kind)[0])}
     else:
         reading = {"type": _reader(kind)}
+    if isinstance(parameter.default, (int, float, date)):
+        reading["help"] = f"default: {parameter.default}"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **reading)
 
 

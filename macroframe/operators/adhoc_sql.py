@@ -66,8 +66,9 @@ class StatementRunner:
     """Runs a table of requests, each an ``area_id`` and its ``sql``, one Spark job per distinct statement.
 
     A statement that selects ``area_id`` runs once for all the areas that ask for it, however many they
-    are. One that uses ``:area``, or does not mention ``area_id``, runs once per area on that area's rows.
-    Either way a request gets at most ``cap`` rows, in the statement's order. ``:today`` is the date.
+    are. One that was evidently written for a single area runs once per area, on that area's rows: it uses
+    ``:area``, has a ``LIMIT`` that the areas would have to share, or does not mention ``area_id``. Either way
+    a request gets at most ``cap`` rows, in the statement's order. ``:today`` is the date.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], today: date, cap: int = ROW_CAP):
@@ -83,7 +84,7 @@ class StatementRunner:
 
     def _process(self, requests: DataFrame, execute: bool) -> DataFrame:
         sql = F.col("sql")
-        per_area = sql.rlike(r":area\b") | ~sql.rlike("(?i)area_id")
+        per_area = sql.rlike(r"(?i):area\b|\blimit\b") | ~sql.rlike("(?i)area_id")
         only_area = F.when(per_area, F.col("area_id") if execute else F.lit(0))
         run_key = F.sha2(F.concat(F.concat_ws("", only_area), F.lit(" "), sql), 256)
         keyed = materialize(requests.withColumns({"only_area": only_area, "run_key": run_key}))

@@ -14,6 +14,7 @@ from macroframe.sources.scratch import materialize
 from macroframe.sources.tables import read_table
 
 MONTHLY_CUTOFFS = tuple(date(2023, month, 1) for month in range(2, 9))
+HOUR_KEY = [*POINT_KEY, "hour"]
 
 
 def point_in_time_values(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = MONTHLY_CUTOFFS) -> DataFrame:
@@ -54,42 +55,51 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A polled series has any number of downloads per date, so they are compared hour by hour. Only one
     summary per hour passes through the window that carries the last value and the count onwards.
     """
-    cells = _revised_cells(parse_cells(read_table(spark, data_dir, "series_observations")))
-    hour_key = [*POINT_KEY, "hour"]
-    in_hour = Window.partitionBy(hour_key).orderBy("fetched_at")
-    compared = materialize(
-        cells.withColumn("hour", time_slot(F.col("fetched_at"), 3600))
-        .withColumns({"opens_hour": F.row_number().over(in_hour) == 1, "old_value": F.lag("value").over(in_hour)})
-        .where(F.col("opens_hour") | ~F.col("value").eqNullSafe(F.col("old_value")))
-        .withColumn("changes", F.row_number().over(in_hour) - 1)
-    )
-
-    by_hour = Window.partitionBy(POINT_KEY).orderBy("hour")
-    opens_changed = (F.row_number().over(by_hour) > 1) & ~F.col("opening").eqNullSafe(F.col("carried"))
-    hours = (
-        compared.groupBy(hour_key)
-        .agg(
-            F.min_by("value", "changes").alias("opening"),
-            F.max_by("value", "changes").alias("closing"),
-            F.max("changes").alias("inner"),
-        )
-        .withColumn("carried", F.lag("closing").over(by_hour))
-        .withColumn("opens_changed", opens_changed)
-        .withColumn("total", F.sum(F.col("inner") + F.col("opens_changed").cast("int")).over(by_hour))
-    )
+    downloads = parse_cells(read_table(spark, data_dir, "series_observations"))
+    changes = materialize(_changes_within_hours(_revised_cells(downloads)))
+    opens_hour = F.col("change_no") == 0
     return (
-        compared.join(hours, hour_key)
-        .where(~F.col("opens_hour") | F.col("opens_changed"))
+        changes.join(_carry_across_hours(changes), HOUR_KEY)
+        .where(~opens_hour | F.col("opens_with_change"))
         .select(
             *POINT_KEY,
-            (F.col("total") - F.col("inner") + F.col("changes")).cast("int").alias("revision_no"),
+            (F.col("opening_revision_no") + F.col("change_no")).cast("int").alias("revision_no"),
             "fetched_at",
-            F.when(F.col("opens_hour"), F.col("carried")).otherwise(F.col("old_value")).alias("old_value"),
+            F.when(opens_hour, F.col("carried_value")).otherwise(F.col("old_value")).alias("old_value"),
             F.col("value").alias("new_value"),
         )
     )
 
 
+def _changes_within_hours(cells: DataFrame) -> DataFrame:
+    """Each hour's first download, as ``change_no`` 0, and those after it that differ from their predecessor."""
+    in_hour = Window.partitionBy(HOUR_KEY).orderBy("fetched_at")
+    return (
+        cells.withColumn("hour", time_slot(F.col("fetched_at"), 3600))
+        .withColumns({"is_first": F.row_number().over(in_hour) == 1, "old_value": F.lag("value").over(in_hour)})
+        .where(F.col("is_first") | ~F.col("value").eqNullSafe(F.col("old_value")))
+        .withColumn("change_no", F.row_number().over(in_hour) - 1)
+    )
+
+
+def _carry_across_hours(changes: DataFrame) -> DataFrame:
+    """Per hour: the value that it inherits, whether its first download changes that, and the count by then."""
+    by_hour = Window.partitionBy(POINT_KEY).orderBy("hour")
+    differs = ~F.col("opening_value").eqNullSafe(F.col("carried_value"))
+    revisions = F.col("later_changes") + F.col("opens_with_change").cast("int")
+    return (
+        changes.groupBy(HOUR_KEY)
+        .agg(
+            F.min_by("value", "change_no").alias("opening_value"),
+            F.max_by("value", "change_no").alias("closing_value"),
+            F.max("change_no").alias("later_changes"),
+        )
+        .withColumn("carried_value", F.lag("closing_value").over(by_hour))
+        .withColumn("opens_with_change", (F.row_number().over(by_hour) > 1) & differs)
+        .withColumn("opening_revision_no", F.sum(revisions).over(by_hour) - F.col("later_changes"))
+    )
+
+
 def _revised_cells(cells: DataFrame) -> DataFrame:
     """The distinct cells of the few dates whose downloads do not all agree."""
     disagree = (F.min("value") < F.max("value")) | F.count("value").between(1, F.count("*") - 1)

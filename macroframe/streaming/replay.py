@@ -45,7 +45,8 @@ def replay(
 ) -> None:
     """Land a table under ``location`` in batches, in order of arrival, and run the stream after each.
 
-    The stream restarts from its checkpoint for every batch. A replay that was stopped resumes where it was.
+    The stream restarts from its checkpoint for every batch. A location takes the table once, as it is at the
+    first call: a later call resumes a stopped replay, and picks up files that have landed in the inbox since.
     """
     folder = Folder(spark, f"{location}/replay/{table}")
     if not folder.has("waiting"):

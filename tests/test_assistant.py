@@ -52,6 +52,8 @@ def test_statements_run_for_their_areas_and_fail_alone(spark, tables, monkeypatc
         (9, shared, "[]", None),
         (2, "SELECT max(unrate) AS top FROM economic_indicators;", '[{"top":211.0}]', None),
         (3, "SELECT min(icsa) AS low FROM economic_indicators WHERE area_id = :area", '[{"low":null}]', None),
+        (1, f"{shared} LIMIT 1", '[{"area_id":1,"unrate":111.0}]', None),
+        (2, f"{shared} LIMIT 1", '[{"area_id":2,"unrate":211.0}]', None),
         (1, None, None, None),
         (1, "SELECT area_id, nothing FROM economic_indicators", None, "UNRESOLVED_COLUMN"),
         (1, "SELECT area_id, 1 / (unrate - 100) FROM economic_indicators", None, "DIVIDE_BY_ZERO"),

@@ -91,6 +91,7 @@ def test_vectors_must_be_whole_and_finite(evaluate):
 
 
 def test_payloads_read_back(evaluate):
+    # Message texts made up for the test.
     contents = ["", 'a "quoted"\nline \\ é 📈', '"}}, {"type": "x"}]']
     decoded = evaluate(lambda text: decode_payload(encode_payload(F.lit("ai"), text)), contents)
     assert decoded == [("ai", content) for content in contents]

@@ -83,6 +83,7 @@ def test_a_folder_of_downloads_becomes_a_queryable_location(spark, tmp_path, loc
     folder = tmp_path / "downloads" / subfolder
     folder.mkdir(parents=True)
     (folder / "DGS2.csv").write_text("DATE,DGS2\r\n2023-01-02,1\r\n2023-01-03,.\r\n2023-01-05,'2'\r\n")
+    # An error page in place of a download, made up for the test.
     (folder / "UNRATE.csv").write_bytes(b"<html>\xff")
 
     groups.load_download_folder(spark, str(tmp_path / "downloads"), location)

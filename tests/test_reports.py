@@ -59,6 +59,7 @@ def test_a_query_keeps_its_order_and_is_capped(spark, tables):
     assert not spark.catalog.listTables()
 
 
+# Harmful statements, made up for the test.
 @pytest.mark.parametrize(
     "sql",
     [

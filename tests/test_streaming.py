@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -81,6 +82,22 @@ def test_a_stopped_replay_resumes_and_a_withdrawn_figure_gives_way(spark, tables
     assert rows(downloads.stream_latest_readings(spark, data_dir, location)) == [(1, day(0), 1, at(60))]
 
 
+def test_a_refused_file_is_quarantined_once_and_an_old_file_overwrites_nothing(spark, tables, location):
+    # Damaged downloads, made up for the test.
+    texts = ["DATE,ICSA\n2023-01-02,1", "<html>", "DATE,ICSA\n2023-01-02,2\nbad line"]
+    files = [(n, 1, at(n), text) for n, text in enumerate(texts)]
+    data_dir = tables(series_catalog=[(1, 1, INDICATORS.name, "ICSA", 3)], series_files=files)
+    with stop_before_commit("series_values", skip=1):
+        downloads.stream_series_files(spark, data_dir, location)
+
+    late = tables(series_files=[(9, 1, at(-5), "DATE,ICSA\n2023-01-02,9\n2023-01-03,9")])
+    shutil.copy(f"{late}/series_files.parquet", f"{location}/replay/series_files/inbox")
+    values = downloads.stream_series_files(spark, data_dir, location)
+    assert rows(values, "obs_date", "value") == [(day(0), 2), (day(1), 9)]
+    refused = read_table(spark, location, "quarantine/series_stream")
+    assert rows(refused, "file_id", "reason") == [(1, "bad_header"), (2, "bad_field_count")]
+
+
 def test_a_late_message_joins_two_histories(spark, tables):
     # Chat turns made up for the test.
     turns = [message(1, 0, "human", "a"), message(2, 1000, "human", "c"), message(3, 500, "ai", "b", delay=10**6)]
