@@ -129,13 +129,19 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     copies = gathered.join(demand, HISTORY_KEY).select(
         *HISTORY_KEY, "entries", F.explode(F.sequence(F.lit(1), "lots")).alias("lot")
     )
-    dealt = skew_join(readers, demand, HISTORY_KEY).withColumn("lot", F.pmod(F.xxhash64("question_id"), "lots") + 1)
 
+    # A question without a history gets a lot of its own, so that those without a session do not share a task.
+    lot = F.coalesce(F.pmod(F.xxhash64("question_id"), "lots") + 1, "question_id")
+    places = skew_join(readers, demand, HISTORY_KEY).select("question_id", "history_no", "lots")
+    dealt = questions.join(places, "question_id", "left").withColumn("lot", lot)
+
+    # The text is rendered last, so that it is never shuffled.
     earlier = F.size(F.filter("entries.sent_at", lambda sent_at: sent_at < F.col("asked_at")))
-    recalled = dealt.join(never_broadcast(copies), [*HISTORY_KEY, "lot"]).select(
-        "question_id", *_render(F.col("entries.line"), earlier)
+    return (
+        dealt.join(never_broadcast(copies), [*HISTORY_KEY, "lot"], "left")
+        .withColumn("entries", F.coalesce("entries", F.array()))
+        .select(*questions.columns, *_render(F.col("entries.line"), earlier))
     )
-    return questions.join(never_broadcast(recalled), "question_id", "left").fillna({"history_count": 0, "history": ""})
 
 
 def _history_slots(messages: DataFrame, ttl: int, *aggregates: Column) -> DataFrame:

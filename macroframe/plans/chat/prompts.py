@@ -28,11 +28,10 @@ def chat_prompts(
 
     The template may use ``{header}``, ``{history}``, ``{question}``, ``{context}`` and ``{context_with_sql}``.
     """
-    asked = questions.where(has_text(F.col("question")))
-    recalled = histories_of_questions(asked, messages, HISTORY_TTL_SECONDS).select("question_id", "history")
+    asked = with_context(questions.where(has_text(F.col("question"))), documents)
     fields = {name: F.col(name) for name in ("history", "question", "context", "context_with_sql")}
     prompt = fill_template(template, header=F.lit(header), **fields)
-    return with_context(asked, documents).join(recalled, "question_id").select("question_id", prompt.alias("prompt"))
+    return histories_of_questions(asked, messages, HISTORY_TTL_SECONDS).select("question_id", prompt.alias("prompt"))
 
 
 def assemble_prompts(spark: SparkSession, data_dir: str, header: str = HEADER, template: str = TEMPLATE) -> DataFrame:
