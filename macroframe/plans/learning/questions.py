@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,7 @@ def train_router(labelled: DataFrame) -> PipelineModel:
         StringIndexer(inputCol="query_name", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_BUCKETS, binary=True),
         Normalizer(inputCol="word_counts", outputCol="word_vector"),
+        VectorSizeHint(inputCol="given_vector", size=QUESTION_DIMENSIONS, handleInvalid="optimistic"),
         VectorAssembler(inputCols=["given_vector", "word_vector"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=25, tol=1e-3),
     ]

@@ -132,3 +132,9 @@ def test_later_labels_do_not_reach_the_router(spark, tables, earlier_label, expe
     ]
     routed = train_question_router(spark, tables(user_questions=questions))
     assert rows(routed, "predicted_query", "confidence") == [expected]
+
+
+def test_the_router_is_saved_even_with_nothing_to_route(spark, tables, location):
+    data_dir = tables(sql_examples=[(1, 1, at(0), "text", None, "peak_unemployment", axis(0))])
+    assert train_question_router(spark, data_dir, location).count() == 0
+    assert load_model(spark, f"{location}/question_router") is not None
