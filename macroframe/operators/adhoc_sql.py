@@ -1,153 +1,82 @@
-"""Running SQL that a person or a model wrote, without letting it change anything."""
+"""Running SQL that a person or a model wrote, without letting it change or read anything but the tables offered."""
 
-import re
-from collections.abc import Iterable
-from datetime import date
-from functools import partial
-from itertools import islice
+import json
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.defaults import ROW_CAP
-from macroframe.functions.text import join_in_order, json_object
-from macroframe.operators.ranking import top_k
-from macroframe.parallelism import concurrently
-from macroframe.session import small_table
-from macroframe.sources.files import Folder
-from macroframe.sources.scratch import fresh_folder, materialize
+from macroframe.operators.statements import RefusedStatement, Statement, summary
 
-# The ways in which a mere query can run code or read a path of its choice.
-UNSAFE = re.compile(
-    r"\b(?:reflect|try_reflect|java_method|identifier)\b"
-    r"|\b(?:transform|map|reduce)\b.*\busing\b(?!\s*\()"
-    r"|\.\s*`[^`]*/",
-    re.IGNORECASE | re.DOTALL,
-)
+# What a query may consist of once it is analysed: Spark's relational operators and its built-in expressions.
+# Sources of stored data and functions in other languages have classes elsewhere, or are named below.
+_ALLOWED_PACKAGES = tuple(f"org.apache.spark.sql.catalyst.{name}." for name in ("plans.logical", "expressions"))
+_RUNNING_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation", "ScalaUDF", "PythonUDF", "View"}
 
-# How many statements are fetched from the executors at a time.
-STATEMENTS_PER_FETCH = 256
 
-OUTCOME_SCHEMA = "run_key string, area_id bigint, result string, sql_error string"
+def session_apart(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with the same settings and the given ones, but without this one's views and functions."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | settings).items():
+        session.conf.set(name, value)
+    return session
 
 
-class RefusedStatement(ValueError):
-    """The text is not one read-only query."""
+class QueryGuard:
+    """Decides by what a text resolves to, not by how it is spelled.
+
+    The query is analysed where the tables' names stand for constants and paths stand for nothing. Any source of data
+    that its plan then has is one that was not offered.
+    """
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        self._spark = session_apart(spark, {"spark.sql.runSQLOnFiles": "false"})
+        self._stand_ins = {
+            name: "SELECT " + ", ".join(f"cast(null AS {kind}) AS {column}" for column, kind in rows.dtypes)
+            for name, rows in tables.items()
+        }
+
+    def admit(self, sql: str, parameters: dict | None = None) -> tuple[Statement, list[str]]:
+        """The statement and its column names. Raises ``RefusedStatement``, or Spark's error if it is invalid."""
+        statement = Statement(self._spark, sql)
+        try:
+            trial = self._spark.sql(over_tables(self._stand_ins, statement.text), args=parameters)
+        except AnalysisException as error:
+            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                raise RefusedStatement(summary(error)) from None
+            raise
+        json.loads(trial._jdf.queryExecution().analyzed().toJSON(), object_hook=_check_node)
+        return statement, trial.columns
+
+
+def _check_node(node: dict) -> None:
+    name = node["class"].rpartition(".")[2] if "num-children" in node else None
+    if name and (name in _RUNNING_CODE or not node["class"].startswith(_ALLOWED_PACKAGES)):
+        raise RefusedStatement(f"a query may not run code or read other data, as {name} does")
+
+
+def over_tables(definitions: dict[str, str], query: str) -> str:
+    """The query with each table name defined as the given SQL."""
+    named = ", ".join(f"{name} AS ({sql})" for name, sql in definitions.items())
+    return f"WITH {named} SELECT * FROM (\n{query}\n)"
+
+
+def literal_braces(sql: str) -> str:
+    """SQL that ``spark.sql`` leaves as it is while it fills in DataFrames."""
+    return sql.replace("{", "{{").replace("}", "}}")
 
 
 def read_only_query(
     spark: SparkSession, sql: str, tables: dict[str, DataFrame], parameters: dict | None = None
 ) -> DataFrame:
-    """The result of one query over ``tables``, which it knows by name; ``:name`` takes a parameter.
-
-    ``spark.sql`` runs a command as soon as it sees one. So the text is only ever submitted as a subquery,
-    where Spark's grammar admits nothing but a query. What a query may *read* is in the end decided by the
-    permissions of the job.
-    """
-    if UNSAFE.search(sql):
-        raise RefusedStatement("a query may not run code or read files")
-    offered = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    try:
-        return spark.sql(f"WITH {offered} SELECT * FROM (\n{body}\n)", args=parameters, **tables)
-    except ParseException as error:
-        raise RefusedStatement(f"not a single read-only query: {_summary(error)}") from None
+    """The result of one query over ``tables``, which it knows by name; ``:name`` takes a parameter."""
+    statement, _ = QueryGuard(spark, tables).admit(sql, parameters)
+    whole = {name: f"SELECT * FROM {{{name}}}" for name in tables}
+    return spark.sql(over_tables(whole, literal_braces(statement.text)), args=parameters, **tables)
 
 
 def first_rows(result: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` rows in the result's own order, numbered from 1 as ``row_no``."""
     row_no = (F.monotonically_increasing_id() + 1).cast("int").alias("row_no")
     return result.limit(cap).coalesce(1).select(row_no, "*")
-
-
-class StatementRunner:
-    """Runs a table of requests, each an ``area_id`` and its ``sql``, one Spark job per distinct statement.
-
-    A statement that selects ``area_id`` runs once for all the areas that ask for it, however many they
-    are. One that was evidently written for a single area runs once per area, on that area's rows: it uses
-    ``:area``, has a ``LIMIT`` that the areas would have to share, or does not mention ``area_id``. Either way
-    a request gets at most ``cap`` rows, in the statement's order. ``:today`` is the date.
-    """
-
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], today: date, cap: int = ROW_CAP):
-        self._spark, self._tables, self._today, self._cap = spark, tables, today, cap
-
-    def check(self, requests: DataFrame) -> DataFrame:
-        """Add ``sql_error``, null if the statement is a valid query. No table is read."""
-        return self._process(requests, execute=False).drop("result")
-
-    def run(self, requests: DataFrame) -> DataFrame:
-        """Add either ``result``, the rows as a JSON array, or ``sql_error``; neither for null ``sql``."""
-        return self._process(requests, execute=True)
-
-    def _process(self, requests: DataFrame, execute: bool) -> DataFrame:
-        sql = F.col("sql")
-        per_area = sql.rlike(r"(?i):area\b|\blimit\b") | ~sql.rlike("(?i)area_id")
-        only_area = F.when(per_area, F.col("area_id") if execute else F.lit(0))
-        run_key = F.sha2(F.concat(F.concat_ws("", only_area), F.lit(" "), sql), 256)
-        keyed = materialize(requests.withColumns({"only_area": only_area, "run_key": run_key}))
-
-        folder = fresh_folder(self._spark, "statements")
-        Folder(self._spark, folder).make("verdicts")
-        runs = keyed.where(sql.isNotNull()).select("run_key", "sql", "only_area").distinct().toLocalIterator()
-        while fetched := list(islice(runs, STATEMENTS_PER_FETCH)):
-            attempts = (partial(self._attempt, run, keyed, folder if execute else None) for run in fetched)
-            verdicts = zip((run.run_key for run in fetched), concurrently(self._spark, attempts))
-            self._record(verdicts, folder)
-
-        outcomes = self._spark.read.schema(OUTCOME_SCHEMA).parquet(folder, recursiveFileLookup=True)
-        errors = outcomes.select("run_key", "sql_error").dropna()
-        results = outcomes.select("run_key", "area_id", "result").dropna()
-        succeeded = sql.isNotNull() & F.col("sql_error").isNull()
-        return (
-            keyed.join(errors, "run_key", "left")
-            .join(results, ["run_key", "area_id"], "left")
-            .withColumn("result", F.when(succeeded, F.concat_ws("", F.lit("["), "result", F.lit("]"))))
-            .select(*requests.columns, "result", "sql_error")
-        )
-
-    def _attempt(self, run: Row, requests: DataFrame, folder: str | None) -> str | None:
-        """Analyse one statement, write its results if there is a folder, and return its error if any."""
-        try:
-            results = self._results(run, requests)
-            if folder:
-                results.write.parquet(f"{folder}/{run.run_key}")
-        except (RefusedStatement, PySparkException, Py4JJavaError) as error:
-            return _summary(error)
-        return None
-
-    def _results(self, run: Row, requests: DataFrame) -> DataFrame:
-        if run.only_area is None:
-            area = F.col("area_id")
-            asking = requests.where(F.col("run_key") == run.run_key).select("area_id").distinct()
-            tables = {name: rows.join(asking, "area_id", "left_semi") for name, rows in self._tables.items()}
-        else:
-            area = F.lit(run.only_area)
-            tables = {name: rows.where(F.col("area_id") == area) for name, rows in self._tables.items()}
-
-        result = read_only_query(self._spark, run.sql, tables, {"area": run.only_area, "today": self._today})
-        if run.only_area is None and "area_id" not in map(str.lower, result.columns):
-            raise RefusedStatement("the query must select area_id, or filter on area_id = :area")
-        rows = result.select(
-            area.cast("bigint").alias("area_id"),
-            json_object("*").alias("row"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        return (
-            top_k(rows, ["area_id"], ["position"], self._cap)
-            .groupBy("area_id")
-            .agg(join_in_order(F.col("row"), ["place"], ",").alias("result"))
-            .withColumn("run_key", F.lit(run.run_key))
-        )
-
-    def _record(self, verdicts: Iterable[tuple[str, str | None]], folder: str) -> None:
-        rows = small_table(self._spark, verdicts, "run_key string, sql_error string")
-        rows.write.parquet(f"{folder}/verdicts", mode="append")
-
-
-def _summary(error: Exception) -> str:
-    """The first line of an error, without the plan or stack trace that follows it."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from macroframe.defaults import EXAMPLES_PER_QUESTION, MAX_ROUTING_DISTANCE, QUESTION_DIMENSIONS
 from macroframe.functions.text import has_text, join_in_order
 from macroframe.functions.vectors import is_vector
+from macroframe.operators.embedding import EmbeddingModel
 from macroframe.operators.neighbours import nearest_within
 from macroframe.operators.ranking import latest
+from macroframe.sources.scratch import materialize
 
 DOCUMENT_KEY = ["area_id", "question"]
 
@@ -21,6 +23,15 @@ def example_documents(examples: DataFrame) -> DataFrame:
     return latest(examples.where(has_text(F.col("question"))), DOCUMENT_KEY, ["example_id"])
 
 
+def embedded(rows: DataFrame, embedder: EmbeddingModel | None) -> DataFrame:
+    """Questions or examples with the vector of their ``question``; without an embedder, with the one they came with."""
+    return materialize(rows.withColumn("embedding", embedder.embed(F.col("question")))) if embedder else rows
+
+
+def dimensions_of(embedder: EmbeddingModel | None) -> int:
+    return embedder.dimensions if embedder else QUESTION_DIMENSIONS
+
+
 def searchable(rows: DataFrame, id_column: str, id_name: str, dimensions: int) -> DataFrame:
     """The rows that have a usable vector, as one side of a neighbour search."""
     usable = rows.where(is_vector(F.col("embedding"), dimensions))
@@ -62,9 +73,14 @@ def with_context(
     return questions.join(contexts, "question_id", "left").fillna(without_hits)
 
 
-def route(questions: DataFrame, documents: DataFrame, max_distance: float = MAX_ROUTING_DISTANCE) -> DataFrame:
+def route(
+    questions: DataFrame,
+    documents: DataFrame,
+    max_distance: float = MAX_ROUTING_DISTANCE,
+    dimensions: int = QUESTION_DIMENSIONS,
+) -> DataFrame:
     """Every question with the report name and SQL of its nearest document; nulls if none is near enough."""
-    nearest = similar_examples(questions, documents, k=1).where(F.col("distance") <= max_distance)
+    nearest = similar_examples(questions, documents, 1, dimensions).where(F.col("distance") <= max_distance)
     routes = nearest.join(documents, "example_id").select(
         "question_id", "example_id", "query_name", "sql_query", "distance"
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from macroframe.defaults import TODAY
 from macroframe.functions.text import fill_template, has_text
 from macroframe.offline_models import scripted_sql_agent
-from macroframe.operators.adhoc_sql import StatementRunner
 from macroframe.operators.agent import instructions, run_agent
+from macroframe.operators.area_sql import StatementRunner
 from macroframe.operators.embedding import EmbeddingModel
 from macroframe.operators.inference import CallPolicy, Completer, Model
 from macroframe.plans.assistant.text_to_sql import SQL_RULES, SQL_TEMPERATURE, table_descriptions
@@ -32,17 +32,19 @@ def sql_agent_answers(
     embedder: EmbeddingModel | None = None,
     today: date = TODAY,
     max_steps: int = 15,
+    cap: int | None = None,
 ) -> DataFrame:
     """Store every question with the agent's answer, the ``tools`` it called, and its last query and result.
 
     ``status`` is answered, skipped (no text), model_failed or out_of_steps. A restart at the same location
-    replays the stored completions instead of calling the model again.
+    replays the stored completions instead of calling the model again. The model sees every row of a result; with a
+    ``cap`` it sees the first rows and is told how many there are.
     """
     location = job_folder(spark, location)
     tools = [
         *schema_tools(table_descriptions(spark, data_dir)),
         example_tool("similar_examples", read_documents(spark, data_dir), embedder),
-        *query_tools(StatementRunner(spark, queryable_tables(spark, data_dir), today)),
+        *query_tools(StatementRunner(spark, queryable_tables(spark, data_dir), today, cap)),
     ]
     questions = read_table(spark, data_dir, "user_questions")
     header, question = F.lit(instructions(TASK, tools)), F.col("question")

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.defaults import ROW_CAP, TODAY
+from macroframe.defaults import TODAY
 from macroframe.functions.text import fill_template, has_text, join_in_order, strip
 from macroframe.offline_models import keyword_sql_model
-from macroframe.operators.adhoc_sql import StatementRunner
+from macroframe.operators.area_sql import LIMITATIONS, StatementRunner
 from macroframe.operators.inference import CallPolicy, Completer, Model
 from macroframe.plans.reports.adhoc import describe_tables
 from macroframe.sources.scratch import job_folder
@@ -18,9 +18,8 @@ from macroframe.sources.versioned import store
 SQL_TEMPERATURE = 0.2
 
 SQL_RULES = (
-    "Write one read-only Spark SQL query. Every table holds many areas: answer for all of them at once and "
-    f"select area_id. Only the first {ROW_CAP} rows of an area are shown, so order the rows and use no LIMIT. "
-    "Write :today for today's date."
+    "Write one read-only Spark SQL query. The tables hold only the rows of the area that asks. "
+    f"{LIMITATIONS} Write :today for today's date."
 )
 WRITE_TEMPLATE = "{rules} Write nothing if the tables cannot answer.\n\n{tables}\n\nQuestion: {question}\nSQL:"
 WORD_TEMPLATE = (
@@ -49,6 +48,14 @@ def sql_of(completion: Column) -> Column:
     return strip(F.when(fenced != "", fenced).otherwise(completion))
 
 
+def shown_result(cap: int | None) -> Column:
+    """A statement's ``result`` as a model is shown it, which says so if rows were left out."""
+    if cap is None:
+        return F.col("result")
+    remark = F.format_string(f" (only the first {cap} of %d rows)", "row_count")
+    return F.concat("result", F.when(F.col("row_count") > cap, remark).otherwise(""))
+
+
 def text_to_sql_answers(
     spark: SparkSession,
     data_dir: str,
@@ -57,12 +64,13 @@ def text_to_sql_answers(
     temperature: float = SQL_TEMPERATURE,
     policy: CallPolicy = CallPolicy(),
     today: date = TODAY,
+    cap: int | None = None,
 ) -> DataFrame:
     """Store every question with the SQL that the model wrote, its result for the area, and the answer.
 
     The first prompt names no area, so a question asked in many areas costs one call and one query.
     ``status`` is answered, skipped (no text), declined (the model wrote no query), model_failed or
-    sql_failed, the last two with the reason in ``error``.
+    sql_failed, the last two with the reason in ``error``. The result has all ``row_count`` rows, or the first ``cap``.
     """
     location = job_folder(spark, location)
     completer = Completer(spark, location, model, temperature, policy)
@@ -74,9 +82,9 @@ def text_to_sql_answers(
     written = completer.complete(questions.withColumn("prompt", F.when(has_text(question), write)))
     statement = F.nullif(sql_of(F.col("completion")), F.lit(""))
     requests = written.select(*questions.columns, statement.alias("sql"), F.col("error").alias("writing_error"))
-    executed = StatementRunner(spark, queryable_tables(spark, data_dir), today).run(requests)
+    executed = StatementRunner(spark, queryable_tables(spark, data_dir), today, cap).run(requests)
 
-    word = fill_template(WORD_TEMPLATE, question=question, sql=sql, result=result)
+    word = fill_template(WORD_TEMPLATE, question=question, sql=sql, result=shown_result(cap))
     worded = completer.complete(executed.withColumn("prompt", F.when(result.isNotNull(), word)))
     status = (
         F.when(~has_text(question), "skipped")
@@ -90,6 +98,7 @@ def text_to_sql_answers(
         "area_id",
         status.alias("status"),
         "sql",
+        "row_count",
         "result",
         strip(F.col("completion")).alias("answer"),
         F.coalesce("writing_error", "sql_error", "error").alias("error"),

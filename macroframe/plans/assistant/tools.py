@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroframe.defaults import QUESTION_DIMENSIONS
-from macroframe.operators.adhoc_sql import StatementRunner
 from macroframe.operators.agent import Tool
+from macroframe.operators.area_sql import StatementRunner
 from macroframe.operators.embedding import EmbeddingModel
-from macroframe.operators.examples import with_context
-from macroframe.plans.assistant.text_to_sql import sql_of
+from macroframe.operators.examples import dimensions_of, embedded, with_context
+from macroframe.plans.assistant.text_to_sql import shown_result, sql_of
 from macroframe.plans.retrieval.keyword_search import article_corpus
 from macroframe.sources.scratch import materialize
 
@@ -45,7 +44,7 @@ def query_tools(runner: StatementRunner) -> list[Tool]:
         Tool(
             RUN_QUERY,
             "Runs the query in the input and gives its rows for the asking area, or its error.",
-            lambda calls: _reply(runner.run(requests(calls)), F.coalesce(failure, "result")),
+            lambda calls: _reply(runner.run(requests(calls)), F.coalesce(failure, shown_result(runner.cap))),
         ),
     ]
 
@@ -56,16 +55,12 @@ def example_tool(name: str, documents: DataFrame, embedder: EmbeddingModel | Non
     With an ``embedder`` it embeds the examples and its input. Without one it goes by the vectors that the
     question and the examples came with.
     """
-    if embedder:
-        documents = documents.withColumn("embedding", embedder.embed(F.col("question")))
-    documents = materialize(documents)
+    documents = embedded(materialize(documents), embedder)
 
     def look_up(calls: DataFrame) -> DataFrame:
-        if embedder:
-            embedding = embedder.embed(F.col("tool_input")).alias("embedding")
-            calls = materialize(calls.select("question_id", "area_id", embedding))
-        dimensions = embedder.dimensions if embedder else QUESTION_DIMENSIONS
-        return _reply(with_context(calls, documents, dimensions=dimensions), F.col("context_with_sql"))
+        asked = calls.select("question_id", "area_id", "embedding", F.col("tool_input").alias("question"))
+        found = with_context(embedded(asked, embedder), documents, dimensions=dimensions_of(embedder))
+        return _reply(found, F.col("context_with_sql"))
 
     return Tool(name, "Gives stored questions like the input, each with the SQL that answers it.", look_up)
 

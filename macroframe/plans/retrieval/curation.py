@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from macroframe.defaults import EXAMPLES_PER_QUESTION, TODAY
 from macroframe.operators import examples
-from macroframe.operators.adhoc_sql import StatementRunner
+from macroframe.operators.area_sql import StatementRunner
 from macroframe.plans.retrieval.similarity import read_documents
 from macroframe.sources.tables import queryable_tables, read_table
 
 # The label of a question that none of the named reports answers.
 OFF_TOPIC = "other"
 
-# A final semicolon or comment line, which would make equal statements look different.
-CLOSING_REMARK = r""";?(\n--[^\n'"`]*)?\s*\z"""
-
 
 def example_usage(spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_QUESTION) -> DataFrame:
     """How often each example is retrieved, comes first, and then agrees with the question's label."""
@@ -43,16 +40,16 @@ def example_usage(spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_QUES
 
 
 def check_example_sql(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Whether the SQL of each example in force is a valid query on the tables: valid, invalid or missing.
+    """Run the SQL of each example in force on its area's rows: ``status`` is valid, invalid or missing.
 
-    Examples are shown to a model but never run, so one in another dialect, or with a renamed column, would
-    otherwise go unnoticed. Each distinct statement is analysed once, and no table is read.
+    Examples are shown to a model but otherwise never run, so one in another dialect, one with a renamed column, or one
+    whose ``row_count`` has dropped to 0 would go unnoticed. Each distinct statement runs once, for all its areas.
     """
-    sql = F.regexp_replace("sql_query", CLOSING_REMARK, "").alias("sql")
-    statements = read_documents(spark, data_dir).select("example_id", "area_id", sql)
-    checked = StatementRunner(spark, queryable_tables(spark, data_dir), today).check(statements)
+    statements = read_documents(spark, data_dir).select("example_id", "area_id", F.col("sql_query").alias("sql"))
+    checked = StatementRunner(spark, queryable_tables(spark, data_dir), today, cap=0).run(statements)
     status = F.when(F.col("sql").isNull(), "missing").when(F.col("sql_error").isNull(), "valid").otherwise("invalid")
-    return checked.select("example_id", "area_id", status.alias("status"), F.col("sql_error").alias("error"))
+    error = F.col("sql_error").alias("error")
+    return checked.select("example_id", "area_id", status.alias("status"), error, "row_count")
 
 
 def missing_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from macroframe.operators.adhoc_sql import RefusedStatement
+from macroframe.operators.statements import RefusedStatement
 from macroframe.plans.reports import named
 from macroframe.plans.reports.adhoc import describe_tables, query_capped
 from macroframe.plans.reports.measures import extreme_days, range_summary, select_series
