@@ -1,5 +1,7 @@
 """Calling a language model for a table of prompts, paying for each prompt only once."""
 
+import hashlib
+import inspect
 import math
 import time
 from collections.abc import Callable, Iterator
@@ -8,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +39,32 @@ class CallPolicy:
     prompts_per_commit: int = 1_000_000
 
 
+@dataclass(frozen=True)
+class NamedModel:
+    """A model under the id by which its stored completions are found again. Change the id when the model changes."""
+
+    model_id: str
+    model: Model
+
+    def __call__(self, prompt: str, temperature: float) -> str:
+        return self.model(prompt, temperature)
+
+
+def model_id(model: Model) -> str:
+    """A model's own ``model_id``, else the name that it is imported by, else a hash of its code and state."""
+    if hasattr(model, "model_id"):
+        return model.model_id
+    if inspect.isfunction(model) and model.__module__ != "__main__" and model.__qualname__.isidentifier():
+        return f"{model.__module__}.{model.__qualname__}"
+    return hashlib.sha256(cloudpickle.dumps(model)).hexdigest()
+
+
 class Completer:
     """A model together with the table of its completions, kept under ``location``.
 
     Equal prompts are sent once, and prompts completed by an earlier run are not sent again. Failed calls
     are recorded instead of stopping the job, and are tried again by the next run. Stored completions are
-    reused only for the same model name and temperature.
-
-    ``call`` completes a single prompt inside a task, for work in which each prompt needs the answer to the
-    one before. It returns the completion and the error, one of them None, and stores nothing.
+    reused only for the same ``model_id`` and temperature.
     """
 
     def __init__(
@@ -56,9 +76,9 @@ class Completer:
         policy: CallPolicy = CallPolicy(),
     ):
         self._table = VersionedTable(spark, f"{location}/completions", COMPLETION_SCHEMA)
-        self._settings = f"{getattr(model, '__name__', type(model).__name__)} at {float(temperature)}\n"
+        self._settings = f"{model_id(model)} at {float(temperature)}\n"
         self._policy = policy
-        self.call = partial(_call, model, temperature, policy)
+        self._call = partial(_call, model, temperature, policy)
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Replace ``prompt`` by ``completion`` and ``error``. Both are null if there was no text to send."""
@@ -68,7 +88,7 @@ class Completer:
 
         finished = self._table.read().where(F.col("error").isNull())
         pending = keyed.select("prompt_key", "prompt").dropna().join(finished, "prompt_key", "left_anti")
-        send = partial(_send, self.call, self._policy.concurrency)
+        send = partial(_send, self._call, self._policy.concurrency)
         fresh = [
             self._table.append(spread_by(share, "prompt_key").mapInPandas(send, COMPLETION_SCHEMA))
             for share in _shares(pending.distinct(), math.ceil(keyed.count() / self._policy.prompts_per_commit))

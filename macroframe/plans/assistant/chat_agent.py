@@ -1,34 +1,23 @@
 """Carrying chat sessions forward: the model looks things up, replies, and the reply is remembered.
 
-Answering a session strictly turn by turn would cost a series of Spark jobs per turn, so the busiest
-session would set the pace for all. The work is split in two instead:
-
-1. All turns use their tools at once. Each sees the stored history and the questions asked before it,
-   which is all that its asker had seen.
-2. A turn that follows another of this run within one history then words its reply afresh, in order, from
-   the same observations and the complete history, the new replies included.
+A turn has to see the replies before it, so the work goes in rounds. Round n takes the n-th open turn of every
+history at once. The number of rounds therefore follows the longest run of unanswered turns, not the traffic.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from macroframe.defaults import HISTORY_TTL_SECONDS
-from macroframe.functions.messages import SPEAKERS, transcript_line
-from macroframe.functions.text import fill_template
+from macroframe.functions.dates import time_slot
+from macroframe.functions.messages import transcript_line
+from macroframe.functions.text import fill_template, join_in_order
 from macroframe.offline_models import scripted_chat_agent
-from macroframe.operators.agent import ANSWERED, FINAL_ANSWER, instructions, run_agent, scratchpad
+from macroframe.operators.agent import ANSWERED, instructions, run_agent
 from macroframe.operators.embedding import EmbeddingModel
-from macroframe.operators.histories import HISTORY_KEY, histories_of_questions, with_history_no
+from macroframe.operators.histories import HISTORY_KEY, MESSAGE_ORDER, with_history_no
 from macroframe.operators.inference import CallPolicy, Completer, Model
+from macroframe.operators.ranking import running_total
 from macroframe.operators.reshape import union_all
-from macroframe.parallelism import spread_by
 from macroframe.plans.assistant.tools import example_tool, search_tool
 from macroframe.plans.chat.prompts import TEMPLATE
 from macroframe.plans.chat.turn_log import TurnLog
@@ -39,10 +28,11 @@ from macroframe.sources.versioned import VersionedTable
 
 TASK = "You are chatting with a person about economics and markets. You may use the tools below."
 
-REPLIES_PER_BATCH = 1000
-REWORDED_SCHEMA = pa.schema(
-    {"question_id": "int64", "recalled": "int64", "reworded": "string", "rewording_error": "string"}
+TURN_SCHEMA = (
+    "question_id bigint, session_id string, asked_at timestamp_ntz, question string, status string, tools string, "
+    "history_count bigint, reply string, error string"
 )
+TURN_KEY = [*HISTORY_KEY, "turn_no"]
 
 
 def chat_agent_tool_use(
@@ -57,101 +47,72 @@ def chat_agent_tool_use(
 ) -> DataFrame:
     """Reply to every open question of a session, with article search and example lookup as tools.
 
-    Answered turns are appended to the chat log at ``location``; the others stay open for the next run.
+    Answered turns are appended to the chat log at ``location``. The others keep their history from expiring but
+    are not part of it, and stay open for the next run. A restart after a stop repeats no finished model call.
     Returns every turn so far with its ``status``, the ``tools`` used, the messages recalled and the ``reply``.
     """
     location = job_folder(spark, location)
     log = TurnLog(spark, location, read_table(spark, data_dir, "chat_messages"))
-    turns = log.open_turns(read_table(spark, data_dir, "user_questions")).drop("reviewed_query")
-    messages = log.messages()
+    questions = log.open_turns(read_table(spark, data_dir, "user_questions")).drop("reviewed_query")
+    turns = materialize(_numbered_turns(questions, log.messages()).sortWithinPartitions("turn_no"), long_rows=True)
     completer = Completer(spark, location, model, temperature, policy)
     tools = [
         search_tool("Search", read_table(spark, data_dir, "finance_articles")),
         example_tool("SQL", read_documents(spark, data_dir), embedder),
     ]
-    header = instructions(TASK, tools)
-
-    seen = messages.unionByName(_as_messages(turns).select(messages.columns))
-    recalled = histories_of_questions(turns, seen, HISTORY_TTL_SECONDS)
-    opening = fill_template(
-        TEMPLATE, header=F.lit(header), history=F.col("history"), question=F.col("question"), context=F.lit("")
-    )
-    drafts = run_agent(recalled, opening, completer, tools, max_steps)
-    outcomes = _reword_follow_ups(drafts, messages, completer, header)
-
-    record = VersionedTable(spark, f"{location}/chat_turns")
-    log.remember(record.upsert(outcomes, by=["question_id"]).where(F.col("status") == ANSWERED))
+    fields = {"history": F.col("history"), "question": F.col("question"), "context": F.lit("")}
+    opening = fill_template(TEMPLATE, header=F.lit(instructions(TASK, tools)), **fields)
+
+    finished = []
+    for turn_no in range(1, (turns.agg(F.max("turn_no")).first()[0] or 0) + 1):
+        due = turns.where(F.col("turn_no") == turn_no)
+        recalled = _following(finished[-1], due) if finished else due
+        finished.append(run_agent(recalled, opening, completer, tools, max_steps))
+
+    record = VersionedTable(spark, f"{location}/chat_turns", TURN_SCHEMA)
+    if finished:
+        replies = union_all(finished).withColumnRenamed("answer", "reply")
+        outcomes = replies.withColumn("tools", F.array_join("steps.tool", ", "))
+        log.remember(record.upsert(outcomes, by=["question_id"]).where(F.col("status") == ANSWERED))
     return record.read().drop("question")
 
 
-def _as_messages(turns: DataFrame) -> DataFrame:
-    return turns.withColumns(
-        {
-            "message_id": F.col("question_id"),
-            "sent_at": F.col("asked_at"),
-            "role": F.lit("human"),
-            "content": F.col("question"),
-        }
-    )
-
-
-def _reword_follow_ups(drafts: DataFrame, messages: DataFrame, completer: Completer, header: str) -> DataFrame:
-    """Every turn's final ``reply``. Only histories with several answered turns have any to reword."""
-    answered = _as_messages(drafts.where(F.col("status") == ANSWERED)).select(
-        *messages.columns, "question_id", "answer", scratchpad(F.col("steps")).alias("scratchpad")
-    )
-    timeline = materialize(with_history_no(union_all([messages, answered]), HISTORY_TTL_SECONDS))
-    busy = (
-        timeline.where(F.col("question_id").isNotNull())
-        .groupBy(HISTORY_KEY)
-        .agg(F.count("*").alias("turns"), F.max("sent_at").alias("last_turn_at"))
+def _numbered_turns(questions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each question with its ``turn_no`` in its history, and as ``history`` what was logged since the turn before."""
+    asked = questions.select(
+        "question_id", "session_id", F.col("asked_at").alias("sent_at"), F.col("question_id").alias("message_id")
     )
-    lines = (
-        timeline.join(busy.where(F.col("turns") > 1), HISTORY_KEY)
-        .where(F.col("sent_at") <= F.col("last_turn_at"))
-        .withColumn("line", transcript_line(F.col("role"), F.col("content")))
+    timeline = materialize(with_history_no(union_all([messages, asked]), HISTORY_TTL_SECONDS))
+    is_turn = F.col("question_id").isNotNull()
+    minute, order = time_slot(F.col("sent_at"), 60), ["sent_at", ~is_turn, "message_id"]
+    counted = materialize(running_total(timeline, HISTORY_KEY, minute, order, is_turn.cast("int"), "turn_no"))
+
+    numbers = counted.where(is_turn).select("question_id", *TURN_KEY)
+    logged_before = (
+        counted.where(~is_turn)
+        .withColumn("turn_no", F.col("turn_no") + 1)
+        .join(numbers.withColumnRenamed("question_id", "reader"), TURN_KEY)
+        .groupBy(F.col("reader").alias("question_id"))
+        .agg(
+            F.count("*").alias("history_count"),
+            join_in_order(transcript_line(F.col("role"), F.col("content")), MESSAGE_ORDER, "\n").alias("history"),
+        )
     )
-    # Stored at once, so that a lost executor cannot mix the replies of two attempts at one history.
-    reworded = materialize(
-        spread_by(lines, *HISTORY_KEY)
-        .sortWithinPartitions(*HISTORY_KEY, "sent_at", F.asc_nulls_last("question_id"), "message_id")
-        .mapInArrow(partial(_converse, completer.call, header), from_arrow_schema(REWORDED_SCHEMA))
+    numbered = questions.join(numbers.drop("session_id"), "question_id")
+    return numbered.join(logged_before, "question_id", "left").fillna({"history_count": 0})
+
+
+def _following(previous: DataFrame, turns: DataFrame) -> DataFrame:
+    """Put before each turn's ``history`` that of the turn before it and, if that was answered, its two messages."""
+    was_answered = F.col("status") == ANSWERED
+    said = (transcript_line(F.lit(role), F.col(text)) for role, text in (("human", "question"), ("ai", "answer")))
+    earlier = previous.select(
+        *HISTORY_KEY,
+        F.array("history", *(F.when(was_answered, line) for line in said)).alias("earlier_lines"),
+        (F.col("history_count") + 2 * was_answered.cast("int")).alias("earlier_count"),
     )
-    failed = F.col("rewording_error").isNotNull()
-    return drafts.join(reworded, "question_id", "left").select(
-        "question_id",
-        "session_id",
-        "asked_at",
-        "question",
-        F.when(failed, "model_failed").otherwise(F.col("status")).alias("status"),
-        F.array_join("steps.tool", ", ").alias("tools"),
-        F.coalesce("recalled", "history_count").alias("history_count"),
-        F.when(~failed, F.coalesce("reworded", "answer")).alias("reply"),
-        F.coalesce("error", "rewording_error").alias("error"),
-    )
-
-
-def _converse(call: Callable, header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A scan of sorted histories that holds one history's lines at a time, as its prompts must."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    histories = (history for _, history in groupby(rows, itemgetter(*HISTORY_KEY)))
-    replies = (reply for history in histories for reply in _reword_history(call, header, history))
-    while some := list(islice(replies, REPLIES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*some)), schema=REWORDED_SCHEMA)
-
-
-def _reword_history(call: Callable, header: str, history: Iterator[dict]) -> Iterator[tuple]:
-    lines, has_new_reply = [], False
-    for row in history:
-        if row["question_id"] is None:
-            lines.append(row["line"])
-            continue
-        reply = row["answer"]
-        if has_new_reply:
-            fields = {"history": "\n".join(lines), "context": row["scratchpad"] + FINAL_ANSWER}
-            completion, error = call(TEMPLATE.format(header=header, question=row["content"], **fields))
-            reply = completion and completion.rpartition(FINAL_ANSWER)[2].strip()
-            yield row["question_id"], len(lines), reply, error
-        if reply is not None:
-            lines += [row["line"], SPEAKERS["ai"] + reply]
-            has_new_reply = True
+    whole = {
+        "history": F.nullif(F.concat_ws("\n", "earlier_lines", "history"), F.lit("")),
+        "history_count": F.col("earlier_count") + F.col("history_count"),
+    }
+    return turns.join(earlier, HISTORY_KEY).withColumns(whole).select(turns.columns)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from macroframe.defaults import HISTORY_TTL_SECONDS
 from macroframe.functions.text import fill_template, has_text
 from macroframe.offline_models import digest_model, short_prompt_model
-from macroframe.operators.examples import with_context
+from macroframe.operators.embedding import EmbeddingModel
+from macroframe.operators.examples import dimensions_of, embedded, with_context
 from macroframe.operators.histories import histories_of_questions
 from macroframe.operators.inference import CallPolicy, Completer, Model
 from macroframe.plans.chat.memory import read_messages
@@ -22,23 +23,36 @@ TEMPLATE = "{header}\n\nBegin!\n\n{history}\nQuestion: {question}\n {context}"
 
 
 def chat_prompts(
-    questions: DataFrame, documents: DataFrame, messages: DataFrame, header: str, template: str
+    questions: DataFrame,
+    documents: DataFrame,
+    messages: DataFrame,
+    header: str,
+    template: str,
+    embedder: EmbeddingModel | None = None,
 ) -> DataFrame:
     """``question_id`` and ``prompt`` of every question that has a text.
 
     The template may use ``{header}``, ``{history}``, ``{question}``, ``{context}`` and ``{context_with_sql}``.
+    With an ``embedder``, examples are found by the texts, not by the vectors that they came with.
     """
-    asked = with_context(questions.where(has_text(F.col("question"))), documents)
+    questions = embedded(questions.where(has_text(F.col("question"))), embedder)
+    asked = with_context(questions, embedded(documents, embedder), dimensions=dimensions_of(embedder))
     fields = {name: F.col(name) for name in ("history", "question", "context", "context_with_sql")}
     prompt = fill_template(template, header=F.lit(header), **fields)
     return histories_of_questions(asked, messages, HISTORY_TTL_SECONDS).select("question_id", prompt.alias("prompt"))
 
 
-def assemble_prompts(spark: SparkSession, data_dir: str, header: str = HEADER, template: str = TEMPLATE) -> DataFrame:
+def assemble_prompts(
+    spark: SparkSession,
+    data_dir: str,
+    header: str = HEADER,
+    template: str = TEMPLATE,
+    embedder: EmbeddingModel | None = None,
+) -> DataFrame:
     """The chat prompt of every question: the header, its live history, its text and similar examples."""
     questions = read_table(spark, data_dir, "user_questions")
     messages = materialize(read_messages(spark, data_dir))
-    return chat_prompts(questions, read_documents(spark, data_dir), messages, header, template)
+    return chat_prompts(questions, read_documents(spark, data_dir), messages, header, template, embedder)
 
 
 def complete_prompts(
@@ -67,17 +81,19 @@ def answer_chat_turns(
     policy: CallPolicy = CallPolicy(),
     header: str = HEADER,
     template: str = TEMPLATE,
+    embedder: EmbeddingModel | None = None,
 ) -> DataFrame:
     """Reply once to every question of a session, log both messages, and return the logged turns.
 
-    Each prompt sees the log as it was before this run. A turn whose model call fails stays open for the
-    next run, and an answered one is never answered again.
+    Each prompt is that of ``assemble_prompts``: it sees the given messages, but no turn answered here. A turn whose
+    model call fails stays open for the next run, and an answered one is never answered again.
     """
     location = job_folder(spark, location)
     log = TurnLog(spark, location, read_table(spark, data_dir, "chat_messages"))
     turns = log.open_turns(read_table(spark, data_dir, "user_questions"))
 
-    prompts = chat_prompts(turns, read_documents(spark, data_dir), log.messages(), header, template)
+    messages = materialize(read_messages(spark, data_dir))
+    prompts = chat_prompts(turns, read_documents(spark, data_dir), messages, header, template, embedder)
     completed = Completer(spark, location, model, temperature, policy).complete(prompts)
     replies = completed.select("question_id", F.col("completion").alias("reply")).dropna()
     log.remember(turns.join(replies, "question_id"))

@@ -11,18 +11,21 @@ from macroframe.schemas import SCHEMAS
 from macroframe.sources.scratch import materialize
 from macroframe.sources.versioned import VersionedTable
 
+OWN_IDS = 1 << 62
+
 
 class TurnLog:
     """A ``chat_messages`` table under ``location`` whose appended messages also name their question.
 
-    It starts as a copy of ``logged``, and from then on hands out the message ids itself.
+    Opening it copies in the messages of ``logged`` that it lacks. Its own messages get ids above ``OWN_IDS``, so that
+    they never meet one that is logged later.
     """
 
     def __init__(self, spark: SparkSession, location: str, logged: DataFrame):
         schema = f"{SCHEMAS['chat_messages']}, question_id bigint"
         self._table = VersionedTable(spark, f"{location}/chat_messages", schema)
-        if not self._table.exists:
-            self._table.replace(logged.withColumn("question_id", F.lit(None)))
+        copied = self._table.read().where(F.col("question_id").isNull())
+        self._table.append(logged.join(copied, "message_id", "left_anti").withColumn("question_id", F.lit(None)))
 
     def messages(self) -> DataFrame:
         """The parsed messages that the log holds now."""
@@ -35,7 +38,7 @@ class TurnLog:
 
     def remember(self, turns: DataFrame) -> None:
         """Append each ``question`` and then its ``reply``, in one commit, so no turn is ever half stored."""
-        last_id = self._table.read().select(F.coalesce(F.max("message_id"), F.lit(0))).scalar()
+        last_id = self._table.read().select(F.greatest(F.max("message_id"), F.lit(OWN_IDS))).scalar()
         answered = turns.select("question_id", "session_id", "asked_at", "question", "reply")
         payloads = F.array(
             encode_payload(F.lit("human"), F.col("question")), encode_payload(F.lit("ai"), F.col("reply"))
