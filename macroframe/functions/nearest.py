@@ -21,26 +21,30 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def nearest_rows(
+    queries: np.ndarray, vectors: np.ndarray, k: int, decimals: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's ``k`` nearest vectors as (query row, vector row, squared distance), nearest first.
 
     The matrix product only draws up a shortlist, wide enough to cover its error. Distances on the list
-    are summed term by term, so they do not depend on how rows were batched. Ties go to the earlier row.
+    are summed term by term, so they do not depend on how rows were batched. Ties go to the earlier row;
+    with ``decimals``, distances that agree to so many are tied.
     """
     strip = max(1, STRIP_CELLS // len(vectors))
     last = min(k, len(vectors)) - 1
+    tie = 0 if decimals is None else 10.0**-decimals
     hits = []
     for start in range(0, len(queries), strip):
         part = queries[start : start + strip]
         estimates = product_distances(part, vectors)
         limit = np.partition(estimates, last, axis=1)[:, last]
-        limit = limit + PRODUCT_ERROR * (np.abs(limit) + squared_lengths(part))
+        limit = limit + tie + PRODUCT_ERROR * (np.abs(limit) + squared_lengths(part))
         query, vector = np.nonzero(estimates <= limit[:, None])
 
         distance = np.zeros(len(query))
         for query_axis, vector_axis in zip(part.T, vectors.T):
             distance += (query_axis[query] - vector_axis[vector]) ** 2
-        order = np.lexsort((distance, query))
+        order = np.lexsort((distance.round(decimals) if tie else distance, query))
         best = order[places(query[order]) < k]
         hits.append((query[best] + start, vector[best], distance[best]))
     return tuple(np.concatenate(column) for column in zip(*hits))

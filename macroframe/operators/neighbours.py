@@ -28,24 +28,31 @@ from macroframe.operators.tiles import Side, search_tiles
 from macroframe.sources.scratch import materialize, materialize_all
 
 TILE_ROWS = 4096
+CELL_ROWS = 128
 
 # The centres go to every task, so together they hold at most this many numbers (16 MB).
 MAX_CENTRE_NUMBERS = 1 << 21
 
 
 def nearest_within(
-    queries: DataFrame, candidates: DataFrame, scope: Sequence[str], k: int, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    scope: Sequence[str],
+    k: int,
+    tile_rows: int = TILE_ROWS,
+    decimals: int | None = None,
 ) -> DataFrame:
     """The exact ``k`` nearest of the candidates that equal the query in the ``scope`` columns.
 
-    A query may be listed under several scopes, and then gets the best of them all.
+    A query may be listed under several scopes, and then gets the best of them all. With ``decimals``, distances
+    that agree to so many are tied.
     """
 
     def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("candidate_id")
         vectors = as_matrix(shard["embedding"])
         eligible = first_copies(vectors, k)
-        query, hit, distance = nearest_rows(as_matrix(batch["embedding"]), vectors[eligible], k)
+        query, hit, distance = nearest_rows(as_matrix(batch["embedding"]), vectors[eligible], k, decimals)
         return pa.table(
             {
                 "query_id": batch["query_id"].take(query),
@@ -61,7 +68,7 @@ def nearest_within(
         search,
         "query_id bigint, candidate_id bigint, distance double",
     )
-    return _best(hits, k)
+    return _best(hits, k, decimals)
 
 
 def nearest_in_collection(
@@ -70,12 +77,12 @@ def nearest_in_collection(
     k: int,
     dimensions: int,
     reach: float = 1.0,
-    cell_rows: int = TILE_ROWS,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest of all candidates, without comparing every query with every candidate.
 
     Equal queries are searched once, and only ``k`` copies of a candidate take part. The candidates are
-    split into k-means cells of at least about ``cell_rows``. A query searches its own cell, and then the
+    split into k-means cells of about ``cell_rows`` or more. A query searches its own cell, and then the
     cells whose border is nearer than ``reach`` times the distance of its k-th hit so far. With a reach
     of 1 no other cell can hold a better hit, so the result is exact; less trades recall for work.
     """
@@ -84,11 +91,9 @@ def nearest_in_collection(
         queries.groupBy("embedding").agg(F.min("query_id").alias("query_id")),
     )
     count = candidates.count()
-    cells = min(count // cell_rows, 4 * math.isqrt(count), MAX_CENTRE_NUMBERS // dimensions)
-    if cells > 1:
-        hits = _search_cells(probes, candidates, rough_centres(candidates, count, cells), k, reach)
-    else:
-        hits = nearest_within(probes, candidates, [], k)
+    cells = 2 + min(count // cell_rows, 4 * math.isqrt(count), MAX_CENTRE_NUMBERS // dimensions)
+    centres = rough_centres(candidates, count, cells) if count else np.zeros((1, dimensions))
+    hits = _search_cells(probes, candidates, centres, k, reach)
 
     hits_by_vector = hits.join(probes, "query_id").drop("query_id")
     return queries.join(hits_by_vector, "embedding").select(hits.columns)
@@ -133,5 +138,6 @@ def _cells_within(radius: Column, centres: np.ndarray) -> Column:
     return cells("embedding", "cell", radius)
 
 
-def _best(hits: DataFrame, k: int) -> DataFrame:
-    return top_k(hits, ["query_id"], ["distance", "candidate_id"], k, rank="hit_no")
+def _best(hits: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+    distance = F.col("distance") if decimals is None else F.rint(F.col("distance") * 10**decimals)
+    return top_k(hits, ["query_id"], [distance, "candidate_id"], k, rank="hit_no")

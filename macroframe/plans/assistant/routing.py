@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.defaults import ROW_CAP, TODAY
-from macroframe.operators.examples import route
+from macroframe.operators.embedding import EmbeddingModel
+from macroframe.operators.examples import dimensions_of, embedded, route
 from macroframe.operators.reshape import union_all
 from macroframe.plans.reports.named import named_reports
 from macroframe.plans.retrieval.similarity import read_documents
@@ -21,20 +22,23 @@ def answer_questions(
     location: str | None = None,
     today: date = TODAY,
     questions: DataFrame | None = None,
+    embedder: EmbeddingModel | None = None,
 ) -> DataFrame:
     """Store every question with its report's ``row_count`` for its area and the first rows as JSON.
 
     Each report runs once for all areas, however many questions need it. Questions that match no example,
     or one without a known report, stay in the output unanswered. ``questions`` defaults to ``user_questions``.
+    With an ``embedder`` they are routed by their text, and need no vectors.
     """
     if questions is None:
         questions = read_table(spark, data_dir, "user_questions")
     reports = named_reports(spark, data_dir, today)
     results = union_all(_result_per_area(name, rows, order) for name, (rows, order) in reports.items())
 
+    documents = embedded(read_documents(spark, data_dir), embedder)
     is_report = F.col("query_name").isin(*reports)
     answers = (
-        route(questions, read_documents(spark, data_dir))
+        route(embedded(questions, embedder), documents, dimensions=dimensions_of(embedder))
         .join(results, ["query_name", "area_id"], "left")
         .select(
             "question_id",

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from macroframe.defaults import EXAMPLES_PER_QUESTION, QUESTION_DIMENSIONS
 from macroframe.functions.vectors import is_vector
 from macroframe.operators import examples
+from macroframe.operators.embedding import EmbeddingModel
 from macroframe.operators.neighbours import nearest_in_collection
 from macroframe.sources.tables import read_table
 
 # A neighbour at distance r lies about r / sqrt(dimensions) away along any one direction. Looking this
 # many times as far across cell borders finds nearly all neighbours.
 BORDER_DEVIATIONS = 2.0
-APPROXIMATE_CELL_ROWS = 128
+
+# An exact search visits many cells, and a query is copied for each, so its cells are larger.
+EXACT_CELL_ROWS = 4096
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,6 @@ def knn_join_approx(
         k,
         QUESTION_DIMENSIONS,
         reach,
-        APPROXIMATE_CELL_ROWS,
     )
     return examples.as_example_hits(hits)
 
@@ -51,13 +53,19 @@ def knn_one_collection(spark: SparkSession, data_dir: str, k: int = 4, dimension
     """For every vector of the ``embeddings`` table, exactly its ``k`` nearest, itself included."""
     vectors = read_table(spark, data_dir, "embeddings").where(is_vector(F.col("embedding"), dimensions))
     queries, candidates = (vectors.withColumnRenamed("vec_id", name) for name in ("query_id", "candidate_id"))
-    return nearest_in_collection(queries, candidates, k, dimensions).select(
+    return nearest_in_collection(queries, candidates, k, dimensions, cell_rows=EXACT_CELL_ROWS).select(
         F.col("query_id").alias("vec_id"), "hit_no", F.col("candidate_id").alias("neighbor_id"), "distance"
     )
 
 
-def retrieve_context(spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_QUESTION) -> DataFrame:
-    """For every question, its similar examples as one text, without and with their SQL."""
-    questions = read_table(spark, data_dir, "user_questions")
-    contexts = examples.with_context(questions, read_documents(spark, data_dir), k)
+def retrieve_context(
+    spark: SparkSession, data_dir: str, k: int = EXAMPLES_PER_QUESTION, embedder: EmbeddingModel | None = None
+) -> DataFrame:
+    """For every question, its similar examples as one text, without and with their SQL.
+
+    With an ``embedder``, similarity is that of the texts, not of the vectors that they came with.
+    """
+    questions = examples.embedded(read_table(spark, data_dir, "user_questions"), embedder)
+    documents = examples.embedded(read_documents(spark, data_dir), embedder)
+    contexts = examples.with_context(questions, documents, k, examples.dimensions_of(embedder))
     return contexts.select("question_id", "hit_count", "context", "context_with_sql")

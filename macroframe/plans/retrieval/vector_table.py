@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.defaults import QUESTION_DIMENSIONS
+from macroframe.defaults import EXAMPLES_PER_QUESTION, QUESTION_DIMENSIONS
 from macroframe.functions.dates import moment
 from macroframe.functions.text import has_text, tokens
 from macroframe.functions.vectors import is_vector
 from macroframe.operators.embedding import EmbeddingModel, hashed_token_model
-from macroframe.operators.examples import DOCUMENT_KEY, example_documents
+from macroframe.operators.examples import DOCUMENT_KEY, as_example_hits, example_documents, searchable
+from macroframe.operators.neighbours import nearest_within
 from macroframe.operators.reshape import union_all
 from macroframe.parallelism import spread
 from macroframe.sources.scratch import job_folder, materialize
@@ -19,6 +20,9 @@ from macroframe.sources.versioned import VersionedTable, quarantine, store
 
 GIVEN_VECTORS_SCHEMA = "example_id bigint, area_id bigint, question string, sql_query string, embedding array<float>"
 
+# Word counts give many equal distances, which differ only by rounding; to so many decimals they are tied.
+DISTANCE_DECIMALS = 6
+
 
 def embed_texts(
     spark: SparkSession, data_dir: str, model: EmbeddingModel | None = None, dimensions: int = 64
@@ -44,8 +48,12 @@ def build_vector_table(
 
     Examples without text, or for which the model gives no vector of its stated length, are quarantined.
     """
-    location = job_folder(spark, location)
-    examples = read_table(spark, data_dir, "sql_examples").select("example_id", *DOCUMENT_KEY, "sql_query")
+    return store_vector_table(read_table(spark, data_dir, "sql_examples"), job_folder(spark, location), model)
+
+
+def store_vector_table(examples: DataFrame, location: str, model: EmbeddingModel) -> DataFrame:
+    """``build_vector_table`` for any table of examples."""
+    examples = examples.select("example_id", *DOCUMENT_KEY, "sql_query")
     embedded = example_documents(examples).withColumn("embedding", model.embed(F.col("question")))
     checked = materialize(union_all([embedded, examples.where(~has_text(F.col("question")))]))
     usable = _keep_usable(checked, model.dimensions, location, "vector_table")
@@ -55,6 +63,46 @@ def build_vector_table(
     return store(documents, location, "vector_table")
 
 
+def search_by_text(
+    questions: DataFrame, vector_table: DataFrame, model: EmbeddingModel, k: int = EXAMPLES_PER_QUESTION
+) -> DataFrame:
+    """For rows of ``question_id``, ``area_id`` and ``question``: the ``k`` nearest documents of the area.
+
+    A question without a vector, or whose area has no document, gives one row with ``hit_no`` 0. A model whose
+    vectors are not as long as the stored ones is refused, since it would silently match nothing.
+    """
+    stored = vector_table.select(F.size("embedding")).first()
+    if stored and stored[0] != model.dimensions:
+        raise ValueError(f"the stored vectors have {stored[0]} numbers, but those of the model {model.dimensions}")
+
+    embedded = questions.select("question_id", "area_id", model.embed(F.col("question")).alias("embedding"))
+    queries = searchable(materialize(embedded), "question_id", "query_id", model.dimensions)
+    candidates = searchable(vector_table, "example_id", "candidate_id", model.dimensions)
+    hits = as_example_hits(nearest_within(queries, candidates, ["area_id"], k, decimals=DISTANCE_DECIMALS))
+    documents = vector_table.select("example_id", "text", F.col("metadata")["sql_query"].alias("sql_query"))
+    found = hits.join(documents, "example_id").select(*hits.columns, "text", "sql_query")
+    return questions.select("question_id").join(found, "question_id", "left").fillna({"hit_no": 0})
+
+
+def search_vector_table(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    model: EmbeddingModel = hashed_token_model(),
+    k: int = EXAMPLES_PER_QUESTION,
+    rebuild: bool = True,
+) -> DataFrame:
+    """Store the vector table, and find in it the ``k`` examples most like the text of every question.
+
+    Without ``rebuild``, the table that ``location`` already has is searched.
+    """
+    location = job_folder(spark, location)
+    if rebuild:
+        build_vector_table(spark, data_dir, location, model)
+    questions = spread(read_table(spark, data_dir, "user_questions"))
+    return search_by_text(questions, read_table(spark, location, "vector_table"), model, k)
+
+
 def merge_examples(table: VersionedTable, examples: DataFrame) -> None:
     """Store the examples that are newer than the table's entry for their question, or that it lacks."""
     stored = table.read().select(*DOCUMENT_KEY, F.col("example_id").alias("stored_id"))
