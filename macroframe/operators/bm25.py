@@ -2,13 +2,15 @@
 
 Joining queries to postings on the token would pair nearly every query with nearly every document,
 because both contain words like "the". Instead the corpus statistics come from aggregations, and the
-corpus is searched in shards, each of which returns only its best documents for a query.
+corpus is searched in shards, each of which returns only its best documents for a query. Within a shard,
+only the documents that can still be among those are scored in full (MaxScore; Turtle and Flood, 1995).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ B = 0.75
 
 # Scores that agree to this many decimals are tied, and the lower document id wins.
 SCORE_DECIMALS = 6
+TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 SHARD_TOKENS = 1_000_000
 BATCH_TERMS = 100_000
@@ -79,11 +82,18 @@ class Corpus:
         return skew_join(asked, weights, "token").groupBy("query_id").agg(terms)
 
 
-def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> Iterator[tuple]:
-    """For each token of the vocabulary, the shard's rows that hold it and its saturated frequency there.
+class Posting(NamedTuple):
+    """The ``rows`` of a shard that hold a token, its saturated frequency in each, and a bound on those.
 
-    A common token gets a weight for every row, since adding a whole array is faster than picking rows.
+    A common token has no ``rows`` but a weight for every row, so that any row can be looked up in it.
     """
+
+    rows: np.ndarray | None
+    weights: np.ndarray
+    highest: float
+
+
+def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> Iterator[Posting]:
     lengths = shard["length"].to_numpy()
     token = pc.index_in(pc.list_flatten(shard["tokens"]), vocabulary).fill_null(-1).to_numpy()
     cells = token.astype(np.int64) * len(shard) + np.repeat(np.arange(len(shard)), lengths)
@@ -92,8 +102,10 @@ def _postings(shard: pa.Table, vocabulary: pa.Array, mean_length: float) -> Iter
     weight = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[row] / mean_length))
     starts = np.searchsorted(token, np.arange(1, len(vocabulary)))
     for rows, weights in zip(np.split(row, starts), np.split(weight, starts)):
-        is_common = len(rows) > COMMON_SHARE * len(shard)
-        yield (slice(None), np.bincount(rows, weights, len(shard))) if is_common else (rows, weights)
+        if len(rows) > COMMON_SHARE * len(shard):
+            yield Posting(None, np.bincount(rows, weights, len(shard)), weights.max())
+        else:
+            yield Posting(rows, weights, K1 + 1)
 
 
 def _search_shard(batch: pa.Table, shard: pa.Table, mean_length: float, k: int) -> pa.Table:
@@ -105,12 +117,10 @@ def _search_shard(batch: pa.Table, shard: pa.Table, mean_length: float, k: int)
 
     rows, scores = [], []
     for term_count in pc.list_value_length(batch["terms"]).to_pylist():
-        score = np.zeros(len(shard))
-        for token, idf in islice(weighted_terms, term_count):
-            holders, weight = postings[token]
-            score[holders] += idf * weight
+        asked = [(postings[token], idf) for token, idf in islice(weighted_terms, term_count)]
+        contenders, score = score_contenders(asked, len(shard), k)
         best = _best_rows(score, k)
-        rows.append(best)
+        rows.append(contenders[best])
         scores.append(score[best])
 
     score = np.concatenate(scores)
@@ -124,6 +134,23 @@ def _search_shard(batch: pa.Table, shard: pa.Table, mean_length: float, k: int)
     )
 
 
+def score_contenders(terms: list[tuple[Posting, float]], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, in order, that may be among the best ``k`` for the terms and their idf, and their exact scores.
+
+    The rare terms alone give a score that ``k`` rows reach. A row that would stay below it even with the highest
+    weight of every common term is never looked up in them.
+    """
+    score = np.zeros(size)
+    common = [(posting, idf) for posting, idf in terms if posting.rows is None]
+    for posting, idf in terms:
+        if posting.rows is not None:
+            score[posting.rows] += idf * posting.weights
+    reached = np.partition(score, -k)[-k] if k < size else 0.0
+    headroom = sum(idf * posting.highest for posting, idf in common)
+    rows = np.flatnonzero(score >= reached - headroom - TIE_MARGIN)
+    return rows, sum((idf * posting.weights[rows] for posting, idf in common), score[rows])
+
+
 def _best_rows(score: np.ndarray, k: int) -> np.ndarray:
     rows = np.flatnonzero(score)
     if len(rows) <= k:

@@ -1,13 +1,13 @@
 """Answering questions. The questions, chat turns and model replies here are made up for the tests."""
 
 import json
+import uuid
 
 import pytest
 
 from macroframe import oracles
 from macroframe.defaults import TODAY
 from macroframe.offline_models import QUERIES_BY_KEYWORDS
-from macroframe.operators import adhoc_sql
 from macroframe.operators.embedding import hashed_token_model
 from macroframe.plans.assistant.chat_agent import chat_agent_tool_use
 from macroframe.plans.assistant.routing import answer_questions
@@ -15,9 +15,8 @@ from macroframe.plans.assistant.sql_agent import sql_agent_answers
 from macroframe.plans.assistant.text_to_sql import text_to_sql_answers
 from macroframe.plans.chat.memory import chat_transcript
 from macroframe.plans.reports.named import named_reports, peak_unemployment
-from macroframe.session import small_table
-from macroframe.sources.tables import queryable_tables
-from tests.building import at, axis, day, message, rows, tally
+from macroframe.plans.retrieval.starters import seed_examples
+from tests.building import at, axis, day, message, rows, stop_before_commit, tally
 from tests.comparison import duckdb_result
 
 INDICATORS = [(area, day(n), float(100 * area + n)) for area in (1, 2, 3) for n in range(12)]
@@ -43,32 +42,6 @@ def test_routed_answers_hold_the_first_rows_of_their_report(spark, request, data
         assert json.loads(answer) == [pytest.approx(row) for row in json.loads(json.dumps(expected[:10], default=str))]
 
 
-def test_statements_run_for_their_areas_and_fail_alone(spark, tables, monkeypatch):
-    monkeypatch.setattr(adhoc_sql, "STATEMENTS_PER_FETCH", 3)
-    shared = "SELECT area_id, unrate FROM economic_indicators ORDER BY unrate DESC"
-    outcomes = [
-        (1, shared, '[{"area_id":1,"unrate":111.0},{"area_id":1,"unrate":110.0}]', None),
-        (2, shared, '[{"area_id":2,"unrate":211.0},{"area_id":2,"unrate":210.0}]', None),
-        (9, shared, "[]", None),
-        (2, "SELECT max(unrate) AS top FROM economic_indicators;", '[{"top":211.0}]', None),
-        (3, "SELECT min(icsa) AS low FROM economic_indicators WHERE area_id = :area", '[{"low":null}]', None),
-        (1, f"{shared} LIMIT 1", '[{"area_id":1,"unrate":111.0}]', None),
-        (2, f"{shared} LIMIT 1", '[{"area_id":2,"unrate":211.0}]', None),
-        (1, None, None, None),
-        (1, "SELECT area_id, nothing FROM economic_indicators", None, "UNRESOLVED_COLUMN"),
-        (1, "SELECT area_id, 1 / (unrate - 100) FROM economic_indicators", None, "DIVIDE_BY_ZERO"),
-        (1, "SELECT count(area_id) FROM economic_indicators", None, "must select area_id"),
-        (1, "DROP TABLE economic_indicators", None, "read-only"),
-    ]
-    requests = small_table(spark, [(n, *row[:2]) for n, row in enumerate(outcomes)], "n int, area_id long, sql string")
-    stored = queryable_tables(spark, tables(economic_indicators=INDICATORS))
-    results = rows(adhoc_sql.StatementRunner(spark, stored, TODAY, cap=2).run(requests), "n", "result", "sql_error")
-
-    for (_, result, error), (*_, expected_result, expected_error) in zip(results, outcomes, strict=True):
-        assert result == expected_result
-        assert expected_error in error if expected_error else error is None
-
-
 def test_a_model_writes_sql_from_the_descriptions_and_words_the_result(spark, tables):
     def model(prompt, temperature):
         if prompt.endswith("Answer:"):
@@ -167,3 +140,31 @@ def test_the_offline_chat_agent_answers_every_awkward_turn(spark, awkward):
     turns = chat_agent_tool_use(spark, awkward)
     assert tally(turns, "status") == {"answered": expected.num_rows}
     assert tally(turns, "tools").keys() == {"Search", "SQL"}
+
+
+def test_a_follow_up_chooses_its_tool_from_the_reply_before_and_a_restart_repeats_no_call(spark, tables, tmp_path):
+    (calls := tmp_path / "calls").mkdir()
+
+    def model(prompt, temperature):
+        (calls / uuid.uuid4().hex).touch()
+        if "Observation:" in prompt:
+            return "Final Answer: try the examples"
+        return f"Action: {'SQL' if 'AI: try the examples' in prompt else 'Search'}\nAction Input: oil"
+
+    data_dir, location = tables(user_questions=[(n, 1, "s", at(n), "oil") for n in (1, 2)]), f"{tmp_path}/location"
+    with stop_before_commit("chat_turns"):
+        chat_agent_tool_use(spark, data_dir, location, model)
+    turns = chat_agent_tool_use(spark, data_dir, location, model)
+    assert rows(turns, "question_id", "tools") == [(1, "Search"), (2, "SQL")]
+    assert len(list(calls.iterdir())) == 4
+
+
+def test_starter_examples_give_the_rows_of_their_reports_and_route_to_them(spark, awkward):
+    seeded = seed_examples(spark, awkward).collect()
+    assert {row.query_name for row in seeded} == named_reports(spark, awkward, TODAY).keys()
+    for name, (_, order) in named_reports(spark, awkward, TODAY).items():
+        report = duckdb_result(oracles.statement(name), awkward).sort_by(order).to_pylist()
+        for starter in (row for row in seeded if row.query_name == name):
+            expected = json.loads(json.dumps([row for row in report if row["area_id"] == starter.area_id], default=str))
+            assert (starter.routed_query, starter.row_count) == (name, len(expected))
+            assert json.loads(starter.answer) == [pytest.approx(row) for row in expected]

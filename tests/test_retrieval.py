@@ -7,14 +7,22 @@ import pytest
 from pyspark.errors import PySparkException
 
 from macroframe import oracles
+from macroframe.defaults import TODAY
 from macroframe.operators import neighbours
-from macroframe.operators.bm25 import Corpus
-from macroframe.operators.embedding import python_model
+from macroframe.operators.bm25 import Corpus, Posting, score_contenders
+from macroframe.operators.embedding import hashed_token_model, python_model
 from macroframe.plans.retrieval.curation import check_example_sql
 from macroframe.plans.retrieval.similarity import knn_join_approx
-from macroframe.plans.retrieval.vector_table import build_vector_table, embed_texts, upsert_vector_table
+from macroframe.plans.retrieval.starters import STARTERS, add_starters
+from macroframe.plans.retrieval.vector_table import (
+    build_vector_table,
+    embed_texts,
+    search_vector_table,
+    upsert_vector_table,
+)
 from macroframe.session import small_table
-from macroframe.sources.tables import read_table
+from macroframe.sources.tables import queryable_tables, read_table
+from macroframe.sources.versioned import store
 from tests.brute_force import squared_distances
 from tests.building import at, axis, rows
 from tests.comparison import assert_same_rows, duckdb_result
@@ -126,3 +134,43 @@ def test_examples_in_another_dialect_are_found(spark, tables):
     }
     data_dir = tables(sql_examples=[(n, n, at(0), "text", sql) for n, sql in enumerate(statuses)])
     assert rows(check_example_sql(spark, data_dir), "example_id", "status") == list(enumerate(statuses.values()))
+
+
+def test_a_rare_word_spares_most_documents_the_common_ones():
+    random = np.random.default_rng(4)
+    holders, common = np.arange(0, 10_000, 200), random.random((3, 10_000))
+    rare = Posting(holders, 1 + random.random(50), 2.2)
+    terms = [(rare, 5.0), *((Posting(None, weights, weights.max()), 0.2) for weights in common)]
+    contenders, scores = score_contenders(terms, 10_000, 10)
+
+    exhaustive = np.bincount(holders, 5.0 * rare.weights, 10_000) + 0.2 * common.sum(axis=0)
+    assert set(exhaustive.argsort()[-10:]) <= set(contenders) and len(contenders) < 30
+    np.testing.assert_allclose(scores, exhaustive[contenders])
+
+
+def test_questions_are_searched_by_text_in_the_stored_table_at_its_vector_length(spark, tables, location):
+    examples = [(n, 1, at(0), text, f"sql {n}") for n, text in enumerate(["oil price", "rate", "oil output"])]
+    asked = [(1, "Oil!"), (1, "?"), (2, "oil")]
+    questions = tables(user_questions=[(n, area, None, at(0), text) for n, (area, text) in enumerate(asked)])
+    model = hashed_token_model(500)
+    build_vector_table(spark, tables(sql_examples=examples), location, model)
+
+    assert rows(search_vector_table(spark, questions, location, model, k=2, rebuild=False)) == [
+        (0, 1, 0, pytest.approx(2 - 2**0.5), "oil price", "sql 0"),
+        (0, 2, 2, pytest.approx(2 - 2**0.5), "oil output", "sql 2"),
+        (1, 0, None, None, None, None),
+        (2, 0, None, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="500 numbers"):
+        search_vector_table(spark, questions, location, rebuild=False)
+
+
+def test_starters_are_added_once_and_leave_existing_examples_alone(spark, tables, location):
+    own = [(40, 1, at(0), STARTERS["peak_unemployment"][0], "my own"), (41, 9, at(0), "another", "mine too")]
+    data_dir = tables(sql_examples=own, business_cycles=[(1, 1), (2, 2)])
+    store(read_table(spark, data_dir, "sql_examples"), location, "sql_examples")
+    for _ in range(2):
+        examples = add_starters(queryable_tables(spark, data_dir), location, hashed_token_model(), TODAY)
+        assert rows(examples, "example_id") == [(n,) for n in range(40, 40 + 2 + 11 + 12)]
+    assert rows(examples.where("example_id < 42"), "sql_query") == [("mine too",), ("my own",)]
+    assert read_table(spark, location, "vector_table").count() == 25
