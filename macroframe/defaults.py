@@ -1,9 +1,9 @@
 """Default values of the parameters that several jobs share."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
-# The reporting moment. Jobs never read the clock, so a rerun gives the same result; a scheduled
-# run passes its own ``today`` or ``now``.
+# The reporting moment of a job that is called from Python without one, so that a rerun gives the same result.
+# The command line, the load of a download folder and live streams go by the clock instead.
 TODAY = date(2023, 8, 2)
 NOW = datetime(2023, 8, 2, 12)
 
@@ -21,3 +21,12 @@ MAX_ROUTING_DISTANCE = 1.0
 
 # The most rows of a query result that are shown to a person or a model.
 ROW_CAP = 10
+
+
+def run_time() -> datetime:
+    """The present moment in UTC, without a zone, as the tables keep time."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def run_date() -> date:
+    return run_time().date()

@@ -29,13 +29,14 @@ READERS_PER_LOT = 64
 
 
 def parse_messages(logged: DataFrame) -> DataFrame:
-    """Each logged message once, with ``role`` and ``content``, and a ``reason`` if it does not count."""
+    """Each logged message once, decoded."""
+    return decode_messages(logged.select("message_id", "session_id", "sent_at", "payload").distinct())
+
+
+def decode_messages(logged: DataFrame) -> DataFrame:
+    """The logged rows with ``role`` and ``content``, and a ``reason`` if they do not count."""
     # Filters cannot be pushed below a generator, which keeps Spark from parsing a payload once per filter.
-    decoded = (
-        logged.select("message_id", "session_id", "sent_at", "payload")
-        .distinct()
-        .select("*", F.explode(F.array(decode_payload(F.col("payload")))).alias("message"))
-    )
+    decoded = logged.select("*", F.explode(F.array(decode_payload(F.col("payload")))).alias("message"))
     reason = (
         F.when(F.col("message").isNull(), "not_a_json_object")
         .when(F.col("message.role").isNull() | ~F.col("message.role").isin(*SPEAKERS), "unknown_type")
@@ -91,26 +92,23 @@ def transcripts(messages: DataFrame) -> DataFrame:
     )
 
 
-def histories_of_messages(messages: DataFrame, ttl: int, is_new: Column | None = None) -> DataFrame:
-    """Each message with ``history``, the ``history_count`` earlier messages of its history.
+def histories_of_messages(messages: DataFrame, ttl: int) -> DataFrame:
+    """Each message with ``history``, the ``history_count`` earlier messages of its history."""
+    return from_first_new_message(with_history_no(messages, ttl).withColumn("is_new", F.lit(True)))
 
-    With ``is_new``, only the rows that new messages affect are returned: those of their histories, from
-    the first new message on.
-    """
-    marked = messages.withColumn("is_new", F.lit(True) if is_new is None else is_new)
-    slots = _history_slots(marked, ttl, F.bool_or("is_new").alias("has_new"))
-    affected = slots.withColumn("has_new", F.bool_or("has_new").over(Window.partitionBy(HISTORY_KEY))).where("has_new")
-    gathered = _gather(_in_slots(marked, affected, ttl), "role", "is_new")
-
-    first_new, size = F.array_position("entries.is_new", True).cast("int"), F.size("entries")
-    lot_start = F.explode(F.sequence(first_new, size, F.lit(READERS_PER_LOT)))
-    lots = gathered.withColumn("lot_start", lot_start)
-    lot = F.slice("entries", "lot_start", READERS_PER_LOT)
-    readers = (
-        spread_by(lots, *HISTORY_KEY, "lot_start")
-        .withColumn("lines", F.col("entries.line"))
-        .select("session_id", "lot_start", "lines", F.posexplode(lot).alias("index", "entry"))
+
+def from_first_new_message(messages: DataFrame) -> DataFrame:
+    """``histories_of_messages`` for whole, numbered histories, from the first message of each that ``is_new``."""
+    first_new = F.array_position("entries.is_new", True).cast("int")
+    lot_start = F.explode(F.sequence(first_new, F.size("entries"), F.lit(READERS_PER_LOT)))
+    lots = _gather(messages, "role", "is_new").withColumn("lot_start", lot_start)
+    needed = lots.select(
+        *HISTORY_KEY,
+        "lot_start",
+        F.slice("entries.line", 1, F.col("lot_start") + READERS_PER_LOT - 2).alias("lines"),
+        F.slice(F.arrays_zip("entries.message_id", "entries.role"), "lot_start", READERS_PER_LOT).alias("lot"),
     )
+    readers = spread_by(needed, *HISTORY_KEY, "lot_start").select("*", F.posexplode("lot").alias("index", "entry"))
     earlier = F.col("lot_start") + F.col("index") - 1
     return readers.select("entry.message_id", "session_id", "entry.role", *_render(F.col("lines"), earlier))
 
@@ -144,14 +142,13 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     )
 
 
-def _history_slots(messages: DataFrame, ttl: int, *aggregates: Column) -> DataFrame:
+def _history_slots(messages: DataFrame, ttl: int) -> DataFrame:
     """One row per session and slot with messages, with the ``history_no`` that it belongs to."""
     slots = messages.groupBy("session_id", time_slot(F.col("sent_at"), ttl).alias("slot")).agg(
         F.min(F.struct(*MESSAGE_ORDER))["message_id"].alias("first_message_id"),
         F.min("sent_at").alias("started_at"),
         F.max("sent_at").alias("last_at"),
         F.count("*").alias("message_count"),
-        *aggregates,
     )
     in_order = Window.partitionBy("session_id").orderBy("slot")
     after_expiry = F.col("started_at") > F.lag("last_at").over(in_order) + seconds(ttl)

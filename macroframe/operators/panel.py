@@ -48,7 +48,13 @@ def long_panel(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 def wide_panels(
     observations: DataFrame, catalog: DataFrame, tables: Sequence[DailyTable]
 ) -> dict[DailyTable, DataFrame]:
-    """The rows of each of the daily tables, from one pass over the observations.
+    """The rows of each of the daily tables, from one pass over the observations."""
+    filled = checkpoint(_fill(observations, measure_members(catalog, tables)))
+    return {table: _pivot(filled.where(F.col("target_table") == table.name), table.measures) for table in tables}
+
+
+def measure_members(catalog: DataFrame, tables: Sequence[DailyTable]) -> DataFrame:
+    """The members of the tables' groups; one that ``is_wanted`` fills the column ``measure``.
 
     A measure takes the series with its ticker, the lowest id if the catalog lists several, and is null
     without one. Other members of a group only add their dates to its calendar.
@@ -60,8 +66,7 @@ def wide_panels(
     chosen = members.groupBy(*GROUP_KEY, measure.alias("measure")).agg(
         F.min("series_id").alias("series_id"), F.lit(True).alias("is_wanted")
     )
-    filled = checkpoint(_fill(observations, members.select(MEMBER_KEY).join(chosen, MEMBER_KEY, "left")))
-    return {table: _pivot(filled.where(target == table.name), table.measures) for table in tables}
+    return members.select(MEMBER_KEY).join(chosen, MEMBER_KEY, "left")
 
 
 def _all_of(catalog: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from macroframe.functions.text import json_object
 from macroframe.parallelism import skew_join
 from macroframe.session import small_table
 from macroframe.sources.files import Folder, row_group_options
@@ -23,9 +24,7 @@ VERSION = "version"
 COMMIT_FILE = "_commit.json"
 
 # Reading gets slower with every upsert, so a table is rewritten after this many.
-MAX_UPSERTS = 64
-
-MAX_FILTER_VALUES = 500
+MAX_UPSERTS = 32
 
 
 class ConcurrentWrite(RuntimeError):
@@ -64,7 +63,7 @@ class VersionedTable:
         self._partition_by = partition_by
         self._format = file_format
         self._options = row_group_options(long_rows)
-        self._written: list[str] = []
+        self._written: set[str] = set()
         self._version = next(filter(self._is_committed, self._versions()), None)
         self._commit = self._read_commit(self._version) if self._version else Commit()
         if schema:
@@ -91,20 +90,6 @@ class VersionedTable:
             rows = skew_join(rows, newest, key, "left").where(is_current).drop("_newest")
         return rows.select(self._schema().names)
 
-    def lookup(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` has one of the values that it has in ``wanted``.
-
-        A few values become a filter on the scan, which then skips most of a table whose files are sorted by
-        that column. Many values are joined instead.
-        """
-        if not self._commit.folders:
-            return self.read()
-        values = wanted.select(column).distinct()
-        few = [value for (value,) in values.limit(MAX_FILTER_VALUES + 1).collect()]
-        if len(few) <= MAX_FILTER_VALUES:
-            return self.read().where(F.col(column).isin(few))
-        return skew_join(self.read(), values, column, "left_semi")
-
     def create(self) -> "VersionedTable":
         """Make the table exist, empty; an existing one is left alone."""
         if not self.exists:
@@ -116,6 +101,11 @@ class VersionedTable:
         version = self._write(rows)
         return self._publish(version, [version], {}, notes)
 
+    def replace_if_changed(self, rows: DataFrame) -> DataFrame:
+        """``replace``, unless the table holds just these rows already. So a rerun leaves no second copy."""
+        is_same = self.exists and fingerprint(rows.select(self._schema().names)) == fingerprint(self.read())
+        return self.read() if is_same else self.replace(rows)
+
     def append(self, rows: DataFrame, **notes) -> DataFrame:
         version = self._write(rows)
         return self._publish(version, [*self._commit.folders, version], self._commit.upserts, notes)
@@ -148,17 +138,19 @@ class VersionedTable:
         """Rewrite the table as a single version."""
         self.replace(self.read())
 
-    def discard_superseded(self) -> list[str]:
-        """Delete the versions that this object wrote and the table no longer needs.
+    def superseded(self) -> list[str]:
+        """The version folders that the table no longer needs, for a retention rule or an operator to remove."""
+        needed = self._needed()
+        return [self._folder / name for name in self._versions() if name not in needed]
 
-        Files of earlier runs are never deleted. The unneeded folders among them are returned, for the
-        storage's retention rule or an operator to remove.
-        """
-        needed = {self._version, *(name.partition("/")[0] for name in self._commit.folders)}
-        superseded = [name for name in self._versions() if name not in needed]
-        for name in set(superseded) & set(self._written):
+    def discard_superseded(self) -> None:
+        """Delete those of the superseded versions that this object wrote. Files of earlier runs are never deleted."""
+        for name in self._written - self._needed():
             self._folder.remove(name)
-        return [self._folder / name for name in superseded if name not in self._written]
+            self._written.remove(name)
+
+    def _needed(self) -> set[str]:
+        return {self._version, *(name.partition("/")[0] for name in self._commit.folders)}
 
     def _schema(self) -> StructType:
         if self._commit.schema is None:
@@ -183,7 +175,7 @@ class VersionedTable:
         version = self._next_version()
         by_name = rows.select(self._schema().names).to(self._schema())
         by_name.write.save(self._folder / version, self._format, partitionBy=self._partition_by, **self._options)
-        self._written.append(version)
+        self._written.add(version)
         return version
 
     def _publish(self, version: str, folders: list[str], upserts: dict, notes: dict) -> DataFrame:
@@ -223,5 +215,11 @@ def store(rows: DataFrame, location: str, name: str) -> DataFrame:
 
 
 def quarantine(rows: DataFrame, location: str, name: str) -> None:
-    """Keep the input that a run refused, with the reason, in place of that of the run before."""
-    store(rows, f"{location}/quarantine", name)
+    """Keep the input that a run refused, with the reason, beside that of earlier runs and only once."""
+    table = VersionedTable(rows.sparkSession, f"{location}/quarantine/{name}", rows.schema.toNullable().toDDL())
+    table.append(rows.subtract(table.read()) if table.exists else rows)
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """A count and a sum of hashes, which tell one collection of rows from another whatever their order."""
+    return tuple(rows.select(F.count("*"), F.sum(F.xxhash64(json_object("*")).cast("decimal(20)"))).first())

@@ -1,10 +1,10 @@
 """Jobs that follow a stream.
 
 Each ``follow_*`` function takes a streaming DataFrame and a location, and returns a writer to start
-with any trigger. The matching ``stream_*`` job feeds it a stored table in batches, as a backfill does,
-and returns the final table.
+with any trigger. The matching ``stream_*`` job feeds it the unseen rows of a stored table in batches, as a
+backfill does, and returns the final table.
 
-Downloads and messages can arrive arbitrarily late and must still count, so these jobs keep their state
-in versioned tables instead of behind a watermark. A batch writes only the keys it touches, and applying
-it a second time, as happens after a stop, changes nothing.
+Downloads and messages can arrive arbitrarily late and must still count, so these jobs use Spark's keyed state
+without a watermark. A batch reads and writes only the keys it touches. The output tables are only written, by
+key, so applying a batch a second time, as happens after a stop, changes nothing.
 """

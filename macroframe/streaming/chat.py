@@ -1,12 +1,18 @@
 """Following the chat log. A late message takes its place by ``sent_at`` and revises what follows it."""
 
+from collections.abc import Iterator
+from datetime import datetime
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from macroframe.defaults import HISTORY_TTL_SECONDS
+from macroframe.functions.dates import moment, seconds
 from macroframe.operators import histories
 from macroframe.operators.histories import MESSAGE_SCHEMA
 from macroframe.sources.scratch import job_folder
@@ -15,37 +21,52 @@ from macroframe.sources.versioned import VersionedTable
 from macroframe.streaming.replay import BATCHES, for_each_batch, replay
 
 TURN_SCHEMA = "message_id bigint, session_id string, role string, history_count bigint, history string"
-SENDING_SCHEMA = "message_id bigint, session_id string, sent_at timestamp_ntz"
-HISTORY_SCHEMA = (
-    "session_id string, first_message_id bigint, started_at timestamp_ntz, last_at timestamp_ntz, "
-    "expires_at timestamp_ntz, message_count bigint"
-)
+SPAN_SCHEMA = "session_id string, first_message_id bigint, started_at timestamp_ntz, last_at timestamp_ntz"
+HISTORY_SCHEMA = f"{SPAN_SCHEMA}, expires_at timestamp_ntz, message_count bigint"
+
+MICROSECONDS = 1_000_000
 
 
 def follow_chat_memory(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_SECONDS) -> DataStreamWriter:
-    """Keep ``message_histories``: every message with the history that it was sent into."""
-    spark = logged.sparkSession
-    memory = VersionedTable(spark, f"{location}/message_histories_state", f"{MESSAGE_SCHEMA}, batch_id bigint")
-    turns = VersionedTable(spark, f"{location}/message_histories", TURN_SCHEMA, long_rows=True).create()
+    """Keep ``message_histories``: every message with the history that it was sent into.
+
+    A session's state is its messages. It emits the histories that got a new one, and many tasks render them.
+    """
+    turns = VersionedTable(logged.sparkSession, f"{location}/message_histories", TURN_SCHEMA, long_rows=True).create()
+    affected = _messages(logged).groupBy("session_id").applyInPandasWithState(
+        partial(_remember, ttl=ttl),
+        f"{MESSAGE_SCHEMA}, history_no bigint, is_new boolean",
+        "times array<bigint>, ids array<bigint>, roles array<string>, contents array<string>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        sessions = _remember(batch, batch_id, memory)
-        affected = histories.histories_of_messages(sessions, ttl, is_new=F.col("batch_id") == batch_id)
-        turns.upsert(affected, by=["message_id"])
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        turns.upsert(histories.from_first_new_message(messages), by=["message_id"])
+        turns.discard_superseded()
 
-    return for_each_batch(logged, update, f"{location}/checkpoints/message_histories")
+    return for_each_batch(affected, publish, f"{location}/checkpoints/message_histories")
 
 
 def follow_expiry(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_SECONDS) -> DataStreamWriter:
-    """Keep ``chat_histories``: every history with the moment it expires. A late message may join two."""
-    spark = logged.sparkSession
-    memory = VersionedTable(spark, f"{location}/chat_histories_state", f"{SENDING_SCHEMA}, batch_id bigint")
-    spans = VersionedTable(spark, f"{location}/chat_histories", HISTORY_SCHEMA).create()
+    """Keep ``chat_histories``: every history with the moment it expires. A late message may join two.
+
+    A session's state is one span of time per history.
+    """
+    table = VersionedTable(logged.sparkSession, f"{location}/chat_histories", HISTORY_SCHEMA).create()
+    spans = _messages(logged).drop("role", "content").groupBy("session_id").applyInPandasWithState(
+        partial(_extend_spans, ttl=ttl),
+        f"{SPAN_SCHEMA}, message_count bigint",
+        "spans array<array<bigint>>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spans.upsert(histories.summarize_histories(_remember(batch, batch_id, memory), ttl), by=["session_id"])
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed.withColumn("expires_at", F.col("last_at") + seconds(ttl)), by=["session_id"])
+        table.discard_superseded()
 
-    return for_each_batch(logged, update, f"{location}/checkpoints/chat_histories")
+    return for_each_batch(spans, publish, f"{location}/checkpoints/chat_histories")
 
 
 def stream_chat_memory(
@@ -66,9 +87,47 @@ def stream_expire_sessions(
     return read_table(spark, location, "chat_histories")
 
 
-def _remember(batch: DataFrame, batch_id: int, memory: VersionedTable) -> DataFrame:
-    """Store the batch's unseen messages under its id, and return all messages of their sessions."""
-    known = memory.lookup(batch, "session_id")
-    unseen = histories.valid_messages(histories.parse_messages(batch)).join(known, "message_id", "left_anti")
-    stamped = unseen.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("session_id")
-    return known.unionByName(memory.append(stamped))
+def _messages(logged: DataFrame) -> DataFrame:
+    """The messages that count, each once over all batches, with their ``time`` in microseconds."""
+    time = F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), "sent_at").alias("time")
+    messages = histories.valid_messages(histories.decode_messages(logged)).dropDuplicates(["message_id"])
+    return messages.select("session_id", time, "message_id", "role", "content")
+
+
+def _remember(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, ttl: int) -> Iterator[pd.DataFrame]:
+    new = {row for part in arrivals for row in zip(part["time"], part["message_id"], part["role"], part["content"])}
+    messages = sorted([*new, *zip(*state.getOption or ())])
+    times, ids, roles, contents = map(list, zip(*messages))
+    state.update((times, ids, roles, contents))
+
+    history_no = np.cumsum(np.diff(times, prepend=times[0]) > ttl * MICROSECONDS)
+    is_new = np.array([message in new for message in messages])
+    affected = np.isin(history_no, history_no[is_new])
+    columns = {
+        "message_id": np.array(ids),
+        "session_id": np.full(len(ids), key[0], object),
+        "sent_at": np.array(times, "M8[us]"),
+        "role": np.array(roles, object),
+        "content": np.array(contents, object),
+        "history_no": history_no,
+        "is_new": is_new,
+    }
+    yield pd.DataFrame({name: values[affected] for name, values in columns.items()})
+
+
+def _extend_spans(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, ttl: int) -> Iterator[pd.DataFrame]:
+    """A span is its first time and message, its last time and its count. A new message is a span of one."""
+    spans = state.get[0] if state.exists else []
+    for part in arrivals:
+        pieces = sorted([*spans, *([time, number, time, 1] for time, number in zip(part["time"], part["message_id"]))])
+        spans = pieces[:1]
+        for start, first_id, last, count in pieces[1:]:
+            if start - spans[-1][2] > ttl * MICROSECONDS:
+                spans.append([start, first_id, last, count])
+            else:
+                spans[-1][2:] = max(spans[-1][2], last), spans[-1][3] + count
+    state.update((spans,))
+
+    starts, first_ids, lasts, counts = np.array(spans).T
+    times = {"started_at": starts.astype("M8[us]"), "last_at": lasts.astype("M8[us]")}
+    yield pd.DataFrame({"session_id": key[0], "first_message_id": first_ids, **times, "message_count": counts})

@@ -1,6 +1,6 @@
 """Following the download feed: current values, latest readings, the indicator table and feed health."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,128 +8,122 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from macroframe.defaults import TODAY
-from macroframe.functions.dates import in_range
 from macroframe.functions.numbers import MISSING_CELL, cell_value
-from macroframe.operators.panel import wide_panels
-from macroframe.operators.ranking import latest
-from macroframe.operators.series import in_load_range, newest_values, newest_values_of, parse_cells
+from macroframe.operators.panel import measure_members, wide_panels
+from macroframe.operators.series import in_load_range, parse_cells
 from macroframe.parallelism import skew_join
 from macroframe.schemas import INDICATORS, POINT_KEY, DailyTable
-from macroframe.sources.scratch import checkpoint, job_folder
+from macroframe.sources.scratch import checkpoint, job_folder, materialize
 from macroframe.sources.series_files import CELL_VERSION, classify_files, good_cells, parse_lines, refused_lines
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable
+from macroframe.streaming.current_values import follow_current_values
 from macroframe.streaming.replay import BATCHES, for_each_batch, replay
 
-CELL_SCHEMA = "series_id bigint, obs_date date, value double, fetched_at timestamp_ntz"
-FILE_CELL_SCHEMA = f"{CELL_SCHEMA}, file_id bigint, line_no int"
+FILE_CELL_SCHEMA = (
+    "series_id bigint, obs_date date, value double, fetched_at timestamp_ntz, file_id bigint, line_no int"
+)
 READING_SCHEMA = "series_id bigint, obs_date date, value double, last_fetched_at timestamp_ntz"
 
-DOWNLOAD_KEY = ["series_id", "fetched_at"]
-CELL_KINDS = ("number", "missing", "junk")
-DOWNLOAD_SCHEMA = "series_id bigint, fetched_at timestamp_ntz, " + ", ".join(f"{k} array<date>" for k in CELL_KINDS)
-HEALTH_SCHEMA = (
-    "fetch_date date, target_table string, download_count bigint, "
-    "number_count bigint, missing_count bigint, junk_count bigint"
-)
+SALTS = 16
+COUNTED = ("download", "number", "missing", "junk")
+HEALTH_SCHEMA = "fetch_date date, target_table string, " + ", ".join(f"{kind}_count bigint" for kind in COUNTED)
+
 
+def follow_series_files(files: DataFrame, catalog: DataFrame, location: str) -> DataStreamWriter:
+    """Keep ``series_values``, the last fetched line per series and date, and quarantine what is refused.
 
-def follow_series_files(files: DataFrame, catalog: DataFrame, location: str, today: date) -> DataStreamWriter:
-    """Keep ``series_values``, the last fetched line per series and date, and quarantine what is refused."""
+    Dates that still lie ahead are kept too; a reader chooses its own last day.
+    """
     spark = files.sparkSession
     values = VersionedTable(spark, f"{location}/series_values", FILE_CELL_SCHEMA).create()
     refused = VersionedTable(spark, f"{location}/quarantine/series_stream")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(parse_lines(classify_files(batch, catalog)))
-        refused.upsert(refused_lines(lines), by=["file_id"])
-        candidates = values.lookup(lines, "series_id").unionByName(good_cells(lines, today))
-        _rewrite_series(values, latest(candidates, POINT_KEY, CELL_VERSION))
+    # A refused line is a key of its own, so that one query can feed both tables.
+    refusal = F.when(F.col("reason").isNotNull(), F.concat_ws(":", "file_id", "line_no")).alias("refusal")
+    newest = F.max(F.struct(*CELL_VERSION, "value", "reason", "line")).alias("newest")
+    lines = parse_lines(classify_files(files, catalog)).groupBy(*POINT_KEY, refusal).agg(newest)
 
-    return for_each_batch(files, merge, f"{location}/checkpoints/series_values")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch.select(*POINT_KEY, "newest.*"))
+        refused.upsert(refused_lines(changed), by=["file_id"])
+        values.upsert(good_cells(changed, date.max), by=POINT_KEY)
+        refused.discard_superseded()
+        values.discard_superseded()
 
+    return for_each_batch(lines, publish, f"{location}/checkpoints/series_values")
 
-def follow_latest_readings(downloads: DataFrame, location: str, today: date) -> DataStreamWriter:
-    """Keep ``latest_readings``, each series' latest known figure up to ``today``.
 
-    All current values are kept as well, because a withdrawn figure gives way to the one before it.
-    """
-    spark = downloads.sparkSession
-    cells = VersionedTable(spark, f"{location}/latest_readings_state", CELL_SCHEMA)
-    board = VersionedTable(spark, f"{location}/latest_readings", READING_SCHEMA).create()
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        candidates = cells.lookup(batch, "series_id").unionByName(parse_cells(batch))
-        touched = _rewrite_series(cells, newest_values(candidates))
-        known_date = F.when(F.col("value").isNotNull() & (F.col("obs_date") <= today), F.col("obs_date"))
-        readings = touched.groupBy("series_id").agg(
+def follow_latest_readings(downloads: DataFrame, location: str, today: date | None = None) -> DataStreamWriter:
+    """Keep ``latest_readings``, each series' latest known figure up to ``today``, by default the date of each batch."""
+    board = VersionedTable(downloads.sparkSession, f"{location}/latest_readings", READING_SCHEMA).create()
+
+    def readings(current: DataFrame, day: date) -> DataFrame:
+        known_date = F.when(F.col("value").isNotNull() & (F.col("obs_date") <= day), F.col("obs_date"))
+        return current.groupBy("series_id").agg(
             F.max(known_date).alias("obs_date"),
             F.max_by("value", known_date).alias("value"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
-        board.upsert(readings, by=["series_id"])
 
-    return for_each_batch(downloads, update, f"{location}/checkpoints/latest_readings")
+    progress = f"{location}/checkpoints/latest_readings"
+    return follow_current_values(parse_cells(downloads), "series_id", readings, board, progress, today)
 
 
 def follow_daily_table(
-    downloads: DataFrame, catalog: DataFrame, table: DailyTable, location: str, today: date
+    downloads: DataFrame, catalog: DataFrame, table: DailyTable, location: str, today: date | None = None
 ) -> DataStreamWriter:
-    """Keep one daily table current.
+    """Keep one daily table current up to ``today``, by default the date of each batch.
 
     New points revise history, so a touched area is computed afresh from all that this stream has seen of it.
     The stream should therefore begin with the start of the download log.
     """
-    spark = downloads.sparkSession
-    members = catalog.where(F.col("target_table") == table.name)
-    cells = VersionedTable(spark, f"{location}/{table.name}_state", CELL_SCHEMA)
-    days = VersionedTable(spark, f"{location}/{table.name}", table.schema).create()
+    days = VersionedTable(downloads.sparkSession, f"{location}/{table.name}", table.schema).create()
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = in_load_range(batch, today)
-        areas = members.join(arrived.select("series_id").distinct(), "series_id").select("area_id").distinct()
-        touched = checkpoint(skew_join(members, areas, "area_id", "left_semi"))
-        candidates = cells.lookup(touched, "series_id").unionByName(parse_cells(arrived))
-        current = _rewrite_series(cells, newest_values_of(touched, candidates))
-        days.upsert(wide_panels(current, touched, [table])[table], by=["area_id"])
+    # Series that fill no column matter only by their dates. One of them stands for all, which bounds an area's state.
+    members = measure_members(catalog, [table])
+    extras = members.where("is_wanted IS NULL").groupBy("area_id").agg(F.min("series_id").alias("stand_in"))
+    kept_as = F.when(F.col("is_wanted"), F.col("series_id")).otherwise(F.col("stand_in")).alias("kept_as")
+    places = materialize(skew_join(members, extras, "area_id", "left").select("series_id", "area_id", kept_as))
+    cells = parse_cells(_with_listing(downloads, places, "inner")).withColumn("series_id", F.col("kept_as"))
 
-    return for_each_batch(downloads, update, f"{location}/checkpoints/{table.name}")
+    def panel(current: DataFrame, day: date) -> DataFrame:
+        current = checkpoint(in_load_range(current, day))
+        touched = skew_join(catalog, current.select("area_id").distinct(), "area_id", "left_semi")
+        return wide_panels(current, touched, [table])[table]
+
+    return follow_current_values(cells, "area_id", panel, days, f"{location}/checkpoints/{table.name}", today)
 
 
 def follow_download_health(downloads: DataFrame, catalog: DataFrame, location: str) -> DataStreamWriter:
     """Keep ``download_health``: per day and table, the cells that came as numbers, as missing or as junk.
 
-    To count a repeated row once, each download's dates are remembered as sets, one row per download instead
-    of one per cell. Only the days that a batch spans are read, and counted again from those sets.
+    A row stands for its cell and for its download. Each of the two is counted when it is first seen.
     """
-    spark = downloads.sparkSession
-    seen = VersionedTable(spark, f"{location}/download_health_state", DOWNLOAD_SCHEMA, long_rows=True)
-    health = VersionedTable(spark, f"{location}/download_health", HEALTH_SCHEMA).create()
-    fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        first_day, last_day = batch.select(F.min(fetch_date), F.max(fetch_date)).first()
-        if first_day is None:
-            return
-        on_those_days = in_range(F.col("fetched_at"), first_day, last_day + timedelta(days=1))
-        stored = seen.read().where(on_those_days).select(*DOWNLOAD_KEY, F.struct(*CELL_KINDS).alias("stored"))
-        merged = {kind: F.array_union(kind, F.coalesce(f"stored.{kind}", F.array())) for kind in CELL_KINDS}
-        arrived = _dates_by_kind(batch).join(stored, DOWNLOAD_KEY, "left")
-        seen.upsert(arrived.withColumns(merged), by=DOWNLOAD_KEY)
-
-        counts = (
-            seen.read()
-            .where(on_those_days)
-            .join(catalog, "series_id", "left")
-            .groupBy(fetch_date, F.coalesce("target_table", F.lit("unlisted")).alias("target_table"))
-            .agg(
-                F.count("*").alias("download_count"),
-                *(F.sum(F.size(kind)).alias(f"{kind}_count") for kind in CELL_KINDS),
-            )
-        )
-        health.upsert(counts, by=["fetch_date"])
+    health = VersionedTable(downloads.sparkSession, f"{location}/download_health", HEALTH_SCHEMA).create()
+    cell = F.col("raw_value")
+    cell_kind = (
+        F.when(cell.isNull() | (cell == MISSING_CELL), "missing")
+        .when(cell_value(cell).isNotNull(), "number")
+        .otherwise("junk")
+    )
+    table_name = F.coalesce("target_table", F.lit("unlisted"))
+    key = {"fetch_date": F.col("fetched_at").cast("date"), "target_table": table_name}
+    counts = (
+        downloads.withColumn("kind", F.explode(F.array(cell_kind, F.lit("download"))))
+        .select("series_id", "fetched_at", "kind", F.when(F.col("kind") != "download", F.col("obs_date")).alias("day"))
+        .dropDuplicates(["series_id", "fetched_at", "day"])
+        .transform(_with_listing, catalog.select("series_id", "target_table"), "left")
+        .withColumns(key)
+        .groupBy(*key)
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in COUNTED))
+    )
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        health.upsert(changed, by=list(key))
+        health.discard_superseded()
 
-    return for_each_batch(downloads, update, f"{location}/checkpoints/download_health")
+    return for_each_batch(counts, publish, f"{location}/checkpoints/download_health")
 
 
 def stream_series_files(
@@ -137,9 +131,10 @@ def stream_series_files(
 ) -> DataFrame:
     """Ingest the landed downloads as a stream, and return the newest value per series and date."""
     location, catalog = job_folder(spark, location), read_table(spark, data_dir, "series_catalog")
-    follow = partial(follow_series_files, catalog=catalog, location=location, today=today)
+    follow = partial(follow_series_files, catalog=catalog, location=location)
     replay(spark, data_dir, "series_files", location, follow, batches)
-    return read_table(spark, location, "series_values").select(*POINT_KEY, "value", "file_id", "fetched_at")
+    values = in_load_range(read_table(spark, location, "series_values"), today)
+    return values.select(*POINT_KEY, "value", "file_id", "fetched_at")
 
 
 def stream_latest_readings(
@@ -172,20 +167,8 @@ def stream_download_health(
     return read_table(spark, location, "download_health")
 
 
-def _rewrite_series(table: VersionedTable, cells: DataFrame) -> DataFrame:
-    """Replace whole series by ``cells``, sorted so that a later lookup of a few series reads little."""
-    return table.upsert(cells.sortWithinPartitions("series_id"), by=["series_id"])
-
-
-def _dates_by_kind(batch: DataFrame) -> DataFrame:
-    cell = F.col("raw_value")
-    kind = (
-        F.when(cell.isNull() | (cell == MISSING_CELL), "missing")
-        .when(cell_value(cell).isNotNull(), "number")
-        .otherwise("junk")
-    )
-    return (
-        batch.withColumn("kind", kind)
-        .groupBy(DOWNLOAD_KEY)
-        .agg(*(F.collect_set(F.when(F.col("kind") == name, F.col("obs_date"))).alias(name) for name in CELL_KINDS))
-    )
+def _with_listing(downloads: DataFrame, listing: DataFrame, how: str) -> DataFrame:
+    """Join by series. A stateful stream runs without adaptive execution, so a polled series is split by hand."""
+    salted = downloads.withColumn("salt", F.pmod(F.hash("fetched_at"), SALTS))
+    copies = listing.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    return salted.join(copies, ["series_id", "salt"], how).drop("salt")

@@ -9,19 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from macroframe.functions.dates import moment
 from macroframe.parallelism import task_count
-from macroframe.schemas import SCHEMAS
+from macroframe.schemas import POINT_KEY, SCHEMAS
 from macroframe.sources.files import Folder
 from macroframe.sources.tables import read_table
 
 BATCHES = 3
 MIN_ROWS_PER_FILE = 10_000
 
-# When a row of each streamed table arrives.
-ARRIVAL = {
-    "series_files": "fetched_at",
-    "series_observations": "fetched_at",
-    "chat_messages": "logged_at",
-    "user_questions": "asked_at",
+# For each streamed table: when a row arrives, and the columns in which only its copies equal it.
+FEEDS = {
+    "series_files": ("fetched_at", ["file_id"]),
+    "series_observations": ("fetched_at", [*POINT_KEY, "fetched_at"]),
+    "chat_messages": ("logged_at", ["message_id"]),
+    "user_questions": ("asked_at", ["question_id"]),
+}
+
+# State that is never evicted outgrows the heap. So it lives on disk, and a batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -31,8 +39,14 @@ def read_inbox(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> DataStreamWriter:
-    """A writer that calls ``apply(rows, batch_id)`` for every batch and records its progress."""
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    """A writer that calls ``apply(rows, batch_id)`` with the rows that each batch changed, and records its progress.
+
+    The session gets those of the ``STATE_SETTINGS`` that it leaves open.
+    """
+    settings = stream.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
+    return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
 def replay(
@@ -43,25 +57,31 @@ def replay(
     follow: Callable[[DataFrame], DataStreamWriter],
     batches: int = BATCHES,
 ) -> None:
-    """Land a table under ``location`` in batches, in order of arrival, and run the stream after each.
+    """Land the rows of a table that the inbox under ``location`` lacks, in batches and in order of arrival.
 
-    The stream restarts from its checkpoint for every batch. A location takes the table once, as it is at the
-    first call: a later call resumes a stopped replay, and picks up files that have landed in the inbox since.
+    The stream takes in each batch before the next one lands. So a later call resumes a stopped replay, and picks up
+    both the rows added to the table and the files that have landed in the inbox since.
     """
-    folder = Folder(spark, f"{location}/replay/{table}")
-    if not folder.has("waiting"):
-        draft = f"draft-{uuid.uuid4().hex}"
-        _write_batches(read_table(spark, data_dir, table), ARRIVAL[table], batches, folder / draft)
-        folder.rename(draft, "waiting")
-
+    folder, draft = Folder(spark, f"{location}/replay/{table}"), uuid.uuid4().hex
     folder.make("inbox")
-    writer = follow(read_inbox(spark, folder / "inbox", table)).trigger(availableNow=True)
-    waiting = folder.names("batch=", "waiting")
-    for name in waiting:
-        folder.rename(f"waiting/{name}", f"inbox/{name.removeprefix('batch=')}")
-        writer.start().awaitTermination()
-    if not waiting:
-        writer.start().awaitTermination()
+    arrival, identity = FEEDS[table]
+    unseen = read_table(spark, data_dir, table)
+    if folder.names("", "inbox"):
+        landed = spark.read.schema(SCHEMAS[table]).parquet(folder / "inbox", recursiveFileLookup=True)
+        unseen = unseen.join(landed, identity, "left_anti")
+
+    query = follow(read_inbox(spark, folder / "inbox", table)).start()
+    try:
+        _write_batches(unseen, arrival, batches, folder / draft)
+        query.processAllAvailable()
+        for name in folder.names("batch=", draft):
+            folder.rename(f"{draft}/{name}", f"inbox/{draft}-{name.removeprefix('batch=')}")
+            # The first wait may end on a listing that the stream began before the batch had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+        folder.remove(draft)
 
 
 def _write_batches(rows: DataFrame, arrival: str, batches: int, path: str) -> None:

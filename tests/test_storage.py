@@ -46,13 +46,10 @@ def test_each_upsert_hides_rows_by_its_own_key(table, frame):
     assert rows(table.read()) == [(1, "a"), (1, "b"), (2, "d")]
 
 
-@pytest.mark.parametrize("filter_values", [1, 100])
-def test_a_lookup_finds_current_rows_for_few_and_for_many_values(table, frame, monkeypatch, filter_values):
-    monkeypatch.setattr(versioned, "MAX_FILTER_VALUES", filter_values)
-    table.replace(frame((1, "a"), (2, "b"), (3, "c"), (4, "d")))
-    table.upsert(frame((1, "x")), by=["k"])
-    wanted = frame(*[(k, "") for k in (1, 1, 2, 3, 9)])
-    assert rows(table.lookup(wanted, "k")) == [(1, "x"), (2, "b"), (3, "c")]
+def test_a_quarantine_keeps_what_earlier_runs_refused_and_each_row_once(spark, location, frame):
+    versioned.quarantine(frame((1, None), (2, "b")), location, "q")
+    versioned.quarantine(frame((1, None), (3, "c")), location, "q")
+    assert rows(VersionedTable(spark, f"{location}/quarantine/q").read()) == [(1, None), (2, "b"), (3, "c")]
 
 
 def test_columns_are_written_by_name(table, frame):
@@ -93,7 +90,8 @@ def test_only_files_of_the_same_run_are_deleted(spark, location, table, frame):
     later.replace(frame((1, "draft")))
     later.replace(frame((1, "final")))
 
-    assert later.discard_superseded() == table.paths
+    later.discard_superseded()
+    assert later.superseded() == table.paths
     assert sorted(path.name for path in Path(location, "t").iterdir()) == ["version=1", "version=3"]
     assert rows(later.read()) == [(1, "final")]
 

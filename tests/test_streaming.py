@@ -10,7 +10,9 @@ import pytest
 
 from macroframe import oracles
 from macroframe.defaults import TODAY
+from macroframe.operators.series import in_load_range
 from macroframe.schemas import INDICATORS
+from macroframe.sources import versioned
 from macroframe.sources.tables import read_table
 from macroframe.streaming import chat, downloads, routes
 from macroframe.streaming.replay import read_inbox
@@ -27,7 +29,7 @@ def streams(spark, awkward):
         "stream_series_files": (
             "series_files",
             "series_values",
-            partial(downloads.follow_series_files, catalog=catalog, today=TODAY),
+            partial(downloads.follow_series_files, catalog=catalog),
         ),
         "stream_latest_readings": (log, "latest_readings", partial(downloads.follow_latest_readings, today=TODAY)),
         "stream_indicator_table": (
@@ -71,7 +73,8 @@ def test_shuffled_batches_with_a_stop_and_a_redelivery(spark, awkward, streams,
     run()
 
     expected = duckdb_result(oracles.statement(name), awkward)
-    assert_same_rows(read_table(spark, location, output).select(expected.column_names), expected)
+    stored = read_table(spark, location, output).select(expected.column_names)
+    assert_same_rows(in_load_range(stored, TODAY) if output == "series_values" else stored, expected)
 
 
 def test_a_stopped_replay_resumes_and_a_withdrawn_figure_gives_way(spark, tables, location):
@@ -103,3 +106,46 @@ def test_a_late_message_joins_two_histories(spark, tables):
     turns = [message(1, 0, "human", "a"), message(2, 1000, "human", "c"), message(3, 500, "ai", "b", delay=10**6)]
     remembered = chat.stream_chat_memory(spark, tables(chat_messages=turns))
     assert rows(remembered, "message_id", "history") == [(1, ""), (2, "Human: a\nAI: b"), (3, "Human: a")]
+
+
+@pytest.mark.parametrize(
+    ("job", "measure", "later"),
+    [
+        (downloads.stream_series_files, "value", [(day(0), 1), (day(1), 2)]),
+        (downloads.stream_indicator_table, "icsa", [(day(0), 1), (day(1), 2)]),
+        (downloads.stream_latest_readings, "value", [(day(1), 2)]),
+    ],
+)
+def test_a_row_dated_after_the_first_day_appears_once_that_day_comes(spark, tables, location, job, measure, later):
+    data_dir = tables(
+        series_catalog=[(1, 1, INDICATORS.name, "ICSA", 3)],
+        series_observations=download(1, {0: 1, 1: 2}),
+        series_files=[(1, 1, at(0), f"DATE,ICSA\n{day(0)},1\n{day(1)},2")],
+    )
+    assert rows(job(spark, data_dir, location, today=day(0)), "obs_date", measure) == [(day(0), 1)]
+    assert rows(job(spark, data_dir, location, today=day(1)), "obs_date", measure) == later
+
+
+def test_rows_added_to_the_table_are_taken_in_by_the_next_run(spark, tables, location):
+    for count in (1, 3):
+        data_dir = tables(user_questions=[(n, 1, None, at(-n)) for n in range(count)])
+        routed = routes.stream_route_questions(spark, data_dir, location, batches=1)
+        assert rows(routed, "question_id") == [(n,) for n in range(count)]
+
+
+def test_a_batch_costs_what_it_touches_and_old_versions_do_not_pile_up(spark, tables, tmp_path, location, monkeypatch):
+    # Chat turns made up for the test.
+    monkeypatch.setattr(versioned, "MAX_UPSERTS", 3)
+    crowd = [message(n, 0, "ai", "hello", f"s{n}") for n in range(2000)]
+    (inbox := tmp_path / "inbox").mkdir()
+    writer = chat.follow_chat_memory(read_inbox(spark, str(inbox), "chat_messages"), location)
+    touched, written = [], []
+    for number, batch in enumerate([crowd, *([message(-n, n, "human", "more", "s7")] for n in range(1, 7))]):
+        shutil.copy(f"{tables(chat_messages=batch)}/chat_messages.parquet", inbox / f"{number}.parquet")
+        (query := writer.trigger(availableNow=True).start()).awaitTermination()
+        touched.append({operator.numRowsUpdated for operator in query.lastProgress.stateOperators})
+        newest = versioned.VersionedTable(spark, f"{location}/message_histories").paths[-1]
+        written.append(spark.read.parquet(newest).count())
+
+    assert touched == [{2000}] + [{1}] * 6 and written == [2000] + [1] * 6
+    assert len(list(Path(location, "message_histories").glob("*/_SUCCESS"))) <= 4
