@@ -47,21 +47,14 @@ def expire_sessions(
     return summaries.withColumn("is_live", F.col("expires_at") >= moment(now))
 
 
-def purge(memory: VersionedTable, now: datetime, ttl: int) -> None:
-    """Drop every history that expired before ``now``.
-
-    The live messages are committed before any file is deleted, so a stop loses none of them.
-    """
-    messages = memory.read()
+def _live_messages(messages: DataFrame, now: datetime, ttl: int) -> DataFrame:
     live = (
         histories.summarize_histories(messages, ttl)
         .where(F.col("expires_at") >= moment(now))
         .groupBy("session_id")
         .agg(F.min("started_at").alias("live_since"))
     )
-    memory.replace(skew_join(messages, live, "session_id").where(F.col("sent_at") >= F.col("live_since")))
-    for path in memory.discard_superseded():
-        log.warning("%s, written by an earlier run, is no longer read and can be deleted", path)
+    return skew_join(messages, live, "session_id").where(F.col("sent_at") >= F.col("live_since"))
 
 
 def purge_expired_messages(
@@ -71,12 +64,19 @@ def purge_expired_messages(
     now: datetime = NOW,
     ttl: int = HISTORY_TTL_SECONDS,
 ) -> DataFrame:
-    """Store the messages sent up to ``now``, delete the expired histories, whole, and return what remains."""
+    """Make the stored memory the histories that are live at ``now``, whole, and return it.
+
+    Expired messages are dropped before anything is written, in the same commit that stores the live ones. So a stop
+    neither loses a live message nor brings back an expired one, and purging again writes nothing. The files of an
+    earlier run are not deleted but named in a warning; ``VersionedTable.superseded`` lists them.
+    """
     memory = VersionedTable(spark, f"{job_folder(spark, location)}/chat_memory", MESSAGE_SCHEMA)
     sent = read_messages(spark, data_dir).where(F.col("sent_at") <= moment(now))
-    memory.append(sent.join(memory.read(), "message_id", "left_anti"))
-    purge(memory, now, ttl)
-    return memory.read()
+    known = memory.read().unionByName(sent.join(memory.read(), "message_id", "left_anti"))
+    live = memory.replace_if_changed(_live_messages(known, now, ttl))
+    for path in memory.superseded():
+        log.warning("%s is no longer read; delete it to be rid of the expired messages in it", path)
+    return live
 
 
 def chat_transcript(spark: SparkSession, data_dir: str) -> DataFrame:

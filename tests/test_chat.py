@@ -1,15 +1,17 @@
 """Chat memory, prompts and completions. All chat turns here are made up for the tests."""
 
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from macroframe import oracles
-from macroframe.operators.inference import CallPolicy
+from macroframe.operators.inference import CallPolicy, NamedModel
 from macroframe.plans.chat import memory, prompts
 from macroframe.sources.tables import read_table
+from macroframe.sources.versioned import VersionedTable
 from tests.building import at, axis, message, rows, stop_before_commit
 from tests.comparison import assert_same_rows, duckdb_result
 
@@ -58,17 +60,23 @@ def test_the_log_takes_each_message_once_and_a_late_one_in_its_place(spark, tabl
     assert rows(refused, "message_id", "reason") == [(2, "unknown_type"), (3, "not_a_json_object")]
 
 
-def test_purging_removes_expired_text_from_the_files(spark, tables, location):
+def test_purging_never_writes_expired_text_and_a_repeat_writes_nothing(spark, tables, location):
+    def on_disk():
+        files = Path(location).rglob("*.parquet")
+        return sorted(text for file in files for text in pq.ParquetFile(file).read()["content"].to_pylist())
+
     turns = [message(1, 0, "ai", "old"), message(2, 700, "ai", "a"), message(3, 1300, "ai", "b")]
-    data_dir = tables(chat_messages=turns)
-    memory.purge_expired_messages(spark, data_dir, location, now=at(1900))
-    on_disk = [pq.ParquetFile(file).read()["content"].to_pylist() for file in Path(location).rglob("*.parquet")]
-    assert sorted(sum(on_disk, [])) == ["a", "b"]
+    data_dir = tables(chat_messages=[*turns, message(4, 1901, "ai", "new")])
+    for _ in range(2):
+        live = memory.purge_expired_messages(spark, data_dir, location, now=at(1900))
+        assert on_disk() == ["a", "b"]
 
-    with stop_before_commit("chat_memory", skip=1):
-        memory.purge_expired_messages(spark, data_dir, location, now=at(1900))
-    assert {("a",), ("b",)} <= set(rows(read_table(spark, location, "chat_memory"), "content"))
-    assert rows(memory.purge_expired_messages(spark, data_dir, location, now=at(1900)), "content") == [("a",), ("b",)]
+    with stop_before_commit("chat_memory"):
+        memory.purge_expired_messages(spark, data_dir, location, now=at(1901))
+    assert rows(read_table(spark, location, "chat_memory"), "content") == rows(live, "content") == [("a",), ("b",)]
+    assert rows(memory.purge_expired_messages(spark, data_dir, location, now=at(1901)), "content") == [("new",)]
+    left_over = VersionedTable(spark, f"{location}/chat_memory").superseded()
+    assert [Path(path).name for path in left_over] == ["version=2", "version=1"]
 
 
 def test_header_and_template_are_parameters(spark, tables):
@@ -121,3 +129,30 @@ def test_a_turn_is_answered_once_and_logged_whole(spark, tables, location, calls
     assert rows(memory.chat_transcript(spark, location), "transcript") == [
         ("System: hello\nHuman: one\nAI: one at 0.0\nHuman: two\nAI: two at 0.0",)
     ]
+
+
+def test_completions_are_reused_only_for_the_same_model(spark, tables, location):
+    def model(prompt, temperature, reply):
+        return reply
+
+    def completion(chosen):
+        return prompts.complete_prompts(spark, data_dir, location, chosen).first().completion
+
+    data_dir = tables(user_questions=asked("a"))
+    assert [completion(partial(model, reply=reply)) for reply in "AB"] == ["A", "B"]
+    assert [completion(NamedModel("v1", partial(model, reply=reply))) for reply in "CD"] == ["C", "C"]
+
+
+def test_a_later_turn_sees_newly_logged_messages_but_not_other_turns(spark, tables, location):
+    def echo(prompt, temperature):
+        return prompt
+
+    first = [message(1, 0, "system", "hello")]
+    prompts.answer_chat_turns(spark, tables(user_questions=asked("one"), chat_messages=first), location, echo)
+    data_dir = tables(user_questions=asked("one", "two"), chat_messages=[*first, message(2, 1.5, "ai", "late")])
+    logged = prompts.answer_chat_turns(spark, data_dir, location, echo)
+
+    expected = "Tools: Search, SQL\n\nBegin!\n\nSystem: hello\nAI: late\nQuestion: two\n "
+    assert rows(logged.where("question_id = 2 AND role = 'ai'"), "content") == [(expected,)]
+    assert rows(prompts.assemble_prompts(spark, data_dir))[1] == (2, expected)
+    assert rows(memory.chat_transcript(spark, location), "message_count") == [(6,)]
