@@ -3,9 +3,9 @@
 from macroframe.plans.assistant import chat_agent, routing, sql_agent, text_to_sql
 from macroframe.plans.chat import memory, prompts
 from macroframe.plans.learning import contraction, curves, forecast, questions
-from macroframe.plans.loading import exports, groups, refresh, staged, warehouse
+from macroframe.plans.loading import database, exports, groups, refresh, staged, warehouse
 from macroframe.plans.reports import adhoc, cycles, measures, named, sketches, yields
-from macroframe.plans.retrieval import curation, keyword_search, similarity, vector_table
+from macroframe.plans.retrieval import curation, keyword_search, similarity, starters, vector_table
 from macroframe.plans.series import preparation, quality, revisions
 from macroframe.streaming import chat, downloads, routes
 
@@ -23,7 +23,8 @@ _ALL = (
     staged.upsert_staged_rows,
     exports.write_staging_csv,
     exports.write_date_partitioned,
-    exports.copy_to_database,
+    database.copy_to_database,
+    database.sync_database,
     # Series
     preparation.clean_values,
     preparation.current_observations,
@@ -79,6 +80,8 @@ _ALL = (
     vector_table.embed_texts,
     vector_table.build_vector_table,
     vector_table.upsert_vector_table,
+    vector_table.search_vector_table,
+    starters.seed_examples,
     similarity.knn_join,
     similarity.knn_join_approx,
     similarity.knn_one_collection,

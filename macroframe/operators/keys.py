@@ -1,4 +1,4 @@
-"""Primary keys, which Parquet cannot enforce by itself."""
+"""Primary keys, which Parquet cannot enforce by itself, and lookups by key."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from macroframe.parallelism import skew_join
 
+# The most 64-bit words that the bitmap of ``probably_among`` has (4 MB).
+BITMAP_WORDS = 1 << 19
+
 
 class PrimaryKeyError(ValueError):
     """Rows that were about to be stored have a null or repeated key."""
@@ -35,3 +38,16 @@ def mark_stored(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame
     """
     found = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
     return skew_join(rows, found.withColumn("is_stored", F.lit(True)), key, "left").fillna({"is_stored": False})
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that it has in ``wanted``, and a few others, without shuffling them.
+
+    What is broadcast is a bitmap of the values' hashes, of bounded size. With a million values it lets 3 % of the
+    other rows through; with more it grows less selective, but never loses a row.
+    """
+    hashed = F.xxhash64(column)
+    word, bit = F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from macroframe.defaults import LOAD_START
 from macroframe.functions.numbers import cell_value
 from macroframe.functions.spline import values_on
+from macroframe.operators.keys import probably_among
 from macroframe.parallelism import spread_by
 from macroframe.schemas import POINT_KEY
 
@@ -39,12 +40,13 @@ def observations_of(downloads: DataFrame) -> DataFrame:
     return newest_values(parse_cells(downloads)).drop("fetched_at")
 
 
-def newest_values_of(members: DataFrame, cells: DataFrame) -> DataFrame:
+def newest_values_of(members: DataFrame, downloads: DataFrame) -> DataFrame:
     """``newest_values`` of only the series in ``members``.
 
-    Joining the log itself would send a polled series to one task. So the join is stated after the
-    aggregation, and Spark moves it down to the scan only if the members are few enough to broadcast.
+    Joining the log itself would send a polled series to one task. So other series are filtered out at the scan,
+    before any cell is parsed, and the exact join comes after the aggregation.
     """
+    cells = parse_cells(probably_among(downloads, members, "series_id"))
     return newest_values(cells).join(members.select("series_id"), "series_id", "left_semi")
 
 

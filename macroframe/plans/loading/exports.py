@@ -1,4 +1,4 @@
-"""Copies of a daily table for other consumers: staging CSV, year folders and a relational database."""
+"""Copies of a daily table for other consumers: staging CSV and year folders."""
 
 from datetime import date
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macroframe.schemas import DAY_KEY, PRODUCTION, YIELDS, DailyTable
 from macroframe.sources.by_year import YearFolders
-from macroframe.sources.jdbc import Database, DatabaseTable, default_database
 from macroframe.sources.scratch import job_folder
 from macroframe.sources.staging_csv import StagingFolder
 from macroframe.sources.tables import read_daily
@@ -32,22 +31,3 @@ def write_date_partitioned(
     folders = YearFolders(spark, f"{job_folder(spark, location)}/{table.name}_by_year")
     folders.write(read_daily(spark, data_dir, table))
     return folders.lookup(first, last).select(*DAY_KEY, "obs_year", *table.measures)
-
-
-def copy_to_database(
-    spark: SparkSession,
-    data_dir: str,
-    database: Database | None = None,
-    table: DailyTable = YIELDS,
-    runs: int = 2,
-) -> DataFrame:
-    """Write a table to a relational database and return it as read back from there.
-
-    The write is made ``runs`` times; any after the first find every key present and add nothing. Without
-    ``database``, the session's settings name one (see ``default_database``).
-    """
-    target = DatabaseTable(spark, database or default_database(spark), table)
-    for _ in range(runs):
-        target.create()
-        target.insert_missing(read_daily(spark, data_dir, table))
-    return target.read()

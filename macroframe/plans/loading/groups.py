@@ -1,11 +1,10 @@
 """Loads of the daily tables, from the download log or from landed files.
 
-A new observation moves the spline and so revises earlier days, which rules out appending. The log holds
-everything ever fetched, so a load from it replaces a table. Files may cover only some areas or years, so a
-load from them replaces just the days it has. Either is safe to repeat.
+A new observation moves the spline and so revises earlier days, which rules out appending. The log and the
+table of landed files hold everything fetched, so a load from them replaces a table. A folder holds only the latest
+downloads, so a load from it replaces the groups that it touches. Each is safe to repeat.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -13,31 +12,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.defaults import TODAY
-from macroframe.operators.keys import require_primary_key
+from macroframe.defaults import TODAY, run_date
+from macroframe.operators.embedding import hashed_token_model
+from macroframe.operators.keys import probably_among, require_primary_key
 from macroframe.operators.panel import wide_panels
 from macroframe.operators.ranking import latest
 from macroframe.operators.reshape import summarize_measures, union_all
-from macroframe.operators.series import in_load_range, newest_values_of, parse_cells
+from macroframe.operators.series import in_load_range, newest_values_of
 from macroframe.parallelism import concurrently, spread
-from macroframe.plans.loading.warehouse import Warehouse
-from macroframe.schemas import DAILY_TABLES, DAY_KEY, POINT_KEY, PRODUCTION, YIELDS, DailyTable
+from macroframe.plans.loading.warehouse import Warehouse, load_each
+from macroframe.plans.retrieval.starters import add_starters
+from macroframe.schemas import DAILY_TABLES, DAY_KEY, GROUP_KEY, POINT_KEY, PRODUCTION, YIELDS, DailyTable
 from macroframe.sources.download_folder import read_download_folder, us_business_cycles
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.series_files import CELL_VERSION, classify_files, good_cells, parse_lines, refused_lines
 from macroframe.sources.staging_csv import StagingFolder
-from macroframe.sources.tables import read_table
-from macroframe.sources.versioned import quarantine
+from macroframe.sources.tables import queryable_tables, read_table
+from macroframe.sources.versioned import VersionedTable, quarantine
 
-log = logging.getLogger(__name__)
-
-
-class LoadFailed(RuntimeError):
-    """Some tables could not be loaded and keep their old rows; all others were loaded."""
-
-    def __init__(self, errors: dict[str, Exception]):
-        super().__init__("; ".join(f"{name}: {error}" for name, error in errors.items()))
-        self.errors = errors
+CELL_SCHEMA = "series_id bigint, obs_date date, value double"
 
 
 def load_groups(
@@ -67,18 +60,30 @@ def load_groups(
 
 
 def load_download_folder(
-    spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY
+    spark: SparkSession, data_dir: str, location: str | None = None, today: date | None = None
 ) -> DataFrame:
-    """Load all tables from a folder of ``<TICKER>.csv`` downloads, and summarize what is stored.
+    """Load a folder of ``<TICKER>.csv`` downloads, up to ``today`` or the run date, and return all daily rows.
 
-    This needs no other input: a location without business cycles gets those of the United States.
+    The files' cells are merged into those of earlier loads, and the groups that got any are prepared again from all
+    their cells. So a file that is refused, absent or shorter than before erases nothing.
+
+    This needs no other input: a location without business cycles gets those of the United States, and every area
+    gets the starter examples.
     """
-    warehouse = Warehouse(spark, location)
+    warehouse, today = Warehouse(spark, location), today or run_date()
     if not warehouse.cycles().exists:
         warehouse.set_up(us_business_cycles(spark))
     files, catalog = read_download_folder(spark, data_dir)
-    _load_files(warehouse, files, catalog, DAILY_TABLES, today)
-    return _summarize(warehouse)
+    cells = VersionedTable(spark, f"{warehouse.location}/downloaded_cells", CELL_SCHEMA)
+    arrived = cells.upsert(_newest_cells(classify_files(files, catalog), warehouse.location, today), by=POINT_KEY)
+
+    touched = catalog.join(arrived.select("series_id").distinct(), "series_id").select(GROUP_KEY)
+    members = materialize(catalog.join(touched, GROUP_KEY, "left_semi"))
+    panels = wide_panels(probably_among(cells.read(), members, "series_id"), members, DAILY_TABLES)
+    _store_tables(spark, panels, lambda table, days: warehouse.daily(table).upsert(days, by=["area_id"]))
+
+    add_starters(queryable_tables(spark, warehouse.location), warehouse.location, hashed_token_model(), today)
+    return union_all(warehouse.daily(t).read().select(F.lit(t.name).alias("target_table"), "*") for t in DAILY_TABLES)
 
 
 def load_production(spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY) -> DataFrame:
@@ -96,20 +101,17 @@ def read_series(spark: SparkSession, data_dir: str, location: str | None = None,
 
 
 def load_yield_files(spark: SparkSession, data_dir: str, location: str | None = None, today: date = TODAY) -> DataFrame:
-    """Load the yield table from landed downloads; for each series and date the last line fetched counts."""
+    """Make the yield table what the landed downloads give; for each series and date the last line fetched counts."""
     warehouse = Warehouse(spark, location)
     files, catalog = (read_table(spark, data_dir, name) for name in ("series_files", "series_catalog"))
-    _load_files(warehouse, spread(files), catalog, [YIELDS], today)
+    relevant = classify_files(spread(files), catalog).where(_belongs_to([YIELDS]) | F.col("target_table").isNull())
+    panels = wide_panels(_newest_cells(relevant, warehouse.location, today), catalog, [YIELDS])
+    _store_tables(spark, panels, lambda table, days: warehouse.daily(table).replace(days))
     return warehouse.daily(YIELDS).read()
 
 
-def _load_files(
-    warehouse: Warehouse, files: DataFrame, catalog: DataFrame, tables: Sequence[DailyTable], today: date
-) -> None:
-    relevant = classify_files(files, catalog).where(_belongs_to(tables) | F.col("target_table").isNull())
-    cells = _read_files(relevant, warehouse.location, today)
-    panels = wide_panels(latest(cells, POINT_KEY, CELL_VERSION), catalog, tables)
-    _store_tables(files.sparkSession, panels, lambda table, days: warehouse.daily(table).upsert(days, by=DAY_KEY))
+def _newest_cells(classified: DataFrame, location: str, today: date) -> DataFrame:
+    return latest(_read_files(classified, location, today), POINT_KEY, CELL_VERSION)
 
 
 def _belongs_to(tables: Sequence[DailyTable]) -> Column:
@@ -119,19 +121,10 @@ def _belongs_to(tables: Sequence[DailyTable]) -> Column:
 def _store_tables(
     spark: SparkSession, panels: dict[DailyTable, DataFrame], write: Callable[[DailyTable, DataFrame], DataFrame]
 ) -> None:
-    """Check and write the tables side by side, and raise ``LoadFailed`` at the end if any of them failed."""
-    errors = {}
-
     def load(table: DailyTable) -> None:
-        try:
-            write(table, require_primary_key(panels[table], DAY_KEY))
-        except Exception as error:
-            log.exception("could not load %s", table.name)
-            errors[table.name] = error
+        write(table, require_primary_key(panels[table], DAY_KEY))
 
-    concurrently(spark, [partial(load, table) for table in panels])
-    if errors:
-        raise LoadFailed(errors)
+    load_each(spark, {table.name: partial(load, table) for table in panels})
 
 
 def _read_files(classified: DataFrame, location: str, today: date) -> DataFrame:
@@ -145,7 +138,7 @@ def _panels_from_log(
 ) -> dict[DailyTable, DataFrame]:
     members = read_table(spark, data_dir, "series_catalog").where(_belongs_to(tables))
     downloads = in_load_range(read_table(spark, data_dir, "series_observations"), today)
-    return wide_panels(newest_values_of(members, parse_cells(downloads)), members, tables)
+    return wide_panels(newest_values_of(members, downloads), members, tables)
 
 
 def _summarize(warehouse: Warehouse) -> DataFrame:

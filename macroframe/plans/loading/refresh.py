@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macroframe.defaults import TODAY
 from macroframe.functions.dates import moment
 from macroframe.operators.panel import long_panel
-from macroframe.operators.series import in_load_range, newest_values_of, parse_cells
+from macroframe.operators.series import in_load_range, newest_values_of
 from macroframe.parallelism import never_broadcast
 from macroframe.schemas import GROUP_KEY, POINT_KEY
 from macroframe.sources.scratch import job_folder, materialize
@@ -47,7 +47,7 @@ class StoredPanel:
             return self.read().where(F.lit(False))
 
         members = catalog.join(changed, GROUP_KEY, "left_semi")
-        observations = newest_values_of(members, parse_cells(downloads))
+        observations = newest_values_of(members, downloads)
         rows = self._panel.upsert(long_panel(observations, members), by=GROUP_KEY)
         self._progress.upsert(changed, by=GROUP_KEY)
         return rows

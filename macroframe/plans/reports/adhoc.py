@@ -10,6 +10,7 @@ from macroframe.functions.numbers import to_number
 from macroframe.operators.adhoc_sql import first_rows, read_only_query
 from macroframe.operators.reshape import union_all
 from macroframe.schemas import DAILY_TABLES, DAY_KEY
+from macroframe.sources.jdbc import Database, database_tables
 from macroframe.sources.tables import queryable_tables, read_table
 
 TABLE_KEYS = {**{table.name: DAY_KEY for table in DAILY_TABLES}, "business_cycles": ["cycle_id"]}
@@ -23,20 +24,36 @@ DEEPEST_INVERSIONS = """
 """
 
 
-def query_capped(spark: SparkSession, data_dir: str, sql: str = DEEPEST_INVERSIONS, cap: int = ROW_CAP) -> DataFrame:
-    """The first ``cap`` rows of a read-only query on the stored tables; other statements are refused."""
-    return first_rows(read_only_query(spark, sql, queryable_tables(spark, data_dir)), cap)
+def query_capped(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str = DEEPEST_INVERSIONS,
+    cap: int = ROW_CAP,
+    database: Database | None = None,
+) -> DataFrame:
+    """The first ``cap`` rows of a read-only query on the stored tables, or on those of a ``database``.
+
+    Other statements are refused.
+    """
+    if database:
+        tables = {name: table.read() for name, table in database_tables(spark, database).items()}
+    else:
+        tables = queryable_tables(spark, data_dir)
+    return first_rows(read_only_query(spark, sql, tables), cap)
 
 
-def describe_tables(spark: SparkSession, data_dir: str, samples: int = 3) -> DataFrame:
-    """The columns and types of the queryable tables as found in their files, with their first rows.
+def describe_tables(
+    spark: SparkSession, data_dir: str, samples: int = 3, database: Database | None = None
+) -> DataFrame:
+    """The columns and types of the queryable tables as found in their files or a ``database``, with their first rows.
 
     There is one row per column and sample. An empty table has a single, null sample numbered 0.
     """
-    tables = union_all(
-        _sample(read_table(spark, data_dir, name, declared=False), name, key, samples)
-        for name, key in TABLE_KEYS.items()
-    )
+    if database:
+        found = [(table.read(), name, table.key) for name, table in database_tables(spark, database).items()]
+    else:
+        found = [(read_table(spark, data_dir, name, declared=False), name, key) for name, key in TABLE_KEYS.items()]
+    tables = union_all(_sample(*table, samples) for table in found)
     cell = F.from_json("sample.json", "map<string, string>")[F.col("column_name")]
     is_number = F.col("data_type") == "double"
     return (

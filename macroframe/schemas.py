@@ -73,6 +73,10 @@ YIELDS = DailyTable("yield_curve_prices", MATURITIES, MATURITIES)
 PRODUCTION = DailyTable("production_data", PRODUCTION_MEASURES, PRODUCTION_FETCH_ORDER)
 DAILY_TABLES = (INDICATORS, YIELDS, PRODUCTION)
 
+NUMBERED_CYCLES = (
+    "area_id bigint, cycle_no int, peak_month date, trough_month date, start_date date, end_date date, phase string"
+)
+
 SCHEMAS = {
     **{table.name: table.schema for table in DAILY_TABLES},
     "business_cycles": (

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroframe.parallelism import never_broadcast
 from macroframe.schemas import CONTRACTION, DAILY_TABLES, EXPANSION, SCHEMAS
 from macroframe.session import small_table
 
@@ -36,27 +37,32 @@ def read_download_folder(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     """``series_files`` and a ``series_catalog`` that lists all measures for every area with a file.
 
     The files are ``<path>/area_id=<id>/<TICKER>.csv``, or ``<path>/<TICKER>.csv`` for the United States
-    alone. A file counts as fetched when it was last modified.
+    alone. The folder has one file per series, so no time of fetching is needed to choose among them.
     """
     found = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv")
-    area_id = F.col("area_id") if "area_id" in found.columns else F.lit(UNITED_STATES)
-    found = found.withColumns(
-        {"area_id": area_id.cast("bigint"), "ticker": F.regexp_extract("path", r"([^/]*)\.csv$", 1)}
-    )
-    files = found.select(
-        F.xxhash64("path").alias("file_id"),
+    # Spark lists empty files but does not read them, and they too have to be refused.
+    names = small_table(spark, ([name] for name in found.inputFiles()), "path string").select(_identity())
+    texts = found.select(*_identity(), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    files = names.join(never_broadcast(texts), names.columns, "left").select(
+        F.xxhash64(*names.columns).alias("file_id"),
         _series_id(),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        "csv_text",
     )
     listed = [
         F.named_struct(F.lit("target_table"), F.lit(table.name), F.lit("ticker"), F.lit(ticker))
         for table in DAILY_TABLES
         for ticker in table.tickers
     ]
-    catalog = found.select("area_id").distinct().select("area_id", F.inline(F.array(*listed)))
+    catalog = names.select("area_id").distinct().select("area_id", F.inline(F.array(*listed)))
     return files, catalog.select(_series_id(), "*")
 
 
+def _identity() -> list[Column]:
+    area_id = F.regexp_extract("path", r"/area_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
+    ticker = F.regexp_extract("path", r"([^/]*)\.csv$", 1)
+    return [F.coalesce(area_id, F.lit(UNITED_STATES)).alias("area_id"), ticker.alias("ticker")]
+
+
 def _series_id() -> Column:
     return F.xxhash64("area_id", "ticker").alias("series_id")

@@ -1,4 +1,4 @@
-"""Daily tables in a relational database, written and read by many connections at once."""
+"""The four tables in a relational database, written and read by many connections at once."""
 
 import logging
 import uuid
@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
-from macroframe.schemas import DAY_KEY, DailyTable
+from macroframe.schemas import DAILY_TABLES, DAY_KEY, NUMBERED_CYCLES
 from macroframe.session import runs_locally
+from macroframe.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,52 +49,98 @@ def default_database(spark: SparkSession) -> Database:
 
 
 class DatabaseTable:
-    """One daily table in a database, with (area, date) as its primary key."""
+    """A table with a primary key that begins with ``area_id``.
 
-    def __init__(self, spark: SparkSession, database: Database, table: DailyTable):
-        self._spark, self._database, self._table = spark, database, table
+    Tasks cannot share a transaction. So they fill a staging table, from which one commit changes the table.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType, key: list[str]):
+        self._spark, self._database, self._name, self._schema, self.key = spark, database, name, schema, key
 
-    def create(self) -> None:
+    def create(self) -> "DatabaseTable":
         """Create the table if it is absent. Spark's own ``CREATE TABLE`` cannot declare a key."""
-        measures = "".join(f"{name} DOUBLE PRECISION, " for name in self._table.measures)
-        columns = f"area_id BIGINT NOT NULL, obs_date DATE NOT NULL, {measures}PRIMARY KEY (area_id, obs_date)"
+        sql = self._spark._jvm.org.apache.spark.sql
+        dialect, columns = sql.jdbc.JdbcDialects.get(self._database.url), []
+        for column in self._schema:
+            spark_type = self._spark._jsparkSession.parseDataType(column.dataType.json())
+            data_type = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(spark_type, dialect)
+            required = " NOT NULL" if column.name in self.key else ""
+            columns.append(f"{column.name} {data_type.databaseTypeDefinition()}{required}")
         with closing(self._connect()) as connection:
             catalog = connection.getMetaData()
-            name = self._table.name.upper() if catalog.storesUpperCaseIdentifiers() else self._table.name
-            if not catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next():
-                connection.createStatement().executeUpdate(f"CREATE TABLE {name} ({columns})")
+            name = self._name.upper() if catalog.storesUpperCaseIdentifiers() else self._name
+            exists = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+        if not exists:
+            self._commit([f"CREATE TABLE {name} ({', '.join(columns)}, PRIMARY KEY ({', '.join(self.key)}))"])
+        return self
 
     def read(self) -> DataFrame:
-        """The table, read in ranges of areas, which the primary key's index serves."""
-        bounds = f"SELECT MIN(area_id) AS lowest, MAX(area_id) AS highest FROM {self._table.name}"
+        """The table, read in ranges of areas, which the primary key's index serves.
+
+        Some databases cannot compare the type that they keep text in, so Spark filters a table with text itself.
+        """
+        bounds = f"SELECT MIN(area_id) AS lowest, MAX(area_id) AS highest FROM {self._name}"
         lowest, highest = self._load(query=bounds).first()
         rows = self._load(
-            dbtable=self._table.name,
+            dbtable=self._name,
             partitionColumn="area_id",
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self._database.connections,
+            pushDownPredicate=all(column.dataType != StringType() for column in self._schema),
         )
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Insert the rows whose key the table lacks, so that a rerun adds nothing.
-
-        Each task is one transaction. If an executor is lost just after its commit, the repeated task
+        """Insert the rows whose key the table lacks."""
+        self._apply(rows.join(self.read().select(self.key), self.key, "left_anti"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put rows in place of those with their key, or add them. Only rows that differ are sent."""
+        same_key = " AND ".join(f"staged.{name} = {self._name}.{name}" for name in self.key)
+        revised = f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {{staging}} staged WHERE {same_key})"
+        self._apply(rows.select(self._schema.names).subtract(self.read()), revised)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._apply(rows, f"DELETE FROM {self._name}")
+
+    def _apply(self, rows: DataFrame, *deletions: str) -> None:
+        rows = materialize(rows.select(self._schema.names))
+        name = f"{self._name}_{uuid.uuid4().hex[:8]}"
+        staging = DatabaseTable(self._spark, self._database, name, self._schema, self.key).create()
+        try:
+            staging._fill(rows)
+            columns = ", ".join(self._schema.names)
+            insertion = f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {name}"
+            self._commit([*(sql.format(staging=name) for sql in deletions), insertion])
+        finally:
+            self._commit([f"DROP TABLE {name}"])
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Each task is one transaction. If an executor is lost just after its commit, the repeated task
         runs into the primary key; the next attempt starts from what the table holds by then.
         """
         for attempt in range(1, WRITE_ATTEMPTS + 1):
-            missing = rows.join(self.read().select(DAY_KEY), DAY_KEY, "left_anti")
-            in_key_order = missing.repartition("area_id").sortWithinPartitions(DAY_KEY)
+            in_key_order = rows.repartition(self._database.connections, "area_id").sortWithinPartitions(self.key)
             try:
-                in_key_order.write.format("jdbc").options(**self._options()).save(
-                    mode="append", dbtable=self._table.name, numPartitions=self._database.connections
-                )
+                in_key_order.write.format("jdbc").options(**self._options()).save(mode="append", dbtable=self._name)
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == WRITE_ATTEMPTS:
                     raise
-                log.warning("attempt %d to write %s failed; trying again", attempt, self._table.name)
+                log.warning("attempt %d to write %s failed; trying again", attempt, self._name)
+                rows = rows.join(self.read().select(self.key), self.key, "left_anti")
+
+    def _commit(self, statements: list[str]) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    connection.createStatement().executeUpdate(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _options(self) -> dict[str, str]:
         batches = {"batchsize": ROWS_PER_BATCH, "fetchsize": ROWS_PER_BATCH}
@@ -106,3 +154,13 @@ class DatabaseTable:
         for name, value in self._database.properties.items():
             settings.setProperty(name, value)
         return self._spark._jvm.java.sql.DriverManager.getConnection(self._database.url, settings)
+
+
+def database_tables(spark: SparkSession, database: Database) -> dict[str, DatabaseTable]:
+    """The three daily tables and the numbered business cycles, by name."""
+    layouts = {table.name: (table.schema, DAY_KEY) for table in DAILY_TABLES}
+    layouts["business_cycles"] = NUMBERED_CYCLES, ["area_id", "cycle_no"]
+    return {
+        name: DatabaseTable(spark, database, name, StructType.fromDDL(schema), key)
+        for name, (schema, key) in layouts.items()
+    }

@@ -5,17 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 
+from macroframe.operators.embedding import hashed_token_model
+from macroframe.plans.assistant.routing import answer_questions
 from macroframe.plans.loading import groups
-from macroframe.plans.loading.exports import copy_to_database, write_date_partitioned, write_staging_csv
+from macroframe.plans.loading.exports import write_date_partitioned, write_staging_csv
 from macroframe.plans.loading.refresh import StoredPanel, refresh_changed_groups
 from macroframe.plans.loading.staged import bulk_load, check_primary_key, upsert_staged_rows
-from macroframe.plans.loading.warehouse import setup_database
+from macroframe.plans.loading.warehouse import LoadFailed, setup_database
 from macroframe.plans.reports.named import longest_expansions
 from macroframe.plans.series.preparation import prepare_daily_panel
 from macroframe.schemas import DAILY_TABLES, INDICATORS, PRODUCTION
-from macroframe.sources.jdbc import default_database
+from macroframe.session import small_table
 from macroframe.sources.staging_csv import StagingFolder
 from macroframe.sources.tables import read_table
 from tests.building import at, day, download, rows, stop_before_commit
@@ -44,7 +45,7 @@ def loaded_values(spark, location):
 
 def test_setup_writes_again_only_when_the_cycles_have_changed(spark, tables, location):
     cycles = [(5, 1, None, None, day(9), None, "Expansion"), (6, 1, None, None, day(9), None, "Expansion")]
-    setup_database(spark, tables(business_cycles=cycles), location, runs=1)
+    setup_database(spark, tables(business_cycles=cycles), location)
     files = set(Path(location).rglob("*"))
     setup_database(spark, tables(business_cycles=cycles[::-1]), location)
     assert set(Path(location).rglob("*")) == files
@@ -73,7 +74,7 @@ def test_a_table_with_a_broken_key_is_not_written(spark, tables, location, monke
     build = groups.wide_panels
     monkeypatch.setattr(groups, "wide_panels", lambda *given: {t: d.union(d) for t, d in build(*given).items()})
     data_dir = tables(series_catalog=CATALOG, series_files=[(1, 2, JULY, "DATE,DGS2\n2023-01-02,1")])
-    with pytest.raises(groups.LoadFailed, match="repeated key"):
+    with pytest.raises(LoadFailed, match="repeated key"):
         groups.load_yield_files(spark, data_dir, location)
     assert not list(Path(location).glob("yield_curve_prices/**/*.parquet"))
 
@@ -92,14 +93,37 @@ def test_a_folder_of_downloads_becomes_a_queryable_location(spark, tmp_path, loc
     assert rows(read_table(spark, location, "quarantine/series_files"), "reason") == [("bad_header",)]
     assert rows(longest_expansions(spark, location), "place", "duration_days") == [(1, 3897), (2, 2221), (3, 709)]
 
+    asked = [(1, area_id, "which expansions lasted longest")]
+    questions = small_table(spark, asked, "question_id long, area_id long, question string")
+    answers = answer_questions(spark, location, questions=questions, embedder=hashed_token_model())
+    assert rows(answers, "query_name", "row_count") == [("longest_expansions", 3)]
 
-def test_a_load_of_files_keeps_the_areas_and_days_that_they_lack(spark, tables, location):
+
+def test_a_load_of_landed_files_replaces_the_table(spark, tables, location):
     catalog = [(area, area, "yield_curve_prices", "DGS2", 5) for area in (1, 2)]
     both = [(area, area, JULY, "DATE,DGS2\n2023-01-02,1\n2023-01-03,1") for area in (1, 2)]
     for files in (both, [(3, 1, JULY, "DATE,DGS2\n2023-01-03,2")]):
         stored = groups.load_yield_files(spark, tables(series_catalog=catalog, series_files=files), location)
-    expected = [(1, day(0), 1), (1, day(1), 2), (2, day(0), 1), (2, day(1), 1)]
-    assert rows(stored, "area_id", "obs_date", "dgs2") == expected
+    assert rows(stored, "area_id", "obs_date", "dgs2") == [(1, day(1), 2)]
+
+
+def test_a_later_folder_revises_days_up_to_the_run_date_and_erases_nothing(spark, tmp_path, location):
+    folders = {
+        "first": {
+            "1/DGS2": "DATE,DGS2\n2024-05-16,1\n2024-05-17,1\n2999-01-01,9",
+            "1/DGS10": "DATE,DGS10\n2024-05-16,4",
+            "2/DGS2": "DATE,DGS2\n2024-05-16,7",
+        },
+        "second": {"1/DGS2": "DATE,DGS2\n2024-05-17,2\n2024-05-18,3", "1/DGS10": ""},
+    }
+    for folder, files in folders.items():
+        for name, text in files.items():
+            (file := tmp_path / folder / f"area_id={name}.csv").parent.mkdir(parents=True, exist_ok=True)
+            file.write_text(text)
+        stored = groups.load_download_folder(spark, str(tmp_path / folder), location)
+    expected = [(1, day(500), 1, 4), (1, day(501), 2, 4), (1, day(502), 3, 4), (2, day(500), 7, None)]
+    assert rows(stored, "area_id", "obs_date", "dgs2", "dgs10") == expected
+    assert rows(read_table(spark, location, "quarantine/series_files"), "reason") == [("empty",)]
 
 
 def test_refused_files_and_bad_lines_are_quarantined(spark, tables, location):
@@ -167,6 +191,9 @@ def test_an_export_loads_back_with_each_series_in_its_own_column(spark, tables,
     row = (7, day(0), 0.1 + 0.2, 1e-300, 12345678.9, None, *map(float, range(5, 13)))
     write_staging_csv(spark, tables(production_data=[(8, day(0))]), location)
     write_staging_csv(spark, tables(production_data=[row]), location)
+    files = set(Path(location).rglob("*"))
+    write_staging_csv(spark, tables(production_data=[row]), location)
+    assert set(Path(location).rglob("*")) == files
 
     (file,) = Path(StagingFolder(spark, location, PRODUCTION).path).rglob("*.csv")
     (line,) = file.read_text().splitlines()
@@ -212,12 +239,3 @@ def test_writing_one_year_again_leaves_the_others_alone(spark, tables, location)
     revised = tables(yield_curve_prices=[(1, day(1), 2.0)])
     found = write_date_partitioned(spark, revised, location, first=date(2022, 12, 28))
     assert rows(found, "obs_date", "area_id", "dgs1mo") == [(day(-5), 1, 1), (day(-5), 2, 1), (day(1), 1, 2)]
-
-
-def test_the_database_gets_only_missing_rows_and_enforces_the_key(spark, tables):
-    database = default_database(spark)
-    copy_to_database(spark, tables(yield_curve_prices=[(1, day(0), 1.0)]), database, runs=1)
-    copied = copy_to_database(spark, tables(yield_curve_prices=[(1, day(0), 1.0), (2, day(0), None)]), database)
-    assert rows(copied, "area_id", "dgs1mo") == [(1, 1), (2, None)]
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
-        copy_to_database(spark, tables(yield_curve_prices=[(3, day(0))] * 2), database)

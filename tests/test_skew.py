@@ -1,10 +1,13 @@
 """One key holds half the rows and nothing may be broadcast, as on a large cluster: tasks must stay even."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from macroframe.operators.histories import with_history_no
 from macroframe.operators.ranking import running_total
+from macroframe.operators.series import newest_values_of
 from macroframe.parallelism import skew_join
 
 ROWS = 60_000
@@ -43,3 +46,15 @@ def test_histories_are_found_without_gathering_a_session(skewed):
     sent_at = F.expr("timestamp_ntz'2023-01-01' + id * interval 5 seconds").alias("sent_at")
     messages = skewed.select(F.col("id").alias("message_id"), F.col("key").alias("session_id"), sent_at)
     assert_even(with_history_no(messages, ttl=600))
+
+
+def test_only_members_are_parsed_and_a_polled_one_is_reduced_before_it_is_gathered(skewed, capsys):
+    is_member = F.col("series_id") < 100
+    log = skewed.selectExpr("key AS series_id", "date_from_unix_date(int(id % 50)) AS obs_date", "id AS fetched_at")
+    downloads = log.withColumn("raw_value", F.when(is_member, "1").otherwise(F.raise_error("a stranger was parsed")))
+    current = newest_values_of(log.where(is_member).select("series_id"), downloads)
+    assert current.agg(F.sum("value")).first()[0] == 25 + 100 * 5
+
+    current.explain()
+    steps = re.findall(r"Exchange hashpartitioning|partial_max_by|BroadcastHashJoin|Range", capsys.readouterr().out)
+    assert steps[: steps.index("Range")][-3:] == ["Exchange hashpartitioning", "partial_max_by", "BroadcastHashJoin"]
