@@ -14,10 +14,13 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from macroframe.defaults import run_date, run_time
 from macroframe.jobs import JOBS
 from macroframe.schemas import DAILY_TABLES, DailyTable
 from macroframe.session import build_session
 
+CLOCK_OPTIONS = {"today": run_date, "now": run_time}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
@@ -61,9 +64,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"nargs": "+", "type": _reader(get_args(kind)[0])}
     else:
         reading = {"type": _reader(kind)}
-    if isinstance(parameter.default, (int, float, date)):
+    default = argparse.SUPPRESS
+    if parameter.name in CLOCK_OPTIONS:
+        default, reading["help"] = CLOCK_OPTIONS[parameter.name](), "default: by the clock, in UTC"
+    elif isinstance(parameter.default, (int, float, date)):
         reading["help"] = f"default: {parameter.default}"
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **reading)
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, **reading)
 
 
 def _reader(kind: type) -> Callable[[str], object]:

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from macroframe.cli import build_parser, main
+from macroframe.defaults import run_date
 from macroframe.offline_models import digest_model
 from macroframe.schemas import INDICATORS
 from tests.building import day, rows
@@ -14,6 +15,7 @@ def test_options_become_typed_parameters():
     assert parse(["write_staging_csv", "d", "--table", "economic_indicators"]).table is INDICATORS
     assert parse(["complete_prompts", "d", "--model", "macroframe.offline_models:digest_model"]).model is digest_model
     assert parse(["six_month_change", "d", "--overflow"]).overflow is True
+    assert parse(["load_groups", "d"]).today == run_date()
     assert "months" not in parse(["six_month_change", "d"])
     with pytest.raises(SystemExit):
         parse(["write_staging_csv", "d", "--table", "weather"])
