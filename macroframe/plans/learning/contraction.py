@@ -17,8 +17,8 @@ from macroframe.sources.tables import read_daily, read_table
 
 HORIZON_MONTHS = 12
 
-# Inputs are in percentage points; anything beyond this is a data error, not a signal.
-INPUT_LIMIT = 10.0
+# Inputs are in percentage points. Up to about this size they count in full, and beyond it by their logarithm.
+INPUT_SCALE = 5.0
 
 
 def monthly_inputs(yields: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def monthly_inputs(yields: DataFrame, indicators: DataFrame) -> DataFrame:
         100 * F.try_divide(above_trend("indpro"), "indpro"),
         100 * F.try_divide(above_trend("payems"), "payems"),
     ]
-    return months.select(*DAY_KEY, F.transform(F.array(*signals), _bounded).alias("inputs"))
+    return months.select(*DAY_KEY, F.transform(F.array(*signals), _damped).alias("inputs"))
 
 
 def with_labels(months: DataFrame, cycles: DataFrame, known_through: date) -> DataFrame:
@@ -111,6 +111,6 @@ def _with_features(months: DataFrame) -> DataFrame:
     return months.withColumn("features", array_to_vector("inputs"))
 
 
-def _bounded(signal: Column) -> Column:
-    """An unknown signal is neutral, and an extreme one is cut back to the limit."""
-    return F.least(F.greatest(F.coalesce(signal, F.lit(0.0)), F.lit(-INPUT_LIMIT)), F.lit(INPUT_LIMIT))
+def _damped(signal: Column) -> Column:
+    """An unknown signal is neutral. An extreme one keeps its rank without swamping the fit."""
+    return INPUT_SCALE * F.asinh(F.coalesce(signal, F.lit(0.0)) / INPUT_SCALE)
