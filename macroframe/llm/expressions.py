@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from macroframe.functions.arrays import let
+
 
 def unused_name() -> str:
     """A name for a working column that no input can clash with."""
@@ -28,11 +30,6 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals of an array under an associative ``combine``.
 
@@ -50,7 +47,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: Column, width: Callable[[Column], Column] = F.length) -> Column:
-    """The leftmost non-overlapping matches of a pattern as ``(start, end, text)``; it must not match nothing.
+    """The leftmost non-overlapping matches of a pattern as ``(start, end, text)``; none may be empty.
 
     ``width`` measures a piece of the text, by default in code points. Ends are exclusive.
     """

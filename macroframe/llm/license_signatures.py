@@ -26,6 +26,7 @@ def _rules(priority: int, *rows: tuple[str, str, str]) -> list[Signature]:
 
 
 _LICENSE = "licen[sc]e"
+_GPL = f"(?:general public {_LICENSE}|gpl)"
 _V = "(?:version |v ?)?"
 
 # The three commonest notices, word for word.
@@ -185,8 +186,8 @@ _MENTIONS = _rules(
 # Licences that come in versions: the short name, keywords of the full name, the full name and the versions.
 _FAMILIES = (
     ("gpl", "general gnu", f"(?:gnu )?general public {_LICENSE}|gnu gpl", "1 2 3"),
-    ("lgpl", "lesser library gnu", f"(?:gnu )?(?:lesser|library) (?:general public {_LICENSE}|gpl)|gnu lgpl", "2 2.1 3"),
-    ("agpl", "affero gnu", f"(?:gnu )?affero (?:general public {_LICENSE}|gpl)|gnu agpl", "1 3"),
+    ("lgpl", "lesser library gnu", f"(?:gnu )?(?:lesser|library) {_GPL}|gnu lgpl", "2 2.1 3"),
+    ("agpl", "affero gnu", f"(?:gnu )?affero {_GPL}|gnu agpl", "1 3"),
     ("gfdl", "gnu", f"gnu (?:free documentation {_LICENSE}|fdl)", "1.1 1.2 1.3"),
     ("apache", "apache", f"apache(?: software)? {_LICENSE}", "1 1.1 2"),
     ("mpl", "mozilla", f"mozilla public {_LICENSE}", "1 1.1 2"),

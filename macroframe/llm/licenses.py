@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroframe.llm.expressions import constant, let, matches, running, unused_name, whole_text
+from macroframe.functions.arrays import let
+from macroframe.llm.expressions import constant, matches, running, unused_name, whole_text
 from macroframe.llm.license_signatures import SIGNATURES, Signature
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,7 +54,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", signatures: Sequence[Sign
 def _detect(words: Column, signatures: Sequence[Signature]) -> Column:
     """All matches of the rules that pass the keyword gate: by start, then the longest and the highest first."""
     whole_words = "(?<![^ ])(?:{})(?![^ ])"
-    table = [asdict(s) | {"rule": index, "pattern": whole_words.format(s.pattern)} for index, s in enumerate(signatures)]
+    table = [asdict(s) | {"rule": n, "pattern": whole_words.format(s.pattern)} for n, s in enumerate(signatures)]
     keywords = constant(sorted({keyword for s in signatures for keyword in s.keywords}), "array<string>")
 
     def spaces(piece: Column) -> Column:

@@ -12,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.llm.expressions import constant, content_address, let, matches, running, unused_name, whole_text
+from macroframe.functions.arrays import let
+from macroframe.llm.expressions import constant, content_address, matches, running, unused_name, whole_text
 from macroframe.llm.joins import beside_corpus
 from macroframe.llm.secret_rules import SECRET_RULES, SecretRule
 from macroframe.sources.versioned import VersionedTable

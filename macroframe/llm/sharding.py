@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroframe.llm.expressions import constant, let, unused_name
+from macroframe.functions.arrays import let
+from macroframe.llm.expressions import constant, unused_name
 from macroframe.parallelism import task_count
 
 LANES_PER_TASK = 4

@@ -63,7 +63,8 @@ def test_overlaps_are_settled_as_by_comparing_all_detections(spark):
 
 
 def test_the_report_keeps_base_phrases_that_a_longer_notice_covers(spark, tables):
-    texts = [None, "é CC BY-NC-SA; thunder the mit license; UNDER_the\nMIT license", sentence(1, 99) + " cc by nc" * 20_000]
+    crowded = sentence(1, 99) + " cc by nc" * 20_000
+    texts = [None, "é CC BY-NC-SA; thunder the mit license; UNDER_the\nMIT license", crowded]
     report = license_report(spark, tables(documents=list(enumerate(texts))))
     assert rows(report) == [
         (0, 0, 0, None, None, "", "", 0.0),

@@ -72,8 +72,8 @@ def test_certain_spans_match_brute_force_whatever_the_model(spark, untrained, tr
 def test_format_and_context_decide_on_unseen_texts(spark, trained):
     texts, truth = zip(*map(example, range(1000, 1300)))
     found = column(find_pii(documents(spark, texts), trained), "pii")
-    right = [[(s.kind, s.start, s.end) for s in own] == [tuple(s.values()) for s in true] for own, true in zip(found, truth)]
-    assert np.mean(right) >= 0.98
+    spans = [[{name: span[name] for name in ("kind", "start", "end")} for span in own] for own in found]
+    assert np.mean([own == true for own, true in zip(spans, truth)]) >= 0.98
 
 
 def test_overlapping_spans_are_hidden_by_one_tag(spark, untrained):
