@@ -68,7 +68,7 @@ def lacks_punctuation(lines: Lines) -> np.ndarray:
     last = pc.utf8_slice_codeunits(pc.utf8_rtrim(lines.text, _CLOSERS), -1)
     failed = ~pc.is_in(last, pa.array(list(_STOPS), last.type)).to_numpy(zero_copy_only=False)
     open_ended = lines.text.filter(failed).to_pylist()
-    failed[failed] = [2 * max(line.rfind(f"{stop} ") for stop in _STOPS) < len(line) for line in open_ended]
+    failed[failed] = [2 * max(map(line.rfind, _STOPS)) < len(line) for line in open_ended]
     return failed
 
 

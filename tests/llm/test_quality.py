@@ -36,7 +36,7 @@ def test_each_rule_removes_its_lines_and_the_rest_stays_as_it_was(spark):
         "shouting": ["BUY!! NOW!!"],
         "punctuation": ["a heading", "Yes. and then it trails off without an end"],
     }
-    staying = [first, "", second, "这是一个句子。", f"{sentence(3, 9)} more"]
+    staying = [first, "", second, "这是一个句子。", "这是另一个句子。然后", f"{sentence(3, 9)} more"]
     text = "\n".join([*staying[:3], *sum(failing.values(), []), *staying[3:]])
     (cleaned,) = clean_lines(documents(spark, [text])).collect()
     assert cleaned.clean_text == "\n".join(staying)
