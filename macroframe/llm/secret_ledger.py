@@ -16,6 +16,8 @@ from macroframe.functions.arrays import let
 from macroframe.llm.expressions import constant, content_address, matches, running, unused_name, whole_text
 from macroframe.llm.joins import beside_corpus
 from macroframe.llm.secret_rules import SECRET_RULES, SecretRule
+from macroframe.operators.keys import probably_among
+from macroframe.sources.scratch import materialize
 from macroframe.sources.versioned import VersionedTable
 
 _SCANS = (
@@ -44,15 +46,13 @@ class SecretLedger:
         They are added in one commit, so a run that stops leaves the ledger as it was.
         """
         contents = history.select(whole_text(text).alias("content"))
-        blobs = contents.distinct().withColumn("blob", content_address(F.col("content")))
+        addressed = contents.withColumn("blob", content_address(F.col("content")))
         if self._table.exists:
-            seen = self._table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
-            unseen = F.array_except(self._versions, F.coalesce("seen", F.array()))
-            pending = blobs.join(seen, "blob", "left").withColumn("rule_versions", unseen)
+            pending = self._unseen(addressed)
         else:
-            pending = blobs.withColumn("rule_versions", self._versions)
+            pending = addressed.distinct().withColumn("rule_versions", self._versions)
         found = F.concat(*(_scan(F.col("content"), rule, F.col("rule_versions")) for rule in self._rules))
-        return self._table.append(pending.where(F.size("rule_versions") > 0).withColumn("findings", found))
+        return self._table.append(pending.withColumn("findings", found))
 
     def findings(self, history: DataFrame, text: str = "text") -> DataFrame:
         """Add ``secrets`` to every row of a history that ``update`` has seen, in place of any column of that name.
@@ -67,6 +67,14 @@ class SecretLedger:
         joined = history.withColumn(blob, content_address(whole_text(text))).join(by_blob, blob, "left")
         return joined.withColumn("secrets", F.coalesce(found, F.array())).drop(blob, found)
 
+    def _unseen(self, addressed: DataFrame) -> DataFrame:
+        """Each blob that lacks any, with those ``rule_versions``. Addresses decide, so known contents stay put."""
+        seen = self._table.read().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+        lacking = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rule_versions")
+        addresses = addressed.select("blob").distinct().join(seen, "blob", "left")
+        due = materialize(addresses.select("blob", lacking).where(F.size("rule_versions") > 0))
+        return probably_among(addressed, due, "blob").dropDuplicates(["blob"]).join(due, "blob")
+
 
 def scan_secrets(
     history: DataFrame, location: str, text: str = "text", rules: Sequence[SecretRule] = SECRET_RULES
