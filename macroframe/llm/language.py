@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from macroframe.llm.batches import Shared, annotate, runs
 from macroframe.llm.expressions import constant, whole_text
+from macroframe.llm.sampling import SURPLUS, uniform
 from macroframe.llm.words import GOLDEN
 from macroframe.sources.scratch import materialize
 
@@ -118,7 +119,7 @@ def train_language_model(
     rows = labelled.select(
         F.col(label).cast("string").alias("label"),
         whole_text(text).alias("text"),
-        (F.shiftrightunsigned(F.xxhash64(row_id), 11) / 2.0**53).alias("draw"),
+        uniform(row_id).alias("draw"),
     )
     sample = _sample(rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")), rows_per_language)
     languages = tuple(sorted(name for (name,) in sample.select("label").distinct().collect()))
@@ -140,7 +141,7 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     labels = rows.groupBy("label").agg(F.count("*"), F.min("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    shares = constant({name: least + 1.2 * size / count for name, count, least in labels}, "map<string,double>")
+    shares = constant({name: least + SURPLUS * size / count for name, count, least in labels}, "map<string,double>")
     drawn = rows.where(F.col("draw") <= shares[F.col("label")])
     distinct = drawn.groupBy("label", "draw").agg(F.min("text").alias("text"))
     placed = distinct.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))

@@ -14,8 +14,11 @@ from macroframe.llm import boosting
 from macroframe.llm.batches import annotate, slices
 from macroframe.llm.expressions import whole_text
 from macroframe.llm.pii_candidates import KINDS, Candidate, propose
+from macroframe.llm.sampling import bounded_sample, uniform
+from macroframe.sources.scratch import materialize
 
 _SPANS = "array<struct<start:int,end:int,kind:string,probability:double,certain:boolean>>"
+_LABELLED = "features array<float>, kind string, target boolean, source bigint, start bigint"
 _THRESHOLDS = sorted(np.arange(1, 20) / 20, key=lambda threshold: abs(threshold - 0.5))
 
 
@@ -51,11 +54,11 @@ def train_pii_model(
     tie, the one nearest to a half. Null texts and spans are empty, and repeated rows count as often as they occur.
     Without examples, the model accepts only what is certain.
     """
-    fold = F.pmod(F.xxhash64("text"), 4) == 0
-    rows = examples.select(whole_text("text").alias("text"), "spans", fold.alias("held_out"))
-    labelled = rows.mapInArrow(_label, "features array<float>, kind string, target boolean, held_out boolean, at bigint")
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_candidates).toArrow()
-    kinds, targets, held_out = (sample[name].to_numpy() for name in ("kind", "target", "held_out"))
+    rows = examples.select(whole_text("text").alias("text"), "spans", F.xxhash64("text").alias("source"))
+    labelled = materialize(rows.mapInArrow(_label, _LABELLED))
+    sample = bounded_sample(labelled, uniform(*labelled.columns), max_candidates).toArrow()
+    kinds, targets, sources = (sample[name].to_numpy() for name in ("kind", "target", "source"))
+    held_out = sources % 4 == 0
     if held_out.all() or not held_out.any():
         return PiiModel([], np.zeros(2), dict.fromkeys(KINDS, 1.0))
 
@@ -94,8 +97,8 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "features": list(features),
                 "kind": [candidate.kind for candidate in candidates],
                 "target": [candidate[:4] in truth for candidate in candidates],
-                "held_out": batch["held_out"].take([candidate.row for candidate in candidates]),
-                "at": [candidate.start for candidate in candidates],
+                "source": batch["source"].take([candidate.row for candidate in candidates]),
+                "start": [candidate.start for candidate in candidates],
             }
             yield pa.record_batch(columns)
 
