@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.operators.statements import RefusedStatement, Statement, summary
+from macroframe.session import session_apart
 
 # What a query may consist of once it is analysed: Spark's relational operators and its built-in expressions.
 # Sources of stored data and functions in other languages have classes elsewhere, or are named below.
@@ -14,15 +15,6 @@ _ALLOWED_PACKAGES = tuple(f"org.apache.spark.sql.catalyst.{name}." for name in (
 _RUNNING_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation", "ScalaUDF", "PythonUDF", "View"}
 
 
-def session_apart(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A session with the same settings and the given ones, but without this one's views and functions."""
-    session = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    for name, value in (inherited | settings).items():
-        session.conf.set(name, value)
-    return session
-
-
 class QueryGuard:
     """Decides by what a text resolves to, not by how it is spelled.
 

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from macroframe.functions.text import json_object
-from macroframe.operators.adhoc_sql import QueryGuard, literal_braces, over_tables, session_apart
+from macroframe.operators.adhoc_sql import QueryGuard, literal_braces, over_tables
 from macroframe.operators.statements import EXISTS, IN, SCALAR, RefusedStatement, SortKey, Statement, summary
 from macroframe.parallelism import concurrently
-from macroframe.session import small_table
+from macroframe.session import session_apart, small_table
 from macroframe.sources.files import Folder
 from macroframe.sources.scratch import fresh_folder, materialize
 

@@ -3,10 +3,10 @@
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from itertools import accumulate, pairwise
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -14,17 +14,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from macroframe.defaults import HISTORY_TTL_SECONDS
 from macroframe.functions.dates import moment, seconds
 from macroframe.operators import histories
-from macroframe.operators.histories import MESSAGE_SCHEMA
 from macroframe.sources.scratch import job_folder
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import VersionedTable
 from macroframe.streaming.replay import BATCHES, for_each_batch, replay
 
 TURN_SCHEMA = "message_id bigint, session_id string, role string, history_count bigint, history string"
-SPAN_SCHEMA = "session_id string, first_message_id bigint, started_at timestamp_ntz, last_at timestamp_ntz"
-HISTORY_SCHEMA = f"{SPAN_SCHEMA}, expires_at timestamp_ntz, message_count bigint"
+HISTORY_SCHEMA = (
+    "session_id string, first_message_id bigint, started_at timestamp_ntz, last_at timestamp_ntz, "
+    "expires_at timestamp_ntz, message_count bigint"
+)
 
+# The state keeps times as microseconds since this moment.
+EPOCH = datetime(1970, 1, 1)
 MICROSECONDS = 1_000_000
+_MESSAGE = "time: bigint, message_id: bigint, role: string, content: string"
+_SPAN = "started_at: bigint, first_message_id: bigint, last_at: bigint, message_count: bigint"
 
 
 def follow_chat_memory(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_SECONDS) -> DataStreamWriter:
@@ -35,13 +40,14 @@ def follow_chat_memory(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_
     turns = VersionedTable(logged.sparkSession, f"{location}/message_histories", TURN_SCHEMA, long_rows=True).create()
     affected = _messages(logged).groupBy("session_id").applyInPandasWithState(
         partial(_remember, ttl=ttl),
-        f"{MESSAGE_SCHEMA}, history_no bigint, is_new boolean",
-        "times array<bigint>, ids array<bigint>, roles array<string>, contents array<string>",
+        f"session_id string, changed array<struct<{_MESSAGE}, history_no: bigint, is_new: boolean>>",
+        f"messages array<struct<{_MESSAGE}>>",
         "update",
         GroupStateTimeout.NoTimeout,
     )
 
-    def publish(messages: DataFrame, batch_id: int) -> None:
+    def publish(sessions: DataFrame, batch_id: int) -> None:
+        messages = sessions.select("session_id", F.inline("changed")).withColumn("sent_at", _as_moment("time"))
         turns.upsert(histories.from_first_new_message(messages), by=["message_id"])
         turns.discard_superseded()
 
@@ -56,13 +62,15 @@ def follow_expiry(logged: DataFrame, location: str, ttl: int = HISTORY_TTL_SECON
     table = VersionedTable(logged.sparkSession, f"{location}/chat_histories", HISTORY_SCHEMA).create()
     spans = _messages(logged).drop("role", "content").groupBy("session_id").applyInPandasWithState(
         partial(_extend_spans, ttl=ttl),
-        f"{SPAN_SCHEMA}, message_count bigint",
-        "spans array<array<bigint>>",
+        f"session_id string, spans array<struct<{_SPAN}>>",
+        f"spans array<struct<{_SPAN}>>",
         "update",
         GroupStateTimeout.NoTimeout,
     )
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
+    def publish(sessions: DataFrame, batch_id: int) -> None:
+        moments = {name: _as_moment(name) for name in ("started_at", "last_at")}
+        changed = sessions.select("session_id", F.inline("spans")).withColumns(moments)
         table.upsert(changed.withColumn("expires_at", F.col("last_at") + seconds(ttl)), by=["session_id"])
         table.discard_superseded()
 
@@ -89,45 +97,38 @@ def stream_expire_sessions(
 
 def _messages(logged: DataFrame) -> DataFrame:
     """The messages that count, each once over all batches, with their ``time`` in microseconds."""
-    time = F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), "sent_at").alias("time")
+    time = F.timestamp_diff("MICROSECOND", moment(EPOCH), "sent_at").alias("time")
     messages = histories.valid_messages(histories.decode_messages(logged)).dropDuplicates(["message_id"])
     return messages.select("session_id", time, "message_id", "role", "content")
 
 
+def _as_moment(time: str) -> Column:
+    return moment(EPOCH) + F.expr("interval 1 microsecond") * F.col(time)
+
+
 def _remember(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, ttl: int) -> Iterator[pd.DataFrame]:
     new = {row for part in arrivals for row in zip(part["time"], part["message_id"], part["role"], part["content"])}
-    messages = sorted([*new, *zip(*state.getOption or ())])
-    times, ids, roles, contents = map(list, zip(*messages))
-    state.update((times, ids, roles, contents))
-
-    history_no = np.cumsum(np.diff(times, prepend=times[0]) > ttl * MICROSECONDS)
-    is_new = np.array([message in new for message in messages])
-    affected = np.isin(history_no, history_no[is_new])
-    columns = {
-        "message_id": np.array(ids),
-        "session_id": np.full(len(ids), key[0], object),
-        "sent_at": np.array(times, "M8[us]"),
-        "role": np.array(roles, object),
-        "content": np.array(contents, object),
-        "history_no": history_no,
-        "is_new": is_new,
-    }
-    yield pd.DataFrame({name: values[affected] for name, values in columns.items()})
+    messages = sorted([*new, *map(tuple, state.get[0] if state.exists else [])])
+    state.update((messages,))
+
+    expiries = (later[0] - earlier[0] > ttl * MICROSECONDS for earlier, later in pairwise(messages))
+    numbered = list(zip(messages, accumulate(expiries, initial=0)))
+    affected = {number for message, number in numbered if message in new}
+    changed = [(*message, number, message in new) for message, number in numbered if number in affected]
+    yield pd.DataFrame({"session_id": key, "changed": [changed]})
 
 
 def _extend_spans(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, ttl: int) -> Iterator[pd.DataFrame]:
-    """A span is its first time and message, its last time and its count. A new message is a span of one."""
-    spans = state.get[0] if state.exists else []
+    """A new message is a span of its own, which merges with those that it lies near enough to."""
+    spans = list(map(tuple, state.get[0] if state.exists else []))
     for part in arrivals:
-        pieces = sorted([*spans, *([time, number, time, 1] for time, number in zip(part["time"], part["message_id"]))])
+        pieces = sorted([*spans, *((time, number, time, 1) for time, number in zip(part["time"], part["message_id"]))])
         spans = pieces[:1]
-        for start, first_id, last, count in pieces[1:]:
-            if start - spans[-1][2] > ttl * MICROSECONDS:
-                spans.append([start, first_id, last, count])
+        for piece in pieces[1:]:
+            (start, first_id, last, count), (next_start, _, next_last, next_count) = spans[-1], piece
+            if next_start - last > ttl * MICROSECONDS:
+                spans.append(piece)
             else:
-                spans[-1][2:] = max(spans[-1][2], last), spans[-1][3] + count
+                spans[-1] = start, first_id, max(last, next_last), count + next_count
     state.update((spans,))
-
-    starts, first_ids, lasts, counts = np.array(spans).T
-    times = {"started_at": starts.astype("M8[us]"), "last_at": lasts.astype("M8[us]")}
-    yield pd.DataFrame({"session_id": key[0], "first_message_id": first_ids, **times, "message_count": counts})
+    yield pd.DataFrame({"session_id": key, "spans": [spans]})

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from macroframe.functions.dates import moment
 from macroframe.parallelism import task_count
 from macroframe.schemas import POINT_KEY, SCHEMAS
+from macroframe.session import session_apart
 from macroframe.sources.files import Folder
 from macroframe.sources.tables import read_table
 
@@ -70,7 +71,9 @@ def replay(
         landed = spark.read.schema(SCHEMAS[table]).parquet(folder / "inbox", recursiveFileLookup=True)
         unseen = unseen.join(landed, identity, "left_anti")
 
-    query = follow(read_inbox(spark, folder / "inbox", table)).start()
+    # A stream's state keeps the number of partitions that it starts with, and each costs time in every batch.
+    session = session_apart(spark, {"spark.sql.shuffle.partitions": str(task_count(spark))})
+    query = follow(read_inbox(session, folder / "inbox", table)).start()
     try:
         _write_batches(unseen, arrival, batches, folder / draft)
         query.processAllAvailable()
