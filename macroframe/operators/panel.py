@@ -98,7 +98,11 @@ def _pivot(filled: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _unfold(rows: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    """Turn arrays that run parallel to ``calendar`` into daily rows."""
-    dates = F.col("calendar")
-    steps = F.arrays_zip(dates.alias("obs_date"), F.slice(dates, 2, F.size(dates)).alias("next_date"), *arrays)
-    return repeat_daily(rows.select(*keys, F.inline(steps)))
+    """Turn arrays that run parallel to ``calendar`` into daily rows.
+
+    Only the calendar is exploded, so a reader of the keys alone, such as a check of them, touches no other array.
+    """
+    steps = rows.select("*", F.posexplode("calendar").alias("_place", "obs_date"))
+    next_date = F.get("calendar", F.col("_place") + 1).alias("next_date")
+    values = (F.get(name, "_place").alias(name) for name in arrays)
+    return repeat_daily(steps.select(*keys, "obs_date", next_date, *values))

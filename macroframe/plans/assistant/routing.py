@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from macroframe.defaults import ROW_CAP, TODAY
 from macroframe.operators.embedding import EmbeddingModel
 from macroframe.operators.examples import dimensions_of, embedded, route
+from macroframe.operators.keys import probably_among
 from macroframe.operators.reshape import union_all
 from macroframe.plans.reports.named import named_reports
 from macroframe.plans.retrieval.similarity import read_documents
-from macroframe.sources.scratch import job_folder
+from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
 from macroframe.sources.versioned import store
 
@@ -26,27 +27,27 @@ def answer_questions(
 ) -> DataFrame:
     """Store every question with its report's ``row_count`` for its area and the first rows as JSON.
 
-    Each report runs once for all areas, however many questions need it. Questions that match no example,
+    Each report runs once, for the areas in which a question is routed to it. Questions that match no example,
     or one without a known report, stay in the output unanswered. ``questions`` defaults to ``user_questions``.
     With an ``embedder`` they are routed by their text, and need no vectors.
     """
     if questions is None:
         questions = read_table(spark, data_dir, "user_questions")
+    documents = embedded(read_documents(spark, data_dir), embedder)
+    routed = materialize(route(embedded(questions, embedder), documents, dimensions=dimensions_of(embedder)))
     reports = named_reports(spark, data_dir, today)
-    results = union_all(_result_per_area(name, rows, order) for name, (rows, order) in reports.items())
 
-    documents = embedded(read_documents(spark, data_dir), embedder)
+    def as_asked(name: str, rows: DataFrame) -> DataFrame:
+        return probably_among(rows, routed.where(F.col("query_name") == name), "area_id")
+
+    results = union_all(_result_per_area(name, as_asked(name, rows), order) for name, (rows, order) in reports.items())
     is_report = F.col("query_name").isin(*reports)
-    answers = (
-        route(embedded(questions, embedder), documents, dimensions=dimensions_of(embedder))
-        .join(results, ["query_name", "area_id"], "left")
-        .select(
-            "question_id",
-            "example_id",
-            "query_name",
-            F.when(is_report, F.coalesce("row_count", F.lit(0))).alias("row_count"),
-            F.when(is_report, F.coalesce("answer", F.lit("[]"))).alias("answer"),
-        )
+    answers = routed.join(results, ["query_name", "area_id"], "left").select(
+        "question_id",
+        "example_id",
+        "query_name",
+        F.when(is_report, F.coalesce("row_count", F.lit(0))).alias("row_count"),
+        F.when(is_report, F.coalesce("answer", F.lit("[]"))).alias("answer"),
     )
     return store(answers, job_folder(spark, location), "answers")
 
