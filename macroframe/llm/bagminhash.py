@@ -18,6 +18,8 @@ import pyarrow as pa
 from macroframe.llm.batches import expand, offsets
 from macroframe.llm.words import GOLDEN, Words, fold, mix
 
+MATRIX_CELLS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Bag:
@@ -45,6 +47,24 @@ def shingle_bags(texts: pa.Array, width: int) -> list[Bag]:
     return [Bag(*np.unique(shingles[start:end], return_counts=True), end - start) for start, end in pairwise(bounds)]
 
 
+def similarities(bags: list[Bag]) -> np.ndarray:
+    """``Bag.similarity`` between different ones of a few non-empty bags, as a product of who owns which level."""
+    sizes = np.array([bag.size for bag in bags])
+    element, level = expand(np.concatenate([bag.weights for bag in bags]))
+    levels = np.concatenate([bag.shingles for bag in bags])[element] + level.astype(np.uint64)
+    _, column, holders = np.unique(levels, return_inverse=True, return_counts=True)
+    is_shared = holders[column] > 1
+    owner, column = np.repeat(np.arange(len(bags)), sizes)[is_shared], (np.cumsum(holders > 1) - 1)[column[is_shared]]
+
+    overlap = np.zeros((len(bags), len(bags)))
+    block, column = np.divmod(column, MATRIX_CELLS // len(bags))
+    for number in np.unique(block):
+        owns = np.zeros((len(bags), column.max() + 1), np.float32)
+        owns[owner[block == number], column[block == number]] = 1
+        overlap += owns @ owns.T
+    return overlap / (np.add.outer(sizes, sizes) - overlap)
+
+
 def signatures(bags: list[Bag], slots: int) -> np.ndarray:
     """A row per bag: 16 bits of the hash of each slot's earliest point."""
     weights = np.concatenate([bag.weights for bag in bags])

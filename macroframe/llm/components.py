@@ -28,7 +28,7 @@ def connect(forest: DataFrame, links: DataFrame) -> DataFrame:
     """
     while True:
         ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = materialize(ordered.where("a != b").distinct())
+        links = materialize(ordered.where("a != b"))
         if links.isEmpty():
             return forest
         hooks = flatten(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))

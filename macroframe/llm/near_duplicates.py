@@ -1,69 +1,21 @@
 """Classes of near-duplicate texts, by BagMinHash bands and exact multiset overlap.
 
-1. Equal texts become one *node*. Nodes whose signatures agree in a whole band share a *bucket*.
-2. Each node is compared with the leader of one of its buckets. That unites a group of near copies, however large,
-   at one comparison per member.
-3. Buckets that still hold several classes are searched in full, in *tiles* of bounded size: first by signature, then
-   by text. Pairs within a class are skipped, and a tile returns only the links that merge classes.
-
-So every candidate pair is decided, but the pairs of a bucket never become rows. Only candidates' texts are shuffled.
+Equal texts become one *node*. Nodes whose signatures agree in a whole band share a *bucket*, and ``bucket_search``
+verifies those that do. Only their texts are shuffled; all other work is on signatures and ids.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroframe.llm.bagminhash import Bag, shingle_bags, signatures
-from macroframe.llm.batches import annotate, offsets, slices
-from macroframe.llm.components import connect, flatten, to_roots
+from macroframe.llm.bagminhash import signatures
+from macroframe.llm.batches import annotate
+from macroframe.llm.bucket_search import BUCKET, BucketSearch, Matching
 from macroframe.llm.expressions import content_address, unused_name, whole_text
 from macroframe.llm.joins import beside_corpus
-from macroframe.parallelism import never_broadcast, skew_join, spread_by
+from macroframe.parallelism import never_broadcast, skew_join
 from macroframe.sources.scratch import materialize
 
-_BUCKET = ["band", "bucket"]
-_TILE = [*_BUCKET, "low_lot", "high_lot"]
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a near copy, and how the search is cut up.
-
-    With the defaults, a pair exactly at the threshold is missed about four times in a million, and one at 0.85
-    less than once in a hundred million. A tile holds two *lots*, each of about ``lot_texts`` texts or
-    ``lot_shingles`` shingles, whichever is less; these two sizes do not affect the result.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_slots: int = 5
-    lot_texts: int = 192
-    lot_shingles: int = 500_000
-
-    @property
-    def slots(self) -> int:
-        return self.bands * self.band_slots
-
-    @property
-    def least_agreement(self) -> float:
-        """Signatures that agree in fewer slots lie five standard deviations below the threshold."""
-        return self.slots * self.threshold - 5 * math.sqrt(self.slots * self.threshold * (1 - self.threshold))
-
-    def bags(self, texts: pa.Array) -> list[Bag]:
-        return [bag for part in slices(texts) for bag in shingle_bags(texts[part], self.shingle_words)]
-
-    def sign(self, texts: pa.Array) -> dict[str, object]:
-        bags = shingle_bags(texts, self.shingle_words)
-        signed = [row.tobytes() for row in signatures(bags, self.slots)]
-        return {"size": [bag.size for bag in bags], "signature": signed}
-
 
 def near_duplicate_classes(
     docs: DataFrame, text: str = "text", row_id: str = "doc_id", matching: Matching = Matching()
@@ -97,29 +49,32 @@ def drop_near_duplicates(
 
 def _classify(docs: DataFrame, text: str, row_id: str, matching: Matching) -> tuple[DataFrame, DataFrame]:
     """The rows as ``(id, address)``, and ``(address, class_id, leads)`` for the texts in classes of several rows."""
+
+    def sign(texts: pa.Array) -> dict[str, object]:
+        bags = matching.bags(texts)
+        packed = [signature.tobytes() for signature in signatures(bags, matching.slots)]
+        return {"size": [bag.size for bag in bags], "signature": packed}
+
     rows = docs.select(F.col(row_id).alias("id"), whole_text(text).alias("text"))
     rows = rows.withColumn("address", content_address(F.col("text")))
-    signed = materialize(annotate(rows, F.col("text"), matching.sign, "size bigint, signature binary").drop("text"))
+    signed = materialize(annotate(rows, F.col("text"), sign, "size bigint, signature binary").drop("text"))
     distinct = signed.groupBy("address", "size", "signature").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     members = materialize(_bucket_members(nodes, matching))
     candidates = materialize(nodes.join(members.select("node"), "node", "left_semi"))
     texts = materialize(_texts_of(candidates, rows), long_rows=True)
-    sketches = candidates.select("node", "size", "signature")
-
-    forest = flatten(_follow_leaders(members, sketches, texts, matching))
-    forest = connect(forest, _remaining_links(members, forest, sketches, texts, matching))
-    return signed, _name_classes(nodes, forest)
+    search = BucketSearch(candidates.select("node", "size", "signature"), texts, matching)
+    return signed, _name_classes(nodes, materialize(search.classes(members)))
 
 
 def _bucket_members(nodes: DataFrame, matching: Matching) -> DataFrame:
     """``(band, bucket, node, leader)`` for the buckets of two or more nodes; the least of them leads."""
     width = 2 * matching.band_slots
     keys = F.array([F.xxhash64(F.substring("signature", 1 + band * width, width)) for band in range(matching.bands)])
-    banded = nodes.where("size > 0").select("node", F.posexplode(keys).alias(*_BUCKET))
-    buckets = banded.groupBy(_BUCKET).agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    return skew_join(never_broadcast(banded), buckets.where("members > 1").drop("members"), _BUCKET)
+    banded = nodes.where("size > 0").select("node", F.posexplode(keys).alias(*BUCKET))
+    buckets = banded.groupBy(BUCKET).agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    return skew_join(never_broadcast(banded), buckets.where("members > 1").drop("members"), BUCKET)
 
 
 def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -129,128 +84,7 @@ def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return found.select("node", "text").dropDuplicates(["node"])
 
 
-def _follow_leaders(members: DataFrame, sketches: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """A forest of verified links, one per node at most: to the first leader that is very alike, else the most alike."""
-
-    @F.arrow_udf("bigint")
-    def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((_matrix(left, matching) == _matrix(right, matching)).sum(axis=1))
-
-    @F.arrow_udf("double")
-    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = (zip(matching.bags(left[part]), matching.bags(right[part])) for part in slices(left, right))
-        return pa.array([a.similarity(b) for part in pairs for a, b in part], pa.float64())
-
-    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        values = never_broadcast(table.select("node", column))
-        return pairs.join(values.toDF("leader", "theirs"), "leader").join(values.toDF("node", "own"), "node")
-
-    pairs = members.where("node != leader").select("node", "leader").distinct()
-    rated = both(pairs, sketches, "signature").withColumn("agreed", agreement.asNondeterministic()("own", "theirs"))
-    doubt = F.greatest(F.lit(0), math.ceil(matching.slots * (1 + matching.threshold) / 2) - F.col("agreed"))
-    plausible = rated.where(F.col("agreed") >= matching.least_agreement)
-    chosen = plausible.groupBy("node").agg(F.min(F.struct(doubt, "leader"))["leader"].alias("leader"))
-    verified = both(chosen, texts, "text").where(similarity.asNondeterministic()("own", "theirs") >= matching.threshold)
-    return verified.select("node", F.col("leader").alias("root"))
-
-
-def _remaining_links(
-    members: DataFrame, forest: DataFrame, sketches: DataFrame, texts: DataFrame, matching: Matching
-) -> DataFrame:
-    """Pairs ``(a, b)`` of roots whose classes hold near copies of each other."""
-
-    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seats = batch["seats"].flatten()
-            wanted = np.zeros(len(seats), bool)
-            for pairs in _plausible_pairs(batch["seats"], matching):
-                wanted[pairs] = True
-            yield pa.RecordBatch.from_struct_array(seats.filter(wanted))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seats = batch["seats"].flatten()
-            tiles = _plausible_pairs(batch["seats"], matching)
-            links = [link for pairs in tiles for link in _merging_links(seats, pairs, matching)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
-
-    def by_tile(seats: DataFrame) -> DataFrame:
-        return spread_by(seats, *_TILE).groupBy(_TILE).agg(F.collect_list(F.struct(seats.columns)).alias("seats"))
-
-    rooted = to_roots(sketches.withColumn("root", F.col("node")), "root", forest)
-    classed = members.drop("leader").join(rooted.drop("signature"), "node")
-    seats = _seat_in_tiles(classed, matching).join(never_broadcast(sketches), "node")
-    shortlisted = by_tile(seats).mapInArrow(shortlist, seats.schema)
-    return by_tile(shortlisted.join(never_broadcast(texts), "node")).mapInArrow(verify, "a bigint, b bigint")
-
-
-def _seat_in_tiles(members: DataFrame, matching: Matching) -> DataFrame:
-    """Cut each bucket of several classes into lots, and copy every member to the tiles that pair its lot with another.
-
-    The bucket's largest class has lots of its own, which are never paired with each other.
-    """
-    room = F.greatest("size", F.lit(matching.lot_shingles // matching.lot_texts))
-    classes = members.groupBy(*_BUCKET, "root").agg(F.sum(room).alias("room"))
-    buckets = classes.groupBy(_BUCKET).agg(
-        F.max(F.struct("room", "root"))["root"].alias("largest"),
-        F.ceil(F.max("room") / matching.lot_shingles).alias("inner"),
-        F.ceil((F.sum("room") - F.max("room")) / matching.lot_shingles).alias("outer"),
-    )
-    inner, outer, inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
-
-    def among(lots: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), lots)
-
-    lot = F.when(inside, outer + among(inner)).otherwise(among(outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    seated = skew_join(members, buckets.where(outer > 0), _BUCKET).select(
-        *_BUCKET, "node", "root", lot.alias("lot"), F.explode(partners).alias("partner")
-    )
-    tile = {"low_lot": F.least("lot", "partner"), "high_lot": F.greatest("lot", "partner")}
-    return seated.withColumns(tile).drop("partner")
-
-
-def _matrix(signed: pa.Array, matching: Matching) -> np.ndarray:
-    return np.frombuffer(b"".join(signed.to_numpy(zero_copy_only=False)), "<u2").reshape(-1, matching.slots)
-
-
-def _plausible_pairs(tiles: pa.ListArray, matching: Matching) -> Iterator[np.ndarray]:
-    """For each tile that has any, the pairs of seats in different classes whose sizes and signatures allow a match.
-
-    A pair that shares several buckets belongs to that of the first band.
-    """
-    seats = tiles.flatten()
-    signed = _matrix(seats.field("signature"), matching)
-    band, lot, low, high, root, size = (
-        seats.field(name).to_numpy() for name in ("band", "lot", "low_lot", "high_lot", "root", "size")
-    )
-    for start, end in pairwise(offsets(tiles.value_lengths().to_numpy()).tolist()):
-        left, right = (start + np.flatnonzero(lot[start:end] == side[start]) for side in (low, high))
-        apart = np.less if low[start] == high[start] else np.not_equal
-        ratio = np.minimum.outer(size[left], size[right]) / np.maximum.outer(size[left], size[right])
-        rows, columns = np.nonzero(apart.outer(root[left], root[right]) & (ratio >= matching.threshold))
-        pairs = np.column_stack([left[rows], right[columns]])
-        agreed = signed[pairs[:, 0]] == signed[pairs[:, 1]]
-        close = agreed.sum(axis=1, dtype=np.uint16) >= matching.least_agreement
-        if close.any():
-            first_band = agreed[close].reshape(-1, matching.bands, matching.band_slots).all(axis=2).argmax(axis=1)
-            if len(pairs := pairs[close][first_band == band[start]]):
-                yield pairs
-
-
-def _merging_links(seats: pa.StructArray, pairs: np.ndarray, matching: Matching) -> Iterator[tuple[int, int]]:
-    """Verify a tile's pairs on their texts, skipping those whose classes the tile has already merged."""
-    used, places = np.unique(pairs, return_inverse=True)
-    bags = matching.bags(seats.field("text").take(used))
-    roots = seats.field("root").to_numpy()[used]
-    for a, b in places.reshape(-1, 2).tolist():
-        if roots[a] != roots[b] and bags[a].similarity(bags[b]) >= matching.threshold:
-            yield roots[a], roots[b]
-            roots[roots == roots[b]] = roots[a]
-
-
 def _name_classes(nodes: DataFrame, forest: DataFrame) -> DataFrame:
-    forest = materialize(forest)
     linked = forest.unionByName(forest.select(F.col("root").alias("node"), "root").distinct())
     joined = nodes.select("node", "address", "id", "rows").join(linked, "node", "left")
     shared = joined.where("root IS NOT NULL OR rows > 1").withColumn("root", F.coalesce("root", "node"))

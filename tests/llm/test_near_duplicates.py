@@ -5,13 +5,13 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from macroframe.llm import joins
-from macroframe.llm.bagminhash import shingle_bags, signatures
+from macroframe.llm import bagminhash, joins
+from macroframe.llm.bagminhash import shingle_bags, signatures, similarities
 from macroframe.llm.components import connect
 from macroframe.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from macroframe.session import small_table
 from tests.building import rows
-from tests.llm.corpus import ODD_TEXTS, column, documents, folded_words, prose
+from tests.llm.corpus import ODD_TEXTS, column, documents, folded_words, jumbles, prose
 
 
 def bag(text):
@@ -60,13 +60,20 @@ def test_a_signature_does_not_depend_on_its_batch():
     assert signatures(bags, 64).tolist() == [signatures([each], 64)[0].tolist() for each in bags]
 
 
-@pytest.mark.parametrize("lot_texts, broadcast_bytes", [(192, 1 << 20), (8, 0)])
+def test_the_product_of_levels_gives_exact_similarities_in_blocks_of_any_size(monkeypatch):
+    monkeypatch.setattr(bagminhash, "MATRIX_CELLS", 100)
+    texts = jumbles(["a ", "b "], 12, 200)
+    found = similarities(shingle_bags(pa.array(texts), 5))
+    assert all(found[a, b] == similarity(bag(texts[a]), bag(texts[b])) for a, b in combinations(range(12), 2))
+
+
+@pytest.mark.parametrize("lot_texts, broadcast_bytes", [(192, 1 << 20), (6, 0)])
 def test_classes_match_brute_force(spark, monkeypatch, lot_texts, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     boilerplate = [" ".join(prose(7, 60) + prose(100 + n, 5 + n % 12)) for n in range(40)]
     texts = [*ODD_TEXTS, *mutants(1, 90, 80, (1, 2, 3)), *mutants(2, 60, 200, (0, 1)), *boilerplate, "A!", "!?"]
     random.Random(0).shuffle(texts)
-    found = near_duplicate_classes(documents(spark, texts), matching=Matching(lot_texts=lot_texts))
+    found = near_duplicate_classes(documents(spark, texts), matching=Matching(lot_texts=lot_texts, crowded_lots=3))
     expected = brute_force(texts)
     assert column(found, "class_id") == expected and 30 < len(set(expected)) < 150
 
