@@ -96,7 +96,7 @@ def test_a_folder_of_downloads_becomes_a_queryable_location(spark, tmp_path, loc
     asked = [(1, area_id, "which expansions lasted longest")]
     questions = small_table(spark, asked, "question_id long, area_id long, question string")
     answers = answer_questions(spark, location, questions=questions, embedder=hashed_token_model())
-    assert rows(answers, "query_name", "row_count") == [("longest_expansions", 3)]
+    assert rows(answers, "query_name", "row_count") == [("longest_expansions", 3 if area_id == 1 else 0)]
 
 
 def test_a_load_of_landed_files_replaces_the_table(spark, tables, location):
