@@ -1,11 +1,13 @@
 """Letting a model work with tools (Yao et al., *ReAct*, 2023), for a whole table of questions at once.
 
 All open questions advance together. A step is one batch of model calls and then one Spark job for each
-tool that was called, so the number of jobs follows the number of steps and not of questions.
+tool that was called, so the number of jobs follows the number of steps and not of questions. Of a step's
+working tables, only its decisions are kept.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from macroframe.functions.text import strip
 from macroframe.operators.inference import Completer
 from macroframe.operators.reshape import union_all
-from macroframe.sources.scratch import materialize
+from macroframe.sources.scratch import materialize_result
 
 ANSWERED = "answered"
 FINAL_ANSWER = "Final Answer:"
@@ -52,11 +54,18 @@ def run_agent(
     Adds ``status`` (answered, model_failed or out_of_steps), ``answer``, ``error`` and ``steps``, the tool
     calls with their observations. A call of an unknown tool is observed as such, so the model can try again.
     """
-    working = questions.withColumn("steps", F.array().cast(f"array<struct<{STEP_FIELDS}>>"))
-    finished = []
+    unstarted = questions.withColumn("steps", F.array().cast(f"array<struct<{STEP_FIELDS}>>"))
+
+    def decide(working: DataFrame) -> DataFrame:
+        prompts = working.select(*unstarted.columns, F.concat(opening, scratchpad(F.col("steps"))).alias("prompt"))
+        return _read_decision(completer.complete(prompts))
+
+    def observe_and_decide(calls: DataFrame, called: Sequence[Tool]) -> DataFrame:
+        return decide(_observe(calls, called, tools))
+
+    next_step, finished = partial(decide, unstarted), []
     for step in range(1, max_steps + 1):
-        prompts = working.withColumn("prompt", F.concat(opening, scratchpad(F.col("steps"))))
-        decided = materialize(_read_decision(completer.complete(prompts)), long_rows=True)
+        decided = materialize_result(next_step, long_rows=True)
         if step == max_steps:
             decided = decided.fillna({"status": "out_of_steps"})
         finished.append(decided.where(F.col("status").isNotNull()))
@@ -65,7 +74,7 @@ def run_agent(
         waiting, *uses = calls.select(F.count("*"), *(F.count_if(_calls(tool)) for tool in tools)).first()
         if not waiting:
             break
-        working = _observe(calls, list(compress(tools, uses)), tools).select(working.columns)
+        next_step = partial(observe_and_decide, calls, list(compress(tools, uses)))
     return union_all(finished).select(*questions.columns, "status", "answer", "error", "steps")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,5 +57,5 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

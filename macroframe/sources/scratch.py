@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macroframe.parallelism import concurrently
 from macroframe.session import runs_locally
-from macroframe.sources.files import row_group_options
+from macroframe.sources.files import Folder, row_group_options
+
+# The names of the folders made so far for the innermost ``materialize_result``.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,10 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The parent of this application's working folders, which can expire once it has ended."""
+    return f"{shared_folder(spark)}/macroframe/{spark.sparkContext.applicationId}"
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path. One application's paths share a parent, which can expire once it has ended."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/macroframe/{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path for a working folder."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    _working_folders.get([]).append(name)
+    return f"{application_folder(spark)}/{name}"
 
 
 def job_folder(spark: SparkSession, location: str | None) -> str:
@@ -45,6 +56,25 @@ def materialize(rows: DataFrame, long_rows: bool = False) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(compute: Callable[[], DataFrame], long_rows: bool = False) -> DataFrame:
+    """``materialize`` what ``compute`` returns, then delete the working folders that it made on the way.
+
+    So no other DataFrame that ``compute`` builds may be used afterwards. Calls may be nested: the result of the
+    inner one is a working folder of the outer. If the computation fails, nothing is deleted.
+    """
+    made: list[str] = []
+    outer = _working_folders.set(made)
+    try:
+        rows = compute()
+    finally:
+        _working_folders.reset(outer)
+    result = materialize(rows, long_rows)
+    parent = Folder(rows.sparkSession, application_folder(rows.sparkSession))
+    for name in made:
+        parent.remove(name)
+    return result
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames side by side."""
     return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
