@@ -1,102 +1,25 @@
-"""Finding benchmark passages in training texts by winnowing (Schleimer, Wilkerson and Aiken 2003).
+"""Finding benchmark passages in training texts, by a join of their winnowed fingerprints.
 
-Of the k-grams in every window of words, the one with the least hash is a fingerprint. Equal windows choose the
-same k-gram, so joining the fingerprints of both sides and extending each hit word by word finds every shared window.
-The benchmark's fingerprints go to the tasks in blocks of bounded size, and the corpus is never shuffled.
+A benchmark that is measured to be small is broadcast, and the corpus is never shuffled. A larger one is cut into
+blocks. A shuffle join of the fingerprints then tells which texts meet which blocks, and only those texts move.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroframe.llm.batches import ROW_OVERHEAD_BYTES, Shared, annotate, expand, lists, runs
+from macroframe.llm.batches import ROW_OVERHEAD_BYTES, Shared, annotate, slices
 from macroframe.llm.expressions import content_address, unused_name, whole_text
+from macroframe.llm.joins import beside_corpus
+from macroframe.llm.winnowing import BenchmarkIndex, fingerprints, item_fingerprints
 from macroframe.llm.words import Words, fold
-from macroframe.parallelism import skew_join
-from macroframe.sources.scratch import materialize
-
-HITS_AT_ONCE = 1 << 19
-
-
-def winnow(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and first words of the k-grams that are the least of some window; of equals, the leftmost."""
-    starts = np.flatnonzero(words.remaining() >= window)
-    grams, chosen = words.grams(gram), np.zeros(len(words.hashes), bool)
-    if len(starts):
-        chosen[starts + sliding_window_view(grams, window - gram + 1).argmin(axis=1)[starts]] = True
-    return grams[chosen], np.flatnonzero(chosen)
-
-
-class BenchmarkIndex:
-    """The sorted fingerprints of some items. Items shorter than the window are indexed apart, by their length."""
-
-    def __init__(self, items: pa.Table, window: int, gram: int):
-        self._ids = items["item_id"].combine_chunks()
-        self._words = Words.of(fold(items["text"].combine_chunks()))
-        self._gram = gram
-        self._prints = {}
-        windows = np.minimum(self._words.counts, window)
-        for size in np.unique(windows[windows > 0]).tolist():
-            hashes, at = winnow(self._words, size, min(gram, size))
-            own = windows[self._words.owner[at]] == size
-            order = np.argsort(hashes[own])
-            self._prints[size] = hashes[own][order], at[own][order]
-
-    def search(self, texts: pa.Array) -> dict[str, object]:
-        words = Words.of(fold(texts))
-        start, end, item = _merge(np.hstack([np.empty((3, 0), np.int64), *self._shared_spans(words)]), words)
-        order = np.lexsort((item, end, start))
-        start, end, item = start[order], end[order], item[order]
-        first = words.place[start]
-        spans = pa.StructArray.from_arrays(
-            [first, first + end - start, self._ids.take(item)], ["start", "end", "item_id"]
-        )
-        per_text = np.bincount(words.owner[start], minlength=len(texts))
-        return {"n_words": words.counts, "overlaps": lists(spans, per_text)}
-
-    def _shared_spans(self, words: Words) -> Iterator[np.ndarray]:
-        for window, (known, known_at) in self._prints.items():
-            gram = min(self._gram, window)
-            hashes, at = winnow(words, window, gram)
-            first = np.searchsorted(known, hashes)
-            hit = known[np.minimum(first, len(known) - 1)] == hashes
-            at, first = at[hit], first[hit]
-            partners = np.searchsorted(known, hashes[hit], "right") - first
-            for part in runs(partners, HITS_AT_ONCE):
-                which, nth = expand(partners[part])
-                yield self._extend(words, at[part][which], known_at[first[part][which] + nth], window, gram)
-
-    def _extend(self, words: Words, here: np.ndarray, there: np.ndarray, window: int, gram: int) -> np.ndarray:
-        """Grow hits over the windows that hold their k-gram. A longer passage is pieced together from several."""
-        items = self._words
-
-        def agreeing(shifts: range, room: np.ndarray) -> np.ndarray:
-            length, alive = np.zeros(len(here), np.int64), np.arange(len(here))
-            for taken, shift in enumerate(shifts):
-                alive = alive[room[alive] > taken]
-                alive = alive[words.hashes[here[alive] + shift] == items.hashes[there[alive] + shift]]
-                length[alive] += 1
-            return length
-
-        back = agreeing(range(-1, gram - window - 1, -1), np.minimum(words.place[here], items.place[there]))
-        ahead = agreeing(range(window), np.minimum(words.remaining(here), items.remaining(there)))
-        return _merge(np.stack([here - back, here + ahead, items.owner[there]])[:, back + ahead >= window], words)
-
-
-def _merge(spans: np.ndarray, words: Words) -> np.ndarray:
-    """Unite the overlapping ``(start, end, item)`` columns of each item."""
-    start, end, item = spans[:, np.lexsort((spans[0], spans[2]))]
-    apart = item * (len(words.hashes) + 1)
-    reach = np.maximum.accumulate(end + apart)
-    opens = np.ones(len(start), bool)
-    opens[1:] = (start + apart)[1:] >= reach[:-1]
-    return np.stack([start[opens], (reach - apart)[np.roll(opens, -1)], item[opens]])
+from macroframe.operators.keys import probably_among
+from macroframe.operators.tiles import Side, search_tiles
+from macroframe.parallelism import never_broadcast
+from macroframe.sources.scratch import materialize, materialize_result
 
 
 def find_contamination(
@@ -115,24 +38,22 @@ def find_contamination(
     from 0), ``n_hit`` (the words they cover), ``item_ids`` and ``contaminated``. The package's rules for null
     texts, repeated rows and other columns apply.
 
-    The corpus is read once for every ``block_bytes`` of benchmark; the result does not depend on that size.
+    The corpus is read once if the benchmark fits into ``block_bytes``, and otherwise three times, however large the
+    benchmark is. The result does not depend on that size.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must be between 1 and window")
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    id_type = items.schema["item_id"].dataType.simpleString()
-    results = f"n_words bigint, overlaps array<struct<start:bigint,end:bigint,item_id:{id_type}>>"
-
-    def search(rows: DataFrame, block: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id"), blocks) == block).toArrow()
-        index = Shared(docs.sparkSession, BenchmarkIndex(part, window, gram))
-        return annotate(rows, whole_text(text), lambda texts: index.value.search(texts), results)
-
-    found = search(docs, 0)
-    if blocks > 1:
-        found = _add_overlaps(found, (search(docs.select(text), block) for block in range(1, blocks)), text)
+    blocks = math.ceil((items.agg(F.sum(_row_bytes())).first()[0] or 0) / block_bytes)
+    if blocks <= 1:
+        index = Shared(docs.sparkSession, BenchmarkIndex(items.toArrow(), window, gram))
+        results = f"n_words bigint, overlaps array<struct<{_span_fields(items)}>>"
+        found = annotate(docs, whole_text(text), lambda texts: index.value.search(texts), results)
+    else:
+        texts = docs.select(whole_text(text).alias("text"))
+        items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks))
+        spans = materialize_result(partial(_shared_spans, texts, items, window, gram, block_bytes))
+        found = _with_spans(docs, whole_text(text), spans)
     overlaps = F.sort_array("overlaps")
     return found.withColumns(
         {
@@ -144,14 +65,57 @@ def find_contamination(
     )
 
 
-def _add_overlaps(found: DataFrame, others: Iterator[DataFrame], text: str) -> DataFrame:
-    """Add what further blocks found in the same texts. One block is searched at a time."""
-    address, more = unused_name(), unused_name()
-    addressed = content_address(whole_text(text)).alias(address)
-    hits = [materialize(rows.select(addressed, F.explode("overlaps").alias(more)).distinct()) for rows in others]
-    by_text = reduce(DataFrame.union, hits).groupBy(address).agg(F.collect_list(more).alias(more))
-    joined = skew_join(found.select("*", addressed), by_text, address, "left")
-    return joined.withColumn("overlaps", F.concat("overlaps", F.coalesce(more, F.array()))).drop(address, more)
+def _row_bytes() -> Column:
+    return F.octet_length("text") + ROW_OVERHEAD_BYTES
+
+
+def _span_fields(items: DataFrame) -> str:
+    return f"start bigint, end bigint, item_id {items.schema['item_id'].dataType.simpleString()}"
+
+
+def _shared_spans(texts: DataFrame, items: DataFrame, window: int, gram: int, block_bytes: int) -> DataFrame:
+    """``(address, start, end, item_id)``. A task extends the hits between one block and a bounded lot of texts."""
+
+    def extend(lot: pa.Table, block: pa.Table) -> pa.Table:
+        index, own = BenchmarkIndex(block, window, gram), lot["text"].combine_chunks()
+        overlaps = pa.concat_arrays([index.search(own[part])["overlaps"] for part in slices(own)])
+        spans = pa.Table.from_struct_array(overlaps.flatten())
+        return spans.add_column(0, "address", lot["address"].take(overlaps.value_parent_indices()))
+
+    items = materialize(items.withColumn("item", F.xxhash64("text", "item_id")), long_rows=True)
+    suspects = materialize(_suspects(texts, items, window, gram), long_rows=True)
+    # Blocks are dealt by hash, so some are above their mean size; twice that is room enough not to split them again.
+    lots, blocks = (Side(*side, 2 * block_bytes, _row_bytes()) for side in ((suspects, "address"), (items, "item")))
+    return search_tiles(lots, blocks, ["block"], extend, f"address binary, {_span_fields(items)}")
+
+
+def _suspects(texts: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
+    """``(block, address, text)``: each distinct text, once for every block that it shares a fingerprint with.
+
+    A fingerprint is listed per block and not per item, so one that many texts and many items have makes no pairs.
+    """
+    text, each, listed = F.col("text"), F.explode("fingerprints").alias("fingerprint"), "fingerprints array<bigint>"
+    known = annotate(items, text, partial(item_fingerprints, window=window, gram=gram), f"window bigint, {listed}")
+    known = materialize(known.select("block", "window", each).distinct())
+    windows = [size for (size,) in known.select("window").distinct().collect()]
+
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    own = annotate(texts, text, partial(fingerprints, windows=windows, gram=gram), listed).select("text_hash", each)
+    hits = never_broadcast(probably_among(own, known, "fingerprint")).join(known, "fingerprint")
+    meetings = materialize(hits.select("text_hash", "block").distinct())
+    met = probably_among(texts, meetings, "text_hash").distinct().join(meetings, "text_hash")
+    return met.select("block", content_address(text).alias("address"), "text")
+
+
+def _with_spans(docs: DataFrame, text: Column, spans: DataFrame) -> DataFrame:
+    """Add ``n_words``, and as ``overlaps`` the spans of the row's text."""
+    address, found = unused_name(), unused_name()
+    by_text = spans.groupBy(F.col("address").alias(address)).agg(
+        F.collect_list(F.struct("start", "end", "item_id")).alias(found)
+    )
+    joined = docs.withColumn(address, content_address(text)).join(beside_corpus(by_text), address, "left")
+    counted = annotate(joined, text, lambda texts: {"n_words": Words.of(fold(texts)).counts}, "n_words bigint")
+    return counted.withColumn("overlaps", F.coalesce(found, F.array())).drop(address, found)
 
 
 def _covered(spans: Column) -> Column:

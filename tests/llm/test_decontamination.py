@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from macroframe import oracles
 from macroframe.llm.decontamination import find_contamination
@@ -50,6 +51,27 @@ def test_a_fingerprint_that_everything_shares_loses_no_item(spark):
     assert (found.n_hit, found.overlaps) == (5000, [(0, 5000, n) for n in range(30)])
 
 
+def test_a_large_benchmark_is_joined_without_collecting_it_even_if_one_id_holds_most_items(spark, monkeypatch):
+    common = prose(0, 12)
+    passages = {n: " ".join(prose(n, 3 + n % 20) + common * (n % 3 == 0)) for n in range(1, 60)}
+    items = [*(("hot" if n % 4 else f"q{n}", passage) for n, passage in passages.items()), (None, "a"), ("empty", None)]
+    texts = [*ODD_TEXTS, *(" ".join(prose(99, 5) + prose(n, 14) + common * (n % 2)) for n in range(1, 90))] * 2
+    docs, known = documents(spark, texts).withColumn("block", F.lit("mine")), benchmark(spark, items, "string")
+    broadcast = find_contamination(docs, known)
+
+    monkeypatch.delattr(type(docs), "toArrow")
+    joined = find_contamination(docs, known, block_bytes=2000)
+    assert joined.dtypes == broadcast.dtypes
+    assert joined.orderBy("doc_id").collect() == broadcast.orderBy("doc_id").collect()
+    assert column(joined, "n_hit") == [brute_force(text, [(0, item) for _, item in items])[1] for text in texts]
+
+
+def test_a_large_benchmark_without_words_finds_nothing(spark):
+    wordless = benchmark(spark, [(1, "?"), (2, None)])
+    found = find_contamination(documents(spark, ["a b", None]), wordless, block_bytes=300)
+    assert rows(found, "doc_id", "n_words", "contaminated") == [(0, 2, False), (1, 0, False)]
+
+
 def test_an_empty_benchmark_and_a_null_id(spark):
     docs = documents(spark, ["some words"])
     assert column(find_contamination(docs, benchmark(spark, [])), "contaminated") == [False]
