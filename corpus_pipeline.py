@@ -17,7 +17,7 @@ from macroframe.llm.quality import clean_lines
 from macroframe.llm.queries import read_benchmark, read_documents, token_digests
 from macroframe.llm.secret_ledger import redact, scan_secrets
 from macroframe.parallelism import spread
-from macroframe.sources.scratch import fresh_folder, materialize
+from macroframe.sources.scratch import fresh_folder, materialize_result
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +64,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet files that the one before left in the shared folder."""
-    docs = spread(read_documents(spark, sf_dir))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), long_rows=True)
-    return docs
+    """Apply the stages to ``documents``. Each reads the Parquet files that the one before left in the shared folder.
+
+    Once a stage is written, those files and its own working tables are deleted, so copies of the corpus do not pile up.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return spread(read_documents(spark, sf_dir))
+        _, stage = STAGES[count - 1]
+        return materialize_result(lambda: stage(spark, after(count - 1), sf_dir), long_rows=True)
+
+    return after(len(STAGES))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

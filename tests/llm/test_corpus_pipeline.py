@@ -3,6 +3,8 @@ import pytest
 from corpus_pipeline import STAGES, run
 from macroframe.llm.bpe import decode_tokens, read_ranks
 from macroframe.session import small_table
+from macroframe.sources.files import Folder
+from macroframe.sources.scratch import application_folder
 from tests.building import rows
 from tests.llm.corpus import sentence, sha256
 
@@ -37,8 +39,11 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_the_decisions_of_every_stage_reach_the_tokens(spark, folder):
+def test_the_decisions_of_every_stage_reach_the_tokens_and_only_those_stay_on_disk(spark, folder):
+    working = Folder(spark, application_folder(spark))
+    before = len(working.names(""))
     encoded = decode_tokens(run(spark, folder), read_ranks())
+    assert len(working.names("")) == before + 1
     expected = [(doc_id, sha256(text), text.encode()) for doc_id, text in [(1, CLEAN), (6, HIDDEN), (9, LONG)]]
     assert rows(encoded, "doc_id", "decoded_sha256", "decoded") == expected
 
