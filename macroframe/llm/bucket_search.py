@@ -1,7 +1,7 @@
 """Deciding every pair of texts that share a bucket, without turning those pairs into rows.
 
 1. Each node is compared with the leader of one of its buckets. That unites a group of close copies, however large,
-   at one comparison per member.
+   at one comparison per member. The followers of a popular leader are salted over many tasks.
 2. Buckets that are still crowded with different classes are thinned, at linear cost. Members with too much wording
    of their own to match any other leave, which empties a bucket that only boilerplate holds together. The others are
    compared within random lots, which unites a loose group.
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from macroframe.llm.bagminhash import Bag, shingle_bags, similarities
 from macroframe.llm.batches import offsets, slices
 from macroframe.llm.components import connect, flatten, to_roots
+from macroframe.llm.joins import salted_join
 from macroframe.llm.words import GOLDEN
+from macroframe.operators.keys import probably_among
 from macroframe.parallelism import never_broadcast, spread_by
 from macroframe.sources.scratch import materialize
 
@@ -101,10 +103,12 @@ class BucketSearch:
             return pa.array([a.similarity(b) >= matching.threshold for part in pairs for a, b in part], pa.bool_())
 
         def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-            return pairs.join(values.toDF("leader", "theirs"), "leader").join(values.toDF("node", "own"), "node")
+            pairs = materialize(pairs)
+            own = never_broadcast(probably_among(values.toDF("node", "own"), pairs, "node"))
+            return salted_join(pairs, values.toDF("leader", "theirs"), "leader").join(own, "node")
 
         pairs = members.where("node != leader").select("node", "leader").distinct()
-        signed = with_both(pairs, never_broadcast(self._sketches.drop("size")))
+        signed = with_both(pairs, self._sketches.drop("size"))
         rated = signed.withColumn("agreed", agreement.asNondeterministic()("own", "theirs"))
         doubt = F.greatest(F.lit(0), math.ceil(matching.slots * (1 + matching.threshold) / 2) - F.col("agreed"))
         plausible = rated.where(F.col("agreed") >= matching.least_agreement)

@@ -1,8 +1,13 @@
-"""Joining a list of chosen documents to the corpus."""
+"""Joining lists of chosen documents to the corpus."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroframe.llm.expressions import unused_name
+from macroframe.operators.keys import probably_among
+from macroframe.parallelism import never_broadcast, spread_by, task_count
 from macroframe.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -17,3 +22,23 @@ def beside_corpus(rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES)).first()[0] or 0
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def salted_join(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Join stored narrow ``rows``, of which one key may hold any share, to wide ``values`` with one row per key.
+
+    Spark splits a partition by the bytes that enter a join, and so overlooks one whose few bytes become many. Here
+    the rows of a key with more than a task's share are dealt among several copies of its value. There are fewer such
+    keys than tasks, which bounds the list of them that is broadcast.
+    """
+    share = max(1, math.ceil(rows.count() / task_count(rows.sparkSession)))
+    shares, salt = unused_name(), unused_name()
+    hot = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias(shares)).where(F.col(shares) > 1)
+    copies = F.coalesce(shares, F.lit(1))
+
+    def salted(side: DataFrame, choice: Column) -> DataFrame:
+        return spread_by(side.join(F.broadcast(hot), key, "left").withColumn(salt, choice).drop(shares), key, salt)
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), copies))
+    copied = salted(probably_among(values, rows, key), F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(never_broadcast(copied), [key, salt]).drop(salt)
