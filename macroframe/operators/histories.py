@@ -16,7 +16,7 @@ from macroframe.functions.dates import seconds, time_slot
 from macroframe.functions.messages import SPEAKERS, decode_payload, transcript_line
 from macroframe.functions.text import join_in_order
 from macroframe.operators.ranking import running_total
-from macroframe.parallelism import never_broadcast, skew_join, spread_by
+from macroframe.parallelism import never_broadcast, spread_by
 from macroframe.sources.scratch import materialize
 
 MESSAGE_SCHEMA = "message_id bigint, session_id string, sent_at timestamp_ntz, role string, content string"
@@ -118,20 +118,12 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
 
     They are 0 and empty if the session is unknown or its history had expired.
     """
-    readers = materialize(_locate(questions, summarize_histories(messages, ttl), ttl))
-    demand = readers.groupBy(HISTORY_KEY).agg(
-        F.max("asked_at").alias("last_asked_at"), F.ceil(F.count("*") / READERS_PER_LOT).alias("lots")
-    )
-    slots = _history_slots(messages, ttl).join(demand, HISTORY_KEY)
-    gathered = _gather(_in_slots(messages, slots.where(F.col("started_at") < F.col("last_asked_at")), ttl))
-    copies = gathered.join(demand, HISTORY_KEY).select(
-        *HISTORY_KEY, "entries", F.explode(F.sequence(F.lit(1), "lots")).alias("lot")
-    )
+    readers = materialize(deal_readers(questions, messages, ttl))
+    copies = entries_by_lot(readers, messages, ttl)
 
     # A question without a history gets a lot of its own, so that those without a session do not share a task.
-    lot = F.coalesce(F.pmod(F.xxhash64("question_id"), "lots") + 1, "question_id")
-    places = skew_join(readers, demand, HISTORY_KEY).select("question_id", "history_no", "lots")
-    dealt = questions.join(places, "question_id", "left").withColumn("lot", lot)
+    places = readers.select("question_id", "history_no", "lot")
+    dealt = questions.join(places, "question_id", "left").withColumn("lot", F.coalesce("lot", "question_id"))
 
     # The text is rendered last, so that it is never shuffled.
     earlier = F.size(F.filter("entries.sent_at", lambda sent_at: sent_at < F.col("asked_at")))
@@ -142,6 +134,25 @@ def histories_of_questions(questions: DataFrame, messages: DataFrame, ttl: int)
     )
 
 
+def deal_readers(questions: DataFrame, messages: DataFrame, ttl: int) -> DataFrame:
+    """The questions that read a history, with its number and a ``lot`` shared with those asked next to them."""
+    located = materialize(_locate(questions, summarize_histories(messages, ttl), ttl))
+    minute = time_slot(F.col("asked_at"), 60)
+    numbered = running_total(located, HISTORY_KEY, minute, ["asked_at", "question_id"], F.lit(1), "reader_no")
+    return numbered.select(*located.columns, F.ceil(F.col("reader_no") / READERS_PER_LOT).alias("lot"))
+
+
+def entries_by_lot(readers: DataFrame, messages: DataFrame, ttl: int) -> DataFrame:
+    """One row per lot of readers, with as ``entries`` only the messages sent before the last of them asked."""
+    until = F.col("until")
+    lots = readers.groupBy(*HISTORY_KEY, "lot").agg(F.max("asked_at").alias("until"))
+    demand = readers.groupBy(HISTORY_KEY).agg(F.max("asked_at").alias("until"))
+    slots = _history_slots(messages, ttl).join(demand, HISTORY_KEY).where(F.col("started_at") < until)
+    gathered = never_broadcast(_gather(_in_slots(messages, slots, ttl)))
+    needed = F.filter("entries", lambda entry: entry["sent_at"] < until)
+    return gathered.join(lots, HISTORY_KEY).select(*HISTORY_KEY, "lot", needed.alias("entries"))
+
+
 def _history_slots(messages: DataFrame, ttl: int) -> DataFrame:
     """One row per session and slot with messages, with the ``history_no`` that it belongs to."""
     slots = messages.groupBy("session_id", time_slot(F.col("sent_at"), ttl).alias("slot")).agg(

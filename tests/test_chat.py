@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from macroframe import oracles
+from macroframe.operators import histories
 from macroframe.operators.inference import CallPolicy, NamedModel
 from macroframe.plans.chat import memory, prompts
 from macroframe.sources.tables import read_table
@@ -37,8 +38,8 @@ def asked(*texts):
 
 def test_a_history_survives_600_seconds_but_not_601(spark, tables):
     data_dir = tables(chat_messages=[message(n, second, "human", "") for n, second in enumerate([0, 600, 1201])])
-    histories = memory.expire_sessions(spark, data_dir, now=at(1801))
-    assert rows(histories, "first_message_id", "message_count", "is_live") == [(0, 2, False), (2, 1, True)]
+    summary = memory.expire_sessions(spark, data_dir, now=at(1801))
+    assert rows(summary, "first_message_id", "message_count", "is_live") == [(0, 2, False), (2, 1, True)]
 
 
 @pytest.mark.parametrize("job", [memory.turn_history, memory.question_history, memory.chat_transcript])
@@ -50,6 +51,17 @@ def test_one_long_history_with_many_readers(spark, tables, job):
     assert_same_rows(job(spark, data_dir), duckdb_result(oracles.statement(job.__name__), data_dir))
 
 
+def test_a_lot_of_readers_gets_only_the_messages_before_its_last_question(spark, tables):
+    data_dir = tables(
+        chat_messages=[message(n, 10 * n, "ai", f"turn {n}") for n in range(200)],
+        user_questions=[(-n, 1, "s", at(10 * n + 5)) for n in range(150)],
+    )
+    messages = memory.read_messages(spark, data_dir)
+    readers = histories.deal_readers(read_table(spark, data_dir, "user_questions"), messages, ttl=600)
+    copies = histories.entries_by_lot(readers, messages, ttl=600)
+    assert rows(copies.selectExpr("lot", "size(entries) AS messages")) == [(1, 64), (2, 128), (3, 150)]
+
+
 def test_the_log_takes_each_message_once_and_a_late_one_in_its_place(spark, tables, location):
     first = [message(1, 10, "ai", "b"), message(2, 11, "tool", "x"), (3, "s", at(12), at(12), "{")]
     memory.message_log(spark, tables(chat_messages=first), location)
