@@ -41,15 +41,44 @@ def nearest_rows(
         limit = limit + tie + PRODUCT_ERROR * (np.abs(limit) + squared_lengths(part))
         query, vector = np.nonzero(estimates <= limit[:, None])
 
-        distance = np.zeros(len(query))
-        for query_axis, vector_axis in zip(part.T, vectors.T):
-            distance += (query_axis[query] - vector_axis[vector]) ** 2
+        distance = _summed_distances(part, query, vectors, vector)
         order = np.lexsort((distance.round(decimals) if tie else distance, query))
         best = order[places(query[order]) < k]
         hits.append((query[best] + start, vector[best], distance[best]))
     return tuple(np.concatenate(column) for column in zip(*hits))
 
 
+def nearest_across(
+    vectors: np.ndarray, is_left: np.ndarray, bounds: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``nearest_rows`` between the two sides of one matrix, in both directions from a single product.
+
+    A row gets only hits whose squared distance is within its bound, so one with a negative bound gets none.
+    """
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    limits = bounds + PRODUCT_ERROR * (np.abs(bounds) + squared_lengths(vectors))
+    strip = max(1, STRIP_CELLS // max(1, len(right)))
+    best = left[:0], right[:0], bounds[:0]
+    for part in (left[start : start + strip] for start in range(0, len(left), strip)):
+        estimates = product_distances(vectors[part], vectors[right])
+        row, column = np.nonzero((estimates <= limits[part, None]) | (estimates <= limits[right]))
+        here, there = part[row], right[column]
+        apart = _summed_distances(vectors, here, vectors, there)
+
+        query, hit, distance = map(np.concatenate, zip(best, (here, there, apart), (there, here, apart)))
+        order = np.lexsort((hit, distance, query))
+        kept = order[(places(query[order]) < k) & (distance <= bounds[query])[order]]
+        best = query[kept], hit[kept], distance[kept]
+    return best
+
+
+def _summed_distances(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    distance = np.zeros(len(query))
+    for query_axis, vector_axis in zip(queries.T, vectors.T):
+        distance += (query_axis[query] - vector_axis[vector]) ** 2
+    return distance
+
+
 def first_copies(vectors: np.ndarray, k: int) -> np.ndarray:
     """The rows, in order, that are among the first ``k`` copies of their vector; later ones cannot be hits."""
     row_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()

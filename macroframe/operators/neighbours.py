@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroframe.functions.nearest import (
     PRODUCT_ERROR,
     STRIP_CELLS,
     first_copies,
+    nearest_across,
     nearest_rows,
     product_distances,
     squared_lengths,
@@ -25,10 +26,12 @@ from macroframe.functions.vectors import as_matrix
 from macroframe.operators.clustering import nearest_centre, rough_centres
 from macroframe.operators.ranking import top_k
 from macroframe.operators.tiles import Side, search_tiles
+from macroframe.parallelism import skew_join, spread_by
 from macroframe.sources.scratch import materialize, materialize_all
 
 TILE_ROWS = 4096
 CELL_ROWS = 128
+_HITS = "query_id bigint, candidate_id bigint, distance double"
 
 # The centres go to every task, so together they hold at most this many numbers (16 MB).
 MAX_CENTRE_NUMBERS = 1 << 21
@@ -66,7 +69,7 @@ def nearest_within(
         Side(candidates.select(*scope, "candidate_id", "embedding"), "candidate_id", tile_rows),
         scope,
         search,
-        "query_id bigint, candidate_id bigint, distance double",
+        _HITS,
     )
     return _best(hits, k, decimals)
 
@@ -78,6 +81,7 @@ def nearest_in_collection(
     dimensions: int,
     reach: float = 1.0,
     cell_rows: int = CELL_ROWS,
+    mutual: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest of all candidates, without comparing every query with every candidate.
 
@@ -85,6 +89,9 @@ def nearest_in_collection(
     split into k-means cells of about ``cell_rows`` or more. A query searches its own cell, and then the
     cells whose border is nearer than ``reach`` times the distance of its k-th hit so far. With a reach
     of 1 no other cell can hold a better hit, so the result is exact; less trades recall for work.
+
+    Set ``mutual`` if the queries are the candidates themselves, under the same ids. Two cells that mostly
+    search each other are then compared once for both, which matters where cells prune little.
     """
     candidates, probes = materialize_all(
         top_k(candidates, ["embedding"], ["candidate_id"], k).drop("place"),
@@ -93,22 +100,69 @@ def nearest_in_collection(
     count = candidates.count()
     cells = 2 + min(count // cell_rows, 4 * math.isqrt(count), MAX_CENTRE_NUMBERS // dimensions)
     centres = rough_centres(candidates, count, cells) if count else np.zeros((1, dimensions))
-    hits = _search_cells(probes, candidates, centres, k, reach)
+    hits = _search_cells(probes, candidates, centres, k, reach, mutual)
 
     hits_by_vector = hits.join(probes, "query_id").drop("query_id")
     return queries.join(hits_by_vector, "embedding").select(hits.columns)
 
 
-def _search_cells(probes: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, reach: float) -> DataFrame:
+def _search_cells(
+    probes: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, reach: float, mutual: bool
+) -> DataFrame:
     cell = nearest_centre(F.col("embedding"), centres)["index"]
     probes, candidates = materialize_all(probes.withColumn("cell", cell), candidates.withColumn("cell", cell))
 
-    at_home = materialize(nearest_within(probes, candidates, ["cell"], k))
-    last_hits = at_home.where(F.col("hit_no") == k).select("query_id", "distance")
-    radius = F.coalesce(F.sqrt("distance") * reach, F.lit(math.inf))
-    visits = probes.join(last_hits, "query_id", "left").withColumn("cell", _cells_within(radius, centres))
-    away = nearest_within(materialize(visits).withColumn("cell", F.explode("cell")), candidates, ["cell"], k)
-    return _best(at_home.unionByName(away), k)
+    hits = materialize(nearest_within(probes, candidates, ["cell"], k))
+    last_hits = hits.where(F.col("hit_no") == k).select("query_id", F.col("distance").alias("bound"))
+    bounded = probes.join(last_hits, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(math.inf)))
+    visits = materialize(bounded.withColumn("visited", _cells_within(F.sqrt("bound") * reach, centres)))
+    if mutual:
+        twins = materialize(_twin_cells(visits))
+        hits = hits.unionByName(_search_twins(candidates, visits, twins, k), allowMissingColumns=True)
+        settled = twins.groupBy("cell").agg(F.collect_list("twin").alias("settled"))
+        still_open = F.array_except("visited", F.coalesce("settled", F.array()))
+        visits = skew_join(visits, settled, "cell", "left").select("query_id", "embedding", still_open.alias("visited"))
+        visits = materialize(visits.where(F.size("visited") > 0))
+    away = nearest_within(visits.withColumn("cell", F.explode("visited")), candidates, ["cell"], k)
+    return _best(hits.unionByName(away), k)
+
+
+def _twin_cells(visits: DataFrame) -> DataFrame:
+    """``(cell, twin)``, in both orders, for the cells whose visits to each other cost more than one full comparison."""
+    sizes = visits.groupBy("cell").agg(F.count("*").alias("size"))
+    traffic = visits.select("cell", F.explode("visited").alias("twin")).groupBy("cell", "twin").count()
+    both_ways = Window.partitionBy(F.least("cell", "twin"), F.greatest("cell", "twin"))
+    cost = F.sum(F.col("count") / F.col("size")).over(both_ways)
+    return traffic.join(sizes, "cell").withColumn("cost", cost).where("cost > 1").select("cell", "twin")
+
+
+def _search_twins(candidates: DataFrame, visits: DataFrame, twins: DataFrame, k: int) -> DataFrame:
+    """The hits between twin cells that are within the query's bound. A task compares one bounded block of each."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("candidate_id")
+        ids, is_left, bounds = (tile[name].to_numpy() for name in ("candidate_id", "is_left", "bound"))
+        query, hit, distance = nearest_across(as_matrix(tile["embedding"]), is_left, bounds, k)
+        return pa.table({"query_id": ids[query], "candidate_id": ids[hit], "distance": distance})
+
+    parts = Side(candidates, "candidate_id", TILE_ROWS).count_parts(["cell"], "parts")
+    blocks = parts.select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    offered = twins.join(blocks.select(F.col("cell").alias("twin"), F.struct("cell", "part").alias("block")), "twin")
+    partners = offered.groupBy("cell").agg(F.collect_list("block").alias("partners")).join(parts, "cell")
+
+    # Only the first copy of a vector asks; the negative bound of the others keeps them from getting hits.
+    bounds = visits.select(F.col("query_id").alias("candidate_id"), "bound")
+    members = skew_join(spread_by(candidates.join(bounds, "candidate_id", "left")), partners, "cell")
+    own = F.struct("cell", F.pmod(F.xxhash64("candidate_id"), "parts").cast("int").alias("part"))
+    seats = members.withColumn("partner", F.explode("partners")).select(
+        F.least(own, "partner").alias("left"),
+        F.greatest(own, "partner").alias("right"),
+        (own < F.col("partner")).alias("is_left"),
+        F.coalesce("bound", F.lit(-1.0)).alias("bound"),
+        "candidate_id",
+        "embedding",
+    )
+    return spread_by(seats, "left", "right").groupBy("left", "right").applyInArrow(search, _HITS)
 
 
 def _cells_within(radius: Column, centres: np.ndarray) -> Column:

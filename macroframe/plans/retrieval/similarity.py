@@ -53,7 +53,7 @@ def knn_one_collection(spark: SparkSession, data_dir: str, k: int = 4, dimension
     """For every vector of the ``embeddings`` table, exactly its ``k`` nearest, itself included."""
     vectors = read_table(spark, data_dir, "embeddings").where(is_vector(F.col("embedding"), dimensions))
     queries, candidates = (vectors.withColumnRenamed("vec_id", name) for name in ("query_id", "candidate_id"))
-    return nearest_in_collection(queries, candidates, k, dimensions, cell_rows=EXACT_CELL_ROWS).select(
+    return nearest_in_collection(queries, candidates, k, dimensions, cell_rows=EXACT_CELL_ROWS, mutual=True).select(
         F.col("query_id").alias("vec_id"), "hit_no", F.col("candidate_id").alias("neighbor_id"), "distance"
     )
 
