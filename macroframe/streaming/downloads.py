@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from macroframe.defaults import TODAY
 from macroframe.functions.numbers import MISSING_CELL, cell_value
+from macroframe.operators.keys import probably_among
 from macroframe.operators.panel import measure_members, wide_panels
 from macroframe.operators.series import in_load_range, parse_cells
-from macroframe.parallelism import skew_join
+from macroframe.parallelism import never_broadcast, skew_join
 from macroframe.schemas import INDICATORS, POINT_KEY, DailyTable
 from macroframe.sources.scratch import checkpoint, job_folder, materialize
 from macroframe.sources.series_files import CELL_VERSION, classify_files, good_cells, parse_lines, refused_lines
@@ -26,8 +27,12 @@ FILE_CELL_SCHEMA = (
 READING_SCHEMA = "series_id bigint, obs_date date, value double, last_fetched_at timestamp_ntz"
 
 SALTS = 16
-COUNTED = ("download", "number", "missing", "junk")
-HEALTH_SCHEMA = "fetch_date date, target_table string, " + ", ".join(f"{kind}_count bigint" for kind in COUNTED)
+CELL_KINDS = ("number", "missing", "junk")
+COUNTS = [f"{kind}_count" for kind in ("download", *CELL_KINDS)]
+DOWNLOAD_KEY = ["series_id", "fetched_at"]
+_COUNT_COLUMNS = ", ".join(f"{name} bigint" for name in COUNTS)
+DOWNLOAD_SCHEMA = f"series_id bigint, fetched_at timestamp_ntz, fetch_date date, {_COUNT_COLUMNS}"
+HEALTH_SCHEMA = f"fetch_date date, target_table string, {_COUNT_COLUMNS}"
 
 
 def follow_series_files(files: DataFrame, catalog: DataFrame, location: str) -> DataStreamWriter:
@@ -85,7 +90,7 @@ def follow_daily_table(
     extras = members.where("is_wanted IS NULL").groupBy("area_id").agg(F.min("series_id").alias("stand_in"))
     kept_as = F.when(F.col("is_wanted"), F.col("series_id")).otherwise(F.col("stand_in")).alias("kept_as")
     places = materialize(skew_join(members, extras, "area_id", "left").select("series_id", "area_id", kept_as))
-    cells = parse_cells(_with_listing(downloads, places, "inner")).withColumn("series_id", F.col("kept_as"))
+    cells = parse_cells(_with_listing(downloads, places)).withColumn("series_id", F.col("kept_as"))
 
     def panel(current: DataFrame, day: date) -> DataFrame:
         current = checkpoint(in_load_range(current, day))
@@ -98,8 +103,10 @@ def follow_daily_table(
 def follow_download_health(downloads: DataFrame, catalog: DataFrame, location: str) -> DataStreamWriter:
     """Keep ``download_health``: per day and table, the cells that came as numbers, as missing or as junk.
 
-    A row stands for its cell and for its download. Each of the two is counted when it is first seen.
+    A download's state is the set of its dates of each kind, which the calendar bounds, so a repeated row changes
+    nothing. Their sizes are kept in ``download_counts``, from which a batch sums up the days that it touches.
     """
+    counted = VersionedTable(downloads.sparkSession, f"{location}/download_counts", DOWNLOAD_SCHEMA).create()
     health = VersionedTable(downloads.sparkSession, f"{location}/download_health", HEALTH_SCHEMA).create()
     cell = F.col("raw_value")
     cell_kind = (
@@ -107,23 +114,24 @@ def follow_download_health(downloads: DataFrame, catalog: DataFrame, location: s
         .when(cell_value(cell).isNotNull(), "number")
         .otherwise("junk")
     )
-    table_name = F.coalesce("target_table", F.lit("unlisted"))
-    key = {"fetch_date": F.col("fetched_at").cast("date"), "target_table": table_name}
+    dates = {kind: F.collect_set(F.when(F.col("kind") == kind, F.col("obs_date"))) for kind in CELL_KINDS}
     counts = (
-        downloads.withColumn("kind", F.explode(F.array(cell_kind, F.lit("download"))))
-        .select("series_id", "fetched_at", "kind", F.when(F.col("kind") != "download", F.col("obs_date")).alias("day"))
-        .dropDuplicates(["series_id", "fetched_at", "day"])
-        .transform(_with_listing, catalog.select("series_id", "target_table"), "left")
-        .withColumns(key)
-        .groupBy(*key)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in COUNTED))
+        downloads.withColumn("kind", cell_kind)
+        .groupBy(DOWNLOAD_KEY)
+        .agg(*(F.size(seen).alias(f"{kind}_count") for kind, seen in dates.items()))
+        .withColumns({"fetch_date": F.col("fetched_at").cast("date"), "download_count": F.lit(1)})
     )
+    listing, key = never_broadcast(catalog.select("series_id", "target_table")), ["fetch_date", "target_table"]
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        health.upsert(changed, by=list(key))
+        arrived = counted.upsert(changed, by=DOWNLOAD_KEY)
+        touched = probably_among(counted.read(), arrived, "fetch_date")
+        listed = touched.join(listing, "series_id", "left").fillna({"target_table": "unlisted"})
+        health.upsert(listed.groupBy(key).agg(*(F.sum(name).alias(name) for name in COUNTS)), by=key)
+        counted.discard_superseded()
         health.discard_superseded()
 
-    return for_each_batch(counts, publish, f"{location}/checkpoints/download_health")
+    return for_each_batch(counts, publish, f"{location}/checkpoints/download_counts")
 
 
 def stream_series_files(
@@ -167,8 +175,8 @@ def stream_download_health(
     return read_table(spark, location, "download_health")
 
 
-def _with_listing(downloads: DataFrame, listing: DataFrame, how: str) -> DataFrame:
+def _with_listing(downloads: DataFrame, listing: DataFrame) -> DataFrame:
     """Join by series. A stateful stream runs without adaptive execution, so a polled series is split by hand."""
     salted = downloads.withColumn("salt", F.pmod(F.hash("fetched_at"), SALTS))
     copies = listing.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-    return salted.join(copies, ["series_id", "salt"], how).drop("salt")
+    return salted.join(never_broadcast(copies), ["series_id", "salt"]).drop("salt")
