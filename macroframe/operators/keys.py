@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroframe.parallelism import skew_join
+from macroframe.parallelism import never_broadcast, skew_join
 
 # The most 64-bit words that the bitmap of ``probably_among`` has (4 MB).
 BITMAP_WORDS = 1 << 19
@@ -34,10 +34,13 @@ def require_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def mark_stored(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Add ``is_stored``: whether ``stored``, in which the key is unique, has the row's key.
 
-    The stored keys are first narrowed to those asked for, so a small load does not shuffle a large table.
+    The key ends with a date. Stored dates are shuffled as bitmaps, 64 days to a row, and no keys are broadcast.
     """
-    found = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return skew_join(rows, found.withColumn("is_stored", F.lit(True)), key, "left").fillna({"is_stored": False})
+    *owner, date_column = key
+    word, bit = _word_and_bit(date_column)
+    words = _date_words(stored, key).drop("_rows")
+    marked = skew_join(never_broadcast(rows.withColumn("_word", word)), words, [*owner, "_word"], "left")
+    return marked.select(*rows.columns, F.getbit("_bits", bit).eqNullSafe(1).alias("is_stored"))
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -48,6 +51,21 @@ def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     """
     hashed = F.xxhash64(column)
     word, bit = F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(_bits_of(bit))
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
+def _date_words(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys that end with a date, folded into the ``_bits`` of a ``_word`` for every 64 days, and their ``_rows``."""
+    *owner, date_column = key
+    word, bit = _word_and_bit(date_column)
+    return rows.groupBy(*owner, word.alias("_word")).agg(_bits_of(bit), F.count("*").alias("_rows"))
+
+
+def _word_and_bit(date_column: str) -> tuple[Column, Column]:
+    number = F.unix_date(date_column)
+    return F.shiftright(number, 6), F.pmod(number, 64)
+
+
+def _bits_of(bit: Column) -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
