@@ -1,13 +1,12 @@
 """The daily tables seen through the business cycle. A phase includes its start date but not its end."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroframe.operators.cycles import SPAN_KEY, distinct_cycles, periods, spans_of
+from macroframe.operators.day_blocks import distinct_days, join_days
 from macroframe.operators.intervals import join_intervals, values_as_of, without_overlaps
-from macroframe.operators.reshape import summarize_measures
+from macroframe.operators.reshape import summarize_measures, union_all
 from macroframe.schemas import CONTRACTION, DAILY_TABLES, DAY_KEY, EXPANSION, INDICATORS, MATURITIES, YIELDS
 from macroframe.sources.scratch import job_folder
 from macroframe.sources.tables import read_daily, read_table
@@ -85,11 +84,13 @@ def daily_macro_table(spark: SparkSession, data_dir: str, location: str | None =
 
     A day that any of the tables has gets a row. Where phases overlap, the one that started last applies.
     """
-    tables = (read_daily(spark, data_dir, table) for table in DAILY_TABLES)
-    days = reduce(lambda left, right: left.join(right, DAY_KEY, "full"), tables)
+    tables = [read_daily(spark, data_dir, table) for table in DAILY_TABLES]
+    days = distinct_days(union_all(rows.select(DAY_KEY) for rows in tables), ["area_id"])
     cycles = read_table(spark, data_dir, "business_cycles").select(*SPAN_KEY, "cycle_id", "phase")
     phased = join_intervals(days, without_overlaps(cycles, ["start_date", "cycle_id"]), "left")
-    return store(phased.select(*days.columns, "phase"), job_folder(spark, location), "daily_macro")
+    joined = join_days(phased.select(*DAY_KEY, "phase"), tables, ["area_id"])
+    measures = [name for table in DAILY_TABLES for name in table.measures]
+    return store(joined.select(*DAY_KEY, *measures, "phase"), job_folder(spark, location), "daily_macro")
 
 
 def inversion_lead_times(spark: SparkSession, data_dir: str, lookback_days: int = 730) -> DataFrame:
