@@ -20,30 +20,33 @@ HOUR_KEY = [*POINT_KEY, "hour"]
 def point_in_time_values(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = MONTHLY_CUTOFFS) -> DataFrame:
     """Each series' latest figure as known at the start of each cut-off day, beside its final revision.
 
-    Every cut-off is a column of two successive aggregations, so the log is read and shuffled once.
+    Of a date's downloads between two cut-offs only the last matters, so the log is first reduced to those. They
+    stay narrow rows, each in force until the next; only a whole series gets a column for every cut-off.
     """
-    names = {cutoff: f"at_{cutoff:%Y%m%d}" for cutoff in cutoffs}
-    fetched_at, obs_date = F.col("fetched_at"), F.col("obs_date")
-
-    def value_at(cutoff: date) -> Column:
-        visible = fetched_at < moment(datetime.combine(cutoff, time()))
-        return F.max_by("value", F.when(visible & (obs_date < cutoff), fetched_at)).alias(names[cutoff])
+    starts = {cutoff: moment(datetime.combine(cutoff, time())) for cutoff in cutoffs}
+    fetched_at, obs_date, replaced_at = F.col("fetched_at"), F.col("obs_date"), F.col("replaced_at")
+    period = sum(((fetched_at >= start).cast("int") for start in starts.values()), F.lit(0))
+    newest_first = Window.partitionBy(POINT_KEY).orderBy(fetched_at.desc())
+    final_value = F.first("value").over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
 
     def figure_at(cutoff: date) -> Column:
-        known_date = F.when(F.col(names[cutoff]).isNotNull(), obs_date)
+        in_force = (fetched_at < starts[cutoff]) & (replaced_at.isNull() | (replaced_at >= starts[cutoff]))
+        known_date = F.when(in_force & (obs_date < cutoff) & F.col("value").isNotNull(), obs_date)
         return F.struct(
             F.lit(cutoff).alias("cutoff_date"),
             F.max(known_date).alias("obs_date"),
-            F.max_by(names[cutoff], known_date).alias("known_value"),
+            F.max_by("value", known_date).alias("known_value"),
             F.max_by("final_value", known_date).alias("final_value"),
         )
 
     return (
         parse_cells(read_table(spark, data_dir, "series_observations"))
-        .groupBy(POINT_KEY)
-        .agg(F.max_by("value", fetched_at).alias("final_value"), *map(value_at, names))
+        .groupBy(*POINT_KEY, period.alias("period"))
+        .agg(F.max_by("value", fetched_at).alias("value"), F.max(fetched_at).alias("fetched_at"))
+        .transform(spread_by, "series_id")
+        .withColumns({"replaced_at": F.lag(fetched_at).over(newest_first), "final_value": final_value})
         .groupBy("series_id")
-        .agg(F.array(*map(figure_at, names)).alias("figures"))
+        .agg(F.array(*map(figure_at, starts)).alias("figures"))
         .select("series_id", F.inline("figures"))
         .where(obs_date.isNotNull())
     )
