@@ -57,6 +57,21 @@ def distinct_days(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return days.select(*key, F.date_from_unix_date(F.col("_block") * BLOCK_DAYS + F.col("_day")).alias("obs_date"))
 
 
+def look_up_days(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``join_days`` for rows that come in no order, and so gain nothing from packing.
+
+    The shuffle is by a short stretch of days instead of by day, which keeps the table's neighbours together.
+    """
+    stretch = F.shiftright(F.unix_date("obs_date"), 4)
+    names = {name: f"_their_{name}" for name in (*key, "_stretch")}
+    theirs = table.withColumn("_stretch", stretch).withColumnsRenamed(names | {"obs_date": "_their_date"})
+    # Spark would add a plain equality of the dates to the key of the shuffle.
+    same_day = F.datediff("obs_date", "_their_date") == 0
+    matches = [*(F.col(name) == F.col(alias) for name, alias in names.items()), same_day]
+    joined = rows.withColumn("_stretch", stretch).join(never_broadcast(theirs), matches, "left")
+    return joined.select(*rows.columns, *_carried(table, key))
+
+
 def _carried(rows: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in (*key, "obs_date")]
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
+from macroframe.operators.day_blocks import look_up_days
 from macroframe.operators.reshape import union_all
-from macroframe.parallelism import never_broadcast, spread
+from macroframe.parallelism import spread
 from macroframe.plans.series.preparation import read_observations
 from macroframe.schemas import DAILY_TABLES, DAY_KEY, GROUP_KEY
 from macroframe.sources.series_files import ACCEPTED, classify_files, line_date
@@ -83,7 +84,7 @@ def reconcile_stored_tables(spark: SparkSession, data_dir: str, today: date = TO
         read_observations(spark, data_dir, today)
         .where(F.col("value").isNotNull())
         .join(catalog, "series_id")
-        .join(never_broadcast(stored), [*GROUP_KEY, "obs_date"], "left")
+        .transform(look_up_days, stored, GROUP_KEY)
         .groupBy("series_id")
         .agg(
             F.count("*").alias("observed_count"),
