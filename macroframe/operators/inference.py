@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ Model = Callable[[str, float], str]
 
 COMPLETION_SCHEMA = "prompt_key string, completion string, error string"
 
+# How many prompts a task holds as Python text for each call that it may have under way.
+PROMPTS_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -90,7 +93,7 @@ class Completer:
         pending = keyed.select("prompt_key", "prompt").dropna().join(finished, "prompt_key", "left_anti")
         send = partial(_send, self._call, self._policy.concurrency)
         fresh = [
-            self._table.append(spread_by(share, "prompt_key").mapInPandas(send, COMPLETION_SCHEMA))
+            self._table.append(spread_by(share, "prompt_key").mapInArrow(send, COMPLETION_SCHEMA))
             for share in _shares(pending.distinct(), math.ceil(keyed.count() / self._policy.prompts_per_commit))
         ]
         completed = keyed.drop("prompt").join(union_all([finished, *fresh]), "prompt_key", "left")
@@ -121,9 +124,13 @@ def _call(model: Model, temperature: float, policy: CallPolicy, prompt: str) ->
     return None, failure
 
 
-def _send(call: Callable, concurrency: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _send(call: Callable, concurrency: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prompts and completions may be long, so a batch is decoded, completed and handed back a few rows at a time."""
+    at_once = PROMPTS_AT_ONCE * concurrency
     with ThreadPoolExecutor(concurrency) as pool:
         call_all = pool.map if concurrency > 1 else map
         for batch in batches:
-            results = pd.DataFrame(call_all(call, batch["prompt"]), columns=["completion", "error"])
-            yield results.assign(prompt_key=batch["prompt_key"].to_numpy())
+            for start in range(0, len(batch), at_once):
+                keys, prompts = (batch[name].slice(start, at_once).to_pylist() for name in ("prompt_key", "prompt"))
+                columns = [pa.array(texts, batch["prompt"].type) for texts in (keys, *zip(*call_all(call, prompts)))]
+                yield pa.record_batch(columns, ["prompt_key", "completion", "error"])
