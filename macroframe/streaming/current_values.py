@@ -30,6 +30,10 @@ _COLUMNS = pa.schema({name: pa.array(np.empty(0, _CELL[name])).type for name in
 _PACKED = "key bigint, cells binary"
 KEYS_AT_ONCE = 64
 
+# Spark holds a task's output and states in Python until it has a batch of output rows, however long these are.
+# So a key emits a row for every so many bytes of its state.
+PIECE_BYTES = 16 * _CELL.itemsize
+
 
 def follow_current_values(
     cells: DataFrame,
@@ -87,9 +91,10 @@ def _merge(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> I
     merged = before = bytes(state.get[0]) if state.exists else b""
     for arrived in arrivals:
         merged = _newest(np.frombuffer(b"".join([merged, *arrived["cells"]]), _CELL)).tobytes()
-    if merged != before:
+    if has_changed := merged != before:
         state.update((merged,))
-        yield pd.DataFrame({"cells": [merged]})
+    emitted = merged if has_changed else b""
+    yield pd.DataFrame({"cells": [emitted[at : at + PIECE_BYTES] for at in range(0, len(merged), PIECE_BYTES)]})
 
 
 def _unpacked(packed: DataFrame, key: str, with_a_cell_within: list[date] | None = None) -> DataFrame:
@@ -98,9 +103,11 @@ def _unpacked(packed: DataFrame, key: str, with_a_cell_within: list[date] | None
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], days: list[date] | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), KEYS_AT_ONCE):
-            cells = np.frombuffer(b"".join(batch["cells"].slice(start, KEYS_AT_ONCE).to_pylist()), _CELL)
+    """With ``days`` every row is the whole state of a key; without, it is a short piece of one."""
+    for batch in filter(len, batches):
+        at_once = KEYS_AT_ONCE if days else len(batch)
+        for start in range(0, len(batch), at_once):
+            cells = np.frombuffer(b"".join(batch["cells"].slice(start, at_once).to_pylist()), _CELL)
             if days:
                 after, through = map(np.datetime64, days)
                 is_due = (cells["obs_date"] > after) & (cells["obs_date"] <= through)

@@ -31,6 +31,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A key's whole state goes to Python with its new rows, and is copied there several times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
