@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from macroframe.defaults import TODAY
 from macroframe.functions.dates import moment
+from macroframe.operators.day_blocks import join_days
+from macroframe.operators.keys import probably_among
 from macroframe.operators.panel import long_panel
 from macroframe.operators.series import in_load_range, newest_values_of
-from macroframe.parallelism import never_broadcast
 from macroframe.schemas import GROUP_KEY, POINT_KEY
 from macroframe.sources.scratch import job_folder, materialize
 from macroframe.sources.tables import read_table
@@ -71,10 +72,10 @@ def refresh_changed_groups(
 
     before = panel.read()
     new = panel.refresh(downloads, catalog, today).select(*POINT_KEY, "value")
-    old = before.join(materialize(new.select("series_id").distinct()), "series_id", "left_semi").select(
+    old = probably_among(before, new, "series_id").select(
         *POINT_KEY, F.col("value").alias("old_value"), F.lit(False).alias("is_new")
     )
-    return new.join(never_broadcast(old), POINT_KEY, "left").fillna({"is_new": True})
+    return join_days(new, [old], ["series_id"]).fillna({"is_new": True})
 
 
 def _progress_of(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
