@@ -19,6 +19,7 @@ from macroframe.functions.nearest import (
     first_copies,
     nearest_across,
     nearest_rows,
+    places,
     product_distances,
     squared_lengths,
 )
@@ -36,6 +37,11 @@ _HITS = "query_id bigint, candidate_id bigint, distance double"
 # The centres go to every task, so together they hold at most this many numbers (16 MB).
 MAX_CENTRE_NUMBERS = 1 << 21
 
+# Cells are dealt into regions, and a query travels once to a region, however many of its cells it visits.
+REGIONS = 16
+REGION_BATCH_ROWS = 1 << 16
+REGION_SHARD_NUMBERS = 1 << 22
+
 
 def nearest_within(
     queries: DataFrame,
@@ -121,10 +127,44 @@ def _search_cells(
         hits = hits.unionByName(_search_twins(candidates, visits, twins, k), allowMissingColumns=True)
         settled = twins.groupBy("cell").agg(F.collect_list("twin").alias("settled"))
         still_open = F.array_except("visited", F.coalesce("settled", F.array()))
-        visits = skew_join(visits, settled, "cell", "left").select("query_id", "embedding", still_open.alias("visited"))
+        visits = skew_join(visits, settled, "cell", "left").withColumn("visited", still_open).drop("settled")
         visits = materialize(visits.where(F.size("visited") > 0))
-    away = nearest_within(visits.withColumn("cell", F.explode("visited")), candidates, ["cell"], k)
-    return _best(hits.unionByName(away), k)
+    return _best(hits.drop("hit_no").unionByName(_search_visited(visits, candidates, k, centres.shape[1])), k)
+
+
+def _search_visited(visits: DataFrame, candidates: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Per tile, each query's ``k`` nearest within its ``bound`` among the candidates of its ``visited`` cells."""
+
+    def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("cell", "ascending"), ("candidate_id", "ascending")])
+        ids, cells = shard["candidate_id"].to_numpy(), shard["cell"].to_numpy()
+        queries, bounds = as_matrix(batch["embedding"]), batch["bound"].to_numpy()
+        visited = batch["visited"].combine_chunks()
+        asking, wanted = np.repeat(np.arange(len(batch)), visited.value_lengths()), visited.flatten().to_numpy()
+
+        hits = [(asking[:0], ids[:0], bounds[:0])]
+        for cell in np.intersect1d(cells, wanted):
+            start, end = np.searchsorted(cells, [cell, cell + 1])
+            visitors, vectors = asking[wanted == cell], as_matrix(shard["embedding"][start:end])
+            eligible = first_copies(vectors, k)
+            query, hit, distance = nearest_rows(queries[visitors], vectors[eligible], k)
+            near = distance <= bounds[visitors[query]]
+            hits.append((visitors[query[near]], ids[start + eligible[hit[near]]], distance[near]))
+
+        query, hit, distance = map(np.concatenate, zip(*hits))
+        order = np.lexsort((hit, distance, query))
+        best = order[places(query[order]) < k]
+        query_ids = batch["query_id"].take(query[best])
+        return pa.table({"query_id": query_ids, "candidate_id": hit[best], "distance": distance[best]})
+
+    regions = F.array_distinct(F.transform("visited", lambda cell: cell % REGIONS))
+    in_region = F.filter("visited", lambda cell: cell % REGIONS == F.col("region")).alias("visited")
+    trips = visits.withColumn("region", F.explode(regions))
+    trips = trips.select("region", "query_id", "embedding", "bound", in_region)
+    members = candidates.select((F.col("cell") % REGIONS).alias("region"), "cell", "candidate_id", "embedding")
+    shard_rows = REGION_SHARD_NUMBERS // dimensions
+    batches = Side(trips, "query_id", min(REGION_BATCH_ROWS, shard_rows))
+    return search_tiles(batches, Side(members, "candidate_id", shard_rows), ["region"], search, _HITS)
 
 
 def _twin_cells(visits: DataFrame) -> DataFrame:
