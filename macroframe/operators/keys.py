@@ -25,6 +25,8 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the rows if their key is set and unique, and raise ``PrimaryKeyError`` otherwise."""
+    if dict(rows.dtypes).get(key[-1]) == "date" and _has_a_bit_per_row(rows, key):
+        return rows
     violation = key_violations(rows, key).first()
     if violation is not None:
         raise PrimaryKeyError(f"null or repeated key: {violation.asDict()}")
@@ -55,6 +57,12 @@ def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
+def _has_a_bit_per_row(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a key that ends with a date is set and unique, found without shuffling a row for every day."""
+    has_null = reduce(or_, (F.col(name).isNull() for name in (*key[:-1], "_word")))
+    return _date_words(rows, key).where(has_null | (F.bit_count("_bits") < F.col("_rows"))).isEmpty()
+
+
 def _date_words(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that end with a date, folded into the ``_bits`` of a ``_word`` for every 64 days, and their ``_rows``."""
     *owner, date_column = key
