@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroframe.parallelism import never_broadcast
+from macroframe.parallelism import never_broadcast, task_count
 from macroframe.schemas import CONTRACTION, DAILY_TABLES, EXPANSION, SCHEMAS
-from macroframe.session import small_table
+from macroframe.session import session_apart, small_table
+from macroframe.sources.scratch import materialize
 
 # The area of files that lie directly in the folder, and of the built-in business cycles.
 UNITED_STATES = 1
@@ -39,10 +40,14 @@ def read_download_folder(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     The files are ``<path>/area_id=<id>/<TICKER>.csv``, or ``<path>/<TICKER>.csv`` for the United States
     alone. The folder has one file per series, so no time of fetching is needed to choose among them.
     """
-    found = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv")
+    # Left alone, Spark starts a task to list each area's folder, and one to read every few of these small files.
+    tasks = task_count(spark)
+    lister = session_apart(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+    found = lister.read.load(path, "binaryFile", pathGlobFilter="*.csv")
     # Spark lists empty files but does not read them, and they too have to be refused.
-    names = small_table(spark, ([name] for name in found.inputFiles()), "path string").select(_identity())
-    texts = found.select(*_identity(), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    names = materialize(small_table(spark, ([name] for name in _paths_of(found)), "path string").select(_identity()))
+    csv_text = F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
+    texts = found.select(*_identity(), csv_text).coalesce(tasks)
     files = names.join(never_broadcast(texts), names.columns, "left").select(
         F.xxhash64(*names.columns).alias("file_id"),
         _series_id(),
@@ -58,6 +63,11 @@ def read_download_folder(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     return files, catalog.select(_series_id(), "*")
 
 
+def _paths_of(files: DataFrame) -> list[str]:
+    """``inputFiles`` in one call to the JVM instead of one per file. A URI holds no line break."""
+    return files.sparkSession._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n").splitlines()
+
+
 def _identity() -> list[Column]:
     area_id = F.regexp_extract("path", r"/area_id=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
     ticker = F.regexp_extract("path", r"([^/]*)\.csv$", 1)
